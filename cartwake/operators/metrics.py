@@ -208,7 +208,7 @@ def recommendation_flags(credited: DataFrame, signals: Sequence[Signal] = STANDA
 
 def window_sweep(credited_per_window: DataFrame, lengths: Sequence[int]) -> DataFrame:
     """Campaign totals for each length of the attribution window."""
-    by_name = F.expr("count_if(match_method = 'name') AS name_matches")
+    by_name = total(F.expr("if(match_method = 'name', converted, 0)")).alias("name_matches")
     return outcomes_by(with_blank_rows(credited_per_window, window_days=lengths), ["window_days"], by_name).select(
         "window_days", "sent", "converted", "name_matches", "converted_recipients", "cvr", "revenue"
     )
