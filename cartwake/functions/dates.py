@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LEADING_DATE = r"(?U)^\s*+(?!0000)([0-9]{4}([-/])[0-9]{2}\2[0-9]{2})"
+from cartwake.functions.text import ANY_SPACE, first_match
+
+_LEADING_DATE = f"^{ANY_SPACE}" + r"(?!0000)([0-9]{4}([-/])[0-9]{2}\2[0-9]{2})"
 
 
 def parse_date(cell: Column | str) -> Column:
     """The date with which the cell starts, as YYYY-MM-DD or YYYY/MM/DD; null if there is none or it is not real."""
-    text = F.replace(F.regexp_extract(cell, _LEADING_DATE, 1), F.lit("/"), F.lit("-"))
-    return F.nullif(text, F.lit("")).try_cast("date")
+    return F.replace(first_match(cell, _LEADING_DATE), F.lit("/"), F.lit("-")).try_cast("date")
 
 
 def week_start(day: Column | str) -> Column:

@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cartwake.functions.text import as_column
+from cartwake.functions.text import ANY_SPACE, as_column, first_match
 
 # Spark's casts accept more than decimal notation ('nan', '12d', '0x1p3'), so cells are screened first.
 # An exponent of five digits overflows or vanishes in every target type, and would make the decimal cast crawl.
-_DECIMAL_NOTATION = r"(?U)^\s*+([+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?0*[0-9]{1,4})?)\s*+\z"
+_DECIMAL_NOTATION = r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?0*[0-9]{1,4})?"
 _PLAIN_COUNT = r"^[0-9]{1,18}\z"
 
 
 def _number_text(cell: Column | str) -> Column:
-    return F.nullif(F.regexp_extract(cell, _DECIMAL_NOTATION, 1), F.lit(""))
+    return first_match(cell, rf"^{ANY_SPACE}({_DECIMAL_NOTATION}){ANY_SPACE}\z")
 
 
 def count_or_zero(cell: Column | str) -> Column:
@@ -46,7 +46,9 @@ def money_or_zero(cell: Column | str) -> Column:
 
 def parse_money(cell: Column | str) -> Column:
     """Lifetime spend as the customer report prints it, like 'HK$12,345.50'. Other currencies and junk give 0."""
-    return money_or_zero(F.regexp_replace(cell, r"HK\$|[,$]", ""))
+    for decoration in ("HK$", ",", "$"):
+        cell = F.replace(cell, F.lit(decoration))
+    return F.coalesce(_number_text(cell).try_cast("decimal(18,2)"), F.lit(0))
 
 
 def total(count: Column | str) -> Column:

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cartwake.functions.text import as_column, strip_text
+from cartwake.functions.text import first_match, strip_text
 
 # What spreadsheet exports leave in a phone cell that nobody filled in.
 _UNFILLED = ("", "nan", "None")
-_EIGHT_DIGITS = r"^[0-9]{8}\z"
 
 
 def _ascii_digits(text: Column) -> Column:
@@ -32,10 +31,10 @@ def best_phone_source(*columns: str) -> Column:
 
 def clean_phone(text: Column | str) -> Column:
     """The last eight digits of the text, whatever stands between them; null if it has fewer."""
-    digits = F.regexp_replace(as_column(text), "[^0-9０-９]+", "")
-    return _ascii_digits(F.regexp_substr(digits, F.lit(r".{8}\z")))
+    digits = F.regexp_replace(text, "[^0-9０-９]+", "")
+    return _ascii_digits(first_match(digits, r"(.{8})\z"))
 
 
 def strict_phone(text: Column | str) -> Column:
     """The stripped text if it is exactly eight digits, else null. Nothing is repaired."""
-    return F.regexp_substr(_ascii_digits(strip_text(text)), F.lit(_EIGHT_DIGITS))
+    return first_match(_ascii_digits(strip_text(text)), r"^([0-9]{8})\z")

@@ -11,6 +11,8 @@ WHITE_SPACE = (
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+# Any run of these characters, as a regular expression.
+ANY_SPACE = r"\p{IsWhite_Space}*+"
 
 
 def as_column(value: Column | str) -> Column:
@@ -18,6 +20,11 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def first_match(text: Column | str, pattern: str) -> Column:
+    """The first group of the pattern's first match, or null. Unlike `regexp_substr`, it reads `text` only once."""
+    return F.get(F.regexp_extract_all(text, F.lit(pattern)), 0)
+
+
 def strip_text(text: Column | str) -> Column:
     """The text without white space at either end."""
     return F.btrim(text, F.lit(WHITE_SPACE))

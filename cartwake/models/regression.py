@@ -4,23 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
+from typing import TypeVar
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwake.config import TIER_A, TIER_B, Rules
 from cartwake.operators.tabulate import grid
+from cartwake.runtime import pin
 
-_RIDGE_PENALTY = 1e-3
+_Model = TypeVar("_Model", LogisticRegressionModel, LinearRegressionModel)
+
+_RIDGE_PENALTY = 1e-4
 # Scores that differ by less than a thousandth of their size are ranked as ties.
 _SCORE_STEPS_PER_E_FOLD = 1000
 
 
 def log_scale(value: str, ceiling: int) -> str:
-    """SQL for ln(1 + value), with the value held between 0 and a ceiling so that one typo cannot bend the fit."""
-    return f"log1p(least(greatest(double({value}), 0), {ceiling}))"
+    """SQL for ln(1 + value) in tenths. The value is held between 0 and a ceiling, so one typo cannot bend the fit."""
+    return f"rint(10 * log1p(least(greatest(double({value}), 0), {ceiling}))) / 10"
 
 
 # What the tier and value rules know about a person, as SQL.
@@ -37,33 +42,43 @@ def last_learnable_day(first_scored_day: date, rules: Rules) -> date:
     return first_scored_day - timedelta(days=rules.attribution_days + 1)
 
 
-def _vector(features: Sequence[str]) -> Column:
-    return array_to_vector(F.expr(f"array({', '.join(f'double({feature})' for feature in features)})"))
+def _values(features: Sequence[str]) -> Column:
+    return F.expr(f"array({', '.join(f'double({feature})' for feature in features)})")
+
+
+def _saved_copy(model: _Model, path: str) -> _Model:
+    model.write().overwrite().save(path)
+    return type(model).load(path)
 
 
-def fit_and_reload(
-    rows: DataFrame, features: Sequence[str], label: str, family: str, path: str
-) -> GeneralizedLinearRegressionModel:
-    """Fit a generalised linear model, save it, and return the saved copy. Features and label are SQL.
+def fit_chance(rows: DataFrame, features: Sequence[str], outcome: str, path: str) -> LogisticRegressionModel:
+    """Fit a logistic regression, save it, and return the saved copy. Features and outcome are SQL.
 
-    Each of the few iterations is one pass that sums a small matrix. As a weak prior, half an observation each of the
-    outcomes 0 and 1 is added, which keeps the fit finite when the history is empty or nobody in it ever bought.
+    Equal rows are merged into weights first. As features come in coarse steps, the iterations then run over a table
+    that stops growing with the data. Half an observation of each outcome is added as a weak prior, which keeps the
+    fit finite when the history is empty or nobody in it ever bought.
     """
-    observed = rows.select(_vector(features).alias("features"), F.expr(f"double({label}) label"), F.lit(1.0).alias("weight"))
-    prior = grid(rows.sparkSession, label=[0.0, 1.0]).select(_vector(["0"] * len(features)), "label", F.lit(0.5))
-    training = observed.union(prior).persist()
-    try:
-        estimator = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=_RIDGE_PENALTY, tol=1e-3)
-        estimator.fit(training).write().overwrite().save(path)
-    finally:
-        training.unpersist()
-    return GeneralizedLinearRegressionModel.load(path)
-
-
-def predict(model: GeneralizedLinearRegressionModel, rows: DataFrame, features: Sequence[str], name: str) -> DataFrame:
-    """Add the model's estimate as the column `name`."""
-    scored = model.transform(rows.withColumn("features", _vector(features)))
-    return scored.drop("features").withColumnRenamed("prediction", name)
+    cells = rows.groupBy(_values(features).alias("cell"), F.expr(f"double({outcome}) AS label")).count()
+    prior = grid(rows.sparkSession, label=[0.0, 1.0]).select(_values(["0"] * len(features)), "label", F.lit(0.5))
+    training = pin(cells.union(prior).withColumn("features", array_to_vector("cell")).drop("cell"))
+    estimator = LogisticRegression(weightCol="count", regParam=_RIDGE_PENALTY, standardization=False, tol=1e-5)
+    return _saved_copy(estimator.fit(training), path)
+
+
+def fit_amount(rows: DataFrame, features: Sequence[str], amount: str, weight: str, path: str) -> LinearRegressionModel:
+    """Fit a weighted linear regression in one pass, save it, and return the saved copy. Without rows it predicts 0."""
+    observed = rows.select(_values(features).alias("cell"), F.expr(f"double({amount}) label"), F.expr(f"{weight} weight"))
+    prior = grid(rows.sparkSession, label=[0.0]).select(_values(["0"] * len(features)), "label", F.lit(0.01))
+    training = observed.union(prior).withColumn("features", array_to_vector("cell"))
+    estimator = LinearRegression(weightCol="weight", regParam=_RIDGE_PENALTY, solver="normal")
+    return _saved_copy(estimator.fit(training), path)
+
+
+def predict(model: _Model, rows: DataFrame, features: Sequence[str], name: str) -> DataFrame:
+    """Add the model's chance or amount as the column `name`."""
+    scored = model.transform(rows.withColumn("features", array_to_vector(_values(features))))
+    is_chance = isinstance(model, LogisticRegressionModel)
+    return scored.select(*rows.columns, (vector_to_array("probability")[1] if is_chance else scored.prediction).alias(name))
 
 
 def ranking_quality(rows: DataFrame, outcome: str, scores: Mapping[str, str]) -> DataFrame:

@@ -11,29 +11,33 @@ from cartwake.config import DEFAULT_RULES, TIER_A, TIER_B, Rules
 from cartwake.functions import parse_money
 from cartwake.models import regression
 from cartwake.models.regression import PROFILE_FEATURES, log_scale
-from cartwake.operators.attribution import orders_in, with_order_days
+from cartwake.operators.attribution import OrderCalendar, orders_in
 from cartwake.operators.ledger import IS_DATED
-from cartwake.runtime import pin
+from cartwake.runtime import concurrently, pin
 from cartwake.sources.sinks import OutputFolder
 
 # A window of fixed length, unlike a lifetime count, means the same for early and for late sends.
 _HISTORY_DAYS = 28
 
-_FEATURES = (
+_CHANCE_FEATURES = (
     *PROFILE_FEATURES,
     log_scale("spend / 1000", 10_000),
-    log_scale("spend / 100000", 100),
     "email_key IS NOT NULL",
-    "recent_orders > 0",
+    log_scale("recent_orders", 1000),
+)
+_AMOUNT_FEATURES = (
+    log_scale("spend / 1000", 10_000),
+    log_scale("spend / 100000", 100),
     # Shared accounts order all the time, and what they are credited with grows in step with that.
-    "greatest(log1p(recent_orders) - log(5), 0)",
+    "greatest(recent_orders - 5, 0)",
 )
 
 
 def describe_sends(credited: DataFrame, orders: DataFrame) -> DataFrame:
     """The dated sends with their outcomes, their ledger details and the orders of the weeks before their day."""
     dated = credited.where(IS_DATED).withColumn("spend", parse_money("total_spend_raw"))
-    return with_order_days(dated, orders, "email_key", "batch_date", (-_HISTORY_DAYS, -1), "history").selectExpr(
+    calendar = OrderCalendar(orders, "email_key", (-_HISTORY_DAYS, -1))
+    return calendar.attach(dated, "email_key", "batch_date", "history").selectExpr(
         "seq",
         "batch_date",
         "tier",
@@ -47,14 +51,9 @@ def describe_sends(credited: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def _learn_and_score(
-    sends: DataFrame, label: str, family: str, name: str, first_day: date, model_path: str, rules: Rules
-) -> DataFrame:
-    sends = pin(sends)
-    day = F.col("batch_date")
-    past = sends.where(day <= F.lit(regression.last_learnable_day(first_day, rules)))
-    model = regression.fit_and_reload(past, _FEATURES, label, family, model_path)
-    return regression.predict(model, sends.where(day >= F.lit(first_day)), _FEATURES, name)
+def _past_and_later(sends: DataFrame, first_day: date, rules: Rules) -> tuple[DataFrame, DataFrame]:
+    sends, day = pin(sends), F.col("batch_date")
+    return sends.where(day <= F.lit(regression.last_learnable_day(first_day, rules))), sends.where(day >= F.lit(first_day))
 
 
 def conversion_propensity(sends: DataFrame, first_day: date, output_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -63,8 +62,10 @@ def conversion_propensity(sends: DataFrame, first_day: date, output_dir: str, ru
     `sends` comes from `describe_sends`. The model is saved, and its quality is written beside that of the tiers.
     """
     output = OutputFolder(sends.sparkSession, output_dir)
-    model_path = output.path("propensity_model")
-    scored = _learn_and_score(sends, "converted", "binomial", "probability", first_day, model_path, rules)
+    past, later = _past_and_later(sends, first_day, rules)
+    model = regression.fit_chance(past, _CHANCE_FEATURES, "converted", output.path("propensity_model"))
+    scored = regression.predict(model, later, _CHANCE_FEATURES, "probability")
+
     rankings = {"model": "probability", "tier": f"CASE tier WHEN '{TIER_A}' THEN 3 WHEN '{TIER_B}' THEN 2 ELSE 1 END"}
     output.write("propensity_quality", regression.ranking_quality(scored, "converted", rankings))
     return scored.select("seq", "batch_date", "converted", "probability")
@@ -73,12 +74,24 @@ def conversion_propensity(sends: DataFrame, first_day: date, output_dir: str, ru
 def expected_revenue(sends: DataFrame, first_day: date, output_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The `expected_revenue` of each send from `first_day` on, learnt from the earlier ones.
 
-    A Poisson fit suits revenue that is mostly zero: it is never negative and reproduces the total of what it learnt
-    from. The model is saved, and its quality is written beside that of ranking by event count.
+    Most sends earn nothing, so the chance to convert and the amount of a conversion are learnt apart and multiplied.
+    Both models are saved, and the quality of their product is written beside that of ranking by event count.
     """
     output = OutputFolder(sends.sparkSession, output_dir)
-    label, model_path = "greatest(actual_revenue, 0)", output.path("revenue_model")
-    scored = _learn_and_score(sends, label, "poisson", "expected_revenue", first_day, model_path, rules)
+    past, later = _past_and_later(sends, first_day, rules)
+    # The more orders an amount sums, the more it scatters, and the less it should weigh.
+    weight = "1 / (1 + recent_orders)"
+    chance, amount = concurrently(
+        output.spark,
+        lambda: regression.fit_chance(past, _CHANCE_FEATURES, "converted", output.path("revenue_chance_model")),
+        lambda: regression.fit_amount(
+            past.where("converted"), _AMOUNT_FEATURES, "actual_revenue", weight, output.path("revenue_amount_model")
+        ),
+    )
+    scored = regression.predict(chance, later, _CHANCE_FEATURES, "chance")
+    scored = regression.predict(amount, scored, _AMOUNT_FEATURES, "amount")
+    scored = scored.withColumn("expected_revenue", F.expr("chance * greatest(amount, 0)"))
+
     rankings = {"model": "expected_revenue", "event_count": "event_count"}
     output.write("revenue_quality", regression.ranking_quality(scored, "actual_revenue", rankings))
     return scored.select("seq", "batch_date", "actual_revenue", "expected_revenue")

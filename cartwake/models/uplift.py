@@ -34,10 +34,10 @@ def with_exposure(candidates: DataFrame, ledger: DataFrame, rules: Rules = DEFAU
     sends = ledger.select(strip_text("phone").alias("phone"), "send_date")
     last_message = (
         for_each(sends, days_ago=range(rules.attribution_days + 1))
-        .groupBy(F.expr("date_add(send_date, days_ago) AS export_date"), "phone")
+        .groupBy("phone", F.expr("date_add(send_date, days_ago) AS export_date"))
         .agg(F.expr("min(days_ago) AS days_ago"))
     )
-    return candidates.join(last_message, ["export_date", "phone"], "left").selectExpr(
+    return candidates.join(last_message, ["phone", "export_date"], "left").selectExpr(
         "* EXCEPT (days_ago)", "days_ago <=> 0 AS messaged", "nvl(days_ago, 0) = 0 AS comparable"
     )
 
@@ -56,7 +56,7 @@ def message_uplift(
     rows = pin(exposed.select(*described, "event_count", "key_events", "sessions", "comparable"))
     day = F.col("export_date")
     past = rows.where(F.col("comparable") & (day <= F.lit(regression.last_learnable_day(first_day, rules))))
-    model = regression.fit_and_reload(past, _features("messaged"), "ordered", "binomial", output.path("uplift_model"))
+    model = regression.fit_chance(past, _features("messaged"), "ordered", output.path("uplift_model"))
 
     rows = regression.predict(model, rows, _features("true"), "chance_if_messaged")
     scored = regression.predict(model, rows, _features("false"), "chance_if_left_alone").selectExpr(

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.config import DEFAULT_RULES, MEMBER_ID_PATTERN, TIER_A, TIER_B, TIER_C, Rules
-from cartwake.functions import count_or_zero, double_or_zero, money_or_zero, strip_text
+from cartwake.functions import count_or_zero, double_or_zero, money_or_zero
+from cartwake.functions.text import ANY_SPACE, first_match
+from cartwake.operators.parsing import parsed_once, where_parsed
 
 _COUNT_METRICS = ("event_count", "sessions", "transactions", "active_users", "key_events")
 
@@ -16,12 +18,11 @@ DID_NOT_BUY = "purchase_revenue = 0 AND transactions = 0"
 TIER_COUNT_COLUMNS = {"tier_a": TIER_A, "tier_b": TIER_B, "tier_c": TIER_C}
 
 
-def has_member_id(rules: Rules = DEFAULT_RULES) -> Column:
-    """Whether the stripped `user_id` is a member's, and not an anonymous visitor's or the label of a totals row."""
-    matches = strip_text("user_id").rlike(rf"^(?:{rules.member_id_pattern})\z")
-    if rules.member_id_pattern == MEMBER_ID_PATTERN:
-        return matches
-    return matches & ~F.col("user_id").ilike("%total%")
+def member_id(rules: Rules = DEFAULT_RULES) -> Column:
+    """The stripped `user_id` if it is a member's; null for an anonymous visitor or the label of a totals row."""
+    # A looser pattern than the usual one might let 'Grand total' through.
+    no_total = "" if rules.member_id_pattern == MEMBER_ID_PATTERN else "(?!(?is:.*total))"
+    return first_match("user_id", rf"^{no_total}{ANY_SPACE}({rules.member_id_pattern}){ANY_SPACE}\z")
 
 
 def on_shop_stream(rules: Rules = DEFAULT_RULES) -> Column:
@@ -32,14 +33,13 @@ def on_shop_stream(rules: Rules = DEFAULT_RULES) -> Column:
 def rejection_reason(rules: Rules = DEFAULT_RULES) -> Column:
     """'bad_id' or 'other_stream' for a raw row that cleaning drops, null for one that it keeps."""
     stream_reason = F.when(on_shop_stream(rules), F.lit(None)).otherwise("other_stream")
-    return F.when(has_member_id(rules), stream_reason).otherwise("bad_id")
+    return F.when(member_id(rules).isNotNull(), stream_reason).otherwise("bad_id")
 
 
 def type_activity(raw: DataFrame) -> DataFrame:
-    """Strip the id and turn the seven metric cells into numbers, with 0 for junk."""
+    """Turn the seven metric cells into numbers, with 0 for junk."""
     return raw.withColumns(
         {
-            "user_id": strip_text("user_id"),
             "avg_session_duration": double_or_zero("avg_session_duration"),
             "purchase_revenue": money_or_zero("purchase_revenue"),
             **{metric: count_or_zero(metric) for metric in _COUNT_METRICS},
@@ -49,7 +49,7 @@ def type_activity(raw: DataFrame) -> DataFrame:
 
 def clean_activity(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The typed rows of members on the shop's streams. A member's repeated rows stay separate."""
-    return type_activity(raw.where(on_shop_stream(rules) & has_member_id(rules)))
+    return type_activity(where_parsed(raw.where(on_shop_stream(rules)), "user_id", member_id(rules)))
 
 
 def non_purchasers(activity: DataFrame) -> DataFrame:
@@ -85,7 +85,8 @@ def classify_intent(activity: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
 
 def grade_rows(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """All raw rows, typed, with `is_member` and `tier` in place of filters, so one scan can count every stage."""
-    typed = type_activity(raw.withColumn("is_member", on_shop_stream(rules) & has_member_id(rules)))
+    identified = parsed_once(raw, "user_id", F.when(on_shop_stream(rules), member_id(rules)))
+    typed = type_activity(identified.withColumn("is_member", F.isnotnull("user_id")))
     return typed.withColumn("tier", F.when(F.expr(f"is_member AND {DID_NOT_BUY}"), intent_tier(rules)))
 
 
@@ -115,7 +116,7 @@ def best_visits(tiered: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """
     strongest = "min(struct(tier, -event_count AS negated_events, row_id, key_events, sessions)) AS best"
     return (
-        tiered.groupBy(*per, "user_id")
+        tiered.groupBy("user_id", *per)
         .agg(F.expr(strongest), F.expr("count(*) AS activity_rows"))
         .selectExpr(
             *per,

@@ -17,62 +17,77 @@ from cartwake.functions import clean_phone, lag_label, money_label
 from cartwake.operators.audience import exclude_phones, with_person_keys
 from cartwake.operators.joins import lookup
 from cartwake.operators.ledger import IS_DATED
+from cartwake.operators.parsing import where_parsed
 from cartwake.operators.ranking import first_per_key
 from cartwake.operators.tabulate import for_each
 
-CLAIM_KEY = ("match_method", "match_value", "order_date")
+# Emails and names are tagged and share one key column, so a single pass over the orders serves both methods.
+_BY_EMAIL = "email_key || '|e'"
+_BY_NAME = "name_key || '|n'"
+CLAIM_KEY = ("claim", "order_date")
 
 # Order days are gathered per key and period. A longer period repeats fewer of them but makes each list longer.
 _PERIOD_DAYS = 32
 
 
 def orders_in(days_column: str) -> str:
-    """SQL for the number of orders in a column made by `with_order_days`."""
+    """SQL for the number of orders in a column made by `OrderCalendar.attach`."""
     return f"aggregate({days_column}, 0L, (so_far, day) -> so_far + day.orders)"
 
 
 def revenue_in(days_column: str) -> str:
-    """SQL for the revenue in a column made by `with_order_days`."""
+    """SQL for the revenue in a column made by `OrderCalendar.attach`."""
     add = "(so_far, day) -> CAST(so_far + day.takings AS DECIMAL(28,2))"
     return f"aggregate({days_column}, CAST(0 AS DECIMAL(28,2)), {add})"
 
 
-def with_order_days(
-    rows: DataFrame, orders: DataFrame, key: str, day_column: str, lags: tuple[int, int], name: str
-) -> DataFrame:
-    """Add the array `name`: the days with orders under the row's `key`, from `lags[0]` to `lags[1]` days after its day.
+class OrderCalendar:
+    """Order totals per key and day, arranged for finding those from `lags[0]` to `lags[1]` days after any date.
 
-    Each element holds `order_date`, `orders` and `takings`. The interval join is an equi-join on key and calendar
-    period, so the calendar bounds every array and each row stays one row. A null key or day finds nothing.
+    The days are gathered per key and calendar period. That turns an interval join into an equi-join in which each
+    row stays one row, and the length of a period bounds every array.
     """
-    first, last = lags
-    period_days = max(_PERIOD_DAYS, last - first + 1)
-
-    def period(column: str, shift: int = 0) -> str:
-        return f"floor((unix_date({column}) - ({shift})) / {period_days})"
-
-    periods_served = f"explode(sequence({period('order_date', last)}, {period('order_date', first)}))"
-    calendars = (
-        orders.where(f"{key} IS NOT NULL")
-        .groupBy(key, "order_date")
-        .agg(F.expr("count(*) AS orders"), F.expr("sum(amount) AS takings"))
-        .withColumn("_period", F.expr(periods_served))
-        .groupBy(key, "_period")
-        .agg(F.expr(f"collect_list(struct(order_date, orders, takings)) AS {name}"))
-    )
-    in_window = f"day -> datediff(day.order_date, {day_column}) BETWEEN {first} AND {last}"
-    return (
-        lookup(rows.withColumn("_period", F.expr(period(day_column))), calendars, [key, "_period"])
-        .withColumn(name, F.expr(f"coalesce(filter({name}, {in_window}), array())"))
-        .drop("_period")
-    )
+
+    def __init__(self, orders: DataFrame, key: str, lags: tuple[int, int]) -> None:
+        self._first, self._last = lags
+        self._period_days = max(_PERIOD_DAYS, self._last - self._first + 1)
+        periods_served = f"sequence({self._period('order_date', self._last)}, {self._period('order_date', self._first)})"
+        self._periods = (
+            orders.where(f"{key} IS NOT NULL")
+            .groupBy(F.expr(f"{key} AS _key"), "order_date")
+            .agg(F.expr("struct(order_date, count(*) AS orders, sum(amount) AS takings) AS day"))
+            .selectExpr("_key", f"explode({periods_served}) AS _period", "day")
+            .groupBy("_key", "_period")
+            .agg(F.expr("collect_list(day) AS _days"))
+        )
+
+    def _period(self, day: str, lag: int = 0) -> str:
+        return f"floor((unix_date({day}) - ({lag})) / {self._period_days})"
+
+    def attach(self, rows: DataFrame, key: str, day: str, name: str) -> DataFrame:
+        """Add the array `name` of (`order_date`, `orders`, `takings`) for each row's key and day, both given as SQL.
+
+        A null key or day finds nothing.
+        """
+        in_window = f"day -> datediff(day.order_date, {day}) BETWEEN {self._first} AND {self._last}"
+        keyed = rows.selectExpr("*", f"{key} AS _key", f"{self._period(day)} AS _period")
+        return lookup(keyed, self._periods, ["_key", "_period"]).selectExpr(
+            "* EXCEPT (_key, _period, _days)", f"coalesce(filter(_days, {in_window}), array()) AS {name}"
+        )
+
+
+def claimable_orders(orders: DataFrame) -> DataFrame:
+    """Each order once for each `claim`, its email or its name, under which a send could be credited with it."""
+    claimed_as = f"explode(array({_BY_EMAIL}, {_BY_NAME})) AS claim"
+    return orders.selectExpr("order_id", "order_date", "amount", claimed_as).where("claim IS NOT NULL")
 
 
 def _with_possible_days(sends: DataFrame, orders: DataFrame, days: int) -> DataFrame:
     """Sends with the order days of their window, once by email and once by name. A send needs a batch to have one."""
-    keyed = with_person_keys(sends).withColumn("window_start", F.expr("if(batch IS NULL, NULL, batch_date)"))
-    by_email = with_order_days(keyed, orders, "email_key", "window_start", (0, days), "email_days")
-    return with_order_days(by_email, orders, "name_key", "window_start", (0, days), "name_days").drop("window_start")
+    calendar = OrderCalendar(claimable_orders(orders), "claim", (0, days))
+    start = "if(batch IS NULL, NULL, batch_date)"
+    by_email = calendar.attach(with_person_keys(sends), _BY_EMAIL, start, "email_days")
+    return calendar.attach(by_email, _BY_NAME, start, "name_days")
 
 
 def _choose_method(possible: DataFrame) -> DataFrame:
@@ -102,21 +117,8 @@ def credit_sends_per_window(sends: DataFrame, orders: DataFrame, lengths: Sequen
 
 def claims(credited: DataFrame) -> DataFrame:
     """One row per converted send and order day. The send is credited with all orders under that `CLAIM_KEY`."""
-    return credited.selectExpr(
-        "* EXCEPT (order_days)",
-        "if(match_method = 'email', email_key, name_key) AS match_value",
-        "inline(order_days)",
-    )
-
-
-def claimable_orders(orders: DataFrame) -> DataFrame:
-    """Each order once for each `CLAIM_KEY` under which a send could claim it."""
-    return orders.selectExpr(
-        "order_id",
-        "order_date",
-        "amount AS order_amount",
-        "stack(2, 'email', email_key, 'name', name_key) AS (match_method, match_value)",
-    ).where("match_value IS NOT NULL")
+    claim = f"if(match_method = 'email', {_BY_EMAIL}, {_BY_NAME}) AS claim"
+    return credited.selectExpr("* EXCEPT (order_days)", claim, "inline(order_days)")
 
 
 def attribute_orders(credited: DataFrame, orders: DataFrame) -> DataFrame:
@@ -136,7 +138,7 @@ def attribute_orders(credited: DataFrame, orders: DataFrame) -> DataFrame:
             "phone",
             "tier",
             "customer_value",
-            "order_amount",
+            "amount AS order_amount",
             "match_method",
         )
     )
@@ -148,7 +150,7 @@ def last_touch(credited: DataFrame, orders: DataFrame) -> DataFrame:
     winners = claims(credited).groupBy(*CLAIM_KEY).agg(F.expr(contest), F.expr("count(*) AS sends"))
     return (
         lookup(claimable_orders(orders), winners, CLAIM_KEY, "inner")
-        .groupBy("order_id", "order_date", "order_amount")
+        .groupBy("order_id", "order_date", "amount")
         .agg(F.expr("max(winner) AS winner"), F.expr("sum(sends) AS competing_sends"))
         .selectExpr(
             "order_id",
@@ -157,7 +159,7 @@ def last_touch(credited: DataFrame, orders: DataFrame) -> DataFrame:
             "winner.batch_date AS send_date",
             "order_date",
             "winner.match_method",
-            "order_amount",
+            "amount AS order_amount",
             "competing_sends",
         )
     )
@@ -206,7 +208,7 @@ def follow_up_list(
     credited: DataFrame, suppressed: DataFrame, run_date: date, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The phones whose latest message led to no order and that may be contacted again on the run date."""
-    reachable = credited.where(IS_DATED).withColumn("phone", clean_phone("phone")).where("phone IS NOT NULL")
+    reachable = where_parsed(credited.where(IS_DATED), "phone", clean_phone("phone"))
     due = (
         first_per_key(reachable, ["phone"], [F.desc("batch_date"), F.desc("seq")])
         .withColumn("days_since_send", F.datediff(F.lit(run_date), "batch_date"))

@@ -145,7 +145,7 @@ def same_day_removals(verdicts: DataFrame) -> DataFrame:
 
 
 def prioritize(verdicts: DataFrame) -> DataFrame:
-    """The list to send, numbered by `priority` from the best prospect down."""
+    """The list to send, numbered and ordered by `priority` from the best prospect down."""
     listed = verdicts.where("decision = 'send'").select(*PAIR_KEY, *REVIEW_COLUMNS)
     return number_rows(listed, priority_order(), "priority").selectExpr(
         "priority", *REVIEW_COLUMNS, "customer_row IS NULL AS is_new_member"

@@ -14,12 +14,13 @@ from cartwake.operators.joins import lookup
 from cartwake.operators.ledger import IS_DATED, dedupe_sends
 from cartwake.operators.opt_outs import phone_cells, phone_columns
 from cartwake.operators.orders import daily_buyers
+from cartwake.operators.parsing import where_parsed
 from cartwake.operators.versions import distinct_dates, version_in_force
 
 
 def _dated_with_clean_phone(ledger: DataFrame) -> DataFrame:
-    entries = ledger.select("seq", clean_phone("phone").alias("phone"), "batch", "send_date")
-    return entries.where("send_date IS NOT NULL AND phone IS NOT NULL")
+    entries = where_parsed(ledger.where("send_date IS NOT NULL"), "phone", clean_phone("phone"))
+    return entries.select("seq", "phone", "batch", "send_date")
 
 
 def cooldown_breaches(ledger: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -48,7 +49,7 @@ def opt_out_breaches(ledger: DataFrame, opt_out_lists: DataFrame) -> DataFrame:
         .agg(F.bool_or(strict_phone("cell").isNotNull()).alias("well_formed"))
     )
     entries = _dated_with_clean_phone(ledger).withColumn("list_date", version_in_force("send_date", columns))
-    return lookup(entries, listed, ["list_date", "phone"], "inner")
+    return lookup(entries, listed, ["phone", "list_date"], "inner")
 
 
 def same_day_send_audit(credited: DataFrame, all_orders: DataFrame) -> DataFrame:
@@ -58,7 +59,7 @@ def same_day_send_audit(credited: DataFrame, all_orders: DataFrame) -> DataFrame
     """
     buyers = daily_buyers(all_orders).selectExpr("order_date AS batch_date", "name_key", "email_key", "true AS suspect")
     return (
-        lookup(credited.where(IS_DATED), buyers, ["batch_date", "name_key", "email_key"])
+        lookup(credited.where(IS_DATED), buyers, ["email_key", "name_key", "batch_date"])
         .groupBy("batch", "batch_date")
         .agg(
             F.expr("count(*) AS sent"),

@@ -23,8 +23,8 @@ def backfill_candidates(tiered: DataFrame, snapshots: DataFrame, rules: Rules =
     """The best reachable candidate of every export date and phone, before any suppression."""
     in_force = version_in_force("export_date", distinct_dates(snapshots, "snapshot_date"))
     visits = best_visits(tiered, per=["export_date"]).withColumn("snapshot_date", in_force)
-    candidates = member_candidates(visits, strip_ids(snapshots), rules, on=["snapshot_date", "customer_id"])
-    return first_per_key(candidates, ["export_date", "phone"], priority_order()).select(
+    candidates = member_candidates(visits, strip_ids(snapshots), rules, on=["customer_id", "snapshot_date"])
+    return first_per_key(candidates, ["phone", "export_date"], priority_order()).select(
         "export_date",
         "phone",
         "snapshot_date",

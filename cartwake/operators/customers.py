@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from datetime import date
 
@@ -10,24 +11,31 @@ from pyspark.sql import functions as F
 
 from cartwake.config import DEFAULT_RULES, MESSAGE_TYPES, Rules
 from cartwake.functions import best_phone, best_phone_source, clean_phone, non_blank, parse_money, strip_text
+from cartwake.operators.parsing import parsed_once, where_parsed
 from cartwake.operators.ranking import first_per_key
 from cartwake.operators.versions import date_in_force, distinct_dates, next_version
 from cartwake.schemas import PHONE_COLUMNS
 
+log = logging.getLogger(__name__)
+
 TRACKED_COLUMNS = ("full_name", "email", "phone", "customer_value")
 
 
 def strip_ids(customers: DataFrame) -> DataFrame:
     """Customers with `customer_id` in the form in which it equals a visitor's `user_id`."""
-    return customers.withColumn("customer_id", strip_text("customer_id"))
+    return parsed_once(customers, "customer_id", strip_text("customer_id"))
 
 
-def snapshot_in_force(snapshots: DataFrame, run_date: date) -> DataFrame:
-    """The rows of the latest snapshot on or before the run date, with stripped ids.
+def snapshot_in_force(snapshots: DataFrame, run_date: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The rows of the latest snapshot on or before the run date, with stripped ids. Warns if it is overdue.
 
     The date is looked up first so that it reaches the scan as a literal and other snapshots are never read.
     """
     current = date_in_force(distinct_dates(snapshots, "snapshot_date"), run_date)
+    if current is None:
+        log.warning("there is no customer report on or before %s", run_date)
+    elif (run_date - current).days > rules.snapshot_max_age_days:
+        log.warning("the customer report of %s is stale on %s", current, run_date)
     return strip_ids(snapshots.where(F.col("snapshot_date") == F.lit(current)))
 
 
@@ -39,7 +47,7 @@ def with_snapshot_age(customers: DataFrame, run_date: date, rules: Rules = DEFAU
 
 def with_phone(customers: DataFrame) -> DataFrame:
     """Add `phone`, the one cleaned number on which the customer is messaged; null if there is none."""
-    return customers.withColumn("phone", clean_phone(best_phone(*PHONE_COLUMNS)))
+    return parsed_once(customers, "phone", clean_phone(best_phone(*PHONE_COLUMNS)))
 
 
 def with_phone_source(customers: DataFrame) -> DataFrame:
@@ -73,14 +81,11 @@ def reachable_customers(customers: DataFrame, rules: Rules = DEFAULT_RULES) -> D
 
 def _tracked_values(snapshots: DataFrame, rules: Rules) -> DataFrame:
     """One row per snapshot and customer id, with the tracked values of its first row as the struct `tracked`."""
-    described = classify_value(with_phone(snapshots), rules).select(
-        non_blank("customer_id").alias("customer_id"),
-        "snapshot_date",
-        "customer_row",
-        F.struct(*TRACKED_COLUMNS).alias("tracked"),
+    identified = where_parsed(snapshots, "customer_id", non_blank("customer_id"))
+    described = classify_value(with_phone(identified), rules).select(
+        "customer_id", "snapshot_date", "customer_row", F.struct(*TRACKED_COLUMNS).alias("tracked")
     )
-    identified = described.where("customer_id IS NOT NULL")
-    return first_per_key(identified, ["customer_id", "snapshot_date"], ["customer_row"]).drop("customer_row")
+    return first_per_key(described, ["customer_id", "snapshot_date"], ["customer_row"]).drop("customer_row")
 
 
 def customer_versions(snapshots: DataFrame, dates: Sequence[date], rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -31,6 +31,11 @@ def _unquote(cell: Column) -> Column:
     return F.when(cell.like('"%"'), inside).otherwise(cell)
 
 
+def _name_cells(cells: Column) -> Column:
+    in_place = ((name, F.get(cells, position)) for position, name in enumerate(EXPORT_COLUMNS))
+    return F.struct(*(F.when(cell != "", cell).alias(name) for name, cell in in_place))
+
+
 def mark_records(lines: DataFrame) -> DataFrame:
     """Every line with its cells named by position, and `is_record`: not empty, not a comment, not the header.
 
@@ -38,14 +43,9 @@ def mark_records(lines: DataFrame) -> DataFrame:
     """
     headers = lines.where(_HAS_CONTENT).groupBy("file_name").agg(F.min("line_no").alias("header_line"))
     # As the output of a generator, the cells are cut once. A projection would be copied into each later filter.
-    cut = lookup(lines, broadcast_if_small(headers), ["file_name"]).withColumn(
-        "cells", F.explode(F.array(_cells(F.col("line_text"))))
-    )
-    return cut.selectExpr(
-        *LINE_KEY,
-        "export_date",
-        *(f"nullif(get(cells, {position}), '') AS {name}" for position, name in enumerate(EXPORT_COLUMNS)),
-        f"{_HAS_CONTENT} AND line_no > header_line AS is_record",
+    named_cells = F.inline(F.transform(F.array(_cells(F.col("line_text"))), _name_cells))
+    return lookup(lines, broadcast_if_small(headers), ["file_name"]).select(
+        *LINE_KEY, "export_date", named_cells, F.expr(f"{_HAS_CONTENT} AND line_no > header_line AS is_record")
     )
 
 
@@ -64,11 +64,11 @@ def rejected_records(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     return records.withColumn("reason", rejection_reason(rules)).where("reason IS NOT NULL")
 
 
-def ingest_counts(marked: DataFrame, rules: Rules = DEFAULT_RULES, per: str = "file_name") -> DataFrame:
-    """Per file (or date) of `mark_records`: its lines, its records, and how many of those are rejected or usable."""
+def ingest_counts(marked: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per file of `mark_records`: its lines, its records, and how many of those are rejected or usable."""
     return (
         marked.withColumn("reason", rejection_reason(rules))
-        .groupBy(per)
+        .groupBy("file_name")
         .agg(
             F.expr("count(*) AS line_count"),
             F.expr("count_if(is_record) AS raw_rows"),

@@ -67,11 +67,11 @@ def identity_clusters(customers: DataFrame, opt_outs: DataFrame) -> DataFrame:
     """
     links = pin(identity_links(customers))
     shared = (
-        links.groupBy("kind", "value")
+        links.groupBy("value", "kind")
         .agg(F.expr("min(customer_row) AS first_row"), F.expr("max(customer_row) AS last_row"))
         .where("first_row < last_row")
     )
-    edges = lookup(links, shared, ["kind", "value"], "inner").selectExpr("first_row AS a", "customer_row AS b")
+    edges = lookup(links, shared, ["value", "kind"], "inner").selectExpr("first_row AS a", "customer_row AS b")
     phones = links.where("kind = 'phone'").selectExpr("customer_row", "value AS phone")
     opted_out = lookup(phones, opt_outs, ["phone"], "left_semi").selectExpr("customer_row", "true AS opted_out")
 

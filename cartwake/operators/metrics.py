@@ -24,7 +24,7 @@ from cartwake.functions import (
     total,
     week_start,
 )
-from cartwake.operators.attribution import CLAIM_KEY, claims, orders_in
+from cartwake.operators.attribution import claims, last_touch, orders_in
 from cartwake.operators.joins import lookup
 from cartwake.operators.ledger import IS_DATED
 from cartwake.operators.ranking import number_rows, top_per_key
@@ -232,14 +232,9 @@ def non_converter_profile(credited: DataFrame) -> DataFrame:
 
 def order_value_vs_store(credited: DataFrame, orders: DataFrame) -> DataFrame:
     """Per week, all eligible orders beside the recovered ones. An order counts once, however many sends claim it."""
-    claimed = pin(claims(credited).select(*CLAIM_KEY).distinct())
-    for method in ("email", "name"):
-        keys = claimed.where(f"match_method = '{method}'").selectExpr(
-            f"match_value AS {method}_key", "order_date", f"true AS by_{method}"
-        )
-        orders = lookup(orders, keys, [f"{method}_key", "order_date"])
+    recovered = last_touch(credited, orders).selectExpr("order_date", "order_amount AS recovered")
     return (
-        orders.withColumn("recovered", F.expr("if(by_email OR by_name, amount, NULL)"))
+        orders.unionByName(recovered, allowMissingColumns=True)
         .groupBy(week_start("order_date").alias("week_start"))
         .agg(
             F.count("amount").alias("store_orders"),
@@ -259,17 +254,19 @@ def recovered_per_customer(credited: DataFrame, orders: DataFrame) -> DataFrame:
     Daily totals are added up per customer and claim. An order can only be in there twice, once by email and once by
     name, and those few are then subtracted; so customers who share an email are never paired with all its orders.
     """
-    customer = ["customer_value", "customer_id"]
+    customer = ["customer_id", "customer_value"]
     customer_day = [*customer, "order_date"]
-    claimed = pin(claims(credited).dropna(subset=customer).select(*customer, *CLAIM_KEY, "orders", "takings").distinct())
-    by_email = claimed.where("match_method = 'email'").selectExpr(*customer_day, "match_value AS email_key")
-    by_name = claimed.where("match_method = 'name'").selectExpr(*customer_day, "match_value AS name_key")
-    buyers = orders.groupBy("order_date", "email_key", "name_key").agg(
+    used_keys = (f"if(match_method = '{method}', {method}_key, NULL) AS {method}_key" for method in ("email", "name"))
+    identified = claims(credited).where("customer_id IS NOT NULL AND customer_value IS NOT NULL")
+    claimed = pin(identified.selectExpr(*customer_day, *used_keys, "orders", "takings").distinct())
+    by_email = claimed.where("email_key IS NOT NULL").select(*customer_day, "email_key")
+    by_name = claimed.where("name_key IS NOT NULL").select(*customer_day, "name_key")
+    buyers = orders.groupBy("email_key", "name_key", "order_date").agg(
         F.expr("-count(*) AS orders"), F.expr("-sum(amount) AS takings")
     )
     counted_twice = (
         lookup(by_email, by_name.select(*customer_day).distinct(), customer_day, "left_semi")
-        .join(buyers, ["order_date", "email_key"])
+        .join(buyers, ["email_key", "order_date"])
         .join(by_name, [*customer_day, "name_key"], "left_semi")
     )
     return (

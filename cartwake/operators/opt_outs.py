@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cartwake.config import DEFAULT_RULES, Rules
 from cartwake.functions import clean_phone, strict_phone
+from cartwake.operators.parsing import where_parsed
 from cartwake.operators.versions import date_in_force, next_version
 
 
@@ -34,8 +35,7 @@ def valid_opt_outs(cells: DataFrame, repair: bool = False) -> DataFrame:
     separators or a country code are cleaned like customers' phones.
     """
     phone = clean_phone("cell") if repair else strict_phone("cell")
-    listed = cells.select(phone.alias("phone"), "list_date").where("phone IS NOT NULL")
-    return listed.groupBy("phone", "list_date").agg(F.expr("count(*) AS entries"))
+    return where_parsed(cells, "phone", phone).groupBy("phone", "list_date").agg(F.expr("count(*) AS entries"))
 
 
 def opt_outs_in_force(lists: DataFrame, run_date: date, rules: Rules = DEFAULT_RULES) -> DataFrame:

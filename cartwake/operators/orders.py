@@ -9,22 +9,23 @@ from pyspark.sql import functions as F
 
 from cartwake.config import DEFAULT_RULES, Rules
 from cartwake.functions import match_key, money_or_zero, parse_date
+from cartwake.operators.parsing import where_parsed
 from cartwake.operators.ranking import first_per_key
 from cartwake.schemas import ORDER_COLUMNS
 
 
 def type_orders(raw: DataFrame) -> DataFrame:
     """The orders with a readable date, of any status, with typed amounts and the keys by which they are matched."""
-    return raw.select(
+    return where_parsed(raw, "order_date", parse_date("order_date")).select(
         "order_id",
-        parse_date("order_date").alias("order_date"),
+        "order_date",
         "customer_name",
         "email",
         match_key("customer_name").alias("name_key"),
         match_key("email").alias("email_key"),
         money_or_zero("amount").alias("amount"),
         match_key("status").alias("status"),
-    ).where("order_date IS NOT NULL")
+    )
 
 
 def undated_orders(raw: DataFrame) -> DataFrame:
@@ -49,7 +50,7 @@ def daily_buyers(orders: DataFrame) -> DataFrame:
     """One row per day, name and email under which somebody ordered. Orders that lack either identify nobody."""
     return (
         orders.where("name_key IS NOT NULL AND email_key IS NOT NULL")
-        .groupBy("order_date", "name_key", "email_key")
+        .groupBy("email_key", "name_key", "order_date")
         .agg(F.expr("count(*) AS orders_today"), F.expr("min(order_id) AS first_order_id"))
     )
 

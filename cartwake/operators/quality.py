@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cartwake.config import DEFAULT_RULES, Rules
 from cartwake.functions import non_blank, parse_amount, parse_date, total
-from cartwake.operators.activity import has_member_id
+from cartwake.operators.activity import member_id
 from cartwake.operators.customers import with_phone
 from cartwake.operators.joins import lookup
 from cartwake.operators.ledger import type_ledger
@@ -34,13 +34,13 @@ def _activity_failures(raw: DataFrame, rules: Rules) -> DataFrame:
     return _failures(
         raw,
         "row_id",
-        activity_member_id=~has_member_id(rules).eqNullSafe(True),
+        activity_member_id=member_id(rules).isNull(),
         activity_revenue=parse_amount("purchase_revenue").isNull(),
     )
 
 
 def _customer_failures(snapshots: DataFrame) -> DataFrame:
-    key = ["snapshot_date", "customer_id"]
+    key = ["customer_id", "snapshot_date"]
     customers = with_phone(snapshots).withColumn("customer_id", non_blank("customer_id"))
     repeated = customers.groupBy(*key).count().where("customer_id IS NOT NULL AND count > 1")
     return _failures(

@@ -17,7 +17,8 @@ _ROW_BITS = 33
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, rank: str) -> DataFrame:
     """The first `n` rows of each key in the given order, numbered in the column `rank`. Null keys are equal.
 
-    Spark applies the limit before the shuffle too, so a hot key sends at most `n` rows from each task.
+    Spark applies the limit before the shuffle too, so a hot key sends at most `n` rows from each task. Name the most
+    varied key first: Spark sorts fastest on the leading bytes of the first one.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(rank, place).where(F.col(rank) <= n)
@@ -32,7 +33,8 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     """Number all rows from 1 without gaps, in a new first column. `order` must leave no ties.
 
     The rows are range-sorted and pinned. Each partition then numbers its own rows, starting after the sizes of the
-    partitions before it; those sizes, one number per partition, are all that is collected.
+    partitions before it; those sizes, one number per partition, are all that is collected. The result stays in that
+    order, so it can be written as ordered files without another sort.
     """
     placed = pin(rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()))
     partition = f"int(shiftright(_place, {_ROW_BITS}))"

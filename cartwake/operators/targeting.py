@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cartwake.config import DEFAULT_RULES, TIERS, Rules
 from cartwake.functions import match_key, money_total, percent, percent_or_null, ratio, strip_text, total
 from cartwake.operators.activity import DID_NOT_BUY, intent_tier, tier_by_events
-from cartwake.operators.attribution import orders_in, revenue_in, with_order_days
+from cartwake.operators.attribution import OrderCalendar, orders_in, revenue_in
 from cartwake.operators.tabulate import for_each, with_blank_rows
 
 # What a member can be on an export date. Of several rows on one date, the earliest state in this list holds.
@@ -39,15 +39,16 @@ def candidate_outcomes(
 
 def with_messaged(candidates: DataFrame, ledger: DataFrame) -> DataFrame:
     """Add `messaged`: whether the ledger has an entry for the candidate's phone on the export date."""
-    sent = ledger.select(F.col("send_date").alias("export_date"), strip_text("phone").alias("phone")).distinct()
-    flagged = candidates.join(sent.withColumn("messaged", F.lit(True)), ["export_date", "phone"], "left")
+    sent = ledger.select(strip_text("phone").alias("phone"), F.col("send_date").alias("export_date")).distinct()
+    flagged = candidates.join(sent.withColumn("messaged", F.lit(True)), ["phone", "export_date"], "left")
     return flagged.fillna({"messaged": False})
 
 
 def with_window_orders(candidates: DataFrame, orders: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add `ordered`, `window_orders` and `window_revenue`: the orders under the candidate's email in the window."""
     keyed = candidates.withColumn("email_key", match_key("email"))
-    return with_order_days(keyed, orders, "email_key", "export_date", (0, rules.attribution_days), "days").selectExpr(
+    calendar = OrderCalendar(orders, "email_key", (0, rules.attribution_days))
+    return calendar.attach(keyed, "email_key", "export_date", "days").selectExpr(
         "* EXCEPT (days)",
         "size(days) > 0 AS ordered",
         f"{orders_in('days')} AS window_orders",

@@ -57,7 +57,7 @@ def screen(
     lists = require_input(contacts.opt_out_lists, "opt_out_lists")
     customers, opt_outs = concurrently(
         activity.sparkSession,
-        lambda: snapshot_in_force(snapshots, run_date),
+        lambda: snapshot_in_force(snapshots, run_date, rules),
         lambda: opt_outs_in_force(lists, run_date, rules),
     )
     return Screening(
@@ -75,7 +75,7 @@ def screen(
 def _deliver(screening: Screening, output_dir: str, **reports: DataFrame) -> None:
     """Write the list for review and for upload, both as CSV files in priority order, and the reports beside them."""
     output = OutputFolder(screening.activity.sparkSession, output_dir)
-    in_order = screening.recipients.orderBy("priority")
+    in_order = screening.recipients
     upload = in_order.select(F.lit(screening.rules.country_code).alias("country_code"), "phone")
     concurrently(
         output.spark,

@@ -7,12 +7,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cartwake.config import DEFAULT_RULES, Rules
-from cartwake.operators import activity, customers, exports, opt_outs, orders, quality
-from cartwake.runtime import concurrently
+from cartwake.operators import activity, customers, exports, ledger, opt_outs, orders, quality
 from cartwake.schemas import LEDGER_COLUMNS, LEDGER_HEADERS, ORDER_EXTRACT_COLUMNS
 from cartwake.sources import files
 from cartwake.sources.sinks import OutputFolder
@@ -47,18 +46,19 @@ def ingest_export(
     marked = exports.mark_records(lines)
     if only_dates is not None:
         marked = marked.where(F.col("export_date").isin(list(only_dates)))
-    clean = activity.clean_activity(exports.records_of(marked), rules)
-    _, days = concurrently(
-        spark,
-        lambda: output.replace_dates("activity", clean, "export_date", in_date_order=True),
-        exports.ingest_counts(marked, rules, per="export_date").collect,
-    )
-    output.empty_dates("activity", clean.schema, "export_date", [day.export_date for day in days if not day.valid_rows])
 
-    stored = output.read("activity", clean.schema).where(F.col("export_date").isin([day.export_date for day in days]))
-    result = IngestResult(stored, sum(day.raw_rows for day in days), sum(day.valid_rows for day in days))
-    log.info("ingested %d export dates: %d raw rows, %d valid", len(days), result.raw_rows, result.valid_rows)
-    return result
+    # The counts ride along with the write, so the export is parsed only once.
+    seen, kept = Observation(), Observation()
+    days = F.expr("collect_set(export_date) AS days")
+    records = exports.records_of(marked.observe(seen, F.expr("count_if(is_record) AS records"), days))
+    clean = activity.clean_activity(records, rules).observe(kept, F.expr("count(*) AS records"), days)
+    output.replace_dates("activity", clean, "export_date", in_date_order=True)
+    raw, valid = seen.get, kept.get
+    output.empty_dates("activity", clean.schema, "export_date", set(raw["days"]) - set(valid["days"]))
+
+    log.info("ingested %d export dates: %d raw rows, %d valid", len(raw["days"]), raw["records"], valid["records"])
+    stored = output.read("activity", clean.schema).where(F.col("export_date").isin(raw["days"]))
+    return IngestResult(stored, raw["records"], valid["records"])
 
 
 def validate_export(lines: DataFrame, output_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -78,15 +78,9 @@ def stage_activity(raw: DataFrame, output_dir: str, rules: Rules = DEFAULT_RULES
 
 def refresh_customers(snapshots: DataFrame, run_date: date, output_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Replace `current_customers` with the snapshot in force, and log a warning if that is stale or missing."""
-    current = customers.snapshot_in_force(require_input(snapshots, "customer_snapshots"), run_date)
+    current = customers.snapshot_in_force(require_input(snapshots, "customer_snapshots"), run_date, rules)
     output = OutputFolder(snapshots.sparkSession, output_dir)
-    stored = output.write("current_customers", customers.with_snapshot_age(current, run_date, rules))
-    age = stored.select("age_days", "is_stale").first()
-    if age is None:
-        log.warning("there is no customer report on or before %s", run_date)
-    elif age.is_stale:
-        log.warning("the customer report is %d days old", age.age_days)
-    return stored
+    return output.write("current_customers", customers.with_snapshot_age(current, run_date, rules))
 
 
 def refresh_opt_outs(lists: DataFrame, run_date: date, output_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -95,6 +89,12 @@ def refresh_opt_outs(lists: DataFrame, run_date: date, output_dir: str, rules: R
     return OutputFolder(lists.sparkSession, output_dir).write("current_opt_outs", current)
 
 
+def load_ledger(send_log: DataFrame, output_dir: str) -> DataFrame:
+    """Store every entry of the hand-kept log, typed, as `typed_ledger`. Undated entries get a partition of their own."""
+    output = OutputFolder(send_log.sparkSession, output_dir)
+    return output.write_by_date("typed_ledger", ledger.type_ledger(send_log), "send_date", in_date_order=True)
+
+
 def load_orders(raw: DataFrame, output_dir: str) -> DataFrame:
     """The typed orders. Those without a readable date go to `quarantined_orders`."""
     raw = require_input(raw, "shop_orders")
@@ -111,12 +111,12 @@ def extract_recent_orders(
     return files.read_order_extract(eligible.sparkSession, path)
 
 
-def export_ledger_csv(ledger: DataFrame, output_dir: str, chinese_headers: bool = False) -> str:
+def export_ledger_csv(entries: DataFrame, output_dir: str, chinese_headers: bool = False) -> str:
     """Write the ledger as the CSV files `ledger_csv` and return their folder. The row order stands in for `seq`."""
-    rows = ledger.orderBy("seq").select(*LEDGER_COLUMNS)
+    rows = entries.orderBy("seq").select(*LEDGER_COLUMNS)
     if chinese_headers:
         rows = rows.withColumnsRenamed({name: header for header, name in LEDGER_HEADERS.items()})
-    return OutputFolder(ledger.sparkSession, output_dir).write_csv("ledger_csv", rows)
+    return OutputFolder(entries.sparkSession, output_dir).write_csv("ledger_csv", rows)
 
 
 def import_ledger_csv(spark: SparkSession, path: str, output_dir: str) -> DataFrame:

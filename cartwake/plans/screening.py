@@ -66,7 +66,7 @@ class Screening:
 
     @cached_property
     def recipients(self) -> DataFrame:
-        """The list to send, numbered by `priority`."""
+        """The list to send, numbered and ordered by `priority`."""
         return audience.prioritize(self.verdicts)
 
     @cached_property

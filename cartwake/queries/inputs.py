@@ -55,10 +55,9 @@ def load_opt_out_list(spark: SparkSession, data_dir: str, **options) -> DataFram
 
 
 def load_send_ledger(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Import the hand-edited send log into the typed, stored ledger. A missing log gives an empty one."""
+    """Import the hand-edited send log into a typed table by send date. A missing log gives an empty one."""
     shop = Shop(spark, data_dir, **options)
-    shop.ledger_store.import_log(shop.table("send_ledger"))
-    return shop.ledger_store.read()
+    return ingest.load_ledger(shop.table("send_ledger"), shop.output.root)
 
 
 def ledger_csv_round_trip(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -112,5 +111,4 @@ def merge_customer_history(spark: SparkSession, data_dir: str, **options) -> Dat
 def input_quality_report(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Per check, how many input rows hold a value that the daily run would turn into zero or drop."""
     shop = Shop(spark, data_dir, **options)
-    tables = {name: shop.as_stored(name) for name in quality.CHECKS}
-    return ingest.check_input_quality(tables, shop.output.root, shop.rules)
+    return ingest.check_input_quality(shop.all_as_stored(*quality.CHECKS), shop.output.root, shop.rules)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from cartwake.config import DEFAULT_RULES, Rules
 from cartwake.operators import activity, attribution, audience, backfill, customers, ledger, opt_outs, orders, targeting
 from cartwake.plans.broadcast import Contacts, screen
 from cartwake.plans.screening import Screening
-from cartwake.runtime import scratch_folder
+from cartwake.runtime import concurrently, scratch_folder
 from cartwake.schemas import INPUTS
 from cartwake.sources.filesystem import exists
 from cartwake.sources.ledger_store import StoredLedger
@@ -46,13 +46,17 @@ class Shop:
         """A raw input with the columns that it really has, or None, for jobs that check their inputs."""
         return read_as_stored(self.spark, self.data_dir, name)
 
+    def all_as_stored(self, *names: str) -> dict[str, DataFrame | None]:
+        """`as_stored` for several inputs at once."""
+        return dict(zip(names, concurrently(self.spark, *(partial(self.as_stored, name) for name in names))))
+
     def checked(self, name: str) -> DataFrame:
         """A raw input whose columns and types are known to be right."""
         return require_input(self.as_stored(name), name)
 
     def contacts(self, *also: str) -> Contacts:
         """The snapshots, the opt-out lists and the further inputs named, as stored."""
-        return Contacts(**{name: self.as_stored(name) for name in ("customer_snapshots", "opt_out_lists", *also)})
+        return Contacts(**self.all_as_stored("customer_snapshots", "opt_out_lists", *also))
 
     def screening(self, *also: str, shared: bool = False) -> Screening:
         """The run date's selection for a report. `also` may name 'member_profiles' and 'shop_orders'."""
@@ -93,7 +97,7 @@ class Shop:
     @cached_property
     def customers(self) -> DataFrame:
         """The customer snapshot in force."""
-        return customers.snapshot_in_force(self.table("customer_snapshots"), self.run_date)
+        return customers.snapshot_in_force(self.table("customer_snapshots"), self.run_date, self.rules)
 
     @cached_property
     def ledger(self) -> DataFrame:

@@ -1,6 +1,6 @@
 """The inputs as the text and CSV files that people download or keep by hand.
 
-Each reader returns the same raw, all-text table as the Parquet input of that kind, so every job takes either.
+Each reader returns the same raw table as the Parquet input of that kind, so every job takes either.
 """
 
 from __future__ import annotations
@@ -8,11 +8,13 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwake import schemas
+from cartwake.functions import non_blank, parse_amount, parse_date
 from cartwake.operators.joins import broadcast_if_small, lookup
+from cartwake.operators.ranking import first_per_key
 from cartwake.runtime import pin
 from cartwake.schemas import layout, text_columns
 from cartwake.sources.tables import InputError
@@ -28,51 +30,53 @@ CSV_DIALECT = {
 }
 UPLOAD_COLUMNS = ("country_code", "phone")
 
+_BLOCK = ("file_path", "file_block_start")
+_BLOCK_OF_ROW = [f"_metadata.{name}" for name in _BLOCK]
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _DATE_IN_FILE_NAME = r"(?<![0-9])[0-9]{4}-?[0-9]{2}-?[0-9]{2}(?![0-9])"
 
 
-def _number_in_file_order(rows: DataFrame, name: str, pieces: Sequence[str], restart: Sequence[str] = ()) -> DataFrame:
-    """Number freshly read rows from 1, without shuffling them.
+def _number_in_file_order(rows: DataFrame, name: str, per_file: bool, **from_path: Column) -> DataFrame:
+    """Number freshly read rows from 1, within each file or across all in name order, without shuffling them.
 
-    The columns `restart` and `pieces` tell apart the stretches of file that Spark reads in one go, and order them.
-    Each stretch is counted, and only those counts, one row per stretch, pass through a window.
+    The rows carry the `_BLOCK` of the file that they were read from. Each block is counted, and only those counts
+    pass through a window. `from_path` adds columns that are worked out once per block.
     """
-    key = [*restart, *pieces]
     placed = pin(rows.withColumn("_place", F.monotonically_increasing_id()))
-    stretches = placed.groupBy(*key).agg(F.expr("max(_place) AS last_place"), F.expr("count(*) AS size"))
-    last_number = F.sum("size").over(Window.partitionBy(*restart).orderBy(*pieces))
-    shifts = stretches.select(*key, (last_number - F.col("last_place")).alias("_shift"))
-    numbered = lookup(placed, broadcast_if_small(shifts), key, "inner").selectExpr(f"_place + _shift AS {name}", "*")
-    return numbered.drop("_place", "_shift", *pieces)
+    blocks = placed.groupBy(*_BLOCK).agg(F.expr("max(_place) AS last_place"), F.expr("count(*) AS size"))
+    in_order = (Window.partitionBy("file_path") if per_file else Window).orderBy(_plain_path(), "file_block_start")
+    shift = F.sum("size").over(in_order) - F.col("last_place")
+    shifts = blocks.withColumns({"_shift": shift, **from_path}).drop("last_place", "size")
+    numbered = lookup(placed, broadcast_if_small(shifts), _BLOCK, "inner").selectExpr(f"_place + _shift AS {name}", "*")
+    return numbered.drop("_place", "_shift", *_BLOCK)
 
 
-def locate_text(text: DataFrame, export_date: date | None = None) -> DataFrame:
-    """The rows of Spark's batch or streaming text reader with their file, block and export date.
+def _plain_path() -> Column:
+    """The file's path, which Spark reports with percent escapes. A plus sign in it stands for itself."""
+    return F.expr("url_decode(replace(file_path, '+', '%2B'))")
+
+
+def locate_text(text: DataFrame) -> DataFrame:
+    """The rows of Spark's batch or streaming text reader, with the file and block that each came from."""
+    return text.selectExpr("value AS line_text", *_BLOCK_OF_ROW)
+
+
+def number_lines(located: DataFrame, export_date: date | None = None) -> DataFrame:
+    """The rows of `locate_text` as `export_lines`, each numbered within its file.
 
     Without `export_date`, each file's name must hold its date as YYYYMMDD or YYYY-MM-DD.
     """
-    file_name = F.col("_metadata.file_name")
+    file_name = F.substring_index(_plain_path(), "/", -1)
     digits = F.replace(F.regexp_substr(file_name, F.lit(_DATE_IN_FILE_NAME)), F.lit("-"))
     undated = F.raise_error(F.concat(F.lit("no export date in the file name "), file_name))
     day = F.lit(export_date) if export_date else F.coalesce(F.try_to_date(digits, "yyyyMMdd"), undated)
-    return text.select(
-        file_name.alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        day.alias("export_date"),
-        F.col("value").alias("line_text"),
-    )
-
-
-def number_lines(located: DataFrame) -> DataFrame:
-    """The rows of `locate_text` as `export_lines`, each numbered within its file."""
-    numbered = _number_in_file_order(located, "line_no", ["block_start"], restart=["file_name"])
+    numbered = _number_in_file_order(located, "line_no", per_file=True, file_name=file_name, export_date=day)
     return numbered.select(*schemas.INPUTS["export_lines"].names)
 
 
 def read_export_files(spark: SparkSession, path: str, export_date: date | None = None) -> DataFrame:
     """Analytics export files as `export_lines`. Large files are read in parallel blocks."""
-    return number_lines(locate_text(spark.read.text(path), export_date))
+    return number_lines(locate_text(spark.read.text(path)), export_date)
 
 
 def _read_headed_csv(
@@ -98,7 +102,7 @@ def _read_headed_csv(
     has_unnamed = any(header == f"_c{position}" for position, header in enumerate(headers))
     rows = spark.read.schema(layout(**text_columns(*headers))).options(**CSV_DIALECT, enforceSchema=has_unnamed).csv(path)
     cells = [f"nullif(`{header_of[name]}`, '') {name}" if name in header_of else f"string(NULL) {name}" for name in columns]
-    return _number_in_file_order(rows.selectExpr(*cells, "_metadata.file_path"), number_as, ["file_path"])
+    return _number_in_file_order(rows.selectExpr(*cells, *_BLOCK_OF_ROW), number_as, per_file=False)
 
 
 def read_customer_csv(spark: SparkSession, path: str, snapshot_date: date) -> DataFrame:
@@ -125,6 +129,19 @@ def read_orders_csv(spark: SparkSession, path: str, status: str | None = None) -
     ).drop("place")
 
 
+def read_profiles_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Looked-up member profiles as `member_profiles`. Of several rows for one member, the last one holds."""
+    rows = _read_headed_csv(spark, path, "place", schemas.INPUTS["member_profiles"].names)
+    typed = rows.withColumns(
+        {
+            "customer_id": non_blank("customer_id"),
+            "join_date": parse_date("join_date"),
+            "order_count": parse_amount("order_count").cast("bigint"),
+        }
+    )
+    return first_per_key(typed.where("customer_id IS NOT NULL"), ["customer_id"], [F.desc("place")]).drop("place")
+
+
 def read_opt_out_csv(spark: SparkSession, path: str, list_date: date) -> DataFrame:
     """One version of the headerless opt-out sheet, one or two columns wide, as `opt_out_lists`."""
     reader = spark.read.schema(layout(**text_columns("cell_a", "cell_b"))).options(**CSV_DIALECT | {"header": False})

@@ -10,47 +10,41 @@ from pyspark.sql import DataFrame, SparkSession
 from cartwake.config import DEFAULT_RULES, Rules
 from cartwake.operators.ledger import send_records, type_ledger
 from cartwake.schemas import LEDGER
-from cartwake.sources.sinks import dated_writer
 from cartwake.sources.stored import PartedTable
 
+# Part names sort in the order in which the entries were made.
+_IMPORTED = "imported"
+_RUN = "run-"
+
 
 class StoredLedger:
-    """The imported send log, partitioned by send date, and one batch for each run since.
+    """The imported send log, and one batch for each run since.
 
     A run's batch is stored apart from all other entries. It can therefore be replaced without rewriting another
-    day, and is never confused with a hand-made entry that has the same date and label.
+    day, and is never confused with a hand-made entry that has the same date and label. Entries lie in the order of
+    time, so Parquet's statistics let a search for running cooldowns skip all the old ones.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._imported = PartedTable(spark, f"{folder}/imported", LEDGER)
-        self._runs = PartedTable(spark, f"{folder}/runs", LEDGER)
-        self._imported_rows: DataFrame | None = None
-
-    def import_log(self, raw: DataFrame) -> None:
-        """Type a hand-kept log and store it in place of the one imported before."""
-        self._imported.put("log", dated_writer(type_ledger(raw), "send_date", in_date_order=True))
-        self._imported_rows = None
+        self._table = PartedTable(spark, folder, LEDGER)
 
-    def create(self, raw: DataFrame | None) -> None:
-        """Start a ledger that does not exist yet from a hand-kept log. Without one it starts empty."""
-        if raw is not None and not self._imported.parts() and not self._runs.parts():
-            self.import_log(raw)
+    def create(self, send_log: DataFrame | None) -> None:
+        """Start a ledger that does not exist yet from a raw, hand-kept log. Without one it starts empty."""
+        if send_log is not None and not self._table.parts():
+            self._table.put(_IMPORTED, type_ledger(send_log))
 
     def recorded_days(self) -> list[date]:
         """The run dates whose batch is completely stored, empty batches included."""
-        return [date.fromisoformat(name) for name in self._runs.parts()]
+        return [date.fromisoformat(name.removeprefix(_RUN)) for name in self._table.parts() if name != _IMPORTED]
 
     def batches(self, run_dates: Iterable[date]) -> DataFrame:
         """The entries that the runs of these dates added."""
-        wanted = {str(run_date) for run_date in run_dates}
-        return self._runs.read(path for name, path in self._runs.parts().items() if name in wanted)
+        wanted = {f"{_RUN}{run_date}" for run_date in run_dates}
+        return self._table.read(path for name, path in self._table.parts().items() if name in wanted)
 
     def read(self, before: date | None = None) -> DataFrame:
         """The whole ledger, or the ledger as the run of `before` finds it: without that run's batch or later ones."""
-        if self._imported_rows is None:
-            self._imported_rows = self._imported.read()
-        runs = [path for name, path in self._runs.parts().items() if before is None or name < str(before)]
-        return self._imported_rows.unionByName(self._runs.read(runs)) if runs else self._imported_rows
+        return self._table.read() if before is None else self._table.read_before(f"{_RUN}{before}")
 
     def record(self, audience: DataFrame, run_date: date, rules: Rules = DEFAULT_RULES) -> None:
         """Store a prioritised audience as the batch of the run date, in place of any earlier recording of that run."""
@@ -60,4 +54,4 @@ class StoredLedger:
             first_taken = self.batches(later_days).selectExpr("min(seq)").first()[0]
             if first_taken is not None and last_seq + audience.count() >= first_taken:
                 raise ValueError(f"the batch of {run_date} does not fit before those already recorded for later days")
-        self._runs.put(str(run_date), send_records(audience, run_date, last_seq, rules))
+        self._table.put(f"{_RUN}{run_date}", send_records(audience, run_date, last_seq, rules))

@@ -95,7 +95,7 @@ class NewMemberAlerts(StandingJob):
         rows = tiered.withColumn("snapshot_date", self._snapshot_in_force).selectExpr(
             "*", "export_date AS first_date", "export_date AS last_date", "1L AS alert_rows", "tier AS best_tier"
         )
-        key = ["snapshot_date", "user_id"]
+        key = ["user_id", "snapshot_date"]
         unknown = self._summarize(rows, key).join(self._known, key, "left_anti").drop("snapshot_date")
         merged = self._summarize(
             unknown.unionByName(self._alerts.read(), allowMissingColumns=True),

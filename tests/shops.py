@@ -34,6 +34,11 @@ def write_shop(folder, **tables):
     return str(folder)
 
 
+def drop_column(folder, name, column):
+    path = f"{folder}/{name}.parquet"
+    pq.write_table(pq.read_table(path).drop_columns(column), path)
+
+
 class _Mess(random.Random):
     """Draws cells from small pools, so that keys collide, and spoils them in every way the inputs may be spoilt."""
 
@@ -163,11 +168,12 @@ class _Mess(random.Random):
                 dated = {"file_name": name, "line_no": line_no, "export_date": RUN_DATE + timedelta(days=days)}
                 yield dated | {"line_text": line}
 
-    def updates(self, order_ids):
+    def updates(self, orders):
         for update_id in range(200):
-            update = self.order() | {
+            order = self.choice(orders[:150]) | dict(self.sample(list(self.order().items()), self.choice([1, 1, 5])))
+            update = order | {
                 "update_id": update_id,
-                "order_id": self.mostly(self.choice(order_ids[:150]), range(-20, -1), 0.2),
+                "order_id": self.mostly(order["order_id"], range(-20, -1), 0.2),
                 "updated_at": datetime(2024, 1, 20, self.randrange(3), tzinfo=timezone.utc),
             }
             yield from [update] * self.mostly(1, [2])
@@ -215,7 +221,7 @@ def messy_shop(seed):
         "send_ledger": mess.numbered("seq", [*(mess.entry() for _ in range(400)), {}]),
         "opt_out_lists": list(mess.opt_outs()),
         "shop_orders": orders,
-        "order_updates": list(mess.updates([order["order_id"] for order in orders])),
+        "order_updates": list(mess.updates(orders)),
         "test_accounts": [{"account_name": name} for name in (" TEST account", "test account", "", None)],
         "events": list(mess.events()),
     }
