@@ -55,10 +55,10 @@ class OrderCalendar:
         self._periods = (
             orders.where(f"{key} IS NOT NULL")
             .groupBy(F.expr(f"{key} AS _key"), "order_date")
-            .agg(F.expr("struct(order_date, count(*) AS orders, sum(amount) AS takings) AS day"))
-            .selectExpr("_key", f"explode({periods_served}) AS _period", "day")
+            .agg(F.expr("count(*) AS orders"), F.expr("sum(amount) AS takings"))
+            .selectExpr("*", f"explode({periods_served}) AS _period")
             .groupBy("_key", "_period")
-            .agg(F.expr("collect_list(day) AS _days"))
+            .agg(F.expr("collect_list(struct(order_date, orders, takings)) AS _days"))
         )
 
     def _period(self, day: str, lag: int = 0) -> str:

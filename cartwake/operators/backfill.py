@@ -62,29 +62,27 @@ def apply_cooldown(timelines: DataFrame, lengths: Sequence[int], running: DataFr
         timelines = timelines.withColumn("blocked_until", F.expr("CAST(NULL AS DATE)"))
     else:
         timelines = timelines.join(running.selectExpr("phone", "cooldown_until AS blocked_until"), "phone", "left")
-    send_dates = """
-        aggregate(days, CAST(array() AS ARRAY<DATE>), (sent, day) ->
-            if(day.export_date <= coalesce(date_add(try_element_at(sent, -1), cooldown_days), blocked_until)
-                   OR array_contains(listed_on, day.list_date),
-               sent, array_append(sent, day.export_date)))"""
-    decision = """
-        CASE WHEN array_contains(send_dates, export_date) THEN 'send'
-             WHEN export_date <= blocked_until
-                  OR exists(send_dates, sent -> datediff(export_date, sent) BETWEEN 1 AND cooldown_days) THEN 'cooldown'
-             ELSE 'opt_out' END"""
-    return (
-        for_each(timelines, cooldown_days=lengths)
-        # As the output of a generator, the fold runs once per phone and not again for each of its days.
-        .withColumn("send_dates", F.explode(F.array(F.expr(send_dates))))
-        .selectExpr("phone", "cooldown_days", "blocked_until", "send_dates", "inline(days)")
-        .selectExpr(
-            "cooldown_days",
-            "export_date",
-            "phone",
-            f"{decision} AS decision",
-            "array_position(send_dates, export_date) AS message_no",
-            *_SEND_DETAILS,
-        )
+    # Each day leaves a mark: the number of its message, 0 for a running cooldown, or -1 for an opt-out.
+    marks = """
+        aggregate(days, struct(blocked_until AS until, 0L AS sent, CAST(array() AS ARRAY<BIGINT>) AS marks),
+            (past, day) -> CASE
+                WHEN day.export_date <= past.until
+                    THEN struct(past.until AS until, past.sent AS sent, array_append(past.marks, 0L) AS marks)
+                WHEN array_contains(listed_on, day.list_date)
+                    THEN struct(past.until AS until, past.sent AS sent, array_append(past.marks, -1L) AS marks)
+                ELSE struct(date_add(day.export_date, cooldown_days) AS until, past.sent + 1 AS sent,
+                            array_append(past.marks, past.sent + 1) AS marks) END,
+            past -> past.marks)"""
+    decision = "CASE marks[place] WHEN 0 THEN 'cooldown' WHEN -1 THEN 'opt_out' ELSE 'send' END"
+    # As the output of a generator, the fold runs once per phone and not again for each of its days.
+    marked = for_each(timelines, cooldown_days=lengths).selectExpr("*", f"explode(array({marks})) AS marks")
+    return marked.selectExpr("phone", "cooldown_days", "marks", "posexplode(days) AS (place, day)").selectExpr(
+        "cooldown_days",
+        "day.export_date",
+        "phone",
+        f"{decision} AS decision",
+        "greatest(marks[place], 0) AS message_no",
+        *(f"day.{name}" for name in _SEND_DETAILS),
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartwake.functions import clean_phone, match_key, non_blank
 from cartwake.operators.joins import lookup
-from cartwake.runtime import pin
+from cartwake.runtime import pin_as_table
 from cartwake.schemas import PHONE_COLUMNS
 
 # What staff type when a customer gives no number.
@@ -18,16 +18,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `component` for every node of the undirected edges `a`-`b`. A component is named by one of its nodes.
 
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
-    In each pass every node takes the name of its neighbour with the lowest hash, and edges inside a name vanish. The
-    graph shrinks by a constant share per pass, so even a long chain takes a logarithmic number of ever smaller
-    passes. The hash is seeded by the pass, so a task that is retried gives the same answer.
+    In each pass every node steps twice to the neighbour with the lowest hash and takes the name it finds there, and
+    edges inside a name vanish. The graph shrinks by a constant share per pass, so even a long chain takes a
+    logarithmic number of ever smaller passes. The hash is seeded by the pass, so a retried task gives the same answer.
     """
-    edges = pin(edges.where("a != b").distinct())
+    edges = pin_as_table(edges.where("a != b").distinct())
     renamings = []
     while not edges.isEmpty():
-        leaders = pin(_leaders(edges, seed=len(renamings)))
+        leaders = pin_as_table(_leaders(edges, seed=len(renamings)))
         renamings.append(leaders)
-        edges = pin(_contract(edges, leaders))
+        edges = pin_as_table(_contract(edges, leaders))
 
     components = edges.toDF("node", "component")
     for leaders in reversed(renamings):
@@ -39,7 +39,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     lower_end = f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"
     offers = edges.selectExpr("explode(array(a, b)) AS node", f"{lower_end} AS offer")
-    return offers.groupBy("node").agg(F.expr(f"min_by(offer, xxhash64({seed}, offer)) AS leader"))
+    nearest = offers.groupBy("node").agg(F.expr(f"min_by(offer, xxhash64({seed}, offer)) AS via"))
+    return lookup(nearest, nearest.toDF("via", "leader"), ["via"], "inner").drop("via")
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -65,7 +66,7 @@ def identity_clusters(customers: DataFrame, opt_outs: DataFrame) -> DataFrame:
     Records that share a value are each tied to the first of them, never to one another, so a value that a million
     records share makes a million edges.
     """
-    links = pin(identity_links(customers))
+    links = pin_as_table(identity_links(customers))
     shared = (
         links.groupBy("value", "kind")
         .agg(F.expr("min(customer_row) AS first_row"), F.expr("max(customer_row) AS last_row"))
@@ -75,7 +76,7 @@ def identity_clusters(customers: DataFrame, opt_outs: DataFrame) -> DataFrame:
     phones = links.where("kind = 'phone'").selectExpr("customer_row", "value AS phone")
     opted_out = lookup(phones, opt_outs, ["phone"], "left_semi").selectExpr("customer_row", "true AS opted_out")
 
-    members = pin(
+    members = pin_as_table(
         customers.join(connected_components(edges).toDF("customer_row", "component"), "customer_row", "left")
         .join(opted_out.distinct(), "customer_row", "left")
         .select("customer_row", "customer_id", "component", "opted_out")

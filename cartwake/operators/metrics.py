@@ -29,7 +29,7 @@ from cartwake.operators.joins import lookup
 from cartwake.operators.ledger import IS_DATED
 from cartwake.operators.ranking import number_rows, top_per_key
 from cartwake.operators.tabulate import with_blank_rows, with_totals
-from cartwake.runtime import pin
+from cartwake.runtime import pin_as_table
 
 # Benchmarks for recovery campaigns: conversion rates in percent, and how far Tier A should beat the overall rate.
 GOOD_CVR = 5
@@ -216,7 +216,7 @@ def window_sweep(credited_per_window: DataFrame, lengths: Sequence[int]) -> Data
 
 def non_converter_profile(credited: DataFrame) -> DataFrame:
     """Per tier and value class: sends, those that earned nothing, and those to people who never converted."""
-    sends = pin(credited.select("tier", "customer_value", "email_key", "match_method"))
+    sends = pin_as_table(credited.select("tier", "customer_value", "email_key", "match_method"))
     converters = sends.where("match_method IS NOT NULL").selectExpr("email_key", "true AS ever_converted").distinct()
     return (
         lookup(sends, converters, ["email_key"])
@@ -248,6 +248,22 @@ def order_value_vs_store(credited: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def _claimed_both_ways(claimed: DataFrame, orders: DataFrame, customer_day: list[str]) -> DataFrame:
+    """The totals, negated, of the orders whose email and whose name one customer claims on the same day.
+
+    Each email claim is checked from its smaller side: against the customer's names or against the email's buyers.
+    Neither a shared email nor a shared customer id then multiplies rows.
+    """
+    buyer = ["email_key", "name_key", "order_date"]
+    buyers = orders.groupBy(*buyer).agg(F.expr("-count(*) AS orders"), F.expr("-sum(amount) AS takings"))
+    names = claimed.where("name_key IS NOT NULL").select(*customer_day, "name_key")
+    emails = lookup(claimed.where("email_key IS NOT NULL"), names.groupBy(*customer_day).count(), customer_day, "inner")
+    emails = emails.selectExpr(*customer_day, "email_key", "count <= orders AS few_names")
+    from_names = emails.where("few_names").join(names, customer_day).join(buyers, buyer)
+    from_buyers = emails.where("NOT few_names").join(buyers, ["email_key", "order_date"])
+    return from_names.unionByName(from_buyers.join(names, [*customer_day, "name_key"], "left_semi"))
+
+
 def recovered_per_customer(credited: DataFrame, orders: DataFrame) -> DataFrame:
     """Distinct recovered orders and their revenue per value class and customer id.
 
@@ -258,19 +274,9 @@ def recovered_per_customer(credited: DataFrame, orders: DataFrame) -> DataFrame:
     customer_day = [*customer, "order_date"]
     used_keys = (f"if(match_method = '{method}', {method}_key, NULL) AS {method}_key" for method in ("email", "name"))
     identified = claims(credited).where("customer_id IS NOT NULL AND customer_value IS NOT NULL")
-    claimed = pin(identified.selectExpr(*customer_day, *used_keys, "orders", "takings").distinct())
-    by_email = claimed.where("email_key IS NOT NULL").select(*customer_day, "email_key")
-    by_name = claimed.where("name_key IS NOT NULL").select(*customer_day, "name_key")
-    buyers = orders.groupBy("email_key", "name_key", "order_date").agg(
-        F.expr("-count(*) AS orders"), F.expr("-sum(amount) AS takings")
-    )
-    counted_twice = (
-        lookup(by_email, by_name.select(*customer_day).distinct(), customer_day, "left_semi")
-        .join(buyers, ["email_key", "order_date"])
-        .join(by_name, [*customer_day, "name_key"], "left_semi")
-    )
+    claimed = pin_as_table(identified.selectExpr(*customer_day, *used_keys, "orders", "takings").distinct())
     return (
-        claimed.unionByName(counted_twice, allowMissingColumns=True)
+        claimed.unionByName(_claimed_both_ways(claimed, orders, customer_day), allowMissingColumns=True)
         .groupBy(*customer)
         .agg(total("orders").alias("recovered_orders"), money_total("takings").alias("revenue"))
     )

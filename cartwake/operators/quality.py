@@ -14,6 +14,7 @@ from cartwake.operators.activity import member_id
 from cartwake.operators.customers import with_phone
 from cartwake.operators.joins import lookup
 from cartwake.operators.ledger import type_ledger
+from cartwake.operators.parsing import parsed_once
 from cartwake.operators.tabulate import for_each
 
 CHECKS = {
@@ -41,10 +42,10 @@ def _activity_failures(raw: DataFrame, rules: Rules) -> DataFrame:
 
 def _customer_failures(snapshots: DataFrame) -> DataFrame:
     key = ["customer_id", "snapshot_date"]
-    customers = with_phone(snapshots).withColumn("customer_id", non_blank("customer_id"))
+    customers = parsed_once(snapshots, "customer_id", non_blank("customer_id"))
     repeated = customers.groupBy(*key).count().where("customer_id IS NOT NULL AND count > 1")
     return _failures(
-        lookup(customers, repeated, key),
+        lookup(with_phone(customers), repeated, key),
         "customer_row",
         customer_phone=F.isnull("phone"),
         customer_repeated_id=F.isnotnull("count"),

@@ -43,6 +43,17 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def pin_as_table(rows: DataFrame) -> DataFrame:
+    """Like `pin`, but as a Parquet table: the order of the rows is lost, and Spark learns their true size.
+
+    A checkpoint inherits the size that was estimated for its plan. In a loop of joins those estimates are multiplied
+    with each other until merely computing them takes hours.
+    """
+    path = scratch_folder(rows.sparkSession, "pinned")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 

@@ -10,7 +10,11 @@ SETTINGS = {
     # Adaptive execution splits the partitions of hot join keys and sizes shuffles from the real data.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Standing jobs checkpoint in every micro-batch. Spark then removes those files once they are out of use.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
+    # One day's run compiles more classes than the default cache of 100 holds, and the next day needs the same ones.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from cartwake import Rules
-from cartwake.plans import daily
+from cartwake.plans import daily, reports
 from cartwake.queries import audience
 from cartwake.queries.shop import Shop
 from cartwake.schemas import REVIEW_COLUMNS
@@ -174,9 +174,13 @@ def test_nothing_is_written_if_an_input_lacks_a_column(spark, shop_dir, out, nam
 
 def test_the_history_report_shows_a_missing_column_as_blank(spark, shop_dir, out):
     drop_column(shop_dir, "send_ledger", "batch")
-    log = audience.send_history_report(spark, shop_dir, output_dir=out)
+    log = audience.send_history_report(spark, shop_dir)
     assert rows_of(log, "seq", "batch", "in_cooldown") == [(7, "", False), (9, "", True)]
-    assert rows_of(spark.read.parquet(f"{out}/cooldown_status")) == [(RUN_DATE, True, None, 1, 1)]
+
+    bare_ledger = Shop(spark, shop_dir).table("send_ledger").select("cooldown_until", "seq")
+    tables = reports.send_history_report(bare_ledger, RUN_DATE, out)
+    assert rows_of(tables["send_log"], "phone", "note") == [("", ""), ("", "")]
+    assert rows_of(tables["cooldown_status"]) == [(RUN_DATE, True, None, 1, 0)]
 
 
 def test_a_whole_day_records_only_the_final_list_and_can_be_rerun(spark, shop_dir, out):

@@ -71,10 +71,10 @@ def test_rows_are_numbered_without_gaps_across_partitions(spark):
 
 
 def test_a_long_chain_and_a_wide_star_are_each_one_component(spark):
-    chain = spark.range(3000).selectExpr("id AS a", "id + 1 AS b")
+    chain = spark.range(100_000).selectExpr("-id AS a", "-id - 1 AS b")
     star = spark.range(10_001, 30_000).selectExpr("10000L AS a", "id AS b")
     sizes = connected_components(chain.union(star)).groupBy("component").count()
-    assert sorted(size for _, size in sizes.collect()) == [3001, 20_000]
+    assert sorted(size for _, size in sizes.collect()) == [20_000, 100_001]
 
 
 def test_ten_billion_pairs_under_one_email_are_counted_without_being_made(spark):
