@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from cartwake.config import DEFAULT_RULES, Rules
+from cartwake.operators.ledger import translate_value_classes
 from cartwake.operators.tabulate import grid
 from cartwake.plans.broadcast import Contacts
 from cartwake.plans.daily import run_day
@@ -74,7 +75,7 @@ def _run_day(spark: SparkSession, args: argparse.Namespace, rules: Rules) -> Non
         StoredLedger(spark, args.ledger),
         args.output,
         rules,
-        files.read_ledger_csv(spark, args.send_log) if args.send_log else None,
+        translate_value_classes(files.read_ledger_csv(spark, args.send_log)) if args.send_log else None,
     )
     spark.read.parquet(f"{args.output}/{args.run_date}/run_summary").show(vertical=True)
 

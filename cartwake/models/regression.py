@@ -67,7 +67,8 @@ def fit_chance(rows: DataFrame, features: Sequence[str], outcome: str, path: str
 
 def fit_amount(rows: DataFrame, features: Sequence[str], amount: str, weight: str, path: str) -> LinearRegressionModel:
     """Fit a weighted linear regression in one pass, save it, and return the saved copy. Without rows it predicts 0."""
-    observed = rows.select(_values(features).alias("cell"), F.expr(f"double({amount}) label"), F.expr(f"{weight} weight"))
+    observed = rows.select(_values(features), F.expr(f"double({amount})"), F.expr(weight))
+    observed = observed.toDF("cell", "label", "weight")
     prior = grid(rows.sparkSession, label=[0.0]).select(_values(["0"] * len(features)), "label", F.lit(0.01))
     training = observed.union(prior).withColumn("features", array_to_vector("cell"))
     estimator = LinearRegression(weightCol="weight", regParam=_RIDGE_PENALTY, solver="normal")
@@ -78,7 +79,8 @@ def predict(model: _Model, rows: DataFrame, features: Sequence[str], name: str)
     """Add the model's chance or amount as the column `name`."""
     scored = model.transform(rows.withColumn("features", array_to_vector(_values(features))))
     is_chance = isinstance(model, LogisticRegressionModel)
-    return scored.select(*rows.columns, (vector_to_array("probability")[1] if is_chance else scored.prediction).alias(name))
+    estimate = vector_to_array("probability")[1] if is_chance else F.col("prediction")
+    return scored.select(*rows.columns, estimate.alias(name))
 
 
 def ranking_quality(rows: DataFrame, outcome: str, scores: Mapping[str, str]) -> DataFrame:
@@ -96,7 +98,8 @@ def ranking_quality(rows: DataFrame, outcome: str, scores: Mapping[str, str]) ->
     )
     better = Window.partitionBy("ranking").orderBy(F.desc_nulls_last("step")).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        steps.withColumns({f"{name}_above": F.coalesce(F.sum(name).over(better), F.lit(0)) for name in ("size", "hits")})
+        steps.withColumn("size_above", F.zeroifnull(F.sum("size").over(better)))
+        .withColumn("hits_above", F.zeroifnull(F.sum("hits").over(better)))
         .withColumn("fifth", F.sum("size").over(Window.partitionBy("ranking")) / 5)
         .groupBy("ranking")
         .agg(

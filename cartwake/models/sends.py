@@ -53,10 +53,13 @@ def describe_sends(credited: DataFrame, orders: DataFrame) -> DataFrame:
 
 def _past_and_later(sends: DataFrame, first_day: date, rules: Rules) -> tuple[DataFrame, DataFrame]:
     sends, day = pin(sends), F.col("batch_date")
-    return sends.where(day <= F.lit(regression.last_learnable_day(first_day, rules))), sends.where(day >= F.lit(first_day))
+    last_day = regression.last_learnable_day(first_day, rules)
+    return sends.where(day <= F.lit(last_day)), sends.where(day >= F.lit(first_day))
 
 
-def conversion_propensity(sends: DataFrame, first_day: date, output_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def conversion_propensity(
+    sends: DataFrame, first_day: date, output_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The `probability` that each send from `first_day` on converts, by logistic regression on the earlier ones.
 
     `sends` comes from `describe_sends`. The model is saved, and its quality is written beside that of the tiers.

@@ -39,7 +39,8 @@ def best_thresholds(cells: Sequence[Row], lowest: int, highest: int) -> tuple[in
     limits = range(lowest + 1, highest + 1)
     everybody = _Group.of(cells)
     engaged = {limit: _Group.of([cell for cell in cells if cell.event_count >= limit]) for limit in limits}
-    keen = {limit: _Group.of([cell for cell in cells if cell.event_count >= limit and cell.key_events]) for limit in limits}
+    with_key_event = [cell for cell in cells if cell.key_events]
+    keen = {limit: _Group.of([cell for cell in with_key_event if cell.event_count >= limit]) for limit in limits}
 
     def error(a: int, b: int) -> Fraction:
         tiers = (keen[a], engaged[b].without(keen[a]), everybody.without(engaged[b]))

@@ -51,12 +51,12 @@ class OrderCalendar:
     def __init__(self, orders: DataFrame, key: str, lags: tuple[int, int]) -> None:
         self._first, self._last = lags
         self._period_days = max(_PERIOD_DAYS, self._last - self._first + 1)
-        periods_served = f"sequence({self._period('order_date', self._last)}, {self._period('order_date', self._first)})"
+        earliest, latest = self._period("order_date", self._last), self._period("order_date", self._first)
         self._periods = (
             orders.where(f"{key} IS NOT NULL")
             .groupBy(F.expr(f"{key} AS _key"), "order_date")
             .agg(F.expr("count(*) AS orders"), F.expr("sum(amount) AS takings"))
-            .selectExpr("*", f"explode({periods_served}) AS _period")
+            .selectExpr("*", f"explode(sequence({earliest}, {latest})) AS _period")
             .groupBy("_key", "_period")
             .agg(F.expr("collect_list(struct(order_date, orders, takings)) AS _days"))
         )

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.config import DEFAULT_RULES, TIER_B, Rules
-from cartwake.functions import clean_phone, match_key
+from cartwake.functions import clean_phone, match_key, money_total, parse_money
 from cartwake.operators.activity import TIER_COUNT_COLUMNS, rows_per_tier, with_tier
 from cartwake.operators.customers import reachable_customers, suggest_message
 from cartwake.operators.joins import lookup
@@ -18,6 +18,7 @@ from cartwake.operators.ranking import number_rows
 from cartwake.schemas import REVIEW_COLUMNS
 
 PAIR_KEY = ("row_id", "customer_row")
+_IS_NEW_MEMBER = "customer_row IS NULL"
 
 
 def priority_order() -> list[Column]:
@@ -148,7 +149,20 @@ def prioritize(verdicts: DataFrame) -> DataFrame:
     """The list to send, numbered and ordered by `priority` from the best prospect down."""
     listed = verdicts.where("decision = 'send'").select(*PAIR_KEY, *REVIEW_COLUMNS)
     return number_rows(listed, priority_order(), "priority").selectExpr(
-        "priority", *REVIEW_COLUMNS, "customer_row IS NULL AS is_new_member"
+        "priority", *REVIEW_COLUMNS, f"{_IS_NEW_MEMBER} AS is_new_member"
+    )
+
+
+def message_plan(verdicts: DataFrame) -> DataFrame:
+    """Per kind of message and tier: the recipients, the new members among them, and their lifetime spend."""
+    return (
+        verdicts.where("decision = 'send'")
+        .groupBy("message_type", "tier")
+        .agg(
+            F.expr("count(*) AS recipients"),
+            F.expr(f"count_if({_IS_NEW_MEMBER}) AS new_members"),
+            money_total(parse_money("total_spend_raw")).alias("lifetime_spend"),
+        )
     )
 
 

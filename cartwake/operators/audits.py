@@ -52,6 +52,26 @@ def opt_out_breaches(ledger: DataFrame, opt_out_lists: DataFrame) -> DataFrame:
     return lookup(entries, listed, ["phone", "list_date"], "inner")
 
 
+def ignored_opt_outs(cells: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The phones that an opt-out list holds only in formats that the strict reading ignores.
+
+    `on_list` says whether the day's screening is about to message the phone all the same.
+    """
+    ignored = (
+        where_parsed(cells, "phone", clean_phone("cell"))
+        .groupBy("phone", "list_date")
+        .agg(
+            F.expr("count(*) AS entries"),
+            F.expr("min(cell) AS written_as"),
+            F.count(strict_phone("cell")).alias("read"),
+        )
+        .where("read = 0")
+    )
+    return ignored.join(verdicts.select("phone", "decision"), "phone", "left").selectExpr(
+        "phone", "list_date", "entries", "written_as", "decision <=> 'send' AS on_list"
+    )
+
+
 def same_day_send_audit(credited: DataFrame, all_orders: DataFrame) -> DataFrame:
     """Per batch, how much of the result comes from people who ordered on the send day itself.
 

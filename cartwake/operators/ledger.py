@@ -13,7 +13,7 @@ from cartwake.functions.text import as_column
 from cartwake.operators.joins import lookup
 from cartwake.operators.ranking import first_per_key
 from cartwake.operators.tabulate import with_blank_rows
-from cartwake.schemas import LEDGER, LEDGER_COLUMNS
+from cartwake.schemas import LEDGER, LEDGER_COLUMNS, VALUE_CLASS_LABELS
 
 IS_DATED = "batch IS NOT NULL AND batch_date IS NOT NULL"
 
@@ -35,6 +35,11 @@ def type_ledger(raw: DataFrame) -> DataFrame:
     )
 
 
+def translate_value_classes(ledger: DataFrame) -> DataFrame:
+    """Rename the Chinese value classes of an old log, so that reports group its entries with the new ones."""
+    return ledger.replace(VALUE_CLASS_LABELS, subset="customer_value")
+
+
 def in_cooldown(expiry: Column | str, as_of: date) -> Column:
     """Whether a cooldown still runs. Its last day is blocked too; without a readable expiry nothing is."""
     return F.coalesce(as_column(expiry) >= F.lit(as_of), F.lit(False))

@@ -159,7 +159,8 @@ def segment_cvr(credited: DataFrame) -> DataFrame:
         "*", "stack(2, 'tier', tier, 'customer_value', customer_value) AS (segment_by, segment)"
     )
     segments = outcomes_by(by_segment, ["segment_by", "segment"]).drop("converted_recipients", "revenue")
-    overall = {f"all_{name}": F.expr(f"sum({name}) FILTER (WHERE segment_by = 'tier')") for name in ("sent", "converted")}
+    of_all_sends = "sum({}) FILTER (WHERE segment_by = 'tier')".format
+    overall = {"all_sent": F.expr(of_all_sends("sent")), "all_converted": F.expr(of_all_sends("converted"))}
     beats_target = f"{TIER_A_TARGET_LIFT} * all_converted * sent < 1.0 * converted * all_sent"
     return (
         with_totals(segments, **overall)
@@ -195,7 +196,7 @@ def conversion_timing(credited: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
 
 
 def recommendation_flags(credited: DataFrame, signals: Sequence[Signal] = STANDARD_SIGNALS) -> DataFrame:
-    """One row per signal: the observed percentage and whether it calls for a change of thresholds, timing or content."""
+    """One row per signal: the observed percentage, and whether it calls for new thresholds, timing or content."""
     measured = [
         f"""struct('{name}' AS flag,
                    try_divide(100D * sum({part}), sum({whole})) AS observed,

@@ -38,11 +38,16 @@ def valid_opt_outs(cells: DataFrame, repair: bool = False) -> DataFrame:
     return where_parsed(cells, "phone", phone).groupBy("phone", "list_date").agg(F.expr("count(*) AS entries"))
 
 
-def opt_outs_in_force(lists: DataFrame, run_date: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """`valid_opt_outs` of the latest version on or before the run date."""
+def cells_in_force(lists: DataFrame, run_date: date) -> DataFrame:
+    """`phone_cells` of the latest version on or before the run date."""
     columns = phone_columns(lists)
     current = date_in_force(columns, run_date)
-    return valid_opt_outs(phone_cells(lists, {current: columns[current]} if current else {}), rules.repair_opt_outs)
+    return phone_cells(lists, {current: columns[current]} if current else {})
+
+
+def opt_outs_in_force(lists: DataFrame, run_date: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """`valid_opt_outs` of the latest version on or before the run date."""
+    return valid_opt_outs(cells_in_force(lists, run_date), rules.repair_opt_outs)
 
 
 def opt_out_changes(lists: DataFrame) -> DataFrame:

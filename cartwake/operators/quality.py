@@ -54,7 +54,7 @@ def _customer_failures(snapshots: DataFrame) -> DataFrame:
 
 def _ledger_failures(raw: DataFrame) -> DataFrame:
     key = ["phone", "batch"]
-    repeated = raw.groupBy(*key).agg(F.expr("min(seq) AS first_seq"), F.expr("count(*) AS entries")).where("entries > 1")
+    repeated = raw.groupBy(*key).agg(F.expr("min(seq) AS first_seq"), F.expr("count(*) AS size")).where("size > 1")
     return _failures(
         lookup(type_ledger(raw), repeated, key),
         "seq",

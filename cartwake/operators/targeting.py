@@ -100,7 +100,8 @@ def messaged_vs_unmessaged(outcomes: DataFrame) -> DataFrame:
     figures = []
     for side, belongs in (("messaged", "messaged"), ("unmessaged", "NOT messaged")):
         rows, buyers = F.expr(f"count_if({belongs})"), F.expr(f"count_if({belongs} AND ordered)")
-        figures += [rows.alias(side), buyers.alias(f"{side}_buyers"), percent_or_null(buyers, rows).alias(f"{side}_rate")]
+        rate = percent_or_null(buyers, rows)
+        figures += [rows.alias(side), buyers.alias(f"{side}_buyers"), rate.alias(f"{side}_rate")]
     return (
         outcomes.groupBy("tier", "customer_value")
         .agg(*figures)

@@ -72,17 +72,27 @@ def screen(
     )
 
 
+def write_review_list(recipients: DataFrame, output: OutputFolder) -> str:
+    """Write the list with everything that staff need to check it, as CSV files in the order of `recipients`."""
+    return output.write_csv(REVIEW_LIST, recipients.select(*REVIEW_COLUMNS))
+
+
+def write_upload_list(recipients: DataFrame, output: OutputFolder, rules: Rules = DEFAULT_RULES) -> str:
+    """Write country code and phone for the messaging platform, as CSV files in the order of `recipients`."""
+    return output.write_csv(UPLOAD_LIST, recipients.select(F.lit(rules.country_code).alias("country_code"), "phone"))
+
+
 def _deliver(screening: Screening, output_dir: str, **reports: DataFrame) -> None:
-    """Write the list for review and for upload, both as CSV files in priority order, and the reports beside them."""
-    output = OutputFolder(screening.activity.sparkSession, output_dir)
-    in_order = screening.recipients
-    upload = in_order.select(F.lit(screening.rules.country_code).alias("country_code"), "phone")
-    concurrently(
-        output.spark,
-        lambda: output.write_csv(REVIEW_LIST, in_order.select(*REVIEW_COLUMNS)),
-        lambda: output.write_csv(UPLOAD_LIST, upload),
-        lambda: output.write_all(run_summary=screening.funnel, **reports),
-    )
+    """Write both lists in priority order. The reports do not need that order and are written meanwhile."""
+    spark = screening.activity.sparkSession
+    output = OutputFolder(spark, output_dir)
+    reports["run_summary"] = screening.funnel
+
+    def write_lists() -> None:
+        write_review_list(screening.recipients, output)
+        write_upload_list(screening.recipients, output, screening.rules)
+
+    concurrently(spark, write_lists, lambda: output.write_all(**reports))
 
 
 def build_broadcast(

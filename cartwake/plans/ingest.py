@@ -90,7 +90,7 @@ def refresh_opt_outs(lists: DataFrame, run_date: date, output_dir: str, rules: R
 
 
 def load_ledger(send_log: DataFrame, output_dir: str) -> DataFrame:
-    """Store every entry of the hand-kept log, typed, as `typed_ledger`. Undated entries get a partition of their own."""
+    """Store every entry of the hand-kept log as `typed_ledger`. Undated entries get a partition of their own."""
     output = OutputFolder(send_log.sparkSession, output_dir)
     return output.write_by_date("typed_ledger", ledger.type_ledger(send_log), "send_date", in_date_order=True)
 

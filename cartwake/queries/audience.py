@@ -61,7 +61,8 @@ def unmatched_member_ids(spark: SparkSession, data_dir: str, **options) -> DataF
 def new_member_lookup(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Write and return the profiles of the unmatched members, and whether each may join the broadcast."""
     shop = Shop(spark, data_dir, **options)
-    return shop.output.write("new_members", audience.look_up_new_members(_unmatched(shop), shop.table("member_profiles")))
+    looked_up = audience.look_up_new_members(_unmatched(shop), shop.table("member_profiles"))
+    return shop.output.write("new_members", looked_up)
 
 
 def active_cooldowns(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -121,7 +122,8 @@ def append_send_ledger(spark: SparkSession, data_dir: str, attempts: int = 2, **
     store, contacts = shop.ledger_store, shop.contacts()
     store.create(shop.send_log)
     for _ in range(attempts):
-        screening = broadcast.screen(shop.activity, contacts, store.read(before=shop.run_date), shop.run_date, shop.rules)
+        before = store.read(before=shop.run_date)
+        screening = broadcast.screen(shop.activity, contacts, before, shop.run_date, shop.rules)
         store.record(screening.recipients, shop.run_date, shop.rules)
     return store.read()
 
@@ -162,6 +164,11 @@ def export_upload_list(spark: SparkSession, data_dir: str, **options) -> DataFra
     return read_upload_list(spark, shop.output.path(broadcast.UPLOAD_LIST))
 
 
+def message_plan(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """How many of the final list get each kind of message, by tier, to prepare templates and offers."""
+    return audience.message_plan(Shop(spark, data_dir, **options).screening(*_LIVE_INPUTS).verdicts)
+
+
 def daily_cycle(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE + timedelta(days=1), **options
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the queries of `audience` return, in DuckDB's SQL."""
 
-from cartwake.queries.cells_sql import RUN_DATE, day, filled, key, phone
+from cartwake.queries.cells_sql import RUN_DATE, day, filled, key, phone, total
 from cartwake.queries.inputs_sql import (
     DESCRIBED_CUSTOMERS,
     INGEST_ACTIVITY_EXPORT,
@@ -8,6 +8,7 @@ from cartwake.queries.inputs_sql import (
     LOAD_ORDERS,
     LOAD_SEND_LEDGER,
     OPT_OUT_CELLS,
+    SPEND,
     STAGE_ACTIVITY,
     list_on,
     snapshot_on,
@@ -154,6 +155,11 @@ FINALIZE_BROADCAST = _final_list(CLASSIFY_INTENT, LOAD_SEND_LEDGER, RUN_DATE)
 
 EXPORT_UPLOAD_LIST = f"SELECT priority AS upload_order, '852' AS country_code, phone FROM ({FINALIZE_BROADCAST})"
 
+MESSAGE_PLAN = f"""
+SELECT message_type, tier, count(*) AS recipients, count(*) FILTER (is_new_member) AS new_members,
+       {total(SPEND)} AS lifetime_spend
+FROM ({FINALIZE_BROADCAST}) GROUP BY message_type, tier"""
+
 
 def _entries(recipients: str, ledger: str, run_date: str) -> str:
     return f"""

@@ -25,6 +25,13 @@ def opt_out_list_changes(spark: SparkSession, data_dir: str, **options) -> DataF
     return opt_outs.opt_out_changes(Shop(spark, data_dir, **options).table("opt_out_lists"))
 
 
+def ignored_opt_outs(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """The opt-outs in force that are ignored for their formatting, and whether they are on the day's list."""
+    shop = Shop(spark, data_dir, **options)
+    cells = opt_outs.cells_in_force(shop.table("opt_out_lists"), shop.run_date)
+    return audits.ignored_opt_outs(cells, shop.screening().verdicts)
+
+
 def same_day_send_audit(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """How much of each batch's result comes from people who ordered on the send day."""
     shop = Shop(spark, data_dir, **options)

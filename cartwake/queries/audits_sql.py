@@ -1,6 +1,7 @@
 """What the queries of `audits` return, in DuckDB's SQL."""
 
-from cartwake.queries.cells_sql import filled, key, phone, rate, stripped, total
+from cartwake.queries.audience_sql import BUILD_BROADCAST_AUDIENCE
+from cartwake.queries.cells_sql import RUN_DATE, filled, key, phone, rate, stripped, total
 from cartwake.queries.effectiveness_sql import ATTRIBUTE_ORDERS, DATED_OUTCOMES, DEDUPLICATED_SENDS
 from cartwake.queries.inputs_sql import (
     LOAD_CUSTOMER_SNAPSHOT,
@@ -40,6 +41,12 @@ SELECT list_date, phone,
            AS change_type
 FROM compared WHERE is_listed <> was_listed"""
 
+IGNORED_OPT_OUTS = f"""
+SELECT phone, list_date, count(*) AS entries, min(cell) AS written_as,
+       phone IN (SELECT phone FROM ({BUILD_BROADCAST_AUDIENCE})) AS on_list
+FROM ({OPT_OUT_CELLS}) WHERE list_date = {list_on(RUN_DATE)}
+GROUP BY phone, list_date HAVING NOT bool_or(well_formed)"""
+
 SAME_DAY_SEND_AUDIT = f"""
 SELECT batch, batch_date, count(*) AS sent, count(*) FILTER (suspect) AS suspect_sends, sum(hits)::BIGINT AS converted,
        coalesce(sum(hits) FILTER (suspect), 0)::BIGINT AS suspect_converted,
@@ -84,7 +91,7 @@ links AS MATERIALIZED (
           FROM records)
     WHERE link <> 'phone 00000000'),
 spokes AS (SELECT customer_row, min(customer_row) OVER (PARTITION BY link) AS hub FROM links),
-edges (source, target) AS MATERIALIZED (SELECT customer_row, hub FROM spokes UNION SELECT hub, customer_row FROM spokes),
+edges (source, target) AS MATERIALIZED (FROM spokes UNION SELECT hub, customer_row FROM spokes),
 reached (customer_row, origin) AS (
     SELECT customer_row, customer_row FROM records
     UNION SELECT target, origin FROM reached JOIN edges ON source = customer_row WHERE origin < target),

@@ -58,6 +58,13 @@ def effectiveness_report(spark: SparkSession, data_dir: str, **options) -> DataF
     return tables["batch_summary"]
 
 
+def recent_effectiveness(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """The morning review: every batch, and the total, scored against only the orders of the daily extract."""
+    shop = Shop(spark, data_dir, **options)
+    recent = orders.recent_orders(shop.eligible_orders, shop.run_date, shop.rules.attribution_days)
+    return metrics.order_report(metrics.batch_summary(attribution.credit_sends(shop.sends, recent, shop.rules)))
+
+
 def campaign_kpis(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The campaign's headline figures, as numbers and as report labels."""
     return metrics.campaign_kpis(Shop(spark, data_dir, **options).credited)

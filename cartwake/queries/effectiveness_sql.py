@@ -32,9 +32,14 @@ QUALIFY match_method = min(match_method) OVER (PARTITION BY seq)"""
 
 ATTRIBUTE_ORDERS = _matches(ELIGIBLE_ORDERS, 3)
 
-SEND_OUTCOMES = f"""
+
+def _outcomes(matches: str) -> str:
+    return f"""
 SELECT sends.*, count(order_id) AS hits, {total("order_amount")} AS earned
-FROM ({DEDUPLICATED_SENDS}) sends LEFT JOIN ({ATTRIBUTE_ORDERS}) USING (seq) GROUP BY ALL"""
+FROM ({DEDUPLICATED_SENDS}) sends LEFT JOIN ({matches}) USING (seq) GROUP BY ALL"""
+
+
+SEND_OUTCOMES = _outcomes(ATTRIBUTE_ORDERS)
 
 
 def _half_even(numerator: str, denominator: str) -> str:
@@ -76,12 +81,21 @@ SELECT * FROM (
 WHERE change_type <> 'changed' OR old_order_date <> new_order_date OR old_amount <> new_amount
    OR old_method <> new_method"""
 
-EFFECTIVENESS_REPORT = f"""
+
+def _report(outcomes: str) -> str:
+    return f"""
 SELECT row_number() OVER (ORDER BY grouping(batch), min(seq)) AS report_order, grouping(batch) = 1 AS is_total, batch,
        if(grouping(batch) = 1, NULL, max(batch_date)) AS send_date, count(*) AS sent,
        coalesce(sum(hits), 0)::BIGINT AS converted, count(*) FILTER (hits > 0) AS converted_recipients,
        {rate("sum(hits)", "count(*)")} AS cvr, {total("earned")} AS revenue
-FROM ({SEND_OUTCOMES}) GROUP BY ROLLUP (batch)"""
+FROM ({outcomes}) GROUP BY ROLLUP (batch)"""
+
+
+EFFECTIVENESS_REPORT = _report(SEND_OUTCOMES)
+
+_RECENT_ORDERS = f"FROM ({ELIGIBLE_ORDERS}) WHERE {RUN_DATE} - order_date BETWEEN 1 AND 3"
+
+RECENT_EFFECTIVENESS = _report(_outcomes(_matches(_RECENT_ORDERS, 3)))
 
 CAMPAIGN_KPIS = f"""
 SELECT sent, converted, cvr, revenue, {quotient("revenue", "converted")} AS revenue_per_conversion,

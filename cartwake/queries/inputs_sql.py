@@ -96,7 +96,7 @@ SELECT * REPLACE ({stripped("customer_id")} AS customer_id),
 FROM customer_snapshots"""
 
 OPT_OUT_CELLS = f"""
-SELECT list_date, {phone("cell")} AS phone,
+SELECT list_date, cell, {phone("cell")} AS phone,
        regexp_full_match({ascii_digits(stripped("cell"))}, '[0-9]{{8}}') AS well_formed
 FROM (SELECT list_date, if(count(cell_b) OVER (PARTITION BY list_date) > 0, cell_b, cell_a) AS cell FROM opt_out_lists)
 WHERE phone IS NOT NULL"""

@@ -58,10 +58,10 @@ class Shop:
         """The snapshots, the opt-out lists and the further inputs named, as stored."""
         return Contacts(**self.all_as_stored("customer_snapshots", "opt_out_lists", *also))
 
-    def screening(self, *also: str, shared: bool = False) -> Screening:
+    def screening(self, *also: str) -> Screening:
         """The run date's selection for a report. `also` may name 'member_profiles' and 'shop_orders'."""
         contacts = Contacts(**{name: self.table(name) for name in ("customer_snapshots", "opt_out_lists", *also)})
-        return screen(self.activity, contacts, self.ledger, self.run_date, self.rules, shared)
+        return screen(self.activity, contacts, self.ledger, self.run_date, self.rules)
 
     @cached_property
     def output(self) -> OutputFolder:

@@ -134,3 +134,11 @@ LEDGER_HEADERS = {
     "發送批次": "batch",
     "備註": "note",
 }
+# The value classes as a Chinese send log names them.
+VALUE_CLASS_LABELS = {
+    "VIP客戶": "vip",
+    "重要客戶": "key",
+    "活躍客戶": "active",
+    "一般客戶": "regular",
+    "潛在新客": "prospect",
+}

@@ -12,6 +12,11 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Standing jobs checkpoint in every micro-batch. Spark then removes those files once they are out of use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streaming state grows with the number of phones and visitors, so it is kept on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     # One day's run compiles more classes than the default cache of 100 holds, and the next day needs the same ones.
     "spark.sql.codegen.cache.maxEntries": "2000",

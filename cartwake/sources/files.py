@@ -100,8 +100,10 @@ def _read_headed_csv(
 
     # Spark makes up a name for an unnamed column, which could never equal the header it is checked against.
     has_unnamed = any(header == f"_c{position}" for position, header in enumerate(headers))
-    rows = spark.read.schema(layout(**text_columns(*headers))).options(**CSV_DIALECT, enforceSchema=has_unnamed).csv(path)
-    cells = [f"nullif(`{header_of[name]}`, '') {name}" if name in header_of else f"string(NULL) {name}" for name in columns]
+    all_text = layout(**text_columns(*headers))
+    rows = spark.read.schema(all_text).options(**CSV_DIALECT, enforceSchema=has_unnamed).csv(path)
+    cell_of = {name: f"nullif(`{header}`, '')" for name, header in header_of.items()}
+    cells = [f"{cell_of.get(name, 'string(NULL)')} AS {name}" for name in columns]
     return _number_in_file_order(rows.selectExpr(*cells, *_BLOCK_OF_ROW), number_as, per_file=False)
 
 

@@ -68,7 +68,8 @@ class ExportIngest(StandingJob):
     def result(self) -> DataFrame:
         """Per export date: its files, records, valid rows and the rows of each tier."""
         sums = (F.sum(name).alias(name) for name in self._COUNTS)
-        return self._file_counts.read().groupBy("export_date").agg(F.expr("count(DISTINCT file_name) file_count"), *sums)
+        files = F.expr("count(DISTINCT file_name) AS file_count")
+        return self._file_counts.read().groupBy("export_date").agg(files, *sums)
 
 
 class NewMemberAlerts(StandingJob):

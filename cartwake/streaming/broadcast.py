@@ -23,7 +23,7 @@ from cartwake.streaming.job import StandingJob, part_name
 
 
 class CooldownState(StandingJob):
-    """Keeps each phone's cooldown as ledger entries arrive. Only maxima are kept, so a late entry never shortens one."""
+    """Keeps each phone's cooldown as ledger entries arrive. It keeps maxima, so a late entry never shortens one."""
 
     _SCHEMA = layout(phone=TEXT, entries=LONG, last_send_date=DATE, cooldown_until=DATE)
 

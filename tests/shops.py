@@ -17,7 +17,7 @@ FULL_WIDTH = str.maketrans("0123456789", "０１２３４５６７８９")
 PADDING = ["", "", "", "", " ", "\t", "\N{NO-BREAK SPACE}", "\N{IDEOGRAPHIC SPACE}", "\n", "\N{EM SPACE} "]
 JUNK_NUMBERS = [None, "", "nan", "inf", "12d", "0x10", "1,204", "1e400", "9" * 25, "４０", "-", ".", "1e", "HK$5"]
 JUNK_DATES = [None, "", "tbc", "2023-11-31", "2024-1-5", "2024-01/05", "05/01/2024", "0000-01-01", "20240105"]
-NAMES = ["Ann One", "Bo Two", "陳大文", "Zoë Ünal", "İpek Işık", "ΝΙΚΟΣ ΜΑΣ", 'Cy "C" Three, Jr', "Di  Four", "Test Account"]
+NAMES = ["Ann One", "Bo Two", "陳大文", "Zoë Ünal", "İpek Işık", "ΝΙΚΟΣ", 'Cy "C" Three, Jr', "Di  Four", "Test Account"]
 NOTES = ['said "later"', "two\nlines", "cr\rand\r\ncrlf", "back\\slash\\", '\\"', " padded ", "#1, really", "長" * 6000]
 
 
@@ -67,7 +67,8 @@ class _Mess(random.Random):
         return self.retyped(NAMES[person] if person < len(NAMES) else f"Shopper {person // 2}")
 
     def email(self, person):
-        return self.retyped(self.mostly(f"p{person}@example.test", ["shared@example.test", f"alt{person}@example.test"]))
+        others = ["shared@example.test", f"alt{person}@example.test"]
+        return self.retyped(self.mostly(f"p{person}@example.test", others))
 
     def phone(self, person):
         digits = f"{self.mostly(person, [person + 1, person // 2]) * 1234567 % 10**8:08d}"
@@ -155,7 +156,8 @@ class _Mess(random.Random):
                 yield {"list_date": RUN_DATE + timedelta(days=days), "cell_a": cells[0], "cell_b": cells[1]}
 
     def export_lines(self):
-        for name, days, size in (("b.csv", 1, 60), ("B.csv", 1, 40), ("c.csv", 2, 70), ("d.csv", 3, 0), ("e.csv", 13, 60)):
+        files = [("b.csv", 1, 60), ("B.csv", 1, 40), ("c.csv", 2, 70), ("d.csv", 3, 0), ("e.csv", 13, 60)]
+        for name, days, size in files:
             lines = ["# made up", "", '"# quoted, comment",x', "shifted,header"]
             for _ in range(size):
                 visit = self.visit()

@@ -85,11 +85,15 @@ PLACED = st.tuples(KEYS, KEYS, st.integers(-40, 40).map(lambda days: date(1970,
 
 
 @settings(max_examples=8, deadline=None, derandomize=True)
-@given(st.lists(PLACED, min_size=20, max_size=30), st.lists(PLACED, min_size=30, max_size=50), st.sampled_from([0, 3, 45]))
+@given(
+    sent=st.lists(PLACED, min_size=20, max_size=30),
+    ordered=st.lists(PLACED, min_size=30, max_size=50),
+    days=st.sampled_from([0, 3, 45]),
+)
 def test_matches_agree_with_trying_every_pair(spark, sent, ordered, days):
     expected = []
     for seq, (*send_keys, sent_on) in enumerate(sent):
-        timely = [(order_id, keys) for order_id, (*keys, day) in enumerate(ordered) if 0 <= (day - sent_on).days <= days]
+        timely = [(number, keys) for number, (*keys, day) in enumerate(ordered) if 0 <= (day - sent_on).days <= days]
         by_email, by_name = (
             [(seq, order_id, method) for order_id, keys in timely if keys[place] and keys[place] == send_keys[place]]
             for place, method in enumerate(("email", "name"))
@@ -107,5 +111,6 @@ def test_matches_agree_with_trying_every_pair(spark, sent, ordered, days):
         "order_id long, email_key string, name_key string, order_date date, amount decimal(18,2)",
         [(order_id, *order, Decimal(1)) for order_id, order in enumerate(ordered)],
     )
-    matches = attribution.attribute_orders(attribution.credit_sends(sends, orders, Rules(attribution_days=days)), orders)
+    credited = attribution.credit_sends(sends, orders, Rules(attribution_days=days))
+    matches = attribution.attribute_orders(credited, orders)
     assert rows_of(matches, "seq", "order_id", "match_method") == in_order(expected)

@@ -127,7 +127,8 @@ def test_rules_change_thresholds_and_repair_opt_outs(spark, shop_dir):
 def test_a_looser_id_pattern_still_drops_totals_rows(spark, tmp_path):
     visits = [{"user_id": user_id, "stream_name": "my shop"} for user_id in (" u1 ", "GrandTotal", "u 2")]
     rules = Rules(stream_token="my shop", member_id_pattern=r"\w+")
-    assert rows_of(Shop(spark, write_shop(tmp_path, visitor_activity=visits), rules=rules).activity, "user_id") == [("u1",)]
+    shop = Shop(spark, write_shop(tmp_path, visitor_activity=visits), rules=rules)
+    assert rows_of(shop.activity, "user_id") == [("u1",)]
 
 
 def test_lists_keep_their_priority_order_across_many_files(spark, sample_dir, out):
@@ -184,7 +185,8 @@ def test_the_history_report_shows_a_missing_column_as_blank(spark, shop_dir, out
 
 
 def test_a_whole_day_records_only_the_final_list_and_can_be_rerun(spark, shop_dir, out):
-    first, second = (rows_of(audience.daily_cycle(spark, shop_dir, RUN_DATE, output_dir=out), "seq", "phone") for _ in range(2))
+    runs = (audience.daily_cycle(spark, shop_dir, RUN_DATE, output_dir=out) for _ in range(2))
+    first, second = (rows_of(added, "seq", "phone") for added in runs)
     assert first == second == [(10, "05000001"), (11, "50000003"), (12, "50000010"), (13, "50000006")]
     day_dir = f"{out}/{RUN_DATE}"
     assert spark.read.parquet(f"{day_dir}/effectiveness_{RUN_DATE}/key_figures").first().sent == 2

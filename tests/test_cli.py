@@ -21,11 +21,14 @@ def test_every_query_is_listed_with_its_purpose(capsys):
 def test_a_query_runs_with_rules_from_a_file(spark, sample_dir, tmp_path, out):
     rules = tmp_path / "rules.json"
     rules.write_text(json.dumps({"attribution_days": 1}, indent=2))
-    main(["run", "conversion_timing", "--data", sample_dir, "--run-date=2024-01-16", f"--output={out}", f"--rules={rules}"])
+    paths = [f"--data={sample_dir}", f"--output={out}", f"--rules={rules}"]
+    main(["run", "conversion_timing", "--run-date=2024-01-16", *paths])
     assert rows_of(spark.read.parquet(f"{out}/conversion_timing_result"), "days_to_convert") == [(0,), (1,)]
 
 
-@pytest.mark.parametrize("change", [{"tier_a_events": 10}, {"key_spend": 5}, {"cooldown_days": -1}, {"activity_days": 0}])
+@pytest.mark.parametrize(
+    "change", [{"tier_a_events": 10}, {"key_spend": 5}, {"cooldown_days": -1}, {"activity_days": 0}]
+)
 def test_rules_that_make_no_sense_are_refused(change):
     with pytest.raises(ValueError):
         Rules(**change)
@@ -38,19 +41,20 @@ def test_a_day_runs_from_downloaded_files(spark, tmp_path, out):
             ",".join(schemas.CUSTOMER_HEADERS),
             *(f"{member(n)},Person {n},p{n}@example.test,5000000{n},,,HK$1,1" for n in range(1, 5)),
         ],
-        "profiles": [",".join(schemas.INPUTS["member_profiles"].names), f"{member(5)},Person 5,,5000 0005,2024/04/13,,0"],
+        "profiles": [",".join(schemas.INPUTS["member_profiles"].names), f"{member(5)},Person 5,,5000 0005,,,0"],
         "opt-outs": ["opt-out list", "852,50000001"],
         "orders": ["order_date,customer_name,email,amount", "2024-04-14,Person 2,p2@example.test,100"],
-        "send-log": [",".join(schemas.LEDGER_HEADERS), "2024-04-04,2024-04-14,Person 3,50000003,,,,,,,04Apr_Batch1,"],
+        "send-log": [",".join(schemas.LEDGER_HEADERS), "2024-04-04,2024-04-14,,50000003,,,VIP客戶,,,,04Apr_Batch1,"],
     }
     for name, lines in downloads.items():
         Path(tmp_path, f"{name}.csv").write_text("\n".join(lines), encoding="utf-8")
-    paths = [f"--{name}={tmp_path}/{name}.csv" for name in downloads]
-    main(["day", *paths, "--customers-date=2024-04-08", "--run-date=2024-04-14", f"--ledger={out}/ledger", f"--output={out}"])
-
-    assert rows_of(read_upload_list(spark, f"{out}/2024-04-14/upload_list")) == [(1, "852", "50000004"), (2, "852", "50000005")]
-    assert rows_of(StoredLedger(spark, f"{out}/ledger").read(), "seq", "batch") == [
-        (1, "04Apr_Batch1"),
-        (2, "14Apr_Batch1"),
-        (3, "14Apr_Batch1"),
+    paths = [*(f"--{name}={tmp_path}/{name}.csv" for name in downloads), f"--ledger={out}/ledger", f"--output={out}"]
+    main(["day", *paths, "--customers-date=2024-04-08", "--run-date=2024-04-14"])
+
+    uploaded = read_upload_list(spark, f"{out}/2024-04-14/upload_list")
+    assert rows_of(uploaded) == [(1, "852", "50000004"), (2, "852", "50000005")]
+    assert rows_of(StoredLedger(spark, f"{out}/ledger").read(), "seq", "batch", "customer_value") == [
+        (1, "04Apr_Batch1", "vip"),
+        (2, "14Apr_Batch1", "regular"),
+        (3, "14Apr_Batch1", "prospect"),
     ]

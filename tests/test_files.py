@@ -94,7 +94,8 @@ def test_a_customer_report_is_read_by_its_chinese_headers(spark, tmp_path, out):
     text = f'{",".join(headers)}\r\n0,x,3,"HK$1,000",,,05000001,ann@example.test,Ann One, {member(1)}\r\n'
     report = files.read_customer_csv(spark, put(tmp_path / "in", "report.csv", text), date(2024, 1, 15))
     assert rows_of(ingest.refresh_customers(report, RUN_DATE, out)) == [
-        (1, date(2024, 1, 15), member(1), "Ann One", "ann@example.test", "05000001", None, None, "HK$1,000", "3", 1, False)
+        (1, date(2024, 1, 15), member(1), "Ann One", "ann@example.test", "05000001", None, None, "HK$1,000", "3")
+        + (1, False)
     ]
 
 
@@ -144,7 +145,8 @@ def test_the_ledger_survives_csv_with_its_order_and_every_character(spark, out,
         path = ingest.export_ledger_csv(frame(spark, "send_ledger", rows), out, chinese_headers)
     written = sorted(Path(path).glob("*.csv"))
     with written[0].open(newline="", encoding="utf-8") as first_file:
-        assert next(csv.reader(first_file)) == list(schemas.LEDGER_HEADERS if chinese_headers else schemas.LEDGER_COLUMNS)
+        headers = schemas.LEDGER_HEADERS if chinese_headers else schemas.LEDGER_COLUMNS
+        assert next(csv.reader(first_file)) == list(headers)
     assert len(written) > 1
     imported = ingest.import_ledger_csv(spark, path, out).orderBy("seq").collect()
     assert imported == [(number, *row[1:]) for number, row in enumerate(reversed(rows), 1)]

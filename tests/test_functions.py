@@ -82,7 +82,8 @@ def test_dates(spark):
 
 
 def test_weeks_start_on_monday(spark):
-    assert_maps(spark, cells.week_start, {date(2024, 1, 14): date(2024, 1, 8), date(2024, 1, 15): date(2024, 1, 15)}, "date")
+    cases = {date(2024, 1, 14): date(2024, 1, 8), date(2024, 1, 15): date(2024, 1, 15)}
+    assert_maps(spark, cells.week_start, cases, "date")
 
 
 def test_phones_are_cut_to_their_last_eight_digits(spark):
@@ -104,7 +105,8 @@ def test_strict_phones_are_not_repaired(spark):
 
 
 def test_a_junk_first_phone_hides_a_good_second_one(spark):
-    rows = frame(spark, "a string, b string, c string", [(" nan", "", "3"), ("123", "50000002", None), ("None", None, " ")])
+    phones = [(" nan", "", "3"), ("123", "50000002", None), ("None", None, " ")]
+    rows = frame(spark, "a string, b string, c string", phones)
     chosen = rows.select(cells.best_phone("a", "b", "c"), cells.best_phone_source("a", "b", "c")).collect()
     assert chosen == [("3", "c"), ("123", "a"), (None, None)]
 

@@ -106,10 +106,12 @@ def test_learned_thresholds_are_the_best_of_all_pairs_and_become_rules(spark, od
 
 
 def test_planted_thresholds_are_found(spark, out):
-    rows = [(events, 1, turn < (events >= 17) + 3 * (events >= 90), Decimal(0)) for events in range(5, 300) for turn in range(4)]
+    buyers_in_four = {events: (events >= 17) + 3 * (events >= 90) for events in range(5, 300)}
+    rows = [(events, 1, turn < buyers, Decimal(0)) for events, buyers in buyers_in_four.items() for turn in range(4)]
     outcomes = frame(spark, "event_count long, key_events long, ordered boolean, window_revenue decimal(28,2)", rows)
     learned = thresholds.learn_tier_thresholds(outcomes, out)
-    assert rows_of(learned, "tier", "min_events", "order_rate") == [("Tier A", 90, 100), ("Tier B", 17, 25), ("Tier C", 5, 0)]
+    expected = [("Tier A", 90, 100), ("Tier B", 17, 25), ("Tier C", 5, 0)]
+    assert rows_of(learned, "tier", "min_events", "order_rate") == expected
 
 
 def test_segments_are_tight_and_each_phone_is_nearest_its_own(spark, large_dir, out):
@@ -120,7 +122,8 @@ def test_segments_are_tight_and_each_phone_is_nearest_its_own(spark, large_dir,
     means = np.array([points[segments == segment].mean(axis=0) for segment in range(5)])
     assert ((points - means[segments]) ** 2).sum() <= 0.4 * (points**2).sum()
     assert (((points[:, None] - means) ** 2).sum(axis=2).argmin(axis=1) == segments).mean() >= 0.95
-    assert rows_of(spark.read.parquet(f"{out}/segment_profiles"), "segment", "phones") == list(enumerate(np.bincount(segments)))
+    profiles = spark.read.parquet(f"{out}/segment_profiles")
+    assert rows_of(profiles, "segment", "phones") == list(enumerate(np.bincount(segments)))
 
 
 def test_every_phone_that_never_converted_gets_a_segment(spark, odd_dir):

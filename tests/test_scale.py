@@ -46,7 +46,8 @@ def test_both_match_methods_share_one_pass_over_the_orders(spark, sample_dir):
 def test_a_lookup_splits_a_hot_key_even_between_two_groupings_on_that_key(spark):
     rows = spark.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS payload")
     with configured(spark, AS_IF_HUGE):
-        joined = lookup(rows, rows.groupBy("key").count(), ["key"]).groupBy("key").agg({"payload": "max", "count": "max"})
+        joined = lookup(rows, rows.groupBy("key").count(), ["key"])
+        joined = joined.groupBy("key").agg({"payload": "max", "count": "max"})
         assert "skew=true" in executed_plan(joined)
 
 
@@ -78,9 +79,9 @@ def test_a_long_chain_and_a_wide_star_are_each_one_component(spark):
 
 
 def test_ten_billion_pairs_under_one_email_are_counted_without_being_made(spark):
-    everyone = spark.range(100_000).selectExpr("id", "'shared' AS email", "string(id) AS name", "DATE '2024-01-05' AS day")
+    everyone = spark.range(100_000).selectExpr("id", "'shared' email", "string(id) name", "DATE '2024-01-05' day")
     sends = everyone.selectExpr(
-        "id AS seq", "'b' batch", "day batch_date", "email", "name full_name", "name customer_id", "'vip' customer_value"
+        "id seq", "'b' batch", "day batch_date", "email", "name full_name", "name customer_id", "'vip' customer_value"
     )
     orders = everyone.selectExpr("id AS order_id", "day order_date", "email email_key", "name name_key", "1.00 amount")
     credited = credit_sends(sends, orders)
@@ -91,7 +92,8 @@ def test_ten_billion_pairs_under_one_email_are_counted_without_being_made(spark)
 
 def test_ten_billion_pairs_under_one_member_id_are_screened_without_being_made(spark):
     metrics = ("purchase_revenue", "transactions", "key_events", "sessions")
-    activity = spark.range(100_000).selectExpr("id row_id", "'x' user_id", "9L event_count", *(f"0L {m}" for m in metrics))
+    zeros = (f"0L AS {metric}" for metric in metrics)
+    activity = spark.range(100_000).selectExpr("id row_id", "'x' user_id", "9L event_count", *zeros)
     blank = ("full_name", "email", "member_phone", "recipient_phone", "total_spend_raw", "order_count")
     customers = spark.range(100_000).selectExpr(
         "id customer_row", "'x' customer_id", "string(50000000 + id) contact_phone", *(f"'' {name}" for name in blank)

@@ -44,7 +44,8 @@ def test_quantiles_hold_when_many_sketches_are_merged(spark):
 
 
 def test_the_suppression_filter_misses_nobody(spark, data_dir):
-    decisions = f"SELECT DISTINCT phone, decision IN ('cooldown', 'opt_out') FROM ({audience_sql.SUPPRESSION_DECISIONS})"
+    is_suppressed = "decision IN ('cooldown', 'opt_out')"
+    decisions = f"SELECT DISTINCT phone, {is_suppressed} FROM ({audience_sql.SUPPRESSION_DECISIONS})"
     answers = rows_of(audience.approx_suppression_filter(spark, data_dir))
     assert [answer[:2] for answer in answers] == in_order(duck(data_dir).sql(decisions).fetchall())
     assert all(maybe for _, suppressed, maybe in answers if suppressed)

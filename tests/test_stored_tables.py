@@ -62,7 +62,8 @@ def test_a_missing_ledger_is_empty_and_numbers_from_one(spark, out):
 
 def test_a_rerun_replaces_only_its_own_batch_and_rewrites_no_file(spark, out):
     ledger = StoredLedger(spark, out)
-    by_hand = frame(spark, "batch string, phone string, send_date string, seq bigint", [("16Jan_Batch1", "h", "2024-01-16", 9)])
+    in_another_order = "batch string, phone string, send_date string, seq bigint"
+    by_hand = frame(spark, in_another_order, [("16Jan_Batch1", "h", "2024-01-16", 9)])
     ledger.create(by_hand)
     ledger.record(audience_of(spark, "a", "b"), RUN_DATE)
     files = {path: path.stat().st_mtime_ns for path in Path(out).rglob("*.parquet")}
@@ -131,6 +132,8 @@ def test_refreshed_matches_equal_a_full_attribution_and_a_second_refresh_finds_n
 
     matches = StoredMatches(spark, out)
     matches.create(shop.sends, shop.eligible_orders)
-    assert {row.change_type for row in matches.refresh(shop.sends, now, touched).collect()} == {"added", "removed", "changed"}
+    changes = matches.refresh(shop.sends, now, touched).collect()
+    assert {row.change_type for row in changes} == {"added", "removed", "changed"}
     assert matches.refresh(shop.sends, now, touched).count() == 0
-    assert rows_of(matches.read()) == rows_of(attribution.attribute_orders(attribution.credit_sends(shop.sends, now), now))
+    from_scratch = attribution.attribute_orders(attribution.credit_sends(shop.sends, now), now)
+    assert rows_of(matches.read()) == rows_of(from_scratch)
