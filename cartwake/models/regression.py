@@ -18,7 +18,6 @@ from cartwake.runtime import pin
 
 _Model = TypeVar("_Model", LogisticRegressionModel, LinearRegressionModel)
 
-_RIDGE_PENALTY = 1e-4
 # Scores that differ by less than a thousandth of their size are ranked as ties.
 _SCORE_STEPS_PER_E_FOLD = 1000
 
@@ -55,13 +54,14 @@ def fit_chance(rows: DataFrame, features: Sequence[str], outcome: str, path: str
     """Fit a logistic regression, save it, and return the saved copy. Features and outcome are SQL.
 
     Equal rows are merged into weights first. As features come in coarse steps, the iterations then run over a table
-    that stops growing with the data. Half an observation of each outcome is added as a weak prior, which keeps the
-    fit finite when the history is empty or nobody in it ever bought.
+    that stops growing with the data. Two weak priors, which more data outweighs, keep the fit finite even when nobody
+    ever bought: a standard normal on each coefficient, and half an observation of each outcome.
     """
     cells = rows.groupBy(_values(features).alias("cell"), F.expr(f"double({outcome}) AS label")).count()
     prior = grid(rows.sparkSession, label=[0.0, 1.0]).select(_values(["0"] * len(features)), "label", F.lit(0.5))
     training = pin(cells.union(prior).withColumn("features", array_to_vector("cell")).drop("cell"))
-    estimator = LogisticRegression(weightCol="count", regParam=_RIDGE_PENALTY, standardization=False, tol=1e-5)
+    penalty = 1 / training.groupBy().sum("count").first()[0]
+    estimator = LogisticRegression(weightCol="count", regParam=penalty, standardization=False, tol=1e-5)
     return _saved_copy(estimator.fit(training), path)
 
 
@@ -71,7 +71,7 @@ def fit_amount(rows: DataFrame, features: Sequence[str], amount: str, weight: st
     observed = observed.toDF("cell", "label", "weight")
     prior = grid(rows.sparkSession, label=[0.0]).select(_values(["0"] * len(features)), "label", F.lit(0.01))
     training = observed.union(prior).withColumn("features", array_to_vector("cell"))
-    estimator = LinearRegression(weightCol="weight", regParam=_RIDGE_PENALTY, solver="normal")
+    estimator = LinearRegression(weightCol="weight", regParam=1e-4, solver="normal")
     return _saved_copy(estimator.fit(training), path)
 
 

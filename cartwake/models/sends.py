@@ -19,17 +19,20 @@ from cartwake.sources.sinks import OutputFolder
 # A window of fixed length, unlike a lifetime count, means the same for early and for late sends.
 _HISTORY_DAYS = 28
 
+# A shared account orders more than any one person. Its sends all convert, and earn in step with that surplus.
+_SURPLUS_ORDERS = "greatest(recent_orders - 5, 0)"
+
 _CHANCE_FEATURES = (
     *PROFILE_FEATURES,
     log_scale("spend / 1000", 10_000),
     "email_key IS NOT NULL",
     log_scale("recent_orders", 1000),
+    log_scale(_SURPLUS_ORDERS, 1000),
 )
 _AMOUNT_FEATURES = (
     log_scale("spend / 1000", 10_000),
     log_scale("spend / 100000", 100),
-    # Shared accounts order all the time, and what they are credited with grows in step with that.
-    "greatest(recent_orders - 5, 0)",
+    _SURPLUS_ORDERS,
 )
 
 

@@ -16,7 +16,7 @@ from cartwake.functions import strip_text
 from cartwake.models import regression
 from cartwake.models.regression import PROFILE_FEATURES, log_scale
 from cartwake.operators.tabulate import for_each
-from cartwake.runtime import pin
+from cartwake.runtime import pin_as_table
 from cartwake.sources.sinks import OutputFolder
 
 _BASE_FEATURES = (*PROFILE_FEATURES, log_scale("key_events", 100), log_scale("sessions", 100))
@@ -53,7 +53,7 @@ def message_uplift(
     """
     output = OutputFolder(exposed.sparkSession, output_dir)
     described = ["export_date", "phone", "tier", "customer_value", "messaged", "ordered"]
-    rows = pin(exposed.select(*described, "event_count", "key_events", "sessions", "comparable"))
+    rows = pin_as_table(exposed.select(*described, "event_count", "key_events", "sessions", "comparable"))
     day = F.col("export_date")
     past = rows.where(F.col("comparable") & (day <= F.lit(regression.last_learnable_day(first_day, rules))))
     model = regression.fit_chance(past, _features("messaged"), "ordered", output.path("uplift_model"))

@@ -12,7 +12,15 @@ from cartwake.functions import count_or_zero, double_or_zero, money_or_zero
 from cartwake.functions.text import ANY_SPACE, first_match
 from cartwake.operators.parsing import parsed_once, where_parsed
 
-_COUNT_METRICS = ("event_count", "sessions", "transactions", "active_users", "key_events")
+_METRICS = {
+    "event_count": count_or_zero,
+    "sessions": count_or_zero,
+    "avg_session_duration": double_or_zero,
+    "purchase_revenue": money_or_zero,
+    "transactions": count_or_zero,
+    "active_users": count_or_zero,
+    "key_events": count_or_zero,
+}
 
 DID_NOT_BUY = "purchase_revenue = 0 AND transactions = 0"
 TIER_COUNT_COLUMNS = {"tier_a": TIER_A, "tier_b": TIER_B, "tier_c": TIER_C}
@@ -37,14 +45,8 @@ def rejection_reason(rules: Rules = DEFAULT_RULES) -> Column:
 
 
 def type_activity(raw: DataFrame) -> DataFrame:
-    """Turn the seven metric cells into numbers, with 0 for junk."""
-    return raw.withColumns(
-        {
-            "avg_session_duration": double_or_zero("avg_session_duration"),
-            "purchase_revenue": money_or_zero("purchase_revenue"),
-            **{metric: count_or_zero(metric) for metric in _COUNT_METRICS},
-        }
-    )
+    """Turn the metric cells that the table has into numbers, with 0 for junk."""
+    return raw.withColumns({name: _METRICS[name](name) for name in raw.columns if name in _METRICS})
 
 
 def clean_activity(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

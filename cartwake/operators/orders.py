@@ -72,7 +72,10 @@ def newer_images(stored: DataFrame, updates: DataFrame) -> DataFrame:
     The latest `updated_at` wins, then the highest `update_id`; any update outranks an order that has had none.
     """
     newest = first_per_key(updates, ["order_id"], [F.desc("updated_at"), F.desc("update_id")])
-    known = stored.selectExpr("order_id", "updated_at AS stored_at", "last_update_id", "change_type")
+    # An outer join would shuffle the whole stored table. The semi join lets a small delivery pick its orders first.
+    known = stored.join(updates.select("order_id").distinct(), "order_id", "left_semi").selectExpr(
+        "order_id", "updated_at AS stored_at", "last_update_id", "change_type"
+    )
     return (
         newest.join(known, "order_id", "left")
         .where("stored_at IS NULL OR updated_at > stored_at OR (updated_at = stored_at AND update_id > last_update_id)")

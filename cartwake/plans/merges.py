@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from cartwake.config import DEFAULT_RULES, Rules
 from cartwake.operators import customers, orders, refresh
 from cartwake.operators.attribution import attribute_orders, credit_sends
-from cartwake.runtime import pin
+from cartwake.runtime import pin, pin_as_table
 from cartwake.schemas import DATE, LONG, MONEY, ORDER_COLUMNS, TEXT, layout, text_columns
 from cartwake.sources.stored import KeyedTable
 
@@ -99,7 +99,7 @@ class StoredMatches(KeyedTable):
         `changed_orders` holds the typed old and new images of every order that changed. Only the sends within their
         reach are matched again, but each in full, because one order can flip a send between email and name.
         """
-        affected = pin(refresh.affected_sends(sends, changed_orders, self._rules))
+        affected = pin_as_table(refresh.affected_sends(sends, changed_orders, self._rules))
         stored = self.read().join(affected, "seq", "left_semi")
         changes = pin(refresh.compare_matches(stored, self._match(affected, eligible)))
         rows = changes.selectExpr("nvl(new, old) AS row", "change_type").select("row.*", "change_type")

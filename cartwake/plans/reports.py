@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cartwake.config import DEFAULT_RULES, Rules
 from cartwake.operators import attribution, metrics
 from cartwake.operators.ledger import cooldown_status, dated_sends, history_log, type_ledger
-from cartwake.runtime import concurrently, pin
+from cartwake.runtime import concurrently, pin_as_table
 from cartwake.sources.sinks import OutputFolder
 
 
@@ -24,7 +24,7 @@ def effectiveness_report(
     if "/" in run_label:
         raise ValueError("a run label is part of a folder name and cannot contain '/'")
     output = OutputFolder(ledger.sparkSession, f"{output_dir}/effectiveness_{run_label}")
-    credited = pin(attribution.credit_sends(dated_sends(ledger), orders, rules))
+    credited = pin_as_table(attribution.credit_sends(dated_sends(ledger), orders, rules))
     tables = {
         "batch_summary": lambda: metrics.order_report(metrics.batch_summary(credited)),
         "key_figures": lambda: metrics.campaign_kpis(credited),

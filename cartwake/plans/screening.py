@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cartwake.config import DEFAULT_RULES, Rules
 from cartwake.operators import audience
 from cartwake.operators.activity import best_visits, classify_intent
-from cartwake.runtime import pin
+from cartwake.runtime import pin_as_table
 
 
 @dataclass
@@ -34,7 +34,7 @@ class Screening:
     shared: bool = False
 
     def _keep(self, rows: DataFrame) -> DataFrame:
-        return pin(rows) if self.shared else rows
+        return pin_as_table(rows) if self.shared else rows
 
     @cached_property
     def visits(self) -> DataFrame:

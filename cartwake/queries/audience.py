@@ -11,7 +11,7 @@ from cartwake.operators import activity, audience, customers, ledger, phone_filt
 from cartwake.plans import broadcast, daily, reports
 from cartwake.plans.screening import Screening
 from cartwake.queries.shop import DEFAULT_RUN_DATE, Shop
-from cartwake.runtime import pin
+from cartwake.runtime import pin_as_table
 from cartwake.sources.files import read_upload_list
 
 _LIVE_INPUTS = ("member_profiles", "shop_orders")
@@ -199,7 +199,7 @@ def approx_suppression_filter(spark: SparkSession, data_dir: str, **options) ->
     """Publish the compact do-not-message filter, and show its answer beside the exact one for each candidate phone."""
     shop = Shop(spark, data_dir, **options)
     screening = shop.screening()
-    suppressed = pin(screening.suppressed.select("phone", F.lit(True).alias("suppressed")))
+    suppressed = pin_as_table(screening.suppressed.select("phone", F.lit(True).alias("suppressed")))
     published = broadcast.publish_suppression_filter(suppressed, shop.output.root)
     phones = audience.member_candidates(screening.visits, screening.customers, shop.rules).select("phone").distinct()
     exact = phones.join(suppressed, "phone", "left").fillna({"suppressed": False})

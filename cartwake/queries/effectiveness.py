@@ -10,7 +10,7 @@ from cartwake.operators import attribution, metrics, orders
 from cartwake.plans import reports
 from cartwake.plans.merges import StoredMatches
 from cartwake.queries.shop import Shop
-from cartwake.runtime import concurrently, pin
+from cartwake.runtime import concurrently, pin_as_table
 
 
 def deduplicated_sends(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -39,9 +39,8 @@ def refresh_attribution(spark: SparkSession, data_dir: str, **options) -> DataFr
     """Store the matches, bring them up to date with the order updates, and return what changed."""
     shop = Shop(spark, data_dir, **options)
     before = orders.initial_images(shop.table("shop_orders"))
-    sends, changed = concurrently(
-        spark, lambda: pin(shop.sends), lambda: pin(orders.newer_images(before, shop.table("order_updates")))
-    )
+    newer = orders.newer_images(before, shop.table("order_updates"))
+    sends, changed = concurrently(spark, lambda: pin_as_table(shop.sends), lambda: pin_as_table(newer))
     matches = StoredMatches(spark, shop.output.path("matches"), shop.rules)
     matches.create(sends, shop.eligible_orders)
 

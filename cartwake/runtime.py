@@ -44,10 +44,10 @@ def pin(rows: DataFrame) -> DataFrame:
 
 
 def pin_as_table(rows: DataFrame) -> DataFrame:
-    """Like `pin`, but as a Parquet table: the order of the rows is lost, and Spark learns their true size.
+    """Like `pin`, but as a Parquet table: the row order is lost, but readers prune columns and know the true size.
 
-    A checkpoint inherits the size that was estimated for its plan. In a loop of joins those estimates are multiplied
-    with each other until merely computing them takes hours.
+    Use it for whatever is joined afterwards. A checkpoint inherits the size that was estimated for its plan, and in a
+    loop of joins those estimates are multiplied with each other until merely computing them takes hours.
     """
     path = scratch_folder(rows.sparkSession, "pinned")
     rows.write.parquet(path)

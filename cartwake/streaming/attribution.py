@@ -18,7 +18,7 @@ from cartwake.operators.orders import apply_images, eligible_orders, newer_image
 from cartwake.operators.tabulate import for_each
 from cartwake.operators.versions import distinct_dates
 from cartwake.plans.merges import StoredOrders
-from cartwake.runtime import pin
+from cartwake.runtime import pin_as_table
 from cartwake.schemas import DATE, DOUBLE, LONG, MONEY, MONEY_TOTAL, TEXT, layout
 from cartwake.sources.filesystem import exists
 from cartwake.sources.stored import KeyedTable
@@ -98,7 +98,8 @@ class BatchScoreboard(StandingJob):
         rules: Rules = DEFAULT_RULES,
     ) -> None:
         super().__init__(spark, folder, rules)
-        self._sends = pin(sends.where("batch IS NOT NULL").select("seq", "batch", "batch_date", "full_name", "email"))
+        in_a_batch = sends.where("batch IS NOT NULL")
+        self._sends = pin_as_table(in_a_batch.select("seq", "batch", "batch_date", "full_name", "email"))
         self._test_accounts = test_accounts
         self._board = KeyedTable(spark, f"{folder}/scoreboard", self._SCHEMA, ["batch"])
         self.orders = StoredOrders(spark, f"{folder}/orders")
@@ -127,7 +128,7 @@ class BatchScoreboard(StandingJob):
         again; after both writes, it finds none.
         """
         stored = self.orders.read()
-        changed = pin(newer_images(stored, updates))
+        changed = pin_as_table(newer_images(stored, updates))
         touched = distinct_dates(type_orders(old_and_new_images(stored, changed)), "order_date")
         batch_dates = self._within_window(touched, -1)
         if batch_dates:

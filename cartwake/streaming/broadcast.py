@@ -81,7 +81,9 @@ class DailyBroadcast(StandingJob):
         self.ledger = PartedTable(spark, f"{folder}/ledger", self._LEDGER)
 
     def _writer(self, raw: DataFrame) -> DataStreamWriter:
-        return raw.writeStream.foreachBatch(self.broadcast)
+        # Spark cannot prune columns through `foreachBatch`.
+        needed = raw.drop("namespace_id", "avg_session_duration", "active_users", "label")
+        return needed.writeStream.foreachBatch(self.broadcast)
 
     def broadcast(self, raw: DataFrame, batch_id: int) -> None:
         """Decide and store one micro-batch. It sees only earlier batches, so a replay is not blocked by itself."""
