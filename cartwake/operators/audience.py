@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -33,17 +32,15 @@ def match_customers(tiered: DataFrame, customers: DataFrame, rules: Rules = DEFA
     return pairs.select(*PAIR_KEY, *REVIEW_COLUMNS)
 
 
-def member_candidates(
-    visits: DataFrame, customers: DataFrame, rules: Rules = DEFAULT_RULES, on: Sequence[str] = ("customer_id",)
-) -> DataFrame:
-    """Each reachable customer record with its member's best visit.
+def member_candidates(visits: DataFrame, customers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each reachable customer record with its member's best visit of one day.
 
     This keeps every pair of `match_customers` that can win its phone, but repeated ids no longer multiply.
-    `activity_rows` tells how many pairs a row stands for.
+    `activity_rows` tells how many pairs a row stands for. Most customers did not visit, so phones and spend are
+    parsed after the join.
     """
-    contacts = reachable_customers(customers, rules)
-    described = [name for name in ("customer_row", *REVIEW_COLUMNS) if name not in visits.columns]
-    return lookup(contacts.select(*on, *described), visits, on, "inner")
+    visited = lookup(customers, visits, ["customer_id"], "inner")
+    return reachable_customers(visited, rules).select(*PAIR_KEY, *REVIEW_COLUMNS, "activity_rows")
 
 
 def unmatched_ids(visits: DataFrame, customers: DataFrame) -> DataFrame:

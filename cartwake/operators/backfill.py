@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from cartwake.config import DEFAULT_RULES, TIER_A, Rules
 from cartwake.operators.activity import best_visits
-from cartwake.operators.audience import member_candidates, priority_order
-from cartwake.operators.customers import strip_ids
+from cartwake.operators.audience import priority_order
+from cartwake.operators.customers import reachable_customers, strip_ids
+from cartwake.operators.joins import lookup
 from cartwake.operators.opt_outs import phone_cells, phone_columns, valid_opt_outs
 from cartwake.operators.ranking import first_per_key
 from cartwake.operators.tabulate import for_each, with_blank_rows
@@ -23,7 +24,9 @@ def backfill_candidates(tiered: DataFrame, snapshots: DataFrame, rules: Rules =
     """The best reachable candidate of every export date and phone, before any suppression."""
     in_force = version_in_force("export_date", distinct_dates(snapshots, "snapshot_date"))
     visits = best_visits(tiered, per=["export_date"]).withColumn("snapshot_date", in_force)
-    candidates = member_candidates(visits, strip_ids(snapshots), rules, on=["customer_id", "snapshot_date"])
+    # A snapshot serves a week of visits, so its phones and spend are parsed before the join.
+    contacts = reachable_customers(strip_ids(snapshots), rules)
+    candidates = lookup(contacts, visits, ["customer_id", "snapshot_date"], "inner")
     return first_per_key(candidates, ["phone", "export_date"], priority_order()).select(
         "export_date",
         "phone",

@@ -103,5 +103,5 @@ class StoredMatches(KeyedTable):
         stored = self.read().join(affected, "seq", "left_semi")
         changes = pin(refresh.compare_matches(stored, self._match(affected, eligible)))
         rows = changes.selectExpr("nvl(new, old) AS row", "change_type").select("row.*", "change_type")
-        self.upsert(rows, removed=F.col("change_type") == "removed")
+        self.upsert(rows, removed="change_type = 'removed'")
         return refresh.change_report(changes)

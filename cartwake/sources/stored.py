@@ -8,14 +8,17 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartwake.operators.ranking import first_per_key
+from cartwake.schemas import layout
 from cartwake.sources.filesystem import find
 from cartwake.sources.tables import empty_table
 
+_FULL_COPY = "full"
+
 
 class PartedTable:
     """A table made of named parts, such as one per day or per micro-batch. Putting a part again supersedes it."""
@@ -30,13 +33,18 @@ class PartedTable:
         markers = (marker.split("/") for marker in find(self.spark, self.folder, "*/*/_SUCCESS"))
         return {name: f"{self.folder}/{name}/{attempt}" for name, attempt, _ in markers}
 
-    def put(self, name: str, rows: DataFrame | DataFrameWriter) -> None:
+    def put(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Write a part. Until the write is complete, readers see the part as it was."""
         attempts = find(self.spark, f"{self.folder}/{name}", "[0-9]*")
         attempt = int(attempts[-1]) + 1 if attempts else 1
-        writer = rows.write if isinstance(rows, DataFrame) else rows
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.folder}/{name}/{attempt:06d}")
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(f"{self.folder}/{name}/{attempt:06d}", partitionBy=partition_by)
+
+    def put_once(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
+        """Write a part unless it is complete already, and return its path."""
+        if name not in self.parts():
+            self.put(name, rows, partition_by)
+        return self.parts()[name]
 
     def read(self, paths: Iterable[str] | None = None) -> DataFrame:
         """The rows at some of the paths of `parts`, by default all."""
@@ -53,56 +61,51 @@ class PartedTable:
 class KeyedTable:
     """A table with one row per non-null key, kept as a full copy plus the changes since.
 
-    An upsert writes only the rows that changed. After `max_changes` upserts the table is folded into a new full
-    copy, which keeps reads cheap.
+    An upsert writes only the rows that changed. After `max_changes` upserts the table is folded into the full copy
+    of a new generation, which keeps reads cheap. Only the newest complete generation is ever read.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, schema: T.StructType, key: Sequence[str], max_changes: int = 32
     ) -> None:
-        bookkeeping = [T.StructField("_revision", T.LongType()), T.StructField("_removed", T.BooleanType())]
-        self._table = PartedTable(spark, folder, T.StructType([*schema, *bookkeeping]))
+        self._spark = spark
+        self._folder = folder
+        self._stored_schema = T.StructType([*schema, *layout(_change=T.IntegerType(), _removed=T.BooleanType())])
         self._columns = schema.names
         self._key = list(key)
         self._max_changes = max_changes
 
     def exists(self) -> bool:
         """Whether anything was ever stored, even if it had no rows."""
-        return bool(self._table.parts())
+        return bool(self._generation().parts())
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change a DataFrame that was returned earlier."""
-        full, changes, _ = self._layers()
+        table = self._generation()
+        changes = table.parts()
+        full_copy = changes.pop(_FULL_COPY, None)
         if not changes:
-            return self._table.read(full).selectExpr(*self._columns)
-        changed = self._table.read(changes)
-        latest = first_per_key(changed, self._key, [F.desc("_revision")]) if len(changes) > 1 else changed
+            return table.read([full_copy] if full_copy else []).selectExpr(*self._columns)
+        changed = table.read(changes.values())
+        latest = first_per_key(changed, self._key, [F.desc("_change")]) if len(changes) > 1 else changed
         rows = latest.where("NOT _removed")
-        if full:
-            rows = self._table.read(full).join(changed, self._key, "left_anti").unionByName(rows)
+        if full_copy:
+            rows = table.read([full_copy]).join(changed, self._key, "left_anti").unionByName(rows)
         return rows.selectExpr(*self._columns)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        _, _, revision = self._layers()
-        self._put(revision + 1, "full", rows, F.lit(False))
-
-    def upsert(self, rows: DataFrame, removed: Column | None = None) -> None:
-        """Insert or replace `rows`, one per key. Where `removed` is true, the key is taken out instead."""
-        _, changes, revision = self._layers()
-        self._put(revision + 1, "changes", rows, F.lit(False) if removed is None else removed)
-        if len(changes) + 1 >= self._max_changes:
+        self._generation(ahead=1).put(_FULL_COPY, rows.selectExpr(*self._columns))
+
+    def upsert(self, rows: DataFrame, removed: str = "false") -> None:
+        """Insert or replace `rows`, one per key. Where the SQL condition `removed` holds, the key is taken out."""
+        table = self._generation()
+        number = 1 + len(table.parts().keys() - {_FULL_COPY})
+        table.put(f"change-{number}", rows.selectExpr(*self._columns, f"{number} _change", f"{removed} AS _removed"))
+        if number >= self._max_changes:
             self.replace(self.read())
 
-    def _put(self, revision: int, kind: str, rows: DataFrame, removed: Column) -> None:
-        marked = rows.withColumn("_removed", removed).selectExpr(*self._columns, f"{revision}L _revision", "_removed")
-        self._table.put(f"{revision:09d}-{kind}", marked)
-
-    def _layers(self) -> tuple[list[str], list[str], int]:
-        """The path of the latest full copy, if any; the paths of the changes after it; and the last revision."""
-        full, changes, revision = [], [], 0
-        for name, path in self._table.parts().items():
-            number, kind = name.split("-")
-            full, changes = ([path], []) if kind == "full" else (full, [*changes, path])
-            revision = int(number)
-        return full, changes, revision
+    def _generation(self, ahead: int = 0) -> PartedTable:
+        complete = find(self._spark, self._folder, f"*/{_FULL_COPY}/*/_SUCCESS")
+        number = int(complete[-1].partition("/")[0]) if complete else 0
+        return PartedTable(self._spark, f"{self._folder}/{number + ahead:06d}", self._stored_schema)

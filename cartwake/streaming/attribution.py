@@ -21,7 +21,7 @@ from cartwake.plans.merges import StoredOrders
 from cartwake.runtime import pin_as_table
 from cartwake.schemas import DATE, DOUBLE, LONG, MONEY, MONEY_TOTAL, TEXT, layout
 from cartwake.sources.filesystem import exists
-from cartwake.sources.stored import KeyedTable
+from cartwake.sources.stored import KeyedTable, PartedTable
 from cartwake.sources.tables import empty_table
 from cartwake.streaming.job import StandingJob
 
@@ -83,7 +83,8 @@ class EmailAttribution(StandingJob):
 class BatchScoreboard(StandingJob):
     """Keeps each batch's conversions and revenue current while a stream of updates pays, corrects and cancels orders.
 
-    A delivery scores again only the batches whose window holds the old or new date of an order that it changes.
+    The sends are those given when the job first starts. A delivery scores again only the batches whose window holds
+    the old or new date of an order that it changes.
     """
 
     _SCHEMA = layout(batch=TEXT, sent=LONG, converted=LONG, cvr=DOUBLE, revenue=MONEY_TOTAL)
@@ -98,8 +99,9 @@ class BatchScoreboard(StandingJob):
         rules: Rules = DEFAULT_RULES,
     ) -> None:
         super().__init__(spark, folder, rules)
-        in_a_batch = sends.where("batch IS NOT NULL")
-        self._sends = pin_as_table(in_a_batch.select("seq", "batch", "batch_date", "full_name", "email"))
+        sends = sends.where("batch IS NOT NULL").select("seq", "batch", "batch_date", "full_name", "email")
+        kept = PartedTable(spark, f"{folder}/sends", sends.schema)
+        self._sends = kept.read([kept.put_once("at-start", sends)])
         self._test_accounts = test_accounts
         self._board = KeyedTable(spark, f"{folder}/scoreboard", self._SCHEMA, ["batch"])
         self.orders = StoredOrders(spark, f"{folder}/orders")

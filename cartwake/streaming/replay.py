@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from cartwake.operators.versions import distinct_dates
 from cartwake.runtime import concurrently
 from cartwake.sources import filesystem
+from cartwake.sources.stored import PartedTable
 from cartwake.streaming.job import StandingJob, watch
 
 DELIVERIES = 3
@@ -41,24 +43,27 @@ def inbox(job: StandingJob, name: str) -> str:
 
 
 def replay(job: StandingJob, *feeds: Feed) -> DataFrame:
-    """Land every row, unchanged, in the inboxes of a new job, one delivery at a time, and return the job's result.
+    """Land every row, unchanged, in the job's inboxes, one delivery at a time, and return the job's result.
 
     The job is stopped after each delivery and restarted from its saved state for the next, so a long history is
-    worked off in steps that each survive a failure of the next.
+    worked off in steps. A replay that was interrupted goes on where it was, and one that is complete adds nothing.
     """
     spark = job.spark
-    waiting = f"{job.folder}/waiting"
 
-    def stage(feed: Feed) -> None:
-        feed.rows.withColumn("delivery", feed.delivery).write.partitionBy("delivery").parquet(f"{waiting}/{feed.name}")
+    def stage(feed: Feed) -> dict[int, str]:
+        """The folders of the feed's deliveries that have yet to land, by number."""
         filesystem.make_folder(spark, inbox(job, feed.name))
+        waiting = PartedTable(spark, f"{job.folder}/waiting", feed.rows.schema)
+        folder = waiting.put_once(feed.name, feed.rows.withColumn("delivery", feed.delivery), "delivery")
+        names = filesystem.find(spark, folder, "delivery=*")
+        return {int(name.removeprefix("delivery=")): f"{folder}/{name}" for name in names}
 
-    concurrently(spark, *(lambda feed=feed: stage(feed) for feed in feeds))
-    staged = [path.split("/delivery=") for path in filesystem.find(spark, waiting, "*/delivery=*")]
+    staged = concurrently(spark, *(partial(stage, feed) for feed in feeds))
     streams = [watch(spark, inbox(job, feed.name), feed.name) for feed in feeds]
-    for turn in sorted({number for _, number in staged}, key=int):
-        for name, number in staged:
-            if number == turn:
-                filesystem.rename(spark, f"{waiting}/{name}/delivery={turn}", f"{inbox(job, name)}/history-{turn}")
+    # With nothing left to land, the last delivery may still be waiting in the inbox.
+    for turn in sorted(set().union(*staged)) or [None]:
+        for feed, deliveries in zip(feeds, staged):
+            if turn in deliveries:
+                filesystem.rename(spark, deliveries[turn], f"{inbox(job, feed.name)}/history-{turn}")
         job.start(*streams).awaitTermination()
     return job.result()

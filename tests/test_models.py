@@ -11,12 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwake.models import sends, thresholds, uplift
+from cartwake.models.segments import segment_phones
 from cartwake.operators.attribution import credit_sends
 from cartwake.queries import effectiveness_sql, inputs_sql, learning, targeting_sql
 from cartwake.queries.cells_sql import filled
 from cartwake.queries.shop import Shop
 from cartwake.sources.settings import read_rules
 from tests.helpers import assert_matches_sql, duck, frame, rows_of
+from tests.shops import write_shop
 
 SCORED_SENDS = f"FROM ({effectiveness_sql.DATED_OUTCOMES}) WHERE batch_date >= DATE '2024-01-01'"
 
@@ -60,6 +62,28 @@ def test_expected_revenue_finds_more_money_than_event_counts_and_adds_up(spark,
     assert written["model"] == pytest.approx(top_fifth_share("expected_revenue"), abs=0.01)
 
 
+def planted_shop(folder):
+    """Made-up sends in which only spend matters: big spenders convert at 50% for 1,000, the rest at 10% for 100."""
+    ledger, orders = [{"seq": -1}, {"seq": -2, "batch": "odd", "send_date": "2024-01-02", "event_count": "1e18"}], []
+    for seq in range(1200):
+        day, is_big, email = "2023-12-01" if seq < 800 else "2024-01-05", seq % 2, f"p{seq}@example.test"
+        sent = {"seq": seq, "batch": day, "send_date": day, "phone": str(seq), "email": email, "tier": "Tier B"}
+        ledger.append(sent | {"total_spend_raw": "HK$80,000" if is_big else "junk"})
+        if seq // 2 % (2 if is_big else 10) == 0:
+            amount = "1000" if is_big else "100"
+            orders.append({"order_id": seq, "order_date": day, "email": email, "amount": amount, "status": "paid"})
+    return write_shop(folder, send_ledger=ledger, shop_orders=orders)
+
+
+def test_planted_chances_and_revenues_are_recovered_on_held_out_sends(spark, tmp_path):
+    shop_dir = planted_shop(tmp_path)
+    chances = dict(rows_of(learning.conversion_propensity(spark, shop_dir), "seq", "probability"))
+    revenues = dict(rows_of(learning.expected_send_revenue(spark, shop_dir), "seq", "expected_revenue"))
+    assert chances.keys() == revenues.keys() == {-2, *range(800, 1200)}
+    assert (chances[800], chances[801]) == pytest.approx((0.1, 0.5), rel=0.05)
+    assert (revenues[800], revenues[801]) == pytest.approx((10, 500), rel=0.05)
+
+
 def test_every_late_send_gets_a_probability(spark, odd_dir):
     scored = learning.conversion_propensity(spark, odd_dir)
     statement = f"SELECT seq, batch_date, hits > 0 AS converted {SCORED_SENDS}"
@@ -126,6 +150,15 @@ def test_segments_are_tight_and_each_phone_is_nearest_its_own(spark, large_dir,
     assert rows_of(profiles, "segment", "phones") == list(enumerate(np.bincount(segments)))
 
 
+@pytest.mark.parametrize("kinds", [1, 2, 5])
+def test_phones_of_one_kind_share_a_segment_of_their_own(spark, out, kinds):
+    traits = [(1, 0, 0), (1, 0, 90_000), (9, 0, 0), (1, 10**18, 0), (9, 10**18, 90_000)][:kinds]
+    rows = [(f"{kind}-{n}", *trait[:2], Decimal(trait[2])) for kind, trait in enumerate(traits) for n in range(20)]
+    phones = frame(spark, "phone string, sends long, max_events long, max_spend decimal(18,2)", rows)
+    found = {(row.phone[0], row.segment) for row in segment_phones(phones, out).collect()}
+    assert len(found) == len({segment for _, segment in found}) == kinds
+
+
 def test_every_phone_that_never_converted_gets_a_segment(spark, odd_dir):
     statement = f"""
         SELECT {filled("phone")} AS phone, count(*) AS sends, greatest(max(event_count), 0) AS max_events,

@@ -5,7 +5,6 @@ from itertools import permutations
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartwake.operators import attribution, orders
@@ -45,7 +44,7 @@ def test_upserts_and_removals_apply_in_order(spark, out, max_changes):
     assert not table.exists() and rows_of(table.read()) == []
     table.replace(frame(spark, PAIR, [(1, "a"), (2, "b"), (3, "c")]))
     at_first = table.read()
-    table.upsert(frame(spark, PAIR, [(1, None), (2, None), (4, "d")]), removed=F.isnull("value"))
+    table.upsert(frame(spark, PAIR, [(1, None), (2, None), (4, "d")]), removed="value IS NULL")
     table.upsert(frame(spark, PAIR, [(2, "back"), (4, "e")]))
     table.upsert(frame(spark, PAIR, []))
     assert rows_of(table.read()) == [(2, "back"), (3, "c"), (4, "e")]

@@ -1,6 +1,7 @@
 """The standing jobs lose and repeat nothing when they crash. All people are made up for the test."""
 
 from datetime import date, datetime, timedelta
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -70,6 +71,22 @@ def test_the_standing_broadcast_writes_the_ledger_of_a_backfill(spark, messy_dir
     assert rows_of(DailyBroadcast(spark, f"{out}/daily_broadcast", snapshots, lists).ledger.read()) == rows_of(at_once)
 
 
+@pytest.mark.parametrize("failing_start", [2, 3])
+def test_an_interrupted_replay_goes_on_where_it_was(spark, messy_dir, out, monkeypatch, failing_start):
+    start, starts = StandingJob.start, count(1)
+
+    def unreliable_start(job, *inputs):
+        if next(starts) == failing_start:
+            raise InterruptedError
+        return start(job, *inputs)
+
+    monkeypatch.setattr(StandingJob, "start", unreliable_start)
+    with pytest.raises(InterruptedError):
+        streams.stream_cooldown_state(spark, messy_dir, output_dir=out)
+    resumed = streams.stream_cooldown_state(spark, messy_dir, output_dir=out)
+    assert_matches_sql(resumed, duck(messy_dir), streams_sql.COOLDOWN_STATE)
+
+
 def deliver(job, inbox, **tables):
     """Land rows of one or more inputs and let the job catch up."""
     for name, rows in tables.items():
