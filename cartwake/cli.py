@@ -7,6 +7,7 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from cartwake.config import DEFAULT_RULES, Rules
@@ -21,7 +22,7 @@ from cartwake.sources import files
 from cartwake.sources.ledger_store import StoredLedger
 from cartwake.sources.settings import read_rules
 from cartwake.sources.sinks import OutputFolder
-from cartwake.sources.tables import empty_table
+from cartwake.sources.tables import InputError, empty_table
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -90,4 +91,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("cartwake").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(args.master)
-    args.job(spark, args, read_rules(spark, args.rules) if args.rules else DEFAULT_RULES)
+    try:
+        args.job(spark, args, read_rules(spark, args.rules) if args.rules else DEFAULT_RULES)
+    except (InputError, AnalysisException) as error:
+        raise SystemExit(f"cartwake: {error}") from error

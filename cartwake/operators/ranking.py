@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from cartwake.runtime import pin
 
-# `monotonically_increasing_id` holds the partition number above, and the row number within, this many bits.
-_ROW_BITS = 33
+# `monotonically_increasing_id` holds the row's number within its partition in 33 bits, and the partition above them.
+_PARTITION = "int(shiftright(_place, 33))"
+_ROW_IN_PARTITION = "(_place & (shiftleft(1L, 33) - 1))"
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, rank: str) -> DataFrame:
@@ -29,16 +30,29 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")
 
 
+def _sorted_with_offsets(rows: DataFrame, order: Sequence[Column | str], amount: str) -> DataFrame:
+    """The rows range-sorted and pinned, with their `_place` and `_offset`, the amount in all earlier partitions.
+
+    The partitions' totals, one number each, are all that is collected.
+    """
+    placed = pin(rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()))
+    totals = dict(placed.groupBy(F.expr(_PARTITION)).agg(F.expr(f"sum({amount})")).collect())
+    offsets = accumulate((totals.get(index, 0) for index in range(max(totals, default=0))), initial=0)
+    return placed.withColumn("_offset", F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})[{_PARTITION}]"))
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 without gaps, in a new first column. `order` must leave no ties.
 
-    The rows are range-sorted and pinned. Each partition then numbers its own rows, starting after the sizes of the
-    partitions before it; those sizes, one number per partition, are all that is collected. The result stays in that
-    order, so it can be written as ordered files without another sort.
+    Each partition numbers its own rows. The result stays in that order, so it can be written as ordered files
+    without another sort.
     """
-    placed = pin(rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()))
-    partition = f"int(shiftright(_place, {_ROW_BITS}))"
-    sizes = dict(placed.groupBy(F.expr(partition)).count().collect())
-    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    number = f"array({', '.join(f'{start}L' for start in starts)})[{partition}] + (_place & {(1 << _ROW_BITS) - 1})"
-    return placed.select(F.expr(number).alias(name), "*").drop("_place")
+    numbered = _sorted_with_offsets(rows, order, "1").selectExpr(f"_offset + {_ROW_IN_PARTITION} + 1 AS {name}", "*")
+    return numbered.drop("_place", "_offset")
+
+
+def running_total(rows: DataFrame, order: Sequence[Column | str], count_column: str, name: str) -> DataFrame:
+    """Add the sum of a count over each row and all rows before it."""
+    in_partition = Window.partitionBy(F.expr(_PARTITION)).orderBy("_place")
+    so_far = F.col("_offset") + F.sum(count_column).over(in_partition)
+    return _sorted_with_offsets(rows, order, count_column).withColumn(name, so_far).drop("_place", "_offset")

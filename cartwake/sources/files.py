@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cartwake import schemas
 from cartwake.functions import non_blank, parse_amount, parse_date
 from cartwake.operators.joins import broadcast_if_small, lookup
-from cartwake.operators.ranking import first_per_key
+from cartwake.operators.ranking import first_per_key, running_total
 from cartwake.runtime import pin
 from cartwake.schemas import layout, text_columns
 from cartwake.sources.tables import InputError
@@ -40,13 +40,16 @@ def _number_in_file_order(rows: DataFrame, name: str, per_file: bool, **from_pat
     """Number freshly read rows from 1, within each file or across all in name order, without shuffling them.
 
     The rows carry the `_BLOCK` of the file that they were read from. Each block is counted, and only those counts
-    pass through a window. `from_path` adds columns that are worked out once per block.
+    are put in order. `from_path` adds columns that are worked out once per block.
     """
     placed = pin(rows.withColumn("_place", F.monotonically_increasing_id()))
     blocks = placed.groupBy(*_BLOCK).agg(F.expr("max(_place) AS last_place"), F.expr("count(*) AS size"))
-    in_order = (Window.partitionBy("file_path") if per_file else Window).orderBy(_plain_path(), "file_block_start")
-    shift = F.sum("size").over(in_order) - F.col("last_place")
-    shifts = blocks.withColumns({"_shift": shift, **from_path}).drop("last_place", "size")
+    if per_file:
+        in_file = Window.partitionBy("file_path").orderBy("file_block_start")
+        blocks = blocks.withColumn("last_number", F.sum("size").over(in_file))
+    else:
+        blocks = running_total(blocks, [_plain_path(), "file_block_start"], "size", "last_number")
+    shifts = blocks.selectExpr(*_BLOCK, "last_number - last_place AS _shift").withColumns(from_path)
     numbered = lookup(placed, broadcast_if_small(shifts), _BLOCK, "inner").selectExpr(f"_place + _shift AS {name}", "*")
     return numbered.drop("_place", "_shift", *_BLOCK)
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,7 +14,6 @@ from cartwake.operators.ledger import type_ledger
 from cartwake.operators.metrics import outcomes_by
 from cartwake.operators.orders import apply_images, eligible_orders, newer_images, old_and_new_images, type_orders
 from cartwake.operators.tabulate import for_each
-from cartwake.operators.versions import distinct_dates
 from cartwake.plans.merges import StoredOrders
 from cartwake.runtime import pin_as_table
 from cartwake.schemas import DATE, DOUBLE, LONG, MONEY, MONEY_TOTAL, TEXT, layout
@@ -80,6 +77,11 @@ class EmailAttribution(StandingJob):
         return self.spark.read.schema(self._SCHEMA).parquet(self._conversions)
 
 
+def _on_days(column: str, days: set[int]) -> str:
+    """SQL for a date being among days counted from the epoch, which unlike Python's dates survive a mistyped year."""
+    return f"unix_date({column}) IN ({', '.join(map(str, sorted(days)))})"
+
+
 class BatchScoreboard(StandingJob):
     """Keeps each batch's conversions and revenue current while a stream of updates pays, corrects and cancels orders.
 
@@ -107,18 +109,11 @@ class BatchScoreboard(StandingJob):
         self.orders = StoredOrders(spark, f"{folder}/orders")
         self.orders.create(shop_orders)
         if not self._board.exists():
-            self._board.replace(self._score(self._sends, self.orders.read()))
+            self._board.replace(self._score(self._sends, type_orders(self.orders.read())))
 
-    def _score(self, sends: DataFrame, raw_orders: DataFrame, order_dates: list[date] | None = None) -> DataFrame:
-        orders = eligible_orders(type_orders(raw_orders), self._test_accounts, self.rules)
-        if order_dates is not None:
-            orders = orders.where(F.col("order_date").isin(order_dates))
-        return outcomes_by(credit_sends(sends, orders, self.rules), ["batch"])
-
-    def _within_window(self, days: list[date], direction: int) -> list[date]:
-        lags = range(self.rules.attribution_days + 1)
-        ordinals = {day.toordinal() + direction * lag for day in days for lag in lags}
-        return [date.fromordinal(ordinal) for ordinal in sorted(ordinals) if 1 <= ordinal <= date.max.toordinal()]
+    def _score(self, sends: DataFrame, orders: DataFrame) -> DataFrame:
+        eligible = eligible_orders(orders, self._test_accounts, self.rules)
+        return outcomes_by(credit_sends(sends, eligible, self.rules), ["batch"])
 
     def _writer(self, updates: DataFrame) -> DataStreamWriter:
         return updates.writeStream.foreachBatch(self.apply_updates)
@@ -131,12 +126,13 @@ class BatchScoreboard(StandingJob):
         """
         stored = self.orders.read()
         changed = pin_as_table(newer_images(stored, updates))
-        touched = distinct_dates(type_orders(old_and_new_images(stored, changed)), "order_date")
-        batch_dates = self._within_window(touched, -1)
-        if batch_dates:
-            current = apply_images(stored, changed)
-            sends = self._sends.where(F.col("batch_date").isin(batch_dates))
-            self._board.upsert(self._score(sends, current, self._within_window(batch_dates, 1)))
+        touched = type_orders(old_and_new_images(stored, changed)).select(F.unix_date("order_date")).distinct()
+        lags = range(self.rules.attribution_days + 1)
+        batch_days = {day - lag for (day,) in touched.collect() for lag in lags}
+        if batch_days:
+            order_days = {day + lag for day in batch_days for lag in lags}
+            orders = type_orders(apply_images(stored, changed)).where(_on_days("order_date", order_days))
+            self._board.upsert(self._score(self._sends.where(_on_days("batch_date", batch_days)), orders))
         self.orders.upsert(changed)
 
     def result(self) -> DataFrame:

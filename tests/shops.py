@@ -17,6 +17,7 @@ FULL_WIDTH = str.maketrans("0123456789", "０１２３４５６７８９")
 PADDING = ["", "", "", "", " ", "\t", "\N{NO-BREAK SPACE}", "\N{IDEOGRAPHIC SPACE}", "\n", "\N{EM SPACE} "]
 JUNK_NUMBERS = [None, "", "nan", "inf", "12d", "0x10", "1,204", "1e400", "9" * 25, "４０", "-", ".", "1e", "HK$5"]
 JUNK_DATES = [None, "", "tbc", "2023-11-31", "2024-1-5", "2024-01/05", "05/01/2024", "0000-01-01", "20240105"]
+FAR_DATES = ["0001-01-08", "1582-10-10", "1969-12-31", "9999-01-01"]
 NAMES = ["Ann One", "Bo Two", "陳大文", "Zoë Ünal", "İpek Işık", "ΝΙΚΟΣ", 'Cy "C" Three, Jr', "Di  Four", "Test Account"]
 NOTES = ['said "later"', "two\nlines", "cr\rand\r\ncrlf", "back\\slash\\", '\\"', " padded ", "#1, really", "長" * 6000]
 
@@ -85,7 +86,7 @@ class _Mess(random.Random):
         return self.choice(amounts)
 
     def date_text(self, day):
-        forms = [f"{day:%Y/%m/%d}", f"{day} 23:59:59", f"{day}T01"]
+        forms = [f"{day:%Y/%m/%d}", f"{day} 23:59:59", f"{day}T01", self.choice(FAR_DATES)]
         return self.mostly(self.padded(self.mostly(str(day), forms, 0.2)), JUNK_DATES, 0.07)
 
     def visit(self):

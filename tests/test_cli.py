@@ -26,6 +26,11 @@ def test_a_query_runs_with_rules_from_a_file(spark, sample_dir, tmp_path, out):
     assert rows_of(spark.read.parquet(f"{out}/conversion_timing_result"), "days_to_convert") == [(0,), (1,)]
 
 
+def test_a_missing_input_ends_the_command_with_one_line(spark, tmp_path, out):
+    with pytest.raises(SystemExit, match="cartwake: the input shop_orders is missing"):
+        main(["run", "load_orders", "--run-date=2024-01-16", f"--data={tmp_path}", f"--output={out}"])
+
+
 @pytest.mark.parametrize(
     "change", [{"tier_a_events": 10}, {"key_spend": 5}, {"cooldown_days": -1}, {"activity_days": 0}]
 )
