@@ -46,7 +46,7 @@ def _parser() -> argparse.ArgumentParser:
     day.add_argument("--customers", required=True, help="the weekly customer report")
     day.add_argument("--customers-date", type=date.fromisoformat, required=True, help="the day of that report")
     day.add_argument("--opt-outs", required=True, help="the headerless opt-out sheet")
-    day.add_argument("--orders", required=True, help="the orders up to now; those without a status count as paid")
+    day.add_argument("--orders", required=True, help="the orders up to now; without a status column, all count as paid")
     day.add_argument("--profiles", help="profiles of members who joined after the customer report")
     day.add_argument("--test-account", action="append", default=[], help="a name used for test orders; repeatable")
     day.add_argument("--ledger", required=True, help="folder of the stored ledger")
@@ -66,7 +66,7 @@ def _run_day(spark: SparkSession, args: argparse.Namespace, rules: Rules) -> Non
         files.read_customer_csv(spark, args.customers, args.customers_date),
         files.read_opt_out_csv(spark, args.opt_outs, args.run_date),
         files.read_profiles_csv(spark, args.profiles) if args.profiles else no_profiles,
-        files.read_orders_csv(spark, args.orders, status="paid"),
+        files.read_orders_csv(spark, args.orders),
     )
     run_day(
         files.read_export_files(spark, args.export, args.run_date),

@@ -1,4 +1,4 @@
-"""Fitting, keeping and judging the regression models."""
+"""Fitting, keeping and measuring the regression models."""
 
 from __future__ import annotations
 

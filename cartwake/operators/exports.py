@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,6 +52,17 @@ def mark_records(lines: DataFrame) -> DataFrame:
     )
 
 
+def mark_records_of_dates(lines: DataFrame, export_dates: Sequence[date]) -> DataFrame:
+    """`mark_records` for the lines of some export dates only.
+
+    A file's header may be filed under another date, so headers are sought by file name. The range of the wanted names
+    reaches the scan, which then skips the rest of the archive.
+    """
+    wanted = F.col("export_date").isin(list(export_dates))
+    first, last = lines.where(wanted).selectExpr("min(file_name)", "max(file_name)").first()
+    return mark_records(lines.where(F.col("file_name").between(first, last))).where(wanted)
+
+
 def records_of(marked: DataFrame) -> DataFrame:
     """The records among the lines of `mark_records`."""
     return marked.where("is_record").drop("is_record")

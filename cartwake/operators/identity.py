@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         leaders = pin_as_table(_leaders(edges, seed=len(renamings)))
         renamings.append(leaders)
-        edges = pin_as_table(_contract(edges, leaders))
+        edges = pin_as_table(_renamed_edges(edges, leaders))
 
     components = edges.toDF("node", "component")
     for leaders in reversed(renamings):
@@ -43,7 +43,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return lookup(nearest, nearest.toDF("via", "leader"), ["via"], "inner").drop("via")
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _renamed_edges(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         edges = lookup(edges, leaders.toDF(end, f"new_{end}"), [end], "inner")
     return edges.where("new_a != new_b").selectExpr("least(new_a, new_b) a", "greatest(new_a, new_b) b").distinct()

@@ -107,7 +107,7 @@ def build_broadcast(
 
     The run does not see its own earlier batch, so a rerun gives the same lists and replaces that batch.
     """
-    screening = screen(activity, contacts, ledger.read(before=run_date), run_date, rules, shared=True)
+    screening = screen(activity, contacts, ledger.before_run(run_date), run_date, rules, shared=True)
     _deliver(screening, output_dir, unmatched_ids=screening.unmatched)
     ledger.record(screening.recipients, run_date, rules)
     return screening.recipients

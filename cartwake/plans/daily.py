@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,8 @@ from cartwake.plans.reports import effectiveness_report, send_history_report
 from cartwake.sources.ledger_store import StoredLedger
 from cartwake.sources.tables import require_input
 
+log = logging.getLogger(__name__)
+
 
 def _start(export_lines: DataFrame, contacts: Contacts, ledger: StoredLedger, send_log: DataFrame | None) -> None:
     """Check every input before the first write, then create the ledger if this is its first run."""
@@ -35,7 +38,7 @@ def _send(
     activity: DataFrame, contacts: Contacts, ledger: StoredLedger, run_date: date, output_dir: str, rules: Rules
 ) -> None:
     """Write the day's final lists and then record them. The recorded batch marks the day as complete."""
-    before = ledger.read(before=run_date)
+    before = ledger.before_run(run_date)
     screening = finalize_broadcast(activity, contacts, before, run_date, f"{output_dir}/{run_date}", rules)
     ledger.record(screening.recipients, run_date, rules)
 
@@ -60,7 +63,7 @@ def run_day(
     day_dir = f"{output_dir}/{run_date}"
 
     orders = eligible_orders(type_orders(contacts.shop_orders), test_accounts, rules)
-    effectiveness_report(ledger.read(before=run_date), orders, str(run_date), day_dir, rules)
+    effectiveness_report(ledger.before_run(run_date), orders, str(run_date), day_dir, rules)
     _send(_ingest(export_lines, [run_date], output_dir, rules), contacts, ledger, run_date, output_dir, rules)
     send_history_report(ledger.read(), run_date, day_dir)
     return ledger.batches([run_date])
@@ -75,14 +78,19 @@ def catch_up(
     send_log: DataFrame | None = None,
     max_days: int | None = None,
 ) -> list[date]:
-    """Write lists and ledger batches for the export dates that are not complete yet, earliest first.
+    """Write lists and ledger batches for the export dates after the last complete day, earliest first.
 
     Each day's sends cool down the days after it. A day that was stopped halfway has no batch and is done again.
     With `max_days` the job stops early, and the next call goes on from there. Returns the days that were done.
     """
     _start(export_lines, contacts, ledger, send_log)
-    complete = set(ledger.recorded_days())
-    pending = [day for day in distinct_dates(export_lines, "export_date") if day not in complete][:max_days]
+    complete = ledger.recorded_days()
+    reached = max(complete, default=date.min)
+    export_dates = distinct_dates(export_lines, "export_date")
+    for day in export_dates:
+        if day < reached and day not in complete:
+            log.warning("the export of %s came too late and is not sent", day)
+    pending = [day for day in export_dates if day > reached][:max_days]
     if pending:
         activity = _ingest(export_lines, pending, output_dir, rules)
         for day in pending:

@@ -43,9 +43,7 @@ def ingest_export(
     """
     output = OutputFolder(spark, output_dir)
     lines = files.read_export_files(spark, export) if isinstance(export, str) else require_input(export, "export_lines")
-    marked = exports.mark_records(lines)
-    if only_dates is not None:
-        marked = marked.where(F.col("export_date").isin(list(only_dates)))
+    marked = exports.mark_records(lines) if only_dates is None else exports.mark_records_of_dates(lines, only_dates)
 
     # The counts ride along with the write, so the export is parsed only once.
     seen, kept = Observation(), Observation()

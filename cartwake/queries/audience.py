@@ -122,7 +122,7 @@ def append_send_ledger(spark: SparkSession, data_dir: str, attempts: int = 2, **
     store, contacts = shop.ledger_store, shop.contacts()
     store.create(shop.send_log)
     for _ in range(attempts):
-        before = store.read(before=shop.run_date)
+        before = store.before_run(shop.run_date)
         screening = broadcast.screen(shop.activity, contacts, before, shop.run_date, shop.rules)
         store.record(screening.recipients, shop.run_date, shop.rules)
     return store.read()

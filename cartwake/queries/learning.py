@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartwake.models import segments, sends, thresholds, uplift
 from cartwake.queries.shop import Shop
 
-# Models learn from the outcomes that were complete before this day, and are judged on the days from it on.
+# Models learn from the outcomes that were complete before this day, and are scored on the days from it on.
 FIRST_SCORED_DAY = date(2024, 1, 1)
 
 

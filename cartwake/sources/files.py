@@ -1,6 +1,7 @@
 """The inputs as the text and CSV files that people download or keep by hand.
 
-Each reader returns the same raw table as the Parquet input of that kind, so every job takes either.
+Each reader returns the same raw table as the Parquet input of that kind, so every job takes either. A CSV file whose
+cells may hold line breaks cannot be split between tasks; pass `line_breaks=False` for a huge file that has none.
 """
 
 from __future__ import annotations
@@ -78,7 +79,7 @@ def number_lines(located: DataFrame, export_date: date | None = None) -> DataFra
 
 
 def read_export_files(spark: SparkSession, path: str, export_date: date | None = None) -> DataFrame:
-    """Analytics export files as `export_lines`. Large files are read in parallel blocks."""
+    """Analytics export files, with distinct names, as `export_lines`. Large files are read in parallel blocks."""
     return number_lines(locate_text(spark.read.text(path)), export_date)
 
 
@@ -89,12 +90,14 @@ def _read_headed_csv(
     columns: Sequence[str],
     aliases: Mapping[str, str] | None = None,
     optional: Collection[str] = (),
+    line_breaks: bool = True,
 ) -> DataFrame:
-    """The named columns of CSV files as text, with the rows numbered in file name order. Other columns are ignored.
+    """Those of the named columns that CSV files have, as text, with the rows numbered in file name order.
 
     Columns are found by their header. Files whose headers disagree make the read fail rather than mix up columns.
     """
-    headers = spark.read.options(**CSV_DIALECT).csv(path).columns or list(columns)
+    dialect = CSV_DIALECT | {"multiLine": line_breaks}
+    headers = spark.read.options(**dialect).csv(path).columns or list(columns)
     names = [header.lstrip(_BYTE_ORDER_MARK).strip() for header in headers]
     header_of = {(aliases or {}).get(name, name): header for name, header in zip(names, headers)}
     missing = [name for name in columns if name not in header_of and name not in optional]
@@ -103,35 +106,38 @@ def _read_headed_csv(
 
     # Spark makes up a name for an unnamed column, which could never equal the header it is checked against.
     has_unnamed = any(header == f"_c{position}" for position, header in enumerate(headers))
-    all_text = layout(**text_columns(*headers))
-    rows = spark.read.schema(all_text).options(**CSV_DIALECT, enforceSchema=has_unnamed).csv(path)
-    cell_of = {name: f"nullif(`{header}`, '')" for name, header in header_of.items()}
-    cells = [f"{cell_of.get(name, 'string(NULL)')} AS {name}" for name in columns]
+    rows = spark.read.schema(layout(**text_columns(*headers))).options(**dialect, enforceSchema=has_unnamed).csv(path)
+    cells = [f"nullif(`{header_of[name]}`, '') AS {name}" for name in columns if name in header_of]
     return _number_in_file_order(rows.selectExpr(*cells, *_BLOCK_OF_ROW), number_as, per_file=False)
 
 
-def read_customer_csv(spark: SparkSession, path: str, snapshot_date: date) -> DataFrame:
+def read_customer_csv(spark: SparkSession, path: str, snapshot_date: date, line_breaks: bool = True) -> DataFrame:
     """One weekly customer report, with English or Chinese headers, as `customer_snapshots`."""
-    report = _read_headed_csv(spark, path, "customer_row", schemas.CUSTOMER_COLUMNS, schemas.CUSTOMER_HEADERS)
-    return report.select("customer_row", F.lit(snapshot_date).alias("snapshot_date"), *schemas.CUSTOMER_COLUMNS)
+    columns = schemas.CUSTOMER_COLUMNS
+    report = _read_headed_csv(spark, path, "customer_row", columns, schemas.CUSTOMER_HEADERS, line_breaks=line_breaks)
+    return report.select("customer_row", F.lit(snapshot_date).alias("snapshot_date"), *columns)
 
 
-def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A send log, with English or Chinese headers, as `send_ledger`. `seq` is each row's place in the files."""
-    all_but_phone = set(schemas.LEDGER_COLUMNS) - {"phone"}
-    return _read_headed_csv(spark, path, "seq", schemas.LEDGER_COLUMNS, schemas.LEDGER_HEADERS, all_but_phone)
+def read_ledger_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
+    """A send log, with English or Chinese headers, as `send_ledger`. `seq` is each row's place in the files.
+
+    Columns that the files lack are left out, so that each job can decide whether it may do without them.
+    """
+    columns = schemas.LEDGER_COLUMNS
+    return _read_headed_csv(spark, path, "seq", columns, schemas.LEDGER_HEADERS, set(columns) - {"phone"}, line_breaks)
 
 
-def read_orders_csv(spark: SparkSession, path: str, status: str | None = None) -> DataFrame:
-    """An order list as `shop_orders`. Without an `order_id` column, an order's place in the files is its id.
+def read_orders_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
+    """An order list as `shop_orders`.
 
-    `status` stands in where the files give none, as in an extract that holds only paid orders.
+    Without an `order_id` column, an order's place in the files is its id. Files without a `status` column are taken
+    for an extract of paid orders.
     """
-    columns = ("order_id", *schemas.ORDER_COLUMNS)
-    orders = _read_headed_csv(spark, path, "place", columns, optional=("order_id", "status"))
-    return orders.withColumns(
-        {"order_id": F.expr("nvl(bigint(order_id), place)"), "status": F.coalesce("status", F.lit(status))}
-    ).drop("place")
+    columns = schemas.INPUTS["shop_orders"].names
+    stand_ins = {"order_id": "place", "status": "'paid'"}
+    orders = _read_headed_csv(spark, path, "place", columns, optional=stand_ins, line_breaks=line_breaks)
+    cells = (name if name in orders.columns else f"{stand_ins[name]} AS {name}" for name in columns)
+    return orders.selectExpr(*cells).withColumn("order_id", F.expr("bigint(order_id)"))
 
 
 def read_profiles_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -160,4 +166,4 @@ def read_order_extract(spark: SparkSession, path: str) -> DataFrame:
 
 def read_upload_list(spark: SparkSession, path: str) -> DataFrame:
     """Upload files as the messaging platform will take them, with each record's `upload_order`."""
-    return _read_headed_csv(spark, path, "upload_order", UPLOAD_COLUMNS)
+    return _read_headed_csv(spark, path, "upload_order", UPLOAD_COLUMNS, line_breaks=False)

@@ -11,6 +11,7 @@ from cartwake.config import DEFAULT_RULES, Rules
 from cartwake.operators.ledger import send_records, type_ledger
 from cartwake.schemas import LEDGER
 from cartwake.sources.stored import PartedTable
+from cartwake.sources.tables import InputError
 
 # Part names sort in the order in which the entries were made.
 _IMPORTED = "imported"
@@ -42,16 +43,26 @@ class StoredLedger:
         wanted = {f"{_RUN}{run_date}" for run_date in run_dates}
         return self._table.read(path for name, path in self._table.parts().items() if name in wanted)
 
-    def read(self, before: date | None = None) -> DataFrame:
-        """The whole ledger, or the ledger as the run of `before` finds it: without that run's batch or later ones."""
-        return self._table.read() if before is None else self._table.read_before(f"{_RUN}{before}")
+    def read(self) -> DataFrame:
+        """The whole ledger."""
+        return self._table.read()
+
+    def before_run(self, run_date: date) -> DataFrame:
+        """The ledger as the run of that date finds it: without the run's own batch or later ones.
+
+        A day that was passed over cannot be run afterwards, as the later lists were made without its cooldowns.
+        """
+        recorded = self.recorded_days()
+        if run_date not in recorded and any(day > run_date for day in recorded):
+            raise InputError(f"{run_date} was passed over: the ledger has moved on to {recorded[-1]}")
+        return self._table.read_before(f"{_RUN}{run_date}")
 
     def record(self, audience: DataFrame, run_date: date, rules: Rules = DEFAULT_RULES) -> None:
         """Store a prioritised audience as the batch of the run date, in place of any earlier recording of that run."""
-        last_seq = self.read(before=run_date).selectExpr("nvl(max(seq), 0)").first()[0]
+        last_seq = self.before_run(run_date).selectExpr("nvl(max(seq), 0)").first()[0]
         later_days = [day for day in self.recorded_days() if day > run_date]
         if later_days:
             first_taken = self.batches(later_days).selectExpr("min(seq)").first()[0]
             if first_taken is not None and last_seq + audience.count() >= first_taken:
-                raise ValueError(f"the batch of {run_date} does not fit before those already recorded for later days")
+                raise InputError(f"the batch of {run_date} does not fit before those already recorded for later days")
         self._table.put(f"{_RUN}{run_date}", send_records(audience, run_date, last_seq, rules))

@@ -104,6 +104,19 @@ def test_a_customer_report_with_english_headers_and_a_byte_order_mark(spark, tmp
     assert rows_of(files.read_customer_csv(spark, folder, RUN_DATE), "customer_id") == [("007",)]
 
 
+def test_a_large_csv_file_without_line_breaks_is_read_in_parallel(spark, tmp_path):
+    folder = put(tmp_path, "log.csv", "phone\n" + "".join(f"{number}\n" for number in range(1, 3001)))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+        log = files.read_ledger_csv(spark, folder, line_breaks=False)
+    assert log.rdd.getNumPartitions() > 5
+    assert sorted(log.collect()) == [(number, str(number)) for number in range(1, 3001)]
+
+
+def test_orders_keep_their_own_ids_and_a_blank_status(spark, tmp_path):
+    folder = put(tmp_path, "orders.csv", "status,order_id,order_date,customer_name,email,amount\n,42,,,,\n")
+    assert rows_of(files.read_orders_csv(spark, folder), "order_id", "status") == [(42, None)]
+
+
 def test_a_customer_report_without_a_column_is_refused(spark, tmp_path):
     with pytest.raises(InputError, match="order_count"):
         files.read_customer_csv(spark, put(tmp_path, "r.csv", ",".join(schemas.CUSTOMER_COLUMNS[:-1])), RUN_DATE)
@@ -130,7 +143,7 @@ def test_opt_out_sheets_of_one_or_two_columns(spark, tmp_path, sheet):
 
 def test_orders_from_csv_are_numbered_typed_and_quarantined(spark, tmp_path, out):
     text = 'order_date,customer_name,email,amount\n2024/01/15,"One, Ann", A@example.test,12.345\nsoon,Bo,,1\n'
-    raw = files.read_orders_csv(spark, put(tmp_path / "in", "orders.csv", text), status="paid")
+    raw = files.read_orders_csv(spark, put(tmp_path / "in", "orders.csv", text))
     assert rows_of(ingest.load_orders(raw, out), "order_id", "order_date", "email_key", "amount", "status") == [
         (1, date(2024, 1, 15), "a@example.test", Decimal("12.35"), "paid")
     ]

@@ -93,6 +93,13 @@ def test_an_earlier_day_cannot_grow_into_the_numbers_of_a_later_one(spark, out):
     assert rows_of(ledger.read(), "seq", "phone") == [(1, "c"), (2, "b")]
 
 
+def test_a_day_that_was_passed_over_cannot_be_run_later(spark, out):
+    ledger = StoredLedger(spark, out)
+    ledger.record(audience_of(spark, "a"), RUN_DATE)
+    with pytest.raises(ValueError, match="passed over"):
+        ledger.before_run(RUN_DATE - timedelta(days=1))
+
+
 @pytest.mark.parametrize("arrival", list(permutations(range(3)))[::2])
 def test_order_updates_win_by_time_then_id_in_any_order_of_arrival(spark, out, arrival):
     def update(update_id, hour, status):
