@@ -20,6 +20,9 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # One day's run compiles more classes than the default cache of 100 holds, and the next day needs the same ones.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # These two let equal stages share a compiled class, also across the restarts of a stream.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
