@@ -93,5 +93,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or build_session(args.master)
     try:
         args.job(spark, args, read_rules(spark, args.rules) if args.rules else DEFAULT_RULES)
-    except (InputError, AnalysisException) as error:
+    except (InputError, FileExistsError, AnalysisException) as error:
         raise SystemExit(f"cartwake: {error}") from error

@@ -69,7 +69,7 @@ def conversion_propensity(
     """
     output = OutputFolder(sends.sparkSession, output_dir)
     past, later = _past_and_later(sends, first_day, rules)
-    model = regression.fit_chance(past, _CHANCE_FEATURES, "converted", output.path("propensity_model"))
+    model = regression.fit_chance(past, _CHANCE_FEATURES, "converted", output.claim("propensity_model"))
     scored = regression.predict(model, later, _CHANCE_FEATURES, "probability")
 
     rankings = {"model": "probability", "tier": f"CASE tier WHEN '{TIER_A}' THEN 3 WHEN '{TIER_B}' THEN 2 ELSE 1 END"}
@@ -89,9 +89,9 @@ def expected_revenue(sends: DataFrame, first_day: date, output_dir: str, rules:
     weight = "1 / (1 + recent_orders)"
     chance, amount = concurrently(
         output.spark,
-        lambda: regression.fit_chance(past, _CHANCE_FEATURES, "converted", output.path("revenue_chance_model")),
+        lambda: regression.fit_chance(past, _CHANCE_FEATURES, "converted", output.claim("revenue_chance_model")),
         lambda: regression.fit_amount(
-            past.where("converted"), _AMOUNT_FEATURES, "actual_revenue", weight, output.path("revenue_amount_model")
+            past.where("converted"), _AMOUNT_FEATURES, "actual_revenue", weight, output.claim("revenue_amount_model")
         ),
     )
     scored = regression.predict(chance, later, _CHANCE_FEATURES, "chance")

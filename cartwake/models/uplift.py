@@ -56,7 +56,7 @@ def message_uplift(
     rows = pin_as_table(exposed.select(*described, "event_count", "key_events", "sessions", "comparable"))
     day = F.col("export_date")
     past = rows.where(F.col("comparable") & (day <= F.lit(regression.last_learnable_day(first_day, rules))))
-    model = regression.fit_chance(past, _features("messaged"), "ordered", output.path("uplift_model"))
+    model = regression.fit_chance(past, _features("messaged"), "ordered", output.claim("uplift_model"))
 
     rows = regression.predict(model, rows, _features("true"), "chance_if_messaged")
     scored = regression.predict(model, rows, _features("false"), "chance_if_left_alone").selectExpr(

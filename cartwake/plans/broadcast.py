@@ -153,8 +153,7 @@ def publish_suppression_filter(suppressed: DataFrame, output_dir: str) -> DataFr
     It takes under three bytes per phone, and `operators.phone_filter` says how a sender probes it.
     """
     spark = suppressed.sparkSession
-    path = OutputFolder(spark, output_dir).path("suppression_filter")
     phones = suppressed.count()
-    shards = phone_filter.build_filter(suppressed, phones)
-    shards.repartition(1 + phones // _FILTER_PHONES_PER_FILE, "shard").write.csv(path, mode="overwrite")
+    shards = phone_filter.build_filter(suppressed, phones).repartition(1 + phones // _FILTER_PHONES_PER_FILE, "shard")
+    path = OutputFolder(spark, output_dir).write_csv("suppression_filter", shards, header=False)
     return spark.read.schema(phone_filter.FILTER).csv(path)

@@ -9,11 +9,12 @@ from pyspark.sql import SparkSession
 
 from cartwake.config import Rules
 from cartwake.operators.tabulate import grid
+from cartwake.sources.sinks import OutputFolder
 
 
 def write_rules(spark: SparkSession, rules: Rules, output_dir: str, name: str) -> str:
     """Store the rules under `name` in the output folder and return their path."""
-    path = f"{output_dir}/{name}"
+    path = OutputFolder(spark, output_dir).claim(name)
     grid(spark, value=[json.dumps(asdict(rules), ensure_ascii=False)]).write.mode("overwrite").text(path)
     return path
 

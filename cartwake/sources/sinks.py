@@ -12,10 +12,11 @@ from pyspark.sql.types import StructType
 
 from cartwake.runtime import concurrently
 from cartwake.sources.files import CSV_DIALECT
+from cartwake.sources.filesystem import exists, make_folder
 from cartwake.sources.tables import empty_table
 
 
-def dated_writer(rows: DataFrame, date_column: str, in_date_order: bool = False) -> DataFrameWriter:
+def _dated_writer(rows: DataFrame, date_column: str, in_date_order: bool = False) -> DataFrameWriter:
     """A writer that gives each date a folder of its own.
 
     Rows that were filed in date order are written where they are. Others are first rebalanced by date, which avoids
@@ -35,13 +36,22 @@ class OutputFolder:
         """Where the table of that name lies."""
         return f"{self.root}/{name}"
 
+    def claim(self, name: str) -> str:
+        """The path of a table that is about to be written. Refuses if somebody else's files lie there."""
+        marker = f"{self.root}/_claimed/{name}"
+        if not exists(self.spark, marker):
+            if exists(self.spark, self.path(name)):
+                raise FileExistsError(f"{self.path(name)} was not written by these jobs and will not be replaced")
+            make_folder(self.spark, marker)
+        return self.path(name)
+
     def read(self, name: str, schema: StructType) -> DataFrame:
         """A Parquet table that was written here, with its columns in the schema's order."""
         return self.spark.read.schema(schema).parquet(self.path(name)).selectExpr(*schema.names)
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a Parquet table and return it as read back."""
-        rows.write.parquet(self.path(name), mode="overwrite")
+        rows.write.parquet(self.claim(name), mode="overwrite")
         return self.read(name, rows.schema)
 
     def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
@@ -51,22 +61,22 @@ class OutputFolder:
 
     def write_by_date(self, name: str, rows: DataFrame, date_column: str, in_date_order: bool = False) -> DataFrame:
         """Store a whole table with one partition per date and return it as read back."""
-        writer = dated_writer(rows, date_column, in_date_order).option("partitionOverwriteMode", "static")
-        writer.parquet(self.path(name), mode="overwrite")
+        writer = _dated_writer(rows, date_column, in_date_order).option("partitionOverwriteMode", "static")
+        writer.parquet(self.claim(name), mode="overwrite")
         return self.read(name, rows.schema)
 
     def replace_dates(self, name: str, rows: DataFrame, date_column: str, in_date_order: bool = False) -> None:
         """Replace the dates that occur in `rows` and keep the table's other dates."""
-        writer = dated_writer(rows, date_column, in_date_order).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path(name), mode="overwrite")
+        writer = _dated_writer(rows, date_column, in_date_order).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.claim(name), mode="overwrite")
 
     def empty_dates(self, name: str, schema: StructType, date_column: str, days: Iterable[date]) -> None:
         """Leave the given dates without rows. `replace_dates` cannot, as it only sees dates that have some."""
-        nothing = empty_table(self.spark, schema).drop(date_column)
         for day in days:
-            nothing.write.parquet(f"{self.path(name)}/{date_column}={day}", mode="overwrite")
+            nothing = empty_table(self.spark, schema).drop(date_column)
+            nothing.write.parquet(f"{self.claim(name)}/{date_column}={day}", mode="overwrite")
 
-    def write_csv(self, name: str, rows: DataFrame) -> str:
-        """Store headed CSV files and return their folder. Sorted rows keep their order across the files' names."""
-        rows.write.options(**CSV_DIALECT).csv(self.path(name), mode="overwrite")
+    def write_csv(self, name: str, rows: DataFrame, header: bool = True) -> str:
+        """Store CSV files and return their folder. Sorted rows keep their order across the files' names."""
+        rows.write.options(**CSV_DIALECT).csv(self.claim(name), mode="overwrite", header=header)
         return self.path(name)

@@ -77,6 +77,14 @@ def test_a_rerun_replaces_its_export_dates_and_keeps_the_others(spark, tmp_path,
     assert rows_of(stored) == [(date(2024, 1, 17), 3), (date(2024, 1, 19), 3)]
 
 
+def test_a_folder_that_the_jobs_did_not_write_is_never_replaced(spark, out):
+    Path(out).mkdir()
+    precious = put(Path(out, "typed_ledger"), "notes.txt", "keep me")
+    with pytest.raises(FileExistsError, match="was not written by these jobs"):
+        ingest.load_ledger(frame(spark, "send_ledger", []), out)
+    assert Path(precious, "notes.txt").read_text() == "keep me"
+
+
 @settings(max_examples=5, deadline=None, derandomize=True)
 @given(st.lists(st.lists(st.text('a,"\\ 陳', max_size=4), min_size=2, max_size=13), min_size=20, max_size=40))
 def test_export_cells_are_cut_as_standard_csv(spark, records):
