@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from cartwake.config import DEFAULT_RULES, Rules
 from cartwake.functions import clean_phone, lag_label, money_label
 from cartwake.operators.audience import exclude_phones, with_person_keys
-from cartwake.operators.joins import lookup
+from cartwake.operators.joins import JoinSide, join_in_tiles, lookup
 from cartwake.operators.ledger import IS_DATED
 from cartwake.operators.parsing import where_parsed
 from cartwake.operators.ranking import first_per_key
 from cartwake.operators.tabulate import for_each
+from cartwake.runtime import pin_as_table
 
 # Emails and names are tagged and share one key column, so a single pass over the orders serves both methods.
 _BY_EMAIL = "email_key || '|e'"
@@ -123,24 +124,24 @@ def claims(credited: DataFrame) -> DataFrame:
 
 def attribute_orders(credited: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per send and order that it is credited with. Name, email and phone are the send's."""
-    return (
-        claims(credited)
-        .join(claimable_orders(orders), list(CLAIM_KEY))
-        .selectExpr(
-            "seq",
-            "order_id",
-            "batch",
-            "batch_date AS send_date",
-            "order_date",
-            "datediff(order_date, batch_date) AS days_to_convert",
-            "full_name AS customer_name",
-            "email",
-            "phone",
-            "tier",
-            "customer_value",
-            "amount AS order_amount",
-            "match_method",
-        )
+    described = ["seq", "batch", "batch_date", "full_name", "email", "phone", "tier", "customer_value", "match_method"]
+    claimed = pin_as_table(claims(credited).select(*CLAIM_KEY, "orders", *described))
+    send_side = JoinSide(claimed, "seq", claimed.groupBy(*CLAIM_KEY).count())
+    order_counts = claimed.selectExpr(*CLAIM_KEY, "orders AS count").distinct()
+    return join_in_tiles(send_side, JoinSide(claimable_orders(orders), "order_id", order_counts), CLAIM_KEY).selectExpr(
+        "seq",
+        "order_id",
+        "batch",
+        "batch_date AS send_date",
+        "order_date",
+        "datediff(order_date, batch_date) AS days_to_convert",
+        "full_name AS customer_name",
+        "email",
+        "phone",
+        "tier",
+        "customer_value",
+        "amount AS order_amount",
+        "match_method",
     )
 
 

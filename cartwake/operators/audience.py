@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from cartwake.config import DEFAULT_RULES, TIER_B, Rules
 from cartwake.functions import clean_phone, match_key, money_total, parse_money
 from cartwake.operators.activity import TIER_COUNT_COLUMNS, rows_per_tier, with_tier
-from cartwake.operators.customers import reachable_customers, suggest_message
-from cartwake.operators.joins import lookup
+from cartwake.operators.customers import reachable_customers, suggest_message, with_phone
+from cartwake.operators.joins import JoinSide, join_in_tiles, lookup
 from cartwake.operators.orders import daily_buyers
 from cartwake.operators.ranking import number_rows
 from cartwake.schemas import REVIEW_COLUMNS
@@ -26,10 +26,18 @@ def priority_order() -> list[Column]:
     return [F.expr(key) for key in keys]
 
 
+def _pair_up(tiered: DataFrame, contacts: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each tiered row with each of the `contacts`, which are described rows of `customers`, that has its id."""
+    visits = tiered.withColumnRenamed("user_id", "customer_id")
+    key = ["customer_id"]
+    records_per_id = customers.where("customer_id != ''").groupBy(*key).count()
+    visit_side = JoinSide(visits, "row_id", visits.groupBy(*key).count())
+    return join_in_tiles(visit_side, JoinSide(contacts, "customer_row", records_per_id), key)
+
+
 def match_customers(tiered: DataFrame, customers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each tiered row with each reachable customer record of its id. Lists are built from `member_candidates`."""
-    pairs = tiered.join(reachable_customers(customers, rules), F.expr("user_id = customer_id"))
-    return pairs.select(*PAIR_KEY, *REVIEW_COLUMNS)
+    return _pair_up(tiered, reachable_customers(customers, rules), customers).select(*PAIR_KEY, *REVIEW_COLUMNS)
 
 
 def member_candidates(visits: DataFrame, customers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -163,11 +171,12 @@ def message_plan(verdicts: DataFrame) -> DataFrame:
     )
 
 
-def explain_decisions(pairs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Every row of `match_customers` with its phone's decision, or 'duplicate' where another row is sent instead."""
+def explain_decisions(tiered: DataFrame, customers: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Every pair of `match_customers` with its phone's decision, or 'duplicate' where another pair is sent instead."""
     winners = verdicts.selectExpr("phone", "decision", "row_id AS best_row", "customer_row AS best_customer")
+    decided = lookup(with_phone(customers).where("phone IS NOT NULL"), winners, ["phone"], "inner")
     lost = "decision = 'send' AND NOT (row_id <=> best_row AND customer_row <=> best_customer)"
-    return lookup(pairs, winners, ["phone"]).selectExpr(
+    return _pair_up(tiered, decided, customers).selectExpr(
         *PAIR_KEY, "customer_id", "phone", "tier", f"if({lost}, 'duplicate', decision) AS decision"
     )
 

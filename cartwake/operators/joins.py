@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,10 @@ from cartwake.runtime import pin
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 _BYTES_PER_CELL = 16
 
+_TILE_SIDE = 128
+# Up to this many partners per row, the size of a join's input is a fair measure of its work.
+_HARMLESS_FAN_OUT = 16
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows`, in which a key may be hot, to a `table` that has few rows per key. Null keys are equal.
@@ -36,3 +41,50 @@ def broadcast_if_small(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTE
     cells = (f"{_BYTES_PER_CELL}L + nvl(octet_length(string(`{name}`)), 0)" for name in table.columns)
     size = table.selectExpr(f"nvl(sum({' + '.join(cells)}), 0)").first()[0]
     return F.broadcast(table) if size <= limit_bytes else table
+
+
+class JoinSide(NamedTuple):
+    """One input of `join_in_tiles`: its rows, a column that is unique among them, and its `count` of rows per key.
+
+    The counts only steer the split, so they may come from a table that is cheaper to read and has more rows.
+    """
+
+    rows: DataFrame
+    row_id: str
+    counts: DataFrame
+
+
+def _keys_to_tile(left: JoinSide, right: JoinSide, keys: list[str]) -> DataFrame | None:
+    """The keys with more pairs than one tile holds, with their numbers of bands; None if a plain join will do."""
+    if right.counts.where(f"count > {_HARMLESS_FAN_OUT}").isEmpty():
+        return None
+    sizes = left.counts.withColumnRenamed("count", "left_count").join(right.counts, keys)
+    large = pin(sizes.where(f"double(left_count) * count > {_TILE_SIDE**2}"))
+    if large.where(f"least(left_count, count) > {_HARMLESS_FAN_OUT}").isEmpty():
+        return None
+    bands = (f"ceil(left_count / {_TILE_SIDE}) AS left_bands", f"ceil(count / {_TILE_SIDE}) AS right_bands")
+    return broadcast_if_small(large.selectExpr(*keys, *bands))
+
+
+def join_in_tiles(left: JoinSide, right: JoinSide, keys: Sequence[str]) -> DataFrame:
+    """An inner join whose result is the pairs themselves, spread evenly even if a key is frequent on both sides.
+
+    Such a key has few input bytes for its many pairs, so adaptive execution sees no skew. Its rows are therefore cut
+    into bands on each side, and each tile of a left and a right band is joined on its own.
+    """
+    large = _keys_to_tile(left, right, list(keys))
+    if large is None:
+        return left.rows.join(right.rows, list(keys))
+    tile = [*keys, "_left_band", "_right_band"]
+    partitions = int(left.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def spread(side: JoinSide, own: str, other: str) -> DataFrame:
+        tiled = lookup(side.rows, large, keys).selectExpr(
+            "* EXCEPT (left_bands, right_bands)",
+            f"pmod(xxhash64({side.row_id}), nvl({own}_bands, 1)) AS _{own}_band",
+            f"explode(sequence(0, nvl({other}_bands, 1) - 1)) AS _{other}_band",
+        )
+        # With a fixed number of partitions, the small tiles are not merged again.
+        return tiled.repartition(partitions, *tile)
+
+    return spread(left, "left", "right").join(spread(right, "right", "left"), tile).drop("_left_band", "_right_band")

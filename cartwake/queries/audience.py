@@ -93,8 +93,7 @@ def suppression_decisions(spark: SparkSession, data_dir: str, **options) -> Data
     """For every matched candidate, 'send' or the rule that removed them."""
     shop = Shop(spark, data_dir, **options)
     screening = shop.screening()
-    pairs = audience.match_customers(shop.tiered_today, screening.customers, shop.rules)
-    return audience.explain_decisions(pairs, screening.verdicts)
+    return audience.explain_decisions(shop.tiered_today, screening.customers, screening.verdicts)
 
 
 def audience_funnel(spark: SparkSession, data_dir: str, **options) -> DataFrame:

@@ -5,10 +5,11 @@ import threading
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartwake.operators.attribution import credit_sends, last_touch
 from cartwake.operators.identity import connected_components
-from cartwake.operators.joins import broadcast_if_small, lookup
+from cartwake.operators.joins import JoinSide, broadcast_if_small, join_in_tiles, lookup
 from cartwake.operators.metrics import campaign_kpis, top_recovered_customers
 from cartwake.operators.ranking import first_per_key, number_rows
 from cartwake.plans.screening import Screening
@@ -51,6 +52,17 @@ def test_a_lookup_splits_a_hot_key_even_between_two_groupings_on_that_key(spark)
         assert "skew=true" in executed_plan(joined)
 
 
+def test_the_pairs_of_a_key_that_is_hot_on_both_sides_are_all_made_and_spread_over_tasks(spark):
+    left = spark.range(1500).selectExpr("id AS a", "CASE WHEN id < 1000 THEN 0 WHEN id < 1400 THEN id END AS key")
+    right = spark.range(1500).selectExpr("id AS b", "CASE WHEN id < 700 THEN 0 WHEN id < 1400 THEN id END AS key")
+    sides = (JoinSide(rows, row_id, rows.groupBy("key").count()) for rows, row_id in ((left, "a"), (right, "b")))
+    pairs = join_in_tiles(*sides, ["key"])
+
+    per_task = [size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 700_400 and max(per_task) < 700_400 / 3
+    assert left.join(right, "key").exceptAll(pairs).isEmpty()
+
+
 def test_the_first_row_per_key_is_picked_before_the_shuffle_too(spark):
     rows = spark.range(1000, numPartitions=4).selectExpr("id % 2 AS key", "id")
     assert re.search(r"WindowGroupLimit .*Partial", executed_plan(first_per_key(rows, ["key"], ["id"])))
@@ -125,6 +137,15 @@ def test_results_hold_under_the_plans_of_huge_tables_which_use_no_python_and_no_
         assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", executed_plan(result))
 
 
+@pytest.mark.parametrize("name", ["match_customers", "suppression_decisions", "attribute_orders"])
+def test_results_hold_when_every_repeated_key_is_joined_in_tiles(spark, messy_dir, monkeypatch, name):
+    monkeypatch.setattr("cartwake.operators.joins._TILE_SIDE", 1)
+    monkeypatch.setattr("cartwake.operators.joins._HARMLESS_FAN_OUT", 0)
+    result = all_queries()[name](spark, messy_dir)
+    assert "_left_band" in executed_plan(result)
+    assert_matches_sql(result, duck(messy_dir), statement_of(name))
+
+
 def test_scratch_space_lies_in_the_configured_folder(spark):
     assert scratch_folder(spark, "trial").startswith(spark.conf.get("spark.checkpoint.dir"))
 
