@@ -15,6 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+def on_one_machine(spark: SparkSession) -> bool:
+    """Whether the session runs all its tasks in its own process."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The folder, visible to every executor, that holds checkpoints and scratch tables.
 
@@ -24,7 +29,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     root = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if not root:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not on_one_machine(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="cartwake-")
     if not in_use:

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cartwake.config import DEFAULT_RULES, Rules
+from cartwake.runtime import on_one_machine
 from cartwake.schemas import INPUTS
 
 
@@ -21,6 +24,23 @@ def part_name(batch_id: int) -> str:
     return f"batch-{batch_id:09d}"
 
 
+@contextmanager
+def _fitting_partitions(spark: SparkSession) -> Iterator[None]:
+    """On one machine whose user chose no number of partitions, start streams with one per core.
+
+    Every partition has state stores that commit in each micro-batch, and adaptive execution cannot merge them.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    if spark.conf.get(setting, None) or not on_one_machine(spark):
+        yield
+        return
+    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
+
+
 class StandingJob(ABC):
     """A streaming job whose progress, state and tables all lie in one folder that every executor can reach."""
 
@@ -32,7 +52,9 @@ class StandingJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Go on from the saved progress. The job stops once it has caught up, unless it is to run `every` interval."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return self._writer(*streams).option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger).start()
+        writer = self._writer(*streams).option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger)
+        with _fitting_partitions(self.spark):
+            return writer.start()
 
     @abstractmethod
     def _writer(self, *streams: DataFrame) -> DataStreamWriter:

@@ -13,7 +13,7 @@ from cartwake.streaming.activity import ExportIngest, RollingIntent, watch_expor
 from cartwake.streaming.attribution import EmailAttribution
 from cartwake.streaming.broadcast import DailyBroadcast
 from cartwake.streaming.job import StandingJob, watch
-from tests.helpers import assert_matches_sql, duck, frame, rows_of
+from tests.helpers import assert_matches_sql, configured, duck, frame, rows_of
 from tests.shops import RUN_DATE, member
 
 
@@ -124,6 +124,15 @@ def test_a_late_purchase_takes_the_tier_away(spark, tmp_path, out):
     assert rows_of(job.result().where("tier IS NOT NULL"), "export_date", "tier") == [(date(2024, 1, 5), "Tier C")]
 
 
+def test_an_untuned_machine_keeps_one_state_partition_per_core(spark, tmp_path, out):
+    setting = "spark.sql.shuffle.partitions"
+    with configured(spark, {setting: "200"}):
+        spark.conf.unset(setting)
+        query = deliver(RollingIntent(spark, out), tmp_path, events=events_on(1, "view"))
+        assert spark.conf.get(setting, None) is None
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == spark.sparkContext.defaultParallelism
+
+
 def test_a_lateness_frees_old_windows_but_keeps_their_results(spark, tmp_path, out):
     job = RollingIntent(spark, out, lateness="2 days")
     query = deliver(job, tmp_path, events=events_on(1, "view") + events_on(30, "view"))
