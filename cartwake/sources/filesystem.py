@@ -38,3 +38,13 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
     file_system, location = _locate(spark, source)
     if exists(spark, target) or not file_system.rename(location, _locate(spark, target)[1]):
         raise OSError(f"could not move {source} to {target}")
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file at a path that is still free."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
