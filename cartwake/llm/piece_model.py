@@ -149,11 +149,11 @@ class PieceModel:
         ids = np.where((ids >= 0) & (ids < len(self.surfaces)), ids, self.unknown_id)
         data, bounds = raw_bytes(self.surfaces.take(ids))
         list_bounds = id_lists.offsets.to_numpy()
-        texts = []
+        texts, keeps_space = [], (self.byte_ids[ord(" ")], self.unknown_id)
         for start, end in pairwise(bounds[list_bounds - list_bounds[0]].tolist()):
             raw = data[start:end].tobytes()
-            # The space that encoding puts in front is dropped again, unless it was spelled as a byte.
-            if raw.startswith(b" ") and ids[bounds.searchsorted(start, "right") - 1] != self.byte_ids[ord(" ")]:
+            # The space that encoding puts in front is dropped again, but only from an ordinary piece.
+            if raw.startswith(b" ") and ids[bounds.searchsorted(start, "right") - 1] not in keeps_space:
                 raw = raw[1:]
             try:
                 texts.append(raw.decode())
