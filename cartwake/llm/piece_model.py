@@ -31,6 +31,13 @@ _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), 0xFFFD)
 _PROBE = "  Ｔhe  ﬁrst\tuncharacteristically émigré antidisestablishmentarians' 1,234.50 \U0001f9ec\n" + " " * 19
 
 
+def _text_of(raw: bytes) -> str:
+    try:
+        return raw.decode()
+    except UnicodeDecodeError:
+        return raw.decode(errors="surrogateescape").translate(_STRAY_BYTES)
+
+
 class PieceModel:
     """The pieces of a BPE model with byte fallback, a leading space and no normalisation. Other models are refused.
 
@@ -149,16 +156,15 @@ class PieceModel:
         ids = np.where((ids >= 0) & (ids < len(self.surfaces)), ids, self.unknown_id)
         data, bounds = raw_bytes(self.surfaces.take(ids))
         list_bounds = id_lists.offsets.to_numpy()
+        # A control piece has no text, but the bytes on its two sides never make one character.
+        controls = bounds[:-1][np.diff(bounds) == 0]
         texts, keeps_space = [], (self.byte_ids[ord(" ")], self.unknown_id)
         for start, end in pairwise(bounds[list_bounds - list_bounds[0]].tolist()):
-            raw = data[start:end].tobytes()
+            edges = [start, *controls[controls.searchsorted(start) : controls.searchsorted(end)], end]
+            text = "".join(_text_of(data[first:last].tobytes()) for first, last in pairwise(edges))
             # The space that encoding puts in front is dropped again, but only from an ordinary piece.
-            if raw.startswith(b" ") and ids[bounds.searchsorted(start, "right") - 1] not in keeps_space:
-                raw = raw[1:]
-            try:
-                texts.append(raw.decode())
-            except UnicodeDecodeError:
-                texts.append(raw.decode(errors="surrogateescape").translate(_STRAY_BYTES))
+            is_padded = text.startswith(" ") and ids[bounds.searchsorted(start, "right") - 1] not in keeps_space
+            texts.append(text[1:] if is_padded else text)
         return pa.array(texts, pa.string())
 
     def round_trip(self, texts: pa.Array) -> pa.StructArray:
