@@ -10,6 +10,8 @@ from cartwake.functions.text import ANY_SPACE, as_column, first_match
 # Spark's casts accept more than decimal notation ('nan', '12d', '0x1p3'), so cells are screened first.
 # An exponent of five digits overflows or vanishes in every target type, and would make the decimal cast crawl.
 _DECIMAL_NOTATION = r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?0*[0-9]{1,4})?"
+# Each digit after the nineteenth that counts, with all that stands before it.
+_SURPLUS_DIGIT = r"(^[+-]?[0.]*+(?:[0-9]\.?+){19}|\G(?!^)\.?)[0-9]"
 _PLAIN_COUNT = r"^[0-9]{1,18}\z"
 
 
@@ -20,8 +22,8 @@ def _number_text(cell: Column | str) -> Column:
 def count_or_zero(cell: Column | str) -> Column:
     """The cell as a whole number with any fraction dropped; 0 if it is missing, junk or too large."""
     cell = as_column(cell)
-    # Surplus decimals are cut because the cast would round 0.999... up to 1.
-    shortened = F.regexp_replace(_number_text(cell), r"(\.0*+[0-9]{19})[0-9]+", "$1")
+    # Surplus digits become zeros because the cast would round 0.999... up to 1, wherever an exponent moves the point.
+    shortened = F.regexp_replace(_number_text(cell), _SURPLUS_DIGIT, r"$1\0")
     general = F.coalesce(shortened.try_cast("decimal(38,19)").try_cast("bigint"), F.lit(0))
     return F.when(cell.rlike(_PLAIN_COUNT), cell.try_cast("bigint")).otherwise(general)
 

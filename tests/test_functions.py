@@ -49,6 +49,12 @@ def test_counts(spark, ansi):
         assert_maps(spark, cells.count_or_zero, readable | nearly_whole | dict.fromkeys(junk, 0))
 
 
+def test_a_fraction_is_dropped_wherever_an_exponent_moves_the_point(spark):
+    nines = "9" * 25
+    cases = {f"9.{nines}e-1": 0, f"{nines}e-24": 9, f"-0.00{nines}e3": -9, f"{nines}.{nines}e-23": 99}
+    assert_maps(spark, cells.count_or_zero, cases)
+
+
 def test_durations_are_finite(spark):
     assert_maps(spark, cells.double_or_zero, {"2.5E-4": 0.00025, "1e400": 0, "-1e400": 0, "nan": 0, "12d": 0, None: 0})
 
