@@ -1,5 +1,5 @@
 """Cart-abandonment recovery on Spark: choose whom to message, remember it, and measure what it earned."""
 
-from cartwake.config import Rules
+from cartwake.config import Rules, Wording
 
-__all__ = ["Rules"]
+__all__ = ["Rules", "Wording"]

@@ -11,7 +11,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from cartwake.config import DEFAULT_RULES, Rules
-from cartwake.operators.ledger import translate_value_classes
 from cartwake.operators.tabulate import grid
 from cartwake.plans.broadcast import Contacts
 from cartwake.plans.daily import run_day
@@ -50,7 +49,7 @@ def _parser() -> argparse.ArgumentParser:
     day.add_argument("--profiles", help="profiles of members who joined after the customer report")
     day.add_argument("--test-account", action="append", default=[], help="a name used for test orders; repeatable")
     day.add_argument("--ledger", required=True, help="folder of the stored ledger")
-    day.add_argument("--send-log", help="a hand-kept send log from which a new ledger starts")
+    day.add_argument("--send-log", help="the hand-kept send log as it now stands, such as the last ledger_csv")
     day.set_defaults(job=_run_day)
     return parser
 
@@ -76,7 +75,7 @@ def _run_day(spark: SparkSession, args: argparse.Namespace, rules: Rules) -> Non
         StoredLedger(spark, args.ledger),
         args.output,
         rules,
-        translate_value_classes(files.read_ledger_csv(spark, args.send_log)) if args.send_log else None,
+        files.read_staff_log(spark, args.send_log, rules.wording) if args.send_log else None,
     )
     spark.read.parquet(f"{args.output}/{args.run_date}/run_summary").show(vertical=True)
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 # Intent tiers, best first. Their alphabetical order is their rank, so plain sorting and `min` pick the best.
 TIER_A, TIER_B, TIER_C = TIERS = ("Tier A", "Tier B", "Tier C")
@@ -20,6 +21,21 @@ MESSAGE_TYPES = {
 MEMBER_ID_PATTERN = "[0-9a-f]{24}"
 
 
+@dataclass(frozen=True)
+class Wording:
+    """How the files for staff are worded. Whatever is not named here keeps the library's own name."""
+
+    # By column name.
+    headers: Mapping[str, str] = field(default_factory=dict, hash=False)
+    # Both by value class.
+    value_labels: Mapping[str, str] = field(default_factory=dict, hash=False)
+    messages: Mapping[str, str] = field(default_factory=dict, hash=False)
+
+    def __post_init__(self) -> None:
+        if any(len(set(names.values())) < len(names) for names in (self.headers, self.value_labels)):
+            raise ValueError("headers and class labels must be distinct, or the files could not be read back")
+
+
 @dataclass(frozen=True)
 class Rules:
     """Thresholds and day counts shared by every job. Derive variants with `dataclasses.replace`."""
@@ -53,6 +69,8 @@ class Rules:
     batch_date_format: str = "ddMMM"
     # Also honour opt-outs written with spaces or a country code. Advisable for real sends.
     repair_opt_outs: bool = False
+    # Of the review list and the ledger's CSV files. It never changes who is listed.
+    wording: Wording = Wording()
 
     def __post_init__(self) -> None:
         if not self.tier_a_events >= self.tier_b_events >= self.tier_c_events >= 0:

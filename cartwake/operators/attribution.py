@@ -189,9 +189,9 @@ def converted_emails(credited: DataFrame) -> DataFrame:
     return credited.where("match_method IS NOT NULL").select("email_key").distinct()
 
 
-def non_converters(sends: DataFrame, credited: DataFrame) -> DataFrame:
-    """The sends to emails that converted in no batch at all."""
-    return _as_non_converter(lookup(with_person_keys(sends), converted_emails(credited), ["email_key"], "left_anti"))
+def non_converters(credited: DataFrame) -> DataFrame:
+    """The sends to emails that converted in no batch at all. `credited` is read twice, so pin it."""
+    return _as_non_converter(lookup(credited, converted_emails(credited), ["email_key"], "left_anti"))
 
 
 def unconverted_sends(credited: DataFrame) -> DataFrame:

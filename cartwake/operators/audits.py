@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwake.config import DEFAULT_RULES, Rules
-from cartwake.functions import clean_phone, match_key, money_total, non_blank, percent, strict_phone, total
+from cartwake.functions import clean_phone, money_total, non_blank, percent, strict_phone, total
 from cartwake.operators.activity import grade_rows
 from cartwake.operators.attribution import claims
 from cartwake.operators.customers import strip_ids
@@ -94,7 +94,7 @@ def same_day_send_audit(credited: DataFrame, all_orders: DataFrame) -> DataFrame
     )
 
 
-def name_match_audit(sends: DataFrame, credited: DataFrame, orders: DataFrame) -> DataFrame:
+def name_match_audit(credited: DataFrame, orders: DataFrame) -> DataFrame:
     """Per name that converted through the fallback: how often the emails disagree, and how many phones bear it."""
     with_email = orders.where("name_key IS NOT NULL").groupBy("name_key", "order_date").agg(F.count("email_key"))
     per_day = (
@@ -109,9 +109,7 @@ def name_match_audit(sends: DataFrame, credited: DataFrame, orders: DataFrame) -
         money_total(F.expr("sends * takings")).alias("revenue"),
         F.expr("sum(sends_with_email * orders_with_email) AS conflicting_emails"),
     )
-    bearers = sends.groupBy(match_key("full_name").alias("name_key")).agg(
-        F.count_distinct(non_blank("phone")).alias("phones_with_name")
-    )
+    bearers = credited.groupBy("name_key").agg(F.count_distinct(non_blank("phone")).alias("phones_with_name"))
     return per_name.join(bearers, "name_key").withColumn("is_shared", F.expr("phones_with_name > 1"))
 
 

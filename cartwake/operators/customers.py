@@ -26,17 +26,29 @@ def strip_ids(customers: DataFrame) -> DataFrame:
     return parsed_once(customers, "customer_id", strip_text("customer_id"))
 
 
-def snapshot_in_force(snapshots: DataFrame, run_date: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The rows of the latest snapshot on or before the run date, with stripped ids. Warns if it is overdue.
+def is_stale(snapshot_date: date | None, run_date: date, rules: Rules = DEFAULT_RULES) -> bool:
+    """Whether the weekly report is missing or overdue."""
+    return snapshot_date is None or (run_date - snapshot_date).days > rules.snapshot_max_age_days
 
-    The date is looked up first so that it reaches the scan as a literal and other snapshots are never read.
-    """
+
+def snapshot_date_in_force(snapshots: DataFrame, run_date: date, rules: Rules = DEFAULT_RULES) -> date | None:
+    """The date of the latest snapshot on or before the run date. Warns if it is overdue."""
     current = date_in_force(distinct_dates(snapshots, "snapshot_date"), run_date)
     if current is None:
         log.warning("there is no customer report on or before %s", run_date)
-    elif (run_date - current).days > rules.snapshot_max_age_days:
+    elif is_stale(current, run_date, rules):
         log.warning("the customer report of %s is stale on %s", current, run_date)
-    return strip_ids(snapshots.where(F.col("snapshot_date") == F.lit(current)))
+    return current
+
+
+def snapshot_of(snapshots: DataFrame, snapshot_date: date | None) -> DataFrame:
+    """The rows of one snapshot, with stripped ids. The date reaches the scan, so other snapshots are never read."""
+    return strip_ids(snapshots.where(F.col("snapshot_date") == F.lit(snapshot_date)))
+
+
+def snapshot_in_force(snapshots: DataFrame, run_date: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The rows of the latest snapshot on or before the run date."""
+    return snapshot_of(snapshots, snapshot_date_in_force(snapshots, run_date, rules))
 
 
 def with_snapshot_age(customers: DataFrame, run_date: date, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -13,33 +13,32 @@ from cartwake.functions.text import as_column
 from cartwake.operators.joins import lookup
 from cartwake.operators.ranking import first_per_key
 from cartwake.operators.tabulate import with_blank_rows
-from cartwake.schemas import LEDGER, LEDGER_COLUMNS, VALUE_CLASS_LABELS
+from cartwake.schemas import LEDGER, LEDGER_COLUMNS
 
 IS_DATED = "batch IS NOT NULL AND batch_date IS NOT NULL"
 
 
-def _all_columns(raw: DataFrame) -> DataFrame:
+def all_columns(raw: DataFrame) -> DataFrame:
     """The ledger's columns in their usual order, null where a hand-kept log lacks one."""
     present = set(raw.columns)
     return raw.selectExpr("seq", *(name if name in present else f"string(NULL) AS {name}" for name in LEDGER_COLUMNS))
 
 
-def type_ledger(raw: DataFrame) -> DataFrame:
-    """Every entry of the text ledger with real dates and event counts. The stored expiry is trusted as it stands."""
-    return _all_columns(raw).withColumns(
+def type_ledger(raw: DataFrame, **from_text: Column) -> DataFrame:
+    """Every entry of the text ledger with real dates and event counts. The stored expiry is trusted as it stands.
+
+    `from_text` adds columns that are worked out from the cells as they were written.
+    """
+    return all_columns(raw).withColumns(
         {
             "send_date": parse_date("send_date"),
             "cooldown_until": parse_date("cooldown_until"),
             "event_count": count_or_zero("event_count"),
+            **from_text,
         }
     )
 
 
-def translate_value_classes(ledger: DataFrame) -> DataFrame:
-    """Rename the Chinese value classes of an old log, so that reports group its entries with the new ones."""
-    return ledger.replace(VALUE_CLASS_LABELS, subset="customer_value")
-
-
 def in_cooldown(expiry: Column | str, as_of: date) -> Column:
     """Whether a cooldown still runs. Its last day is blocked too; without a readable expiry nothing is."""
     return F.coalesce(as_column(expiry) >= F.lit(as_of), F.lit(False))
@@ -88,7 +87,7 @@ def cooldown_release_calendar(ledger: DataFrame, as_of: date) -> DataFrame:
 
 def history_log(ledger: DataFrame, as_of: date) -> DataFrame:
     """Every entry of the text ledger, blank where a cell is null or absent, and whether its cooldown runs."""
-    as_text = _all_columns(ledger).selectExpr("seq", *(f"nvl({name}, '') AS {name}" for name in LEDGER_COLUMNS))
+    as_text = all_columns(ledger).selectExpr("seq", *(f"nvl({name}, '') AS {name}" for name in LEDGER_COLUMNS))
     return as_text.withColumn("in_cooldown", in_cooldown(parse_date("cooldown_until"), as_of))
 
 

@@ -45,23 +45,24 @@ class Signal(NamedTuple):
     whole: str
     comparison: str
     threshold: int
+    advice: str
 
 
-def _cvr_signal(name: str, segment: str, comparison: str, threshold: int) -> Signal:
-    return Signal(name, f"if({segment}, converted, 0)", f"if({segment}, 1, 0)", comparison, threshold)
+def _cvr_signal(name: str, segment: str, comparison: str, threshold: int, advice: str) -> Signal:
+    return Signal(name, f"if({segment}, converted, 0)", f"if({segment}, 1, 0)", comparison, threshold, advice)
 
 
-def _timing_signal(name: str, first_lag: int, last_lag: int) -> Signal:
+def _timing_signal(name: str, first_lag: int, last_lag: int, advice: str) -> Signal:
     days = f"filter(order_days, day -> datediff(day.order_date, batch_date) BETWEEN {first_lag} AND {last_lag})"
-    return Signal(name, orders_in(days), "converted", ">", 50)
+    return Signal(name, orders_in(days), "converted", ">", 50, advice)
 
 
 STANDARD_SIGNALS = (
-    _cvr_signal("tier_a_high", f"tier = '{TIER_A}'", ">", EXCELLENT_CVR),
-    _cvr_signal("tier_c_near_zero", f"tier = '{TIER_C}'", "<", 1),
-    _timing_signal("same_day_dominant", 0, 0),
-    _timing_signal("late_days_dominant", 2, 3),
-    _cvr_signal("top_values_convert", "customer_value IN ('vip', 'key')", ">", EXCELLENT_CVR),
+    _cvr_signal("tier_a_high", f"tier = '{TIER_A}'", ">", EXCELLENT_CVR, "lower_tier_a"),
+    _cvr_signal("tier_c_near_zero", f"tier = '{TIER_C}'", "<", 1, "raise_tier_c"),
+    _timing_signal("same_day_dominant", 0, 0, "send_earlier"),
+    _timing_signal("late_days_dominant", 2, 3, "follow_up"),
+    _cvr_signal("top_values_convert", "customer_value IN ('vip', 'key')", ">", EXCELLENT_CVR, "vip_offers"),
 )
 
 
@@ -202,7 +203,7 @@ def recommendation_flags(credited: DataFrame, signals: Sequence[Signal] = STANDA
                    try_divide(100D * sum({part}), sum({whole})) AS observed,
                    {threshold} AS threshold,
                    nvl(100 * sum({part}) {comparison} {threshold} * sum({whole}), false) AS raised)"""
-        for name, part, whole, comparison, threshold in signals
+        for name, part, whole, comparison, threshold, _ in signals
     ]
     return credited.selectExpr(f"inline(array({', '.join(measured)}))")
 

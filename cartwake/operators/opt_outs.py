@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cartwake.config import DEFAULT_RULES, Rules
 from cartwake.functions import clean_phone, strict_phone
 from cartwake.operators.parsing import where_parsed
-from cartwake.operators.versions import date_in_force, next_version
+from cartwake.operators.versions import date_in_force, distinct_dates, next_version
 
 
 def phone_columns(lists: DataFrame) -> dict[date, str]:
@@ -40,9 +40,9 @@ def valid_opt_outs(cells: DataFrame, repair: bool = False) -> DataFrame:
 
 def cells_in_force(lists: DataFrame, run_date: date) -> DataFrame:
     """`phone_cells` of the latest version on or before the run date."""
-    columns = phone_columns(lists)
-    current = date_in_force(columns, run_date)
-    return phone_cells(lists, {current: columns[current]} if current else {})
+    current = date_in_force(distinct_dates(lists, "list_date"), run_date)
+    version = lists.where(F.col("list_date") == F.lit(current))
+    return phone_cells(version, phone_columns(version))
 
 
 def opt_outs_in_force(lists: DataFrame, run_date: date, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -28,6 +28,13 @@ def type_orders(raw: DataFrame) -> DataFrame:
     )
 
 
+def orders_of_day(raw: DataFrame, day: date) -> DataFrame:
+    """`type_orders` for one day. A search for the date's text reaches the scan, so other days are not parsed."""
+    written = F.col("order_date")
+    mentions_day = written.contains(str(day)) | written.contains(str(day).replace("-", "/"))
+    return type_orders(raw.where(mentions_day)).where(written == F.lit(day))
+
+
 def undated_orders(raw: DataFrame) -> DataFrame:
     """The raw orders that `type_orders` leaves out."""
     return raw.where(parse_date("order_date").isNull())
@@ -56,14 +63,22 @@ def daily_buyers(orders: DataFrame) -> DataFrame:
 
 
 def initial_images(raw: DataFrame) -> DataFrame:
-    """The order list in the layout of the stored order table, before any update."""
+    """The order list in the layout of the stored order table, before any update. `order_day` is the date as read."""
     return raw.selectExpr(
         "order_id",
         *ORDER_COLUMNS,
         "bigint(NULL) AS last_update_id",
         "'untouched' AS change_type",
         "CAST(NULL AS TIMESTAMP_LTZ) AS updated_at",
-    )
+    ).withColumn("order_day", parse_date("order_date"))
+
+
+def rebased_images(stored: DataFrame, raw: DataFrame) -> DataFrame:
+    """The stored table as it would be had it started from this order list: its updates still outrank the list."""
+    listed = raw.selectExpr("order_id", "true AS listed")
+    updated = stored.where("last_update_id IS NOT NULL").join(listed, "order_id", "left")
+    marked = updated.withColumn("change_type", F.expr("if(listed, 'updated', 'inserted')")).drop("listed")
+    return apply_images(initial_images(raw), marked)
 
 
 def newer_images(stored: DataFrame, updates: DataFrame) -> DataFrame:
@@ -86,6 +101,7 @@ def newer_images(stored: DataFrame, updates: DataFrame) -> DataFrame:
             "if(change_type IN ('untouched', 'updated'), 'updated', 'inserted') AS change_type",
             "updated_at",
         )
+        .withColumn("order_day", parse_date("order_date"))
     )
 
 

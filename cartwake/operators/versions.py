@@ -19,16 +19,35 @@ def date_in_force(versions: Iterable[date], day: date) -> date | None:
     return max((version for version in versions if version <= day), default=None)
 
 
+def day_numbers(rows: DataFrame, column: str) -> set[int]:
+    """`distinct_dates` as days counted from the epoch, which unlike Python's dates survive a mistyped year."""
+    return {day for (day,) in rows.select(F.unix_date(column)).distinct().collect() if day is not None}
+
+
+def on_days(column: str, days: Iterable[int]) -> Column:
+    """Whether a date is among days counted from the epoch, in a form that reaches the scan."""
+    dates = ", ".join(f"date_from_unix_date({day})" for day in sorted(days))
+    return F.expr(f"{column} IN ({dates})" if dates else "false")
+
+
 def version_in_force(day_column: str, versions: Iterable[date]) -> Column:
     """Per row, the latest version on or before its day. This turns an as-of join into a plain equi-join."""
-    return _first_version(day_column, ">=", sorted(versions, reverse=True))
+    versions = sorted(versions)
+    return F.expr(_bisect(day_column, versions, [None, *versions]))
 
 
 def next_version(day_column: str, versions: Iterable[date]) -> Column:
     """Per row, the earliest version after its day."""
-    return _first_version(day_column, "<", sorted(versions))
-
-
-def _first_version(day_column: str, comparison: str, versions: list[date]) -> Column:
-    branches = " ".join(f"WHEN {day_column} {comparison} DATE '{day}' THEN DATE '{day}'" for day in versions)
-    return F.expr(f"CASE {branches} END" if versions else "CAST(NULL AS DATE)")
+    versions = sorted(versions)
+    return F.expr(_bisect(day_column, versions, [*versions, None]))
+
+
+def _bisect(day_column: str, versions: list[date], answers: list[date | None]) -> str:
+    """SQL for `answers[n]` on a day that has reached `n` versions. Ten comparisons pick among a thousand."""
+    if not versions:
+        return f"DATE '{answers[0]}'" if answers[0] else "CAST(NULL AS DATE)"
+    middle = len(versions) // 2
+    earlier = _bisect(day_column, versions[:middle], answers[: middle + 1])
+    later = _bisect(day_column, versions[middle + 1 :], answers[middle + 1 :])
+    is_earlier = f"{day_column} < DATE '{versions[middle]}'"
+    return f"CASE WHEN {is_earlier} THEN {earlier} WHEN {day_column} IS NOT NULL THEN {later} END"

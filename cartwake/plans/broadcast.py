@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from cartwake.config import DEFAULT_RULES, Rules
 from cartwake.operators import phone_filter
 from cartwake.operators.audience import suppressed_phones
-from cartwake.operators.customers import snapshot_in_force
+from cartwake.operators.customers import snapshot_date_in_force, snapshot_of
 from cartwake.operators.ledger import active_cooldowns
 from cartwake.operators.opt_outs import opt_outs_in_force
-from cartwake.operators.orders import type_orders
+from cartwake.operators.orders import orders_of_day
+from cartwake.operators.wording import reword
 from cartwake.plans.screening import Screening
 from cartwake.runtime import concurrently
 from cartwake.schemas import REVIEW_COLUMNS
@@ -55,26 +56,27 @@ def screen(
     """The run date's selection, from clean activity, a typed ledger and the inputs in force on that day."""
     snapshots = require_input(contacts.customer_snapshots, "customer_snapshots")
     lists = require_input(contacts.opt_out_lists, "opt_out_lists")
-    customers, opt_outs = concurrently(
+    snapshot_date, opt_outs = concurrently(
         activity.sparkSession,
-        lambda: snapshot_in_force(snapshots, run_date, rules),
+        lambda: snapshot_date_in_force(snapshots, run_date, rules),
         lambda: opt_outs_in_force(lists, run_date, rules),
     )
     return Screening(
         activity.where(F.col("export_date") == F.lit(run_date)),
-        customers,
+        snapshot_of(snapshots, snapshot_date),
         suppressed_phones(active_cooldowns(ledger, run_date), opt_outs),
         run_date,
         rules,
         contacts.member_profiles,
-        None if contacts.shop_orders is None else type_orders(contacts.shop_orders),
+        None if contacts.shop_orders is None else orders_of_day(contacts.shop_orders, run_date),
         shared,
+        snapshot_date,
     )
 
 
-def write_review_list(recipients: DataFrame, output: OutputFolder) -> str:
+def write_review_list(recipients: DataFrame, output: OutputFolder, rules: Rules = DEFAULT_RULES) -> str:
     """Write the list with everything that staff need to check it, as CSV files in the order of `recipients`."""
-    return output.write_csv(REVIEW_LIST, recipients.select(*REVIEW_COLUMNS))
+    return output.write_csv(REVIEW_LIST, reword(recipients.select(*REVIEW_COLUMNS), rules.wording))
 
 
 def write_upload_list(recipients: DataFrame, output: OutputFolder, rules: Rules = DEFAULT_RULES) -> str:
@@ -86,10 +88,10 @@ def _deliver(screening: Screening, output_dir: str, **reports: DataFrame) -> Non
     """Write both lists in priority order. The reports do not need that order and are written meanwhile."""
     spark = screening.activity.sparkSession
     output = OutputFolder(spark, output_dir)
-    reports["run_summary"] = screening.funnel
+    reports["run_summary"] = screening.summary
 
     def write_lists() -> None:
-        write_review_list(screening.recipients, output)
+        write_review_list(screening.recipients, output, screening.rules)
         write_upload_list(screening.recipients, output, screening.rules)
 
     concurrently(spark, write_lists, lambda: output.write_all(**reports))

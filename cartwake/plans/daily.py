@@ -1,37 +1,45 @@
-"""The whole working day, and working off several days in order."""
+"""The whole working day, working off several days in order, and previewing them for approval."""
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Collection
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.config import DEFAULT_RULES, Rules
-from cartwake.operators.exports import LINE_KEY
+from cartwake.operators.activity import clean_activity
+from cartwake.operators.exports import LINE_KEY, split_export_rows
+from cartwake.operators.ledger import send_records
 from cartwake.operators.orders import eligible_orders, type_orders
 from cartwake.operators.versions import distinct_dates
-from cartwake.plans.broadcast import Contacts, finalize_broadcast
-from cartwake.plans.ingest import ingest_export
-from cartwake.plans.reports import effectiveness_report, send_history_report
+from cartwake.plans.broadcast import Contacts, finalize_broadcast, screen
+from cartwake.plans.ingest import export_ledger_csv, ingest_export
+from cartwake.plans.reports import Review, send_history_report
+from cartwake.runtime import concurrently, pin_as_table
+from cartwake.schemas import RUN_SUMMARY
 from cartwake.sources.ledger_store import StoredLedger
-from cartwake.sources.tables import require_input
+from cartwake.sources.sinks import OutputFolder
+from cartwake.sources.tables import InputError, empty_table, require_input
 
-log = logging.getLogger(__name__)
 
-
-def _start(export_lines: DataFrame, contacts: Contacts, ledger: StoredLedger, send_log: DataFrame | None) -> None:
-    """Check every input before the first write, then create the ledger if this is its first run."""
+def _check(export_lines: DataFrame, contacts: Contacts, send_log: DataFrame | None) -> DataFrame | None:
+    """Check every input before the first write, and return the send log's declared columns."""
     require_input(export_lines, "export_lines")
     contacts.require_all()
-    ledger.create(None if send_log is None else require_input(send_log, "send_ledger", optional=["note"]))
+    return None if send_log is None else require_input(send_log, "send_ledger", optional=["note"])
+
+
+def _in_file_order(activity: DataFrame) -> DataFrame:
+    """A record's place in its file breaks ties between equal candidates."""
+    return activity.withColumn("row_id", F.struct(*LINE_KEY))
 
 
 def _ingest(export_lines: DataFrame, days: list[date], output_dir: str, rules: Rules) -> DataFrame:
-    """The days' clean activity. A record's place in its file breaks ties between equal candidates."""
     stored = ingest_export(export_lines.sparkSession, export_lines, output_dir, rules, only_dates=days).activity
-    return stored.withColumn("row_id", F.struct(*LINE_KEY))
+    return _in_file_order(stored)
 
 
 def _send(
@@ -43,6 +51,24 @@ def _send(
     ledger.record(screening.recipients, run_date, rules)
 
 
+def send_and_hand_back(
+    export_lines: DataFrame,
+    contacts: Contacts,
+    run_date: date,
+    ledger: StoredLedger,
+    output_dir: str,
+    rules: Rules = DEFAULT_RULES,
+    send_log: DataFrame | None = None,
+) -> str:
+    """Write and record the day's final list, then write the whole ledger as the CSV files `ledger_csv`.
+
+    The files, whose folder is returned, can be edited and given as the next `send_log`.
+    """
+    ledger.import_log(_check(export_lines, contacts, send_log))
+    _send(_ingest(export_lines, [run_date], output_dir, rules), contacts, ledger, run_date, output_dir, rules)
+    return export_ledger_csv(ledger.as_send_log(), output_dir, rules.wording)
+
+
 def run_day(
     export_lines: DataFrame,
     contacts: Contacts,
@@ -56,15 +82,16 @@ def run_day(
     """Review past sends, ingest the day's export, write and record the final list, and publish the send history.
 
     Results go to a folder named after the run date, which a rerun replaces along with the day's batch. `send_log`
-    is the hand-kept log from which a new ledger starts. Returns the entries that the run added.
+    is the hand-kept log as it now stands. Returns the entries that the run added.
     """
     test_accounts = require_input(test_accounts, "test_accounts")
-    _start(export_lines, contacts, ledger, send_log)
+    ledger.import_log(_check(export_lines, contacts, send_log))
     day_dir = f"{output_dir}/{run_date}"
 
     orders = eligible_orders(type_orders(contacts.shop_orders), test_accounts, rules)
-    effectiveness_report(ledger.before_run(run_date), orders, str(run_date), day_dir, rules)
-    _send(_ingest(export_lines, [run_date], output_dir, rules), contacts, ledger, run_date, output_dir, rules)
+    review = Review(ledger.before_run(run_date), orders, str(run_date), day_dir, rules)
+    concurrently(orders.sparkSession, review.write_effectiveness, review.write_insights)
+    send_and_hand_back(export_lines, contacts, run_date, ledger, output_dir, rules)
     send_history_report(ledger.read(), run_date, day_dir)
     return ledger.batches([run_date])
 
@@ -77,22 +104,57 @@ def catch_up(
     rules: Rules = DEFAULT_RULES,
     send_log: DataFrame | None = None,
     max_days: int | None = None,
+    skip: Collection[date] = (),
 ) -> list[date]:
-    """Write lists and ledger batches for the export dates after the last complete day, earliest first.
+    """Write lists and ledger batches for the export dates that are not complete, earliest first.
 
     Each day's sends cool down the days after it. A day that was stopped halfway has no batch and is done again.
     With `max_days` the job stops early, and the next call goes on from there. Returns the days that were done.
+
+    An export that arrives after a later day was sent stops the job, until it is named in `skip`. The ledger remembers
+    the skipped days.
     """
-    _start(export_lines, contacts, ledger, send_log)
+    send_log = _check(export_lines, contacts, send_log)
     complete = ledger.recorded_days()
-    reached = max(complete, default=date.min)
-    export_dates = distinct_dates(export_lines, "export_date")
-    for day in export_dates:
-        if day < reached and day not in complete:
-            log.warning("the export of %s came too late and is not sent", day)
-    pending = [day for day in export_dates if day > reached][:max_days]
-    if pending:
+    settled = {*complete, *ledger.skipped_days()}
+    pending = [day for day in distinct_dates(export_lines, "export_date") if day not in settled and day not in skip]
+    if late := [str(day) for day in pending if complete and day < complete[-1]]:
+        raise InputError(f"the exports of {', '.join(late)} arrived after {complete[-1]} was sent: name them to skip")
+
+    ledger.import_log(send_log)
+    for day in set(skip) - settled:
+        ledger.skip(day)
+    if pending := pending[:max_days]:
         activity = _ingest(export_lines, pending, output_dir, rules)
         for day in pending:
             _send(activity, contacts, ledger, day, output_dir, rules)
     return pending
+
+
+def preview_days(
+    export_lines: DataFrame,
+    contacts: Contacts,
+    ledger: StoredLedger,
+    output_dir: str,
+    rules: Rules = DEFAULT_RULES,
+    send_log: DataFrame | None = None,
+) -> DataFrame:
+    """Write what staff approve before each export date's list goes out, and return all the run summaries.
+
+    Each day's summary, new members and removed buyers go to `approval/<day>`. No list is written and nothing is
+    recorded, but a day that is still to be sent cools down the later ones as if it had been.
+    """
+    spark, send_log = export_lines.sparkSession, _check(export_lines, contacts, send_log)
+    activity = _in_file_order(pin_as_table(clean_activity(split_export_rows(export_lines), rules)))
+    reached, skipped = max(ledger.recorded_days(), default=date.min), ledger.skipped_days()
+    unsent, summaries = [], [empty_table(spark, RUN_SUMMARY)]
+    for day in distinct_dates(export_lines, "export_date"):
+        before = reduce(DataFrame.union, unsent, ledger.read(day, send_log))
+        screening = screen(activity, contacts, before, day, rules, shared=True)
+        written = OutputFolder(spark, f"{output_dir}/approval/{day}").write_all(
+            run_summary=screening.summary, new_members=screening.new_members, same_day_buyers=screening.same_day_buyers
+        )
+        summaries.append(written["run_summary"])
+        if day > reached and day not in skipped:
+            unsent.append(send_records(screening.recipients, day, 0, rules))
+    return reduce(DataFrame.union, summaries)

@@ -10,9 +10,10 @@ from datetime import date
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cartwake.config import DEFAULT_RULES, Rules
+from cartwake.config import DEFAULT_RULES, Rules, Wording
 from cartwake.operators import activity, customers, exports, ledger, opt_outs, orders, quality
-from cartwake.schemas import LEDGER_COLUMNS, LEDGER_HEADERS, ORDER_EXTRACT_COLUMNS
+from cartwake.operators.wording import reword
+from cartwake.schemas import LEDGER_COLUMNS, ORDER_EXTRACT_COLUMNS
 from cartwake.sources import files
 from cartwake.sources.sinks import OutputFolder
 from cartwake.sources.tables import require_input
@@ -35,11 +36,12 @@ def ingest_export(
     output_dir: str,
     rules: Rules = DEFAULT_RULES,
     only_dates: Sequence[date] | None = None,
+    in_date_order: bool = False,
 ) -> IngestResult:
     """Clean an analytics export into the table `activity`, keeping the members on the streams of `rules.stream_token`.
 
     `export` is a table of lines or a folder of text files. Its export dates, or `only_dates` of them, are replaced;
-    the table's other dates are kept.
+    the table's other dates are kept. A caller who knows the lines to be `in_date_order` spares their shuffle by date.
     """
     output = OutputFolder(spark, output_dir)
     lines = files.read_export_files(spark, export) if isinstance(export, str) else require_input(export, "export_lines")
@@ -50,7 +52,7 @@ def ingest_export(
     days = F.expr("collect_set(export_date) AS days")
     records = exports.records_of(marked.observe(seen, F.expr("count_if(is_record) AS records"), days))
     clean = activity.clean_activity(records, rules).observe(kept, F.expr("count(*) AS records"), days)
-    output.replace_dates("activity", clean, "export_date", in_date_order=True)
+    output.replace_dates("activity", clean, "export_date", in_date_order)
     raw, valid = seen.get, kept.get
     output.empty_dates("activity", clean.schema, "export_date", set(raw["days"]) - set(valid["days"]))
 
@@ -67,11 +69,13 @@ def validate_export(lines: DataFrame, output_dir: str, rules: Rules = DEFAULT_RU
     return exports.ingest_counts(marked, rules)
 
 
-def stage_activity(raw: DataFrame, output_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def stage_activity(
+    raw: DataFrame, output_dir: str, rules: Rules = DEFAULT_RULES, in_date_order: bool = False
+) -> DataFrame:
     """Store the cleaned archive of exports as `staged_activity`, so that a day's run reads only its own date."""
     clean = activity.clean_activity(require_input(raw, "visitor_activity"), rules)
     output = OutputFolder(raw.sparkSession, output_dir)
-    return output.write_by_date("staged_activity", clean, "export_date", in_date_order=True)
+    return output.write_by_date("staged_activity", clean, "export_date", in_date_order)
 
 
 def refresh_customers(snapshots: DataFrame, run_date: date, output_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -87,10 +91,10 @@ def refresh_opt_outs(lists: DataFrame, run_date: date, output_dir: str, rules: R
     return OutputFolder(lists.sparkSession, output_dir).write("current_opt_outs", current)
 
 
-def load_ledger(send_log: DataFrame, output_dir: str) -> DataFrame:
+def load_ledger(send_log: DataFrame, output_dir: str, in_date_order: bool = False) -> DataFrame:
     """Store every entry of the hand-kept log as `typed_ledger`. Undated entries get a partition of their own."""
     output = OutputFolder(send_log.sparkSession, output_dir)
-    return output.write_by_date("typed_ledger", ledger.type_ledger(send_log), "send_date", in_date_order=True)
+    return output.write_by_date("typed_ledger", ledger.type_ledger(send_log), "send_date", in_date_order)
 
 
 def load_orders(raw: DataFrame, output_dir: str) -> DataFrame:
@@ -109,11 +113,9 @@ def extract_recent_orders(
     return files.read_order_extract(eligible.sparkSession, path)
 
 
-def export_ledger_csv(entries: DataFrame, output_dir: str, chinese_headers: bool = False) -> str:
+def export_ledger_csv(entries: DataFrame, output_dir: str, wording: Wording = Wording()) -> str:
     """Write the ledger as the CSV files `ledger_csv` and return their folder. The row order stands in for `seq`."""
-    rows = entries.orderBy("seq").select(*LEDGER_COLUMNS)
-    if chinese_headers:
-        rows = rows.withColumnsRenamed({name: header for header, name in LEDGER_HEADERS.items()})
+    rows = reword(entries.orderBy("seq").select(*LEDGER_COLUMNS), wording)
     return OutputFolder(entries.sparkSession, output_dir).write_csv("ledger_csv", rows)
 
 

@@ -5,7 +5,6 @@ Each merge writes only the rows that it changes, and merging the same input agai
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +14,11 @@ from pyspark.sql import types as T
 from cartwake.config import DEFAULT_RULES, Rules
 from cartwake.operators import customers, orders, refresh
 from cartwake.operators.attribution import attribute_orders, credit_sends
+from cartwake.operators.fingerprints import fingerprints_by_date
 from cartwake.runtime import pin, pin_as_table
 from cartwake.schemas import DATE, LONG, MONEY, ORDER_COLUMNS, TEXT, layout, text_columns
-from cartwake.sources.stored import KeyedTable
+from cartwake.sources.stored import KeyedTable, StoredNote
+from cartwake.sources.tables import InputError
 
 
 class StoredOrders(KeyedTable):
@@ -29,15 +30,21 @@ class StoredOrders(KeyedTable):
         last_update_id=LONG,
         change_type=TEXT,
         updated_at=T.TimestampType(),
+        order_day=DATE,
     )
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder, self.SCHEMA, ["order_id"])
+        super().__init__(spark, folder, self.SCHEMA, ["order_id"], sorted_by=["order_day", "order_id"])
 
-    def create(self, shop_orders: DataFrame) -> None:
-        """Start from the order list, unless the table exists already."""
-        if not self.exists():
-            self.replace(orders.initial_images(shop_orders))
+    def take_list(self, shop_orders: DataFrame) -> None:
+        """Bring the table in line with the full order list as it now stands. Updates merged before still outrank it."""
+        self.sync(orders.rebased_images(self.read(), shop_orders))
+
+    def images_of(self, updates: DataFrame) -> DataFrame:
+        """The stored rows of the orders in a delivery. Ids rise with time, so their range lets the scan skip files."""
+        first, last = updates.selectExpr("min(order_id)", "max(order_id)").first()
+        in_range = self.read().where(F.col("order_id").between(first, last))
+        return in_range.join(updates.select("order_id").distinct(), "order_id", "left_semi")
 
     def merge(self, updates: DataFrame) -> None:
         """Apply a delivery of updates. One that is older than the stored image is ignored."""
@@ -52,11 +59,26 @@ class CustomerHistory(KeyedTable):
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> None:
         super().__init__(spark, folder, self.SCHEMA, ["customer_id", "valid_from"])
         self._rules = rules
+        self._merged = StoredNote(spark, f"{folder}/merged_snapshots")
 
-    def create(self, snapshots: DataFrame, dates: Sequence[date]) -> None:
-        """Start from the snapshots of several dates in one pass, unless the table exists already."""
-        if not self.exists():
-            self.replace(customers.customer_versions(snapshots, dates, self._rules))
+    def catch_up(self, snapshots: DataFrame) -> None:
+        """Merge every snapshot that is new, in order. Those merged before may be left out of `snapshots`.
+
+        At first, and when a snapshot was corrected or arrives out of turn, the history is built anew from all but the
+        latest in one pass. That takes every snapshot.
+        """
+        given, merged = fingerprints_by_date(snapshots, "snapshot_date"), self._merged.get({})
+        pending = sorted(day for day in given if given[day] != merged.get(day))
+        if pending and (not merged or pending[0] <= max(merged)):
+            if missing := sorted(merged.keys() - given.keys()):
+                raise InputError(f"the snapshot of {pending[0]} rewrites the history, which needs {', '.join(missing)}")
+            *earlier, latest = sorted(given)
+            self.replace(customers.customer_versions(snapshots, list(map(date.fromisoformat, earlier)), self._rules))
+            merged, pending = {day: given[day] for day in earlier}, [latest]
+        for day in pending:
+            self.merge(snapshots, date.fromisoformat(day))
+            merged[day] = given[day]
+            self._merged.put(merged)
 
     def merge(self, snapshots: DataFrame, snapshot_date: date) -> None:
         """Close the versions of changed and vanished customers, and open versions for changed and new ones."""
@@ -88,10 +110,23 @@ class StoredMatches(KeyedTable):
     def _match(self, sends: DataFrame, eligible: DataFrame) -> DataFrame:
         return attribute_orders(credit_sends(sends, eligible, self._rules), eligible)
 
-    def create(self, sends: DataFrame, eligible: DataFrame) -> None:
-        """Start from a full attribution, unless the table exists already."""
+    def recompute(self, sends: DataFrame, eligible: DataFrame) -> None:
+        """Bring the table in line with a full attribution, whatever has changed since it was stored."""
+        self.sync(self._match(sends, eligible))
+
+    def catch_up(self, sends: DataFrame, before: DataFrame, after: DataFrame, changed_orders: DataFrame) -> DataFrame:
+        """Store the matches with the eligible orders `after` some changes, and return how they differ from `before`.
+
+        A new table starts from `before` and is refreshed. Nothing says which sends and orders an existing one has seen,
+        so it is recomputed.
+        """
         if not self.exists():
-            self.replace(self._match(sends, eligible))
+            self.recompute(sends, before)
+            return self.refresh(sends, after, changed_orders)
+        self.recompute(sends, after)
+        affected = pin_as_table(refresh.affected_sends(sends, changed_orders, self._rules))
+        stored = self.read().join(affected, "seq", "left_semi")
+        return refresh.change_report(refresh.compare_matches(self._match(affected, before), stored))
 
     def refresh(self, sends: DataFrame, eligible: DataFrame, changed_orders: DataFrame) -> DataFrame:
         """Bring the table in line with the now `eligible` orders and return what changed.

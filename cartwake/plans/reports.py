@@ -1,40 +1,85 @@
-"""Jobs that publish the effectiveness review and the send history."""
+"""Jobs that publish the effectiveness review, the send history and the purchase reconciliation."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.config import DEFAULT_RULES, Rules
-from cartwake.operators import attribution, metrics
+from cartwake.operators import attribution, insights, metrics, reconciliation
+from cartwake.operators.activity import clean_activity
 from cartwake.operators.ledger import cooldown_status, dated_sends, history_log, type_ledger
+from cartwake.operators.versions import distinct_dates
 from cartwake.runtime import concurrently, pin_as_table
 from cartwake.sources.sinks import OutputFolder
 
 
+class Review:
+    """The morning review of a typed ledger against the eligible orders.
+
+    The match runs once and is pinned, so all the tables agree. They go to folders named after `run_label`.
+    """
+
+    def __init__(
+        self, ledger: DataFrame, orders: DataFrame, run_label: str, output_dir: str, rules: Rules = DEFAULT_RULES
+    ) -> None:
+        if "/" in run_label:
+            raise ValueError("a run label is part of a folder name and cannot contain '/'")
+        self._effectiveness = OutputFolder(ledger.sparkSession, f"{output_dir}/effectiveness_{run_label}")
+        self._insights = OutputFolder(ledger.sparkSession, f"{output_dir}/insights_{run_label}")
+        self._orders = orders
+        self._rules = rules
+        self._credited = pin_as_table(attribution.credit_sends(dated_sends(ledger), orders, rules))
+
+    def _write(self, output: OutputFolder, **tables: Callable[[DataFrame], DataFrame]) -> dict[str, DataFrame]:
+        writes = (lambda name=name: output.write(name, tables[name](self._credited)) for name in tables)
+        return dict(zip(tables, concurrently(output.spark, *writes)))
+
+    def write_effectiveness(self) -> dict[str, DataFrame]:
+        """Write and return the six tables that say what the messages earned."""
+
+        def details(credited: DataFrame) -> DataFrame:
+            return attribution.conversion_details(attribution.attribute_orders(credited, self._orders))
+
+        return self._write(
+            self._effectiveness,
+            batch_summary=lambda credited: metrics.order_report(metrics.batch_summary(credited)),
+            key_figures=metrics.campaign_kpis,
+            tier_breakdown=lambda credited: metrics.tier_breakdown(credited).orderBy("tier"),
+            value_breakdown=lambda credited: metrics.value_breakdown(credited).orderBy("customer_value"),
+            conversion_details=details,
+            non_converters=attribution.non_converters,
+        )
+
+    def write_insights(self) -> dict[str, DataFrame]:
+        """Write and return the six tables that say what to change, and `review`, which ranks all their rows."""
+        tables = self._write(
+            self._insights,
+            batch_ratings=lambda credited: metrics.batch_ratings(metrics.batch_summary(credited)),
+            segment_cvr=metrics.segment_cvr,
+            conversion_timing=lambda credited: metrics.conversion_timing(credited, self._rules),
+            value_breakdown=metrics.value_breakdown,
+            non_converter_profile=metrics.non_converter_profile,
+            recommendation_flags=metrics.recommendation_flags,
+        )
+        return tables | {"review": self._insights.write("review", insights.ranked_review(tables))}
+
+
 def effectiveness_report(
     ledger: DataFrame, orders: DataFrame, run_label: str, output_dir: str, rules: Rules = DEFAULT_RULES
 ) -> dict[str, DataFrame]:
-    """Credit eligible orders to a typed ledger's sends, and write and return the six tables of the review.
+    """Write only the effectiveness tables of a `Review`, to `effectiveness_<run_label>`, and return them."""
+    return Review(ledger, orders, run_label, output_dir, rules).write_effectiveness()
 
-    They go to `effectiveness_<run_label>`. The match runs once and is pinned, so all six agree.
-    """
-    if "/" in run_label:
-        raise ValueError("a run label is part of a folder name and cannot contain '/'")
-    output = OutputFolder(ledger.sparkSession, f"{output_dir}/effectiveness_{run_label}")
-    credited = pin_as_table(attribution.credit_sends(dated_sends(ledger), orders, rules))
-    tables = {
-        "batch_summary": lambda: metrics.order_report(metrics.batch_summary(credited)),
-        "key_figures": lambda: metrics.campaign_kpis(credited),
-        "tier_breakdown": lambda: metrics.tier_breakdown(credited).orderBy("tier"),
-        "value_breakdown": lambda: metrics.value_breakdown(credited).orderBy("customer_value"),
-        "conversion_details": lambda: attribution.conversion_details(attribution.attribute_orders(credited, orders)),
-        "non_converters": lambda: attribution.non_converters(credited, credited),
-    }
-    writes = (lambda name=name: output.write(name, tables[name]()) for name in tables)
-    return dict(zip(tables, concurrently(output.spark, *writes)))
+
+def insight_review(
+    ledger: DataFrame, orders: DataFrame, run_label: str, output_dir: str, rules: Rules = DEFAULT_RULES
+) -> dict[str, DataFrame]:
+    """Write only the insight tables of a `Review`, to `insights_<run_label>`, and return them."""
+    return Review(ledger, orders, run_label, output_dir, rules).write_insights()
 
 
 def send_history_report(ledger: DataFrame, as_of: date, output_dir: str) -> dict[str, DataFrame]:
@@ -47,3 +92,14 @@ def send_history_report(ledger: DataFrame, as_of: date, output_dir: str) -> dict
     return OutputFolder(ledger.sparkSession, output_dir).write_all(
         send_log=history_log(as_text, as_of).orderBy("seq"), cooldown_status=status.orderBy("is_total", "batch")
     )
+
+
+def purchase_reconciliation(
+    raw_activity: DataFrame, snapshots: DataFrame, orders: DataFrame, output_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Write and return `purchase_reconciliation` by export date, and write each day's count of `tiered_buyers`."""
+    output, days = OutputFolder(orders.sparkSession, output_dir), distinct_dates(raw_activity, "export_date")
+    findings = reconciliation.reconcile_purchases(clean_activity(raw_activity, rules), days, snapshots, orders, rules)
+    stored = output.write_by_date("purchase_reconciliation", findings, "export_date")
+    output.write("tiered_buyers", reconciliation.tiered_buyers(stored, days))
+    return stored

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 from cartwake.config import DEFAULT_RULES, Rules
 from cartwake.operators import audience
 from cartwake.operators.activity import best_visits, classify_intent
+from cartwake.operators.customers import is_stale
 from cartwake.runtime import pin_as_table
+from cartwake.schemas import RUN_SUMMARY
 
 
 @dataclass
 class Screening:
     """The steps of a day's selection, each built when it is first asked for.
 
-    `activity` is the day's clean rows, `customers` the snapshot in force and `suppressed` the result of
+    `activity` is the day's clean rows, `customers` the snapshot of `snapshot_date` and `suppressed` the result of
     `audience.suppressed_phones`. With `profiles`, new members are admitted; with typed `orders`, the day's buyers
     are removed. A job that takes several results sets `shared`, so that the steps they have in common run once.
     """
@@ -32,6 +34,7 @@ class Screening:
     profiles: DataFrame | None = None
     orders: DataFrame | None = None
     shared: bool = False
+    snapshot_date: date | None = None
 
     def _keep(self, rows: DataFrame) -> DataFrame:
         return pin_as_table(rows) if self.shared else rows
@@ -78,3 +81,16 @@ class Screening:
     def funnel(self) -> DataFrame:
         """One row with the count of every step and exclusion."""
         return audience.audience_funnel(self.activity, self.new_members, self.verdicts, self.rules)
+
+    @cached_property
+    def summary(self) -> DataFrame:
+        """The funnel as staff approve it: with the days that the activity covers, and a warning of a stale report."""
+        facts = {
+            "run_date": self.run_date,
+            "activity_from": self.run_date - timedelta(days=self.rules.activity_days),
+            "activity_to": self.run_date - timedelta(days=1),
+            "snapshot_date": self.snapshot_date,
+            "is_stale": is_stale(self.snapshot_date, self.run_date, self.rules),
+            "candidates": F.col("matched_with_phone") + F.col("new_members"),
+        }
+        return self.funnel.withColumns({name: F.lit(value) for name, value in facts.items()}).to(RUN_SUMMARY)

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwake.config import Wording
 from cartwake.operators import activity, audience, customers, ledger, phone_filter
 from cartwake.plans import broadcast, daily, reports
 from cartwake.plans.screening import Screening
 from cartwake.queries.shop import DEFAULT_RUN_DATE, Shop
 from cartwake.runtime import pin_as_table
-from cartwake.sources.files import read_upload_list
+from cartwake.schemas import CHINESE_WORDING
+from cartwake.sources import files
 
 _LIVE_INPUTS = ("member_profiles", "shop_orders")
+_FIRST_RAW_EXPORT = DEFAULT_RUN_DATE + timedelta(days=1)
 
 
 def classify_intent(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -98,7 +103,7 @@ def suppression_decisions(spark: SparkSession, data_dir: str, **options) -> Data
 
 def audience_funnel(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The day's run in one row, from valid visitors through each exclusion to the size of the list."""
-    return Shop(spark, data_dir, **options).screening("shop_orders").funnel.drop("new_members")
+    return Shop(spark, data_dir, **options).screening("shop_orders", shared=True).funnel.drop("new_members")
 
 
 def _checked_activity(shop: Shop) -> DataFrame:
@@ -108,7 +113,7 @@ def _checked_activity(shop: Shop) -> DataFrame:
 def build_broadcast_audience(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Decide who gets a message, write the review and upload lists, record the batch, and return the audience."""
     shop = Shop(spark, data_dir, **options)
-    shop.ledger_store.create(shop.send_log)
+    shop.ledger_store.import_log(shop.send_log)
     recipients = broadcast.build_broadcast(
         _checked_activity(shop), shop.contacts(), shop.ledger_store, shop.run_date, shop.output.root, shop.rules
     )
@@ -119,7 +124,7 @@ def append_send_ledger(spark: SparkSession, data_dir: str, attempts: int = 2, **
     """The stored ledger after the day's audience was chosen and recorded, and the run was then retried."""
     shop = Shop(spark, data_dir, **options)
     store, contacts = shop.ledger_store, shop.contacts()
-    store.create(shop.send_log)
+    store.import_log(shop.send_log)
     for _ in range(attempts):
         before = store.before_run(shop.run_date)
         screening = broadcast.screen(shop.activity, contacts, before, shop.run_date, shop.rules)
@@ -133,7 +138,7 @@ def same_day_buyer_removals(spark: SparkSession, data_dir: str, **options) -> Da
     return broadcast.remove_same_day_buyers(
         _checked_activity(shop),
         shop.contacts("shop_orders"),
-        ledger.type_ledger(shop.send_log),
+        shop.ledger_store.before_run(shop.run_date, shop.send_log),
         shop.run_date,
         shop.output.root,
         shop.rules,
@@ -144,7 +149,7 @@ def _finalize(shop: Shop) -> Screening:
     return broadcast.finalize_broadcast(
         _checked_activity(shop),
         shop.contacts(*_LIVE_INPUTS),
-        ledger.type_ledger(shop.send_log),
+        shop.ledger_store.before_run(shop.run_date, shop.send_log),
         shop.run_date,
         shop.output.root,
         shop.rules,
@@ -160,7 +165,20 @@ def export_upload_list(spark: SparkSession, data_dir: str, **options) -> DataFra
     """The final list as read back from the upload files: country code and phone, best prospects first."""
     shop = Shop(spark, data_dir, **options)
     _finalize(shop)
-    return read_upload_list(spark, shop.output.path(broadcast.UPLOAD_LIST))
+    return files.read_upload_list(spark, shop.output.path(broadcast.UPLOAD_LIST))
+
+
+def _for_staff(shop: Shop) -> Shop:
+    """The shop with Chinese wording, unless its rules have a wording of their own."""
+    has_own = shop.rules.wording != Wording()
+    return shop if has_own else replace(shop, rules=replace(shop.rules, wording=CHINESE_WORDING))
+
+
+def export_review_list(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """The final list as read back from the review files, which use the shop's own headers, labels and messages."""
+    shop = _for_staff(Shop(spark, data_dir, **options))
+    _finalize(shop)
+    return files.read_review_list(spark, shop.output.path(broadcast.REVIEW_LIST), shop.rules.wording)
 
 
 def message_plan(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -168,9 +186,7 @@ def message_plan(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     return audience.message_plan(Shop(spark, data_dir, **options).screening(*_LIVE_INPUTS).verdicts)
 
 
-def daily_cycle(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE + timedelta(days=1), **options
-) -> DataFrame:
+def daily_cycle(spark: SparkSession, data_dir: str, run_date: date = _FIRST_RAW_EXPORT, **options) -> DataFrame:
     """Run one whole working day from the raw export files, and return the entries that it added to the ledger."""
     shop = Shop(spark, data_dir, run_date, **options)
     return daily.run_day(
@@ -185,15 +201,37 @@ def daily_cycle(
     )
 
 
-def daily_cycle_catch_up(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def daily_cycle_catch_up(spark: SparkSession, data_dir: str, skip: Collection[date] = (), **options) -> DataFrame:
     """Work off the first unprocessed day, stop, resume with the rest, and return all entries added to the ledger."""
     shop = Shop(spark, data_dir, **options)
     lines, contacts, store = shop.as_stored("export_lines"), shop.contacts(*_LIVE_INPUTS), shop.ledger_store
     for max_days in (1, None):
-        daily.catch_up(lines, contacts, store, shop.output.root, shop.rules, shop.send_log, max_days)
+        daily.catch_up(lines, contacts, store, shop.output.root, shop.rules, shop.send_log, max_days, skip)
     return store.batches(store.recorded_days())
 
 
+def daily_run_summary(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """For each unprocessed day, the summary that staff approve before its list goes out. Nothing is sent."""
+    shop = Shop(spark, data_dir, **options)
+    lines, contacts = shop.checked("export_lines"), shop.contacts(*_LIVE_INPUTS)
+    summaries = daily.preview_days(lines, contacts, shop.ledger_store, shop.output.root, shop.rules, shop.send_log)
+    return summaries.drop("matched_with_phone", "audience_size")
+
+
+def export_staff_ledger(
+    spark: SparkSession, data_dir: str, run_date: date = _FIRST_RAW_EXPORT, staff_log: str | None = None, **options
+) -> DataFrame:
+    """Send the day's batch, hand the whole ledger back as CSV files in the shop's wording, and return their records.
+
+    `staff_log` names such files from an earlier day, to be taken in place of the input ledger.
+    """
+    shop = _for_staff(Shop(spark, data_dir, run_date, **options))
+    lines, contacts, rules = shop.as_stored("export_lines"), shop.contacts(*_LIVE_INPUTS), shop.rules
+    send_log = files.read_staff_log(spark, staff_log, rules.wording) if staff_log else shop.send_log
+    path = daily.send_and_hand_back(lines, contacts, run_date, shop.ledger_store, shop.output.root, rules, send_log)
+    return files.read_ledger_csv(spark, path, wording=rules.wording).withColumnRenamed("seq", "entry_no")
+
+
 def approx_suppression_filter(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Publish the compact do-not-message filter, and show its answer beside the exact one for each candidate phone."""
     shop = Shop(spark, data_dir, **options)

@@ -1,5 +1,7 @@
 """What the queries of `audience` return, in DuckDB's SQL."""
 
+from collections.abc import Mapping
+
 from cartwake.queries.cells_sql import RUN_DATE, day, filled, key, phone, total
 from cartwake.queries.inputs_sql import (
     DESCRIBED_CUSTOMERS,
@@ -13,7 +15,7 @@ from cartwake.queries.inputs_sql import (
     list_on,
     snapshot_on,
 )
-from cartwake.schemas import LEDGER_COLUMNS
+from cartwake.schemas import CHINESE_WORDING, LEDGER_COLUMNS
 
 BEST_FIRST = "tier, event_count DESC NULLS LAST, row_id, customer_row, customer_id"
 
@@ -131,27 +133,46 @@ SELECT *, audience_size - excluded_same_day AS final_size FROM (
     FROM ({_DECIDED_PAIRS}))"""
 
 
-def _final_list(visitors: str, ledger: str, run_date: str) -> str:
+def _final_decisions(visitors: str, ledger: str, run_date: str) -> str:
     return f"""
 WITH candidates AS (
     SELECT *, false AS is_new_member FROM ({_pairs(visitors, run_date)})
     UNION ALL BY NAME
     SELECT customer_id, full_name, email, phone, 'Tier B' AS tier, 'prospect' AS customer_value,
-           'first_order' AS message_type, true AS is_new_member
-    FROM ({_looked_up(visitors, run_date)}) WHERE admitted),
-blocked AS (
-    SELECT {filled("phone")} AS phone FROM ({ledger}) WHERE cooldown_until >= {run_date}
-    UNION ALL SELECT phone FROM ({OPT_OUT_CELLS}) WHERE well_formed AND list_date = {list_on(run_date)}),
-best AS (
-    FROM candidates ANTI JOIN blocked USING (phone)
-    QUALIFY row_number() OVER (PARTITION BY phone ORDER BY {BEST_FIRST}) = 1)
-SELECT row_number() OVER (ORDER BY {BEST_FIRST}) AS priority, full_name, phone, email, tier, customer_value,
-       event_count, total_spend_raw, message_type, customer_id, is_new_member
-FROM best ANTI JOIN (SELECT name_key, email_key FROM ({LOAD_ORDERS}) WHERE order_date = {run_date})
-    ON name_key = {key("full_name")} AND email_key = {key("email")}"""
-
-
-FINALIZE_BROADCAST = _final_list(CLASSIFY_INTENT, LOAD_SEND_LEDGER, RUN_DATE)
+           '0' AS order_count, 'first_order' AS message_type, true AS is_new_member
+    FROM ({_looked_up(visitors, run_date)}) WHERE admitted)
+SELECT *, CASE
+    WHEN phone IN (SELECT {filled("phone")} FROM ({ledger}) WHERE cooldown_until >= {run_date}) THEN 'cooldown'
+    WHEN phone IN (SELECT phone FROM ({OPT_OUT_CELLS}) WHERE well_formed AND list_date = {list_on(run_date)})
+        THEN 'opt_out'
+    WHEN row_number() OVER (PARTITION BY phone ORDER BY {BEST_FIRST}) > 1 THEN 'duplicate'
+    WHEN EXISTS (FROM ({LOAD_ORDERS}) WHERE order_date = {run_date} AND name_key = {key("candidates.full_name")}
+                 AND email_key = {key("candidates.email")}) THEN 'same_day'
+    ELSE 'send' END AS decision
+FROM candidates"""
+
+
+def _final_list(visitors: str, ledger: str, run_date: str) -> str:
+    return f"""
+SELECT row_number() OVER (ORDER BY {BEST_FIRST}) AS priority, * EXCLUDE (row_id, customer_row, decision)
+FROM ({_final_decisions(visitors, ledger, run_date)}) WHERE decision = 'send'"""
+
+
+def _worded(texts: Mapping[str, str]) -> str:
+    branches = " ".join(f"WHEN '{value_class}' THEN '{text}'" for value_class, text in texts.items())
+    return f"CASE customer_value {branches} ELSE customer_value END"
+
+
+_FINAL_LIST = _final_list(CLASSIFY_INTENT, LOAD_SEND_LEDGER, RUN_DATE)
+
+FINALIZE_BROADCAST = f"SELECT * EXCLUDE (key_events, sessions, order_count) FROM ({_FINAL_LIST})"
+
+EXPORT_REVIEW_LIST = f"""
+SELECT priority AS list_order, nullif(full_name, '') AS full_name, phone, nullif(email, '') AS email, tier,
+       {_worded(CHINESE_WORDING.value_labels)} AS customer_value, event_count, key_events, sessions,
+       nullif(total_spend_raw, '') AS total_spend_raw, nullif(order_count, '') AS order_count,
+       {_worded(CHINESE_WORDING.messages)} AS message_type, customer_id
+FROM ({_FINAL_LIST})"""
 
 EXPORT_UPLOAD_LIST = f"SELECT priority AS upload_order, '852' AS country_code, phone FROM ({FINALIZE_BROADCAST})"
 
@@ -172,10 +193,33 @@ FROM ({recipients})"""
 APPEND_SEND_LEDGER = f"{LOAD_SEND_LEDGER} UNION ALL {_entries(BUILD_BROADCAST_AUDIENCE, LOAD_SEND_LEDGER, RUN_DATE)}"
 
 
+_EXPORT_VISITORS = f"SELECT *, (file_name, line_no) AS row_id FROM ({tiered(INGEST_ACTIVITY_EXPORT)})"
+
+
 def entries_of_day(ledger: str, run_date: str) -> str:
     """The entries that a whole day's run adds to a typed ledger."""
-    visitors = f"SELECT *, (file_name, line_no) AS row_id FROM ({tiered(INGEST_ACTIVITY_EXPORT)})"
-    return _entries(_final_list(visitors, ledger, run_date), ledger, run_date)
+    return _entries(_final_list(_EXPORT_VISITORS, ledger, run_date), ledger, run_date)
+
+
+def summary_of_day(ledger: str, run_date: str) -> str:
+    """The summary of a whole day's run on a typed ledger."""
+    reasons = ("cooldown", "opt_out", "duplicate", "same_day")
+    return f"""
+SELECT {run_date} AS run_date, {run_date} - 3 AS activity_from, {run_date} - 1 AS activity_to,
+       {snapshot_on(run_date)} AS snapshot_date, coalesce({run_date} - {snapshot_on(run_date)} > 7, true) AS is_stale, *
+FROM (SELECT count(*) AS activity_rows FROM ({INGEST_ACTIVITY_EXPORT}) WHERE export_date = {run_date})
+POSITIONAL JOIN (SELECT {ROWS_PER_TIER} FROM ({_EXPORT_VISITORS}) WHERE export_date = {run_date})
+POSITIONAL JOIN (SELECT count(*) AS unmatched_ids FROM ({_unmatched(_EXPORT_VISITORS, run_date)}))
+POSITIONAL JOIN (
+    SELECT count(*) FILTER (is_new_member) AS new_members, count(*) AS candidates,
+           {", ".join(f"count(*) FILTER (decision = {reason!r}) AS excluded_{reason}" for reason in reasons)},
+           count(*) FILTER (decision = 'send') AS final_size
+    FROM ({_final_decisions(_EXPORT_VISITORS, ledger, run_date)}))"""
 
 
 DAILY_CYCLE = entries_of_day(LOAD_SEND_LEDGER, "DATE '2024-01-17'")
+
+EXPORT_STAFF_LEDGER = f"""
+SELECT row_number() OVER (ORDER BY seq) AS entry_no, nullif(COLUMNS(* EXCLUDE seq), '')
+FROM (SELECT * REPLACE ({_worded(CHINESE_WORDING.value_labels)} AS customer_value)
+      FROM (FROM send_ledger UNION ALL SELECT seq, COLUMNS(* EXCLUDE seq)::VARCHAR FROM ({DAILY_CYCLE})))"""

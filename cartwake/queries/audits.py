@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwake.operators import audits, identity, opt_outs
+from cartwake.plans.reports import purchase_reconciliation
 from cartwake.queries.shop import Shop
+from cartwake.runtime import pin_as_table
 
 
 def cooldown_breach_audit(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -26,10 +28,10 @@ def opt_out_list_changes(spark: SparkSession, data_dir: str, **options) -> DataF
 
 
 def ignored_opt_outs(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """The opt-outs in force that are ignored for their formatting, and whether they are on the day's list."""
+    """The opt-outs in force that are ignored for their formatting, and whether they are on the final list."""
     shop = Shop(spark, data_dir, **options)
     cells = opt_outs.cells_in_force(shop.table("opt_out_lists"), shop.run_date)
-    return audits.ignored_opt_outs(cells, shop.screening().verdicts)
+    return audits.ignored_opt_outs(cells, shop.screening("member_profiles", "shop_orders").verdicts)
 
 
 def same_day_send_audit(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -41,7 +43,7 @@ def same_day_send_audit(spark: SparkSession, data_dir: str, **options) -> DataFr
 def name_match_audit(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The matches by name that are doubtful because the name is shared or the emails disagree."""
     shop = Shop(spark, data_dir, **options)
-    return audits.name_match_audit(shop.sends, shop.credited, shop.eligible_orders)
+    return audits.name_match_audit(pin_as_table(shop.credited), shop.eligible_orders)
 
 
 def snapshot_staleness(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -50,6 +52,13 @@ def snapshot_staleness(spark: SparkSession, data_dir: str, **options) -> DataFra
     return audits.snapshot_staleness(shop.table("visitor_activity"), shop.table("customer_snapshots"), shop.rules)
 
 
+def reconcile_tracked_purchases(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Each member's tracked purchases beside their booked orders, to find fresh buyers who were tiered all the same."""
+    shop = Shop(spark, data_dir, **options)
+    raw, snapshots = shop.table("visitor_activity"), shop.table("customer_snapshots")
+    return purchase_reconciliation(raw, snapshots, shop.eligible_orders, shop.output.root, shop.rules)
+
+
 def customer_identity_clusters(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The customer records grouped by shared ids, emails and phones, and whether anyone in a group opted out."""
     shop = Shop(spark, data_dir, **options)

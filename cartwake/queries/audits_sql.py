@@ -1,14 +1,16 @@
 """What the queries of `audits` return, in DuckDB's SQL."""
 
-from cartwake.queries.audience_sql import BUILD_BROADCAST_AUDIENCE
+from cartwake.queries.audience_sql import CLASSIFY_INTENT, FINALIZE_BROADCAST
 from cartwake.queries.cells_sql import RUN_DATE, filled, key, phone, rate, stripped, total
 from cartwake.queries.effectiveness_sql import ATTRIBUTE_ORDERS, DATED_OUTCOMES, DEDUPLICATED_SENDS
 from cartwake.queries.inputs_sql import (
+    ELIGIBLE_ORDERS,
     LOAD_CUSTOMER_SNAPSHOT,
     LOAD_OPT_OUT_LIST,
     LOAD_ORDERS,
     LOAD_SEND_LEDGER,
     OPT_OUT_CELLS,
+    STAGE_ACTIVITY,
     list_on,
     snapshot_on,
 )
@@ -43,7 +45,7 @@ FROM compared WHERE is_listed <> was_listed"""
 
 IGNORED_OPT_OUTS = f"""
 SELECT phone, list_date, count(*) AS entries, min(cell) AS written_as,
-       phone IN (SELECT phone FROM ({BUILD_BROADCAST_AUDIENCE})) AS on_list
+       phone IN (SELECT phone FROM ({FINALIZE_BROADCAST})) AS on_list
 FROM ({OPT_OUT_CELLS}) WHERE list_date = {list_on(RUN_DATE)}
 GROUP BY phone, list_date HAVING NOT bool_or(well_formed)"""
 
@@ -103,3 +105,24 @@ labelled AS (
 SELECT customer_row, customer_id, cluster_id, count(*) OVER cluster AS cluster_size,
        bool_or(opted_out) OVER cluster AS cluster_opted_out
 FROM records JOIN labelled USING (customer_row) WINDOW cluster AS (PARTITION BY cluster_id)"""
+
+RECONCILE_TRACKED_PURCHASES = f"""
+WITH members AS (
+    SELECT export_date, {filled("customer_id")} AS member_id, arg_min_null({key("email")}, customer_row) AS member_email
+    FROM (SELECT DISTINCT export_date, {snapshot_on("export_date")} AS snapshot_date FROM visitor_activity)
+    JOIN customer_snapshots USING (snapshot_date) GROUP BY ALL HAVING member_id IS NOT NULL),
+tracked AS (
+    SELECT members.*, coalesce(sum(transactions), 0)::BIGINT AS tracked_orders,
+           {total("purchase_revenue")} AS tracked_revenue, min(tier) AS tier
+    FROM members
+    LEFT JOIN ({STAGE_ACTIVITY}) visit ON visit.user_id = member_id AND visit.export_date = members.export_date
+    LEFT JOIN (SELECT row_id, tier FROM ({CLASSIFY_INTENT})) USING (row_id) GROUP BY ALL),
+compared AS (
+    SELECT tracked.*, count(order_id) AS booked_orders, {total("amount")} AS booked_revenue
+    FROM tracked LEFT JOIN ({ELIGIBLE_ORDERS}) ON email_key = member_email AND export_date - order_date BETWEEN 1 AND 3
+    GROUP BY ALL)
+SELECT export_date, member_id AS customer_id, tracked_orders, tracked_revenue, booked_orders, booked_revenue,
+       CASE WHEN tracked_orders = 0 AND tracked_revenue = 0 THEN 'untracked' WHEN booked_orders = 0 THEN 'unbooked'
+            WHEN tracked_orders = booked_orders AND tracked_revenue = booked_revenue THEN 'agreed'
+            ELSE 'differs' END AS finding, tier
+FROM compared WHERE tracked_orders <> 0 OR tracked_revenue <> 0 OR booked_orders <> 0 OR booked_revenue <> 0"""

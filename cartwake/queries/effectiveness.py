@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwake.operators import attribution, metrics, orders
+from cartwake.operators import attribution, metrics, orders, trial
 from cartwake.plans import reports
 from cartwake.plans.merges import StoredMatches
 from cartwake.queries.shop import Shop
@@ -41,12 +41,11 @@ def refresh_attribution(spark: SparkSession, data_dir: str, **options) -> DataFr
     before = orders.initial_images(shop.table("shop_orders"))
     newer = orders.newer_images(before, shop.table("order_updates"))
     sends, changed = concurrently(spark, lambda: pin_as_table(shop.sends), lambda: pin_as_table(newer))
-    matches = StoredMatches(spark, shop.output.path("matches"), shop.rules)
-    matches.create(sends, shop.eligible_orders)
-
     after = orders.type_orders(orders.apply_images(before, changed))
     eligible = orders.eligible_orders(after, shop.table("test_accounts"), shop.rules)
-    return matches.refresh(sends, eligible, orders.type_orders(orders.old_and_new_images(before, changed)))
+    touched = orders.type_orders(orders.old_and_new_images(before, changed))
+    matches = StoredMatches(spark, shop.output.path("matches"), shop.rules)
+    return matches.catch_up(sends, shop.eligible_orders, eligible, touched)
 
 
 def effectiveness_report(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -57,6 +56,13 @@ def effectiveness_report(spark: SparkSession, data_dir: str, **options) -> DataF
     return tables["batch_summary"]
 
 
+def daily_insight_review(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Write the morning review's six insight tables, and return all their findings, ranked and with advice."""
+    shop = Shop(spark, data_dir, **options)
+    label = str(shop.run_date)
+    return reports.insight_review(shop.ledger, shop.eligible_orders, label, shop.output.root, shop.rules)["review"]
+
+
 def recent_effectiveness(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The morning review: every batch, and the total, scored against only the orders of the daily extract."""
     shop = Shop(spark, data_dir, **options)
@@ -110,8 +116,7 @@ def attribution_window_sweep(
 
 def non_converters(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The sends to people who never converted in any batch."""
-    shop = Shop(spark, data_dir, **options)
-    return attribution.non_converters(shop.sends, shop.credited)
+    return attribution.non_converters(pin_as_table(Shop(spark, data_dir, **options).credited))
 
 
 def unconverted_sends(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -150,3 +155,9 @@ def rolling_cvr_trend(spark: SparkSession, data_dir: str, **options) -> DataFram
 def message_fatigue(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Whether a person's second, third and later reminders convert worse than the first."""
     return metrics.message_fatigue(Shop(spark, data_dir, **options).credited)
+
+
+def holdout_trial_report(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Write and return how many buyers and how much revenue the trial's messages caused, and how certain that is."""
+    shop = Shop(spark, data_dir, **options)
+    return shop.output.write("trial_report", trial.trial_report(shop.trial_outcomes))

@@ -221,3 +221,51 @@ FROM (SELECT *, row_number() OVER in_time AS message_no, sum(hits) OVER in_time
       FROM ({DATED_OUTCOMES}) WHERE {filled("phone")} IS NOT NULL
       WINDOW in_time AS (PARTITION BY {filled("phone")} ORDER BY batch_date, seq))
 GROUP BY ALL"""
+
+DAILY_INSIGHT_REVIEW = f"""
+WITH findings(topic, segment, sub_segment, percentage, advice) AS MATERIALIZED (
+    SELECT if(is_total, 'overall', 'batch'), batch, NULL::VARCHAR, cvr, rating FROM ({BATCH_RATINGS})
+    UNION ALL SELECT segment_by, segment, NULL, cvr, NULL FROM ({SEGMENT_CVR})
+    UNION ALL SELECT 'timing', days_to_convert::VARCHAR, NULL, conversion_share, NULL FROM ({CONVERSION_TIMING})
+    UNION ALL SELECT 'revenue', customer_value, NULL, revenue_share, NULL FROM ({VALUE_BREAKDOWN})
+    UNION ALL SELECT 'non_converters', tier, customer_value, non_converter_share, NULL FROM ({NON_CONVERTER_PROFILE})
+    UNION ALL SELECT 'signal', flag, NULL, observed,
+                     CASE WHEN NOT raised THEN NULL WHEN flag = 'tier_a_high' THEN 'lower_tier_a'
+                          WHEN flag = 'tier_c_near_zero' THEN 'raise_tier_c'
+                          WHEN flag = 'same_day_dominant' THEN 'send_earlier'
+                          WHEN flag = 'late_days_dominant' THEN 'follow_up' ELSE 'vip_offers' END
+              FROM ({RECOMMENDATION_FLAGS}))
+SELECT * EXCLUDE (advice),
+       CASE WHEN percentage IS NOT NULL THEN 1 + (
+           SELECT count(*) FROM findings other WHERE other.topic = own.topic AND other.percentage > own.percentage)
+       END AS topic_rank, advice
+FROM findings own"""
+
+HOLDOUT_TRIAL_REPORT = f"""
+WITH outcomes AS (
+    SELECT trial_id, tier, customer_value, held_out, least(count(order_id), 1) AS ordered,
+           {total("amount")}::DOUBLE AS revenue
+    FROM (FROM trial_candidates WHERE held_out IS NOT NULL) drawn
+    LEFT JOIN ({eligible("trial_orders")})
+        ON email_key = {key("drawn.email")} AND order_date - trial_date BETWEEN 0 AND 3
+    GROUP BY ALL),
+sides AS (
+    SELECT segment_by, segment, held_out, count(*) AS size, avg(ordered) AS buyers, var_samp(ordered) AS buyers_var,
+           avg(revenue) AS takings, var_samp(revenue) AS takings_var
+    FROM (SELECT 'tier' AS segment_by, tier AS segment, * FROM outcomes
+          UNION ALL SELECT 'customer_value', customer_value, * FROM outcomes
+          UNION ALL SELECT 'all', 'all', * FROM outcomes)
+    WHERE segment IS NOT NULL GROUP BY ALL),
+compared AS (
+    SELECT segment_by, segment, coalesce(sent.size, 0) AS messaged_rows, coalesce(held.size, 0) AS held_out_rows,
+           if(sent.size > 1 AND held.size > 1, sent.buyers - held.buyers, NULL) AS order_lift,
+           sqrt(sent.buyers_var / sent.size + held.buyers_var / held.size) AS order_error,
+           if(sent.size > 1 AND held.size > 1, sent.takings - held.takings, NULL) AS revenue_lift,
+           sqrt(sent.takings_var / sent.size + held.takings_var / held.size) AS revenue_error
+    FROM (SELECT segment_by, segment FROM sides UNION SELECT 'all', 'all')
+    LEFT JOIN (FROM sides WHERE NOT held_out) sent USING (segment_by, segment)
+    LEFT JOIN (FROM sides WHERE held_out) held USING (segment_by, segment))
+SELECT *, order_lift * messaged_rows AS extra_buyers, revenue_lift * messaged_rows AS extra_revenue,
+       CASE WHEN order_lift > 1.96 * order_error THEN 'helps' WHEN order_lift < -1.96 * order_error THEN 'harms'
+            ELSE 'unclear' END AS verdict
+FROM compared"""

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwake.operators import events, exports, quality
-from cartwake.operators.versions import distinct_dates
 from cartwake.plans import ingest
 from cartwake.plans.merges import CustomerHistory, StoredOrders
 from cartwake.queries.shop import Shop
@@ -88,23 +87,19 @@ def merge_order_updates(spark: SparkSession, data_dir: str, **options) -> DataFr
     """Store the order list, upsert the update log in two deliveries, and return every order's latest image."""
     shop = Shop(spark, data_dir, **options)
     orders = StoredOrders(spark, shop.output.path("orders"))
-    orders.create(shop.table("shop_orders"))
+    orders.take_list(shop.table("shop_orders"))
     updates = shop.table("order_updates")
     middle = updates.selectExpr("nvl(min(update_id) DIV 2 + max(update_id) DIV 2, 0)").first()[0]
     orders.merge(updates.where(F.col("update_id") <= middle))
     orders.merge(updates.where(F.col("update_id") > middle))
-    return orders.read().drop("updated_at")
+    return orders.read().drop("updated_at", "order_day")
 
 
 def merge_customer_history(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Store the customer history of the earlier snapshots, merge the newest one into it, and return all versions."""
+    """Merge the snapshots that the stored customer history has not seen yet, and return all versions."""
     shop = Shop(spark, data_dir, **options)
-    snapshots = shop.table("customer_snapshots")
-    dates = distinct_dates(snapshots, "snapshot_date")
     history = CustomerHistory(spark, shop.output.path("customer_history"), shop.rules)
-    history.create(snapshots, dates[:-1])
-    if dates:
-        history.merge(snapshots, dates[-1])
+    history.catch_up(shop.table("customer_snapshots"))
     return history.read()
 
 

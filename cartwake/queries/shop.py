@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property, partial
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cartwake.config import DEFAULT_RULES, Rules
 from cartwake.operators import activity, attribution, audience, backfill, customers, ledger, opt_outs, orders, targeting
+from cartwake.operators.trial import trial_outcomes
 from cartwake.plans.broadcast import Contacts, screen
 from cartwake.plans.screening import Screening
 from cartwake.runtime import concurrently, scratch_folder
@@ -20,6 +22,8 @@ from cartwake.sources.ledger_store import StoredLedger
 from cartwake.sources.sinks import OutputFolder
 from cartwake.sources.tables import empty_table, read_as_stored, read_table, require_input, table_path
 
+log = logging.getLogger(__name__)
+
 DEFAULT_RUN_DATE = date(2024, 1, 16)
 
 
@@ -27,7 +31,8 @@ DEFAULT_RUN_DATE = date(2024, 1, 16)
 class Shop:
     """The inputs in `data_dir`, one `<name>.parquet` each, as seen on `run_date`.
 
-    Queries that write do so under `output_dir`, or else in a new scratch folder.
+    Queries that write do so under `output_dir`, which also holds the batches of earlier runs. Without it they are trial
+    runs in a new scratch folder: they see no earlier run, and no later run sees them.
     """
 
     spark: SparkSession
@@ -58,21 +63,25 @@ class Shop:
         """The snapshots, the opt-out lists and the further inputs named, as stored."""
         return Contacts(**self.all_as_stored("customer_snapshots", "opt_out_lists", *also))
 
-    def screening(self, *also: str) -> Screening:
+    def screening(self, *also: str, shared: bool = False) -> Screening:
         """The run date's selection for a report. `also` may name 'member_profiles' and 'shop_orders'."""
         contacts = Contacts(**{name: self.table(name) for name in ("customer_snapshots", "opt_out_lists", *also)})
-        return screen(self.activity, contacts, self.ledger, self.run_date, self.rules)
+        return screen(self.activity, contacts, self.ledger, self.run_date, self.rules, shared)
 
     @cached_property
     def output(self) -> OutputFolder:
         """Where results are written."""
-        return OutputFolder(self.spark, self.output_dir or scratch_folder(self.spark, "output"))
+        if self.output_dir:
+            return OutputFolder(self.spark, self.output_dir)
+        scratch = scratch_folder(self.spark, "output")
+        log.warning("no output_dir was given: this is a trial run as of %s, written to %s", self.run_date, scratch)
+        return OutputFolder(self.spark, scratch)
 
     @cached_property
-    def send_log(self) -> DataFrame:
-        """The raw ledger for jobs that send. It is checked, since a missing column would lift every cooldown."""
+    def send_log(self) -> DataFrame | None:
+        """The raw log, if any, for jobs that send. It is checked, since a missing column would lift every cooldown."""
         stored = self.as_stored("send_ledger")
-        return self.table("send_ledger") if stored is None else require_input(stored, "send_ledger", optional=["note"])
+        return None if stored is None else require_input(stored, "send_ledger", optional=["note"])
 
     @cached_property
     def ledger_store(self) -> StoredLedger:
@@ -101,8 +110,11 @@ class Shop:
 
     @cached_property
     def ledger(self) -> DataFrame:
-        """The typed send ledger."""
-        return ledger.type_ledger(self.table("send_ledger"))
+        """The typed send log, followed by the batches that were recorded before the run date."""
+        if not self.output_dir:
+            return ledger.type_ledger(self.table("send_ledger"))
+        has_log = exists(self.spark, table_path(self.data_dir, "send_ledger"))
+        return self.ledger_store.read(self.run_date, self.table("send_ledger") if has_log else None)
 
     @cached_property
     def opt_outs(self) -> DataFrame:
@@ -143,3 +155,10 @@ class Shop:
     def candidate_orders(self) -> DataFrame:
         """The candidates with what they ordered in their window."""
         return targeting.with_window_orders(self.candidates, self.eligible_orders, self.rules)
+
+    @cached_property
+    def trial_outcomes(self) -> DataFrame:
+        """The rows of the holdout trial with what they ordered in their window."""
+        typed = orders.type_orders(self.table("trial_orders"))
+        eligible = orders.eligible_orders(typed, self.table("test_accounts"), self.rules)
+        return trial_outcomes(self.table("trial_candidates"), eligible, self.rules)

@@ -9,24 +9,40 @@ from cartwake.queries.shop import Shop
 from cartwake.streaming.activity import ExportIngest, NewMemberAlerts, RollingIntent
 from cartwake.streaming.attribution import BatchScoreboard, EmailAttribution
 from cartwake.streaming.broadcast import CooldownState, DailyBroadcast, SameDaySuppression
-from cartwake.streaming.replay import Feed, in_date_order, replay, scattered_by
+from cartwake.streaming.job import StandingJob
+from cartwake.streaming.replay import (
+    Feed,
+    in_date_order,
+    replay,
+    require_past_unchanged,
+    require_unchanged,
+    scattered_by,
+)
 
 
 def _in_any_order(shop: Shop, name: str, unit: str) -> Feed:
     return Feed(name, shop.table(name), scattered_by(unit))
 
 
+def _require_same_past(job: StandingJob, shop: Shop, **dated_by: str) -> None:
+    """Raise if a version of the named inputs has changed for days whose activity was already replayed."""
+    last_export = shop.table("visitor_activity").selectExpr("max(export_date)").first()[0]
+    for name, column in dated_by.items():
+        require_past_unchanged(job, name, shop.table(name), column, last_export)
+
+
 def stream_export_ingest(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Ingest the export files as they land, and return each day's file, row and tier counts."""
     shop = Shop(spark, data_dir, **options)
     job = ExportIngest(spark, shop.output.path("export_ingest"), shop.rules)
-    return replay(job, _in_any_order(shop, "export_lines", "file_name"))
+    return replay(job, Feed("export_lines", shop.table("export_lines"), scattered_by("file_name"), whole="file_name"))
 
 
 def stream_new_member_alerts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """One alert per tiered member whom the snapshot did not know, kept current as activity arrives."""
     shop = Shop(spark, data_dir, **options)
     job = NewMemberAlerts(spark, shop.output.path("new_member_alerts"), shop.table("customer_snapshots"), shop.rules)
+    _require_same_past(job, shop, customer_snapshots="snapshot_date")
     return replay(job, _in_any_order(shop, "visitor_activity", "row_id"))
 
 
@@ -49,7 +65,8 @@ def stream_daily_broadcast(spark: SparkSession, data_dir: str, **options) -> Dat
     shop = Shop(spark, data_dir, **options)
     snapshots, lists, raw = map(shop.table, ("customer_snapshots", "opt_out_lists", "visitor_activity"))
     job = DailyBroadcast(spark, shop.output.path("daily_broadcast"), snapshots, lists, shop.rules)
-    return replay(job, Feed("visitor_activity", raw, in_date_order(raw, "export_date")))
+    _require_same_past(job, shop, customer_snapshots="snapshot_date", opt_out_lists="list_date")
+    return replay(job, Feed("visitor_activity", raw, in_date_order(raw, "export_date"), whole="export_date"))
 
 
 def stream_same_day_suppression(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -64,6 +81,7 @@ def stream_email_attribution(spark: SparkSession, data_dir: str, **options) -> D
     """Conversions reported live, by pairing the stream of sends with the stream of orders on email."""
     shop = Shop(spark, data_dir, **options)
     job = EmailAttribution(spark, shop.output.path("email_attribution"), shop.table("test_accounts"), shop.rules)
+    require_unchanged(job, "test_accounts", shop.table("test_accounts"))
     return replay(job, _in_any_order(shop, "send_ledger", "seq"), _in_any_order(shop, "shop_orders", "order_id"))
 
 

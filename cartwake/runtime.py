@@ -5,17 +5,20 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from cartwake.sources.filesystem import temporary_folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-def on_one_machine(spark: SparkSession) -> bool:
+def _on_one_machine(spark: SparkSession) -> bool:
     """Whether the session runs all its tasks in its own process."""
     return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
 
@@ -29,7 +32,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     root = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if not root:
-        if not on_one_machine(spark):
+        if not _on_one_machine(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="cartwake-")
     if not in_use:
@@ -54,9 +57,19 @@ def pin_as_table(rows: DataFrame) -> DataFrame:
     Use it for whatever is joined afterwards. A checkpoint inherits the size that was estimated for its plan, and in a
     loop of joins those estimates are multiplied with each other until merely computing them takes hours.
     """
-    path = scratch_folder(rows.sparkSession, "pinned")
+    return _written(rows.sparkSession, rows, scratch_folder(rows.sparkSession, "pinned"))
+
+
+def _written(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function like `pin_as_table` whose tables are removed when the block ends, for jobs that never end."""
+    with temporary_folder(spark, checkpoint_root(spark)) as folder:
+        yield lambda rows: _written(spark, rows, f"{folder}/{uuid.uuid4().hex}")
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

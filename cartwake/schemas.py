@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
+from cartwake.config import Wording
+
 TEXT = T.StringType()
 LONG = T.LongType()
 DOUBLE = T.DoubleType()
@@ -88,6 +90,16 @@ INPUTS = {
     ),
     "test_accounts": layout(account_name=TEXT),
     "events": layout(event_id=LONG, ts=T.TimestampNTZType(), user_id=LONG, event_type=TEXT, value=DOUBLE),
+    "trial_candidates": layout(
+        trial_id=LONG,
+        trial_date=DATE,
+        **text_columns("customer_id", "email", "tier", "customer_value"),
+        event_count=LONG,
+        key_events=LONG,
+        sessions=LONG,
+        held_out=T.BooleanType(),
+    ),
+    "trial_orders": layout(order_id=LONG, **text_columns(*ORDER_COLUMNS)),
 }
 
 CLEAN_EXPORT = layout(
@@ -108,6 +120,14 @@ LEDGER = layout(
     seq=LONG, **text_columns(*LEDGER_COLUMNS) | {"send_date": DATE, "cooldown_until": DATE, "event_count": LONG}
 )
 ORDER_EXTRACT = layout(order_date=DATE, customer_name=TEXT, email=TEXT, amount=MONEY)
+RUN_SUMMARY = layout(
+    **dict.fromkeys(["run_date", "activity_from", "activity_to", "snapshot_date"], DATE),
+    is_stale=T.BooleanType(),
+    **dict.fromkeys(["activity_rows", "tier_a", "tier_b", "tier_c", "unmatched_ids"], LONG),
+    **dict.fromkeys(["matched_with_phone", "new_members", "candidates"], LONG),
+    **dict.fromkeys(["excluded_cooldown", "excluded_opt_out", "excluded_duplicate", "audience_size"], LONG),
+    **dict.fromkeys(["excluded_same_day", "final_size"], LONG),
+)
 
 # The Chinese headers of the customer report and of the send log, with the columns they stand for.
 CUSTOMER_HEADERS = {
@@ -142,3 +162,21 @@ VALUE_CLASS_LABELS = {
     "一般客戶": "regular",
     "潛在新客": "prospect",
 }
+# The review list and the send log in Chinese: the review list's further headers, and the message for each class.
+CHINESE_WORDING = Wording(
+    headers={
+        **{name: header for header, name in LEDGER_HEADERS.items()},
+        "key_events": "GA4_關鍵事件數",
+        "sessions": "GA4_工作階段",
+        "order_count": "總訂單數",
+        "message_type": "建議訊息類型",
+    },
+    value_labels={name: label for label, name in VALUE_CLASS_LABELS.items()},
+    messages={
+        "vip": "VIP關懷問候 + 專屬優惠",
+        "key": "VIP關懷問候 + 專屬優惠",
+        "active": "新品推薦 + 回購優惠",
+        "regular": "產品推薦 + 滿額免運",
+        "prospect": "品牌介紹 + 首購優惠碼",
+    },
+)

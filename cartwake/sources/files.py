@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwake import schemas
+from cartwake.config import Wording
 from cartwake.functions import non_blank, parse_amount, parse_date
 from cartwake.operators.joins import broadcast_if_small, lookup
 from cartwake.operators.ranking import first_per_key, running_total
@@ -118,13 +119,25 @@ def read_customer_csv(spark: SparkSession, path: str, snapshot_date: date, line_
     return report.select("customer_row", F.lit(snapshot_date).alias("snapshot_date"), *columns)
 
 
-def read_ledger_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
-    """A send log, with English or Chinese headers, as `send_ledger`. `seq` is each row's place in the files.
+def _names_by_text(texts: Mapping[str, str]) -> dict[str, str]:
+    return {text: name for name, text in texts.items()}
+
+
+def read_ledger_csv(
+    spark: SparkSession, path: str, line_breaks: bool = True, wording: Wording = Wording()
+) -> DataFrame:
+    """A send log, with English, Chinese or the wording's headers, as `send_ledger`. `seq` is each row's place.
 
     Columns that the files lack are left out, so that each job can decide whether it may do without them.
     """
-    columns = schemas.LEDGER_COLUMNS
-    return _read_headed_csv(spark, path, "seq", columns, schemas.LEDGER_HEADERS, set(columns) - {"phone"}, line_breaks)
+    columns, aliases = schemas.LEDGER_COLUMNS, schemas.LEDGER_HEADERS | _names_by_text(wording.headers)
+    return _read_headed_csv(spark, path, "seq", columns, aliases, set(columns) - {"phone"}, line_breaks)
+
+
+def read_staff_log(spark: SparkSession, path: str, wording: Wording = Wording()) -> DataFrame:
+    """`read_ledger_csv` with the staff's class labels read as classes, so that reports group old and new entries."""
+    classes = schemas.VALUE_CLASS_LABELS | _names_by_text(wording.value_labels)
+    return read_ledger_csv(spark, path, wording=wording).replace(classes, subset="customer_value")
 
 
 def read_orders_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
@@ -164,6 +177,12 @@ def read_order_extract(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.ORDER_EXTRACT).options(**CSV_DIALECT).csv(path)
 
 
+def read_review_list(spark: SparkSession, path: str, wording: Wording = Wording()) -> DataFrame:
+    """Review files as staff will read them, with each record's `list_order`. The cells keep their wording."""
+    listed = _read_headed_csv(spark, path, "list_order", schemas.REVIEW_COLUMNS, _names_by_text(wording.headers))
+    return listed.withColumns({name: F.col(name).cast("long") for name in ("event_count", "key_events", "sessions")})
+
+
 def read_upload_list(spark: SparkSession, path: str) -> DataFrame:
     """Upload files as the messaging platform will take them, with each record's `upload_order`."""
     return _read_headed_csv(spark, path, "upload_order", UPLOAD_COLUMNS, line_breaks=False)

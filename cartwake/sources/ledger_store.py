@@ -6,48 +6,112 @@ from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cartwake.config import DEFAULT_RULES, Rules
-from cartwake.operators.ledger import send_records, type_ledger
-from cartwake.schemas import LEDGER
+from cartwake.functions import batch_label
+from cartwake.operators.fingerprints import fingerprint
+from cartwake.operators.ledger import all_columns, send_records, type_ledger
+from cartwake.schemas import LEDGER, layout, text_columns
 from cartwake.sources.stored import PartedTable
-from cartwake.sources.tables import InputError
+from cartwake.sources.tables import InputError, empty_table
 
-# Part names sort in the order in which the entries were made.
-_IMPORTED = "imported"
-_RUN = "run-"
+_IMPORTED, _RUN, _SKIPPED = "imported", "run-", "skipped-"
+
+# Typing loses what these cells said, so entries of the log keep their text beside them.
+_TYPED = ("send_date", "cooldown_until", "event_count")
+_ENTRY = T.StructType([*LEDGER, *layout(as_written=layout(**text_columns(*_TYPED)))])
+
+# An entry that blocks a phone on a day on which a run messaged it can only be that run's own entry, handed back.
+_HANDED_BACK = """log.phone = run.phone AND log.batch = run.batch AND log.send_date = run.send_date
+                  AND log.cooldown_until >= log.send_date"""
+
+
+def _entries_of(send_log: DataFrame) -> DataFrame:
+    return type_ledger(send_log, as_written=F.struct(*_TYPED))
+
+
+def _as_text(entries: DataFrame) -> DataFrame:
+    texts = {name: F.expr(f"if(as_written IS NULL, string({name}), as_written.{name})") for name in _TYPED}
+    return entries.withColumns(texts).select(*LEDGER.names)
 
 
 class StoredLedger:
-    """The imported send log, and one batch for each run since.
+    """The hand-kept send log as last seen, followed by one batch for each run.
 
-    A run's batch is stored apart from all other entries. It can therefore be replaced without rewriting another
-    day, and is never confused with a hand-made entry that has the same date and label. Entries lie in the order of
-    time, so Parquet's statistics let a search for running cooldowns skip all the old ones.
+    A run's batch is stored apart from all other entries, so it can be replaced without rewriting another day. Batches
+    are numbered on from the end of the log as it now stands, which keeps `seq` unique when the log grows. Staff may
+    take the whole ledger as their new log: a run's entry that comes back in it counts once, with their edits.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._table = PartedTable(spark, folder, LEDGER)
+        self._table = PartedTable(spark, folder, _ENTRY)
 
-    def create(self, send_log: DataFrame | None) -> None:
-        """Start a ledger that does not exist yet from a raw, hand-kept log. Without one it starts empty."""
-        if send_log is not None and not self._table.parts():
-            self._table.put(_IMPORTED, type_ledger(send_log))
+    def import_log(self, send_log: DataFrame | None) -> None:
+        """Take a raw, hand-kept log in place of the one imported before, if it differs. None changes nothing."""
+        if send_log is None:
+            return
+        is_first = _IMPORTED not in self._table.parts()
+        if is_first or fingerprint(all_columns(send_log)) != fingerprint(_as_text(self._parts([_IMPORTED]))):
+            self._table.put(_IMPORTED, _entries_of(send_log))
+
+    def _days(self, prefix: str) -> list[date]:
+        names = (name for name in self._table.parts() if name.startswith(prefix))
+        return [date.fromisoformat(name.removeprefix(prefix)) for name in names]
 
     def recorded_days(self) -> list[date]:
         """The run dates whose batch is completely stored, empty batches included."""
-        return [date.fromisoformat(name.removeprefix(_RUN)) for name in self._table.parts() if name != _IMPORTED]
+        return self._days(_RUN)
+
+    def skipped_days(self) -> list[date]:
+        """The days on which it was decided not to send."""
+        return self._days(_SKIPPED)
+
+    def skip(self, day: date) -> None:
+        """Note that nothing is to be sent for the day."""
+        self._table.put(f"{_SKIPPED}{day}", empty_table(self._table.spark, LEDGER))
+
+    def _parts(self, names: Iterable[str]) -> DataFrame:
+        stored = self._table.parts()
+        return self._table.read(stored[name] for name in names if name in stored)
+
+    def _runs(self, days: Iterable[date]) -> DataFrame:
+        return self._parts(f"{_RUN}{day}" for day in days).alias("run")
+
+    def _entries(self, before: date = date.max, send_log: DataFrame | None = None) -> DataFrame:
+        """The log and the batches before a date, each entry once. A given log stands in for the imported one."""
+        log = (self._parts([_IMPORTED]) if send_log is None else _entries_of(send_log)).alias("log")
+        recorded = self.recorded_days()
+        earlier, later = [day for day in recorded if day < before], [day for day in recorded if day >= before]
+        if later:
+            log = log.join(self._runs(later), F.expr(_HANDED_BACK), "left_anti")
+        if not earlier:
+            return log
+
+        runs = self._runs(earlier).join(log, F.expr(_HANDED_BACK), "left_anti")
+        last_seq, shifts = log.selectExpr("nvl(max(seq), 0)").first()[0], dict.fromkeys(earlier, 0)
+        for day, first, last in sorted(runs.groupBy("send_date").agg(F.min("seq"), F.max("seq")).collect()):
+            shifts[day] = last_seq + 1 - first
+            last_seq = last + shifts[day]
+        shift_of_day = ", ".join(f"DATE '{day}', {shift}L" for day, shift in shifts.items())
+        return log.union(runs.withColumn("seq", F.expr(f"seq + map({shift_of_day})[send_date]")))
+
+    def read(self, before: date = date.max, send_log: DataFrame | None = None) -> DataFrame:
+        """The typed ledger, without the batches from a date on. A given raw log stands in for the imported one."""
+        return self._entries(before, send_log).select(*LEDGER.names)
+
+    def as_send_log(self) -> DataFrame:
+        """The whole ledger as a raw log, in which imported entries read exactly as they were written."""
+        return _as_text(self._entries())
 
     def batches(self, run_dates: Iterable[date]) -> DataFrame:
         """The entries that the runs of these dates added."""
-        wanted = {f"{_RUN}{run_date}" for run_date in run_dates}
-        return self._table.read(path for name, path in self._table.parts().items() if name in wanted)
-
-    def read(self) -> DataFrame:
-        """The whole ledger."""
-        return self._table.read()
+        run_dates = list(run_dates)
+        entries = self.read().where(F.col("send_date").isin(run_dates)).alias("log")
+        return entries.join(self._runs(run_dates), F.expr(_HANDED_BACK), "left_semi")
 
-    def before_run(self, run_date: date) -> DataFrame:
+    def before_run(self, run_date: date, send_log: DataFrame | None = None) -> DataFrame:
         """The ledger as the run of that date finds it: without the run's own batch or later ones.
 
         A day that was passed over cannot be run afterwards, as the later lists were made without its cooldowns.
@@ -55,14 +119,21 @@ class StoredLedger:
         recorded = self.recorded_days()
         if run_date not in recorded and any(day > run_date for day in recorded):
             raise InputError(f"{run_date} was passed over: the ledger has moved on to {recorded[-1]}")
-        return self._table.read_before(f"{_RUN}{run_date}")
+        return self.read(run_date, send_log)
 
     def record(self, audience: DataFrame, run_date: date, rules: Rules = DEFAULT_RULES) -> None:
-        """Store a prioritised audience as the batch of the run date, in place of any earlier recording of that run."""
-        last_seq = self.before_run(run_date).selectExpr("nvl(max(seq), 0)").first()[0]
+        """Store a prioritised audience as the batch of the run date, in place of any earlier recording of that run.
+
+        Refuses a label that the same day of another year has, since a batch is dated by its first entry and the new
+        sends would be credited with nothing. Refuses to enlarge a batch after later ones were sent without it.
+        """
+        same_label = F.col("batch") == batch_label(F.lit(run_date), rules.batch_date_format)
+        anniversary = F.expr(f"date_format(send_date, 'MMdd') = '{run_date:%m%d}' AND send_date != DATE '{run_date}'")
+        clash = F.when(same_label & anniversary, F.col("send_date"))
+        last_seq, taken_on = self.before_run(run_date).agg(F.max("seq"), F.max(clash)).first()
+        if taken_on:
+            raise InputError(f"the batch label of {run_date} was used on {taken_on}: add the year to batch_date_format")
         later_days = [day for day in self.recorded_days() if day > run_date]
-        if later_days:
-            first_taken = self.batches(later_days).selectExpr("min(seq)").first()[0]
-            if first_taken is not None and last_seq + audience.count() >= first_taken:
-                raise InputError(f"the batch of {run_date} does not fit before those already recorded for later days")
-        self._table.put(f"{_RUN}{run_date}", send_records(audience, run_date, last_seq, rules))
+        if later_days and audience.count() > self._runs([run_date]).count() and not self._runs(later_days).isEmpty():
+            raise InputError(f"the batch of {run_date} does not fit before those already recorded for later days")
+        self._table.put(f"{_RUN}{run_date}", send_records(audience, run_date, last_seq or 0, rules))

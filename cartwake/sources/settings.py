@@ -7,7 +7,7 @@ from dataclasses import asdict
 
 from pyspark.sql import SparkSession
 
-from cartwake.config import Rules
+from cartwake.config import Rules, Wording
 from cartwake.operators.tabulate import grid
 from cartwake.sources.sinks import OutputFolder
 
@@ -23,4 +23,5 @@ def read_rules(spark: SparkSession, path: str) -> Rules:
     """The rules in a JSON object with any of the fields of `Rules`. The others keep their defaults."""
     (text,) = spark.read.text(path, wholetext=True).first()
     settings = json.loads(text)
+    settings["wording"] = Wording(**settings.get("wording", {}))
     return Rules(**{name: tuple(value) if isinstance(value, list) else value for name, value in settings.items()})

@@ -6,20 +6,58 @@ complete. A table takes one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import json
+import uuid
+from bisect import bisect_left
+from collections.abc import Collection, Iterable, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartwake.operators.ranking import first_per_key
+from cartwake.operators.versions import on_days
 from cartwake.schemas import layout
-from cartwake.sources.filesystem import find
+from cartwake.sources.filesystem import exists, find, read_bytes, rename, write_bytes
 from cartwake.sources.tables import empty_table
 
 _FULL_COPY = "full"
 
 
+class StoredNote:
+    """A small JSON value that a job remembers between runs. Each version is a numbered file that appears at once."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark = spark
+        self._folder = folder
+
+    def _path(self, number: int) -> str:
+        return f"{self._folder}/{number:09d}.json"
+
+    def _versions(self) -> int:
+        """How many there are, found by halving, since listing them would take ever longer."""
+
+        def is_free(number: int) -> bool:
+            return not exists(self._spark, self._path(number))
+
+        bound = 1
+        while not is_free(bound - 1):
+            bound *= 2
+        return bisect_left(range(bound - 1), True, bound // 2, key=is_free)
+
+    def get(self, default: Any = None) -> Any:
+        """The latest value."""
+        versions = self._versions()
+        return json.loads(read_bytes(self._spark, self._path(versions - 1))) if versions else default
+
+    def put(self, value: Any) -> None:
+        """Make `value` the latest."""
+        draft = f"{self._folder}/draft-{uuid.uuid4().hex}"
+        write_bytes(self._spark, draft, json.dumps(value).encode())
+        rename(self._spark, draft, self._path(self._versions()))
+
+
 class PartedTable:
     """A table made of named parts, such as one per day or per micro-batch. Putting a part again supersedes it."""
 
@@ -33,18 +71,13 @@ class PartedTable:
         markers = (marker.split("/") for marker in find(self.spark, self.folder, "*/*/_SUCCESS"))
         return {name: f"{self.folder}/{name}/{attempt}" for name, attempt, _ in markers}
 
-    def put(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Write a part. Until the write is complete, readers see the part as it was."""
+    def put(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
+        """Write a part and return its path. Until the write is complete, readers see the part as it was."""
         attempts = find(self.spark, f"{self.folder}/{name}", "[0-9]*")
-        attempt = int(attempts[-1]) + 1 if attempts else 1
+        path = f"{self.folder}/{name}/{int(attempts[-1]) + 1 if attempts else 1:06d}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.folder}/{name}/{attempt:06d}", partitionBy=partition_by)
-
-    def put_once(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
-        """Write a part unless it is complete already, and return its path."""
-        if name not in self.parts():
-            self.put(name, rows, partition_by)
-        return self.parts()[name]
+        writer.parquet(path, partitionBy=partition_by)
+        return path
 
     def read(self, paths: Iterable[str] | None = None) -> DataFrame:
         """The rows at some of the paths of `parts`, by default all."""
@@ -58,15 +91,73 @@ class PartedTable:
         return self.read(path for part, path in self.parts().items() if part < name)
 
 
+class DatedTable:
+    """A table laid out by a date column, which a standing job changes once per micro-batch.
+
+    A note lists the folders of each day and the last micro-batch that was stored. Reading some days therefore opens
+    only their folders, and a micro-batch that Spark replays is not stored twice. Days are counted from the epoch.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: T.StructType, date_column: str, max_parts: int = 16
+    ) -> None:
+        self._files = PartedTable(spark, f"{folder}/batches", schema)
+        self._note = StoredNote(spark, f"{folder}/contents")
+        self._date_column = date_column
+        self._max_parts = max_parts
+
+    def _contents(self) -> dict[str, Any]:
+        return self._note.get({"batch_id": -1, "days": {}})
+
+    def _read(self, folders: Iterable[list[str]]) -> DataFrame:
+        return self._files.read(f"{self._files.folder}/{folder}" for of_day in folders for folder in of_day)
+
+    def read(self, days: Collection[int] | None = None) -> DataFrame:
+        """The rows of some days, by default of all."""
+        folders = self._contents()["days"]
+        if days is None:
+            return self._read(folders.values())
+        return self._read(folders.get(f"day={day}", []) for day in days).where(on_days(self._date_column, days))
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add rows. A day that has reached `max_parts` folders is rewritten as one along with them."""
+        folders = self._contents()["days"]
+        crowded = {day for day in folders if len(folders[day]) >= self._max_parts}
+        folded = self._read(folders[day] for day in crowded)
+        self._store(rows.select(*folded.columns).union(folded), batch_id, crowded)
+
+    def replace_days(self, rows: DataFrame, batch_id: int) -> None:
+        """Make `rows` all there is of the days that occur in them."""
+        self._store(rows.select(*self._files.schema.names), batch_id, self._contents()["days"])
+
+    def _store(self, rows: DataFrame, batch_id: int, superseding: Collection[str]) -> None:
+        contents = self._contents()
+        if batch_id <= contents["batch_id"]:
+            return
+        dated = rows.withColumn("day", F.unix_date(self._date_column)).hint("rebalance", "day")
+        path, folders = self._files.put(f"{batch_id:09d}", dated, "day"), contents["days"]
+        for day in find(self._files.spark, path, "day=*"):
+            kept = [] if day in superseding else folders.get(day, [])
+            folders[day] = [*kept, f"{path}/{day}".removeprefix(f"{self._files.folder}/")]
+        self._note.put({"batch_id": batch_id, "days": folders})
+
+
 class KeyedTable:
     """A table with one row per non-null key, kept as a full copy plus the changes since.
 
     An upsert writes only the rows that changed. After `max_changes` upserts the table is folded into the full copy
-    of a new generation, which keeps reads cheap. Only the newest complete generation is ever read.
+    of a new generation, which keeps reads cheap. Only the newest complete generation is ever read. Full copies are
+    `sorted_by` some columns, so that a filter on the first of them skips most files.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: T.StructType, key: Sequence[str], max_changes: int = 32
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: T.StructType,
+        key: Sequence[str],
+        max_changes: int = 32,
+        sorted_by: Sequence[str] = (),
     ) -> None:
         self._spark = spark
         self._folder = folder
@@ -74,6 +165,7 @@ class KeyedTable:
         self._columns = schema.names
         self._key = list(key)
         self._max_changes = max_changes
+        self._sorted_by = sorted_by
 
     def exists(self) -> bool:
         """Whether anything was ever stored, even if it had no rows."""
@@ -95,7 +187,18 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        self._generation(ahead=1).put(_FULL_COPY, rows.selectExpr(*self._columns))
+        rows = rows.selectExpr(*self._columns)
+        self._generation(ahead=1).put(_FULL_COPY, rows.orderBy(*self._sorted_by) if self._sorted_by else rows)
+
+    def sync(self, rows: DataFrame) -> None:
+        """Make `rows` the whole table, writing only what differs from the stored ones."""
+        if not self.exists():
+            self.replace(rows)
+            return
+        old = self.read().select(*self._key, F.struct(*self._columns).alias("old"))
+        new = rows.select(*self._key, F.struct(*self._columns).alias("new"))
+        differing = old.join(new, self._key, "full").where("NOT old <=> new")
+        self.upsert(differing.selectExpr("inline(array(nvl(new, old)))", "new IS NULL AS _gone"), removed="_gone")
 
     def upsert(self, rows: DataFrame, removed: str = "false") -> None:
         """Insert or replace `rows`, one per key. Where the SQL condition `removed` holds, the key is taken out."""

@@ -11,14 +11,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from cartwake.config import DEFAULT_RULES, Rules
 from cartwake.operators import activity, events, exports
 from cartwake.operators.customers import strip_ids
-from cartwake.operators.versions import distinct_dates, version_in_force
-from cartwake.runtime import concurrently
+from cartwake.operators.tabulate import for_each
+from cartwake.operators.versions import date_in_force, day_numbers, distinct_dates, version_in_force
+from cartwake.runtime import concurrently, temporary_tables
 from cartwake.schemas import CLEAN_EXPORT, DATE, LONG, TEXT, layout
 from cartwake.sources.files import locate_text, number_lines
-from cartwake.sources.stored import KeyedTable, PartedTable
-from cartwake.streaming.job import StandingJob, part_name
-
-_SECONDS_PER_DAY = 24 * 60 * 60
+from cartwake.sources.stored import DatedTable, KeyedTable
+from cartwake.streaming.job import StandingJob
 
 
 def watch_export_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,34 +35,37 @@ class ExportIngest(StandingJob):
     _COUNTS = ("raw_rows", "valid_rows", *activity.TIER_COUNT_COLUMNS)
 
     @cached_property
-    def activity(self) -> PartedTable:
-        """The clean rows of all files so far."""
-        return PartedTable(self.spark, f"{self.folder}/activity", CLEAN_EXPORT)
+    def activity(self) -> DatedTable:
+        """The clean rows of all files so far, by export date."""
+        return DatedTable(self.spark, f"{self.folder}/activity", CLEAN_EXPORT, "export_date")
 
     @cached_property
-    def _file_counts(self) -> PartedTable:
+    def _file_counts(self) -> DatedTable:
         schema = layout(export_date=DATE, file_name=TEXT, **dict.fromkeys(self._COUNTS, LONG))
-        return PartedTable(self.spark, f"{self.folder}/file_counts", schema)
+        return DatedTable(self.spark, f"{self.folder}/file_counts", schema, "export_date")
 
     def _writer(self, lines: DataFrame) -> DataStreamWriter:
         return lines.writeStream.foreachBatch(self.ingest)
 
     def ingest(self, lines: DataFrame, batch_id: int) -> None:
-        """Store the clean rows and the counts of one micro-batch of whole files."""
+        """Store the clean rows and the counts of one micro-batch of whole files. Each line is parsed once."""
         marked = exports.mark_records(lines if "line_no" in lines.columns else number_lines(lines))
-        clean = activity.clean_activity(exports.records_of(marked), self.rules)
-        counts = (
-            activity.grade_rows(marked, self.rules)
-            .withColumn("tier", F.expr("if(is_record, tier, NULL)"))
-            .groupBy("export_date", "file_name")
-            .agg(
-                F.expr("count_if(is_record) AS raw_rows"),
-                F.expr("count_if(is_record AND is_member) AS valid_rows"),
-                *activity.rows_per_tier(),
+        with temporary_tables(self.spark) as keep:
+            graded = keep(activity.grade_rows(marked, self.rules))
+            counts = (
+                graded.withColumn("tier", F.expr("if(is_record, tier, NULL)"))
+                .groupBy("export_date", "file_name")
+                .agg(
+                    F.expr("count_if(is_record) AS raw_rows"),
+                    F.expr("count_if(is_record AND is_member) AS valid_rows"),
+                    *activity.rows_per_tier(),
+                )
+            )
+            concurrently(
+                self.spark,
+                lambda: self.activity.append(graded.where("is_record AND is_member"), batch_id),
+                lambda: self._file_counts.append(counts, batch_id),
             )
-        )
-        part = part_name(batch_id)
-        concurrently(self.spark, lambda: self.activity.put(part, clean), lambda: self._file_counts.put(part, counts))
 
     def result(self) -> DataFrame:
         """Per export date: its files, records, valid rows and the rows of each tier."""
@@ -83,27 +85,33 @@ class NewMemberAlerts(StandingJob):
 
     def __init__(self, spark: SparkSession, folder: str, snapshots: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
         super().__init__(spark, folder, rules)
-        self._known = strip_ids(snapshots).selectExpr("snapshot_date", "customer_id AS user_id").distinct()
-        self._snapshot_in_force = version_in_force("export_date", distinct_dates(snapshots, "snapshot_date"))
+        self._snapshots = snapshots
+        self._snapshot_dates = distinct_dates(snapshots, "snapshot_date")
         self._alerts = KeyedTable(spark, f"{folder}/alerts", self._SCHEMA, ["user_id"])
 
     def _writer(self, raw: DataFrame) -> DataStreamWriter:
         tiered = activity.classify_intent(activity.clean_activity(raw, self.rules), self.rules)
         return tiered.select("export_date", "user_id", "tier").writeStream.foreachBatch(self.raise_alerts)
 
-    def raise_alerts(self, tiered: DataFrame, batch_id: int) -> None:
-        """Merge one micro-batch of tiered rows into the alerts. Rows are summed per member before any join."""
-        rows = tiered.withColumn("snapshot_date", self._snapshot_in_force).selectExpr(
+    def unknown_members(self, tiered: DataFrame) -> DataFrame:
+        """The alerts of some tiered rows. Only the snapshots in force are read, and rows are summed before the join."""
+        versions, key = self._snapshot_dates, ["user_id", "snapshot_date"]
+        in_force = {date_in_force(versions, day) for day in distinct_dates(tiered, "export_date")} - {None}
+        snapshots = strip_ids(self._snapshots.where(F.col("snapshot_date").isin(sorted(in_force))))
+        known = snapshots.selectExpr("customer_id AS user_id", "snapshot_date").distinct()
+        rows = tiered.withColumn("snapshot_date", version_in_force("export_date", versions)).selectExpr(
             "*", "export_date AS first_date", "export_date AS last_date", "1L AS alert_rows", "tier AS best_tier"
         )
-        key = ["user_id", "snapshot_date"]
-        unknown = self._summarize(rows, key).join(self._known, key, "left_anti").drop("snapshot_date")
-        merged = self._summarize(
-            unknown.unionByName(self._alerts.read(), allowMissingColumns=True),
-            ["user_id"],
-            f"bool_or(batch_id IS NULL) AND nvl(max(batch_id), -1) < {batch_id} AS has_news",
-        )
-        self._alerts.upsert(merged.where("has_news").withColumn("batch_id", F.lit(batch_id).cast(LONG)))
+        return self._summarize(rows, key).join(known, key, "left_anti").drop("snapshot_date")
+
+    def raise_alerts(self, tiered: DataFrame, batch_id: int) -> None:
+        """Merge one micro-batch of tiered rows into the stored alerts of the same members."""
+        with temporary_tables(self.spark) as keep:
+            unknown = keep(self.unknown_members(keep(tiered)))
+            earlier = self._alerts.read().join(unknown, "user_id", "left_semi")
+            has_news = f"nvl(max(batch_id), -1) < {batch_id} AS has_news"
+            merged = self._summarize(unknown.unionByName(earlier, allowMissingColumns=True), ["user_id"], has_news)
+            self._alerts.upsert(merged.where("has_news").withColumn("batch_id", F.lit(batch_id).cast(LONG)))
 
     @staticmethod
     def _summarize(alerts: DataFrame, key: list[str], *extra: str) -> DataFrame:
@@ -118,37 +126,38 @@ class NewMemberAlerts(StandingJob):
 class RollingIntent(StandingJob):
     """Tiers visitors straight from site events, over windows of whole days that move on daily.
 
-    By default every late event counts, so all windows stay in the state store. With a `lateness` like '7 days', older
-    windows are closed and their state is freed.
+    Counts add up, so each delivery is added to the stored windows of just the dates that it touches. Every late event
+    counts, and nothing is held in a state store.
     """
 
-    _SCHEMA = layout(export_date=DATE, user_id=LONG, event_count=LONG, transactions=LONG, key_events=LONG, tier=TEXT)
+    _COUNTS = ("event_count", "transactions", "key_events")
 
-    def __init__(
-        self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES, lateness: str | None = None
-    ) -> None:
-        super().__init__(spark, folder, rules)
-        self._lateness = lateness
-        self._windows = KeyedTable(spark, f"{folder}/windows", self._SCHEMA, ["export_date", "user_id"])
+    @cached_property
+    def _windows(self) -> DatedTable:
+        schema = layout(export_date=DATE, user_id=LONG, **dict.fromkeys(self._COUNTS, LONG), tier=TEXT)
+        return DatedTable(self.spark, f"{self.folder}/windows", schema, "export_date")
 
     def _writer(self, site_events: DataFrame) -> DataStreamWriter:
-        # Event time is the calendar day counted from the epoch, so no session time zone can shift a window.
-        timed = events.attributable_events(site_events).withColumn(
-            "day", F.expr(f"timestamp_seconds({_SECONDS_PER_DAY}L * unix_date(date(ts)))")
+        needed = events.attributable_events(site_events).selectExpr("user_id", "date(ts) AS day", "event_type")
+        return needed.writeStream.foreachBatch(self.add_events)
+
+    def windows_after(self, daily_counts: DataFrame) -> DataFrame:
+        """All windows of the dates that some counts per visitor and `day` fall into, with those counts added."""
+        reach = range(1, self.rules.activity_days + 1)
+        stored = self._windows.read({day + later for day in day_numbers(daily_counts, "day") for later in reach})
+        added = for_each(daily_counts, days_later=reach).withColumn("export_date", F.expr("day + days_later"))
+        return (
+            added.unionByName(stored, allowMissingColumns=True)
+            .groupBy("user_id", "export_date")
+            .agg(*(F.sum(name).alias(name) for name in self._COUNTS))
+            .withColumn("tier", F.when(F.col("transactions") == 0, activity.intent_tier(self.rules)))
         )
-        if self._lateness:
-            timed = timed.withWatermark("day", self._lateness)
-        windows = (
-            timed.groupBy(F.window("day", f"{self.rules.activity_days} days", "1 day"), "user_id")
-            .agg(*events.event_counts())
-            .withColumns(
-                {
-                    "export_date": F.expr(f"date_from_unix_date(unix_seconds(window.end) DIV {_SECONDS_PER_DAY})"),
-                    "tier": F.when(F.col("transactions") == 0, activity.intent_tier(self.rules)),
-                }
-            )
-        )
-        return windows.writeStream.outputMode("update").foreachBatch(lambda changed, _: self._windows.upsert(changed))
+
+    def add_events(self, site_events: DataFrame, batch_id: int) -> None:
+        """Add one micro-batch to the windows."""
+        with temporary_tables(self.spark) as keep:
+            daily_counts = keep(site_events.groupBy("user_id", "day").agg(*events.event_counts()))
+            self._windows.replace_days(self.windows_after(daily_counts), batch_id)
 
     def result(self) -> DataFrame:
         """One row per export date and visitor, with the window's counts and tier."""

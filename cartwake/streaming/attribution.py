@@ -3,35 +3,36 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from cartwake.config import DEFAULT_RULES, Rules
 from cartwake.functions import match_key
 from cartwake.operators.attribution import credit_sends
+from cartwake.operators.fingerprints import fingerprint
+from cartwake.operators.joins import JoinSide, join_in_tiles
 from cartwake.operators.ledger import type_ledger
 from cartwake.operators.metrics import outcomes_by
 from cartwake.operators.orders import apply_images, eligible_orders, newer_images, old_and_new_images, type_orders
 from cartwake.operators.tabulate import for_each
+from cartwake.operators.versions import day_numbers, on_days
 from cartwake.plans.merges import StoredOrders
-from cartwake.runtime import pin_as_table
+from cartwake.runtime import concurrently, temporary_tables
 from cartwake.schemas import DATE, DOUBLE, LONG, MONEY, MONEY_TOTAL, TEXT, layout
-from cartwake.sources.filesystem import exists
-from cartwake.sources.stored import KeyedTable, PartedTable
-from cartwake.sources.tables import empty_table
+from cartwake.sources.stored import DatedTable, KeyedTable, StoredNote
 from cartwake.streaming.job import StandingJob
 
 
 class EmailAttribution(StandingJob):
     """Pairs a stream of ledger entries with a stream of orders by email, whichever side arrives first.
 
-    Each entry waits once for each day of its window, so the join is on email and day: a shared email is spread over
-    the days, and no pair is looked at that does not match. By default no pair is lost for being late, so both sides
-    stay in the state store. With a `lateness` like '14 days', older days are closed and their state is freed.
+    Both sides are stored by day, and a delivery is joined with only the days that it reaches. So no pair is lost for
+    being late, and nothing is held in a state store. An email that is frequent on both sides is joined in tiles.
     """
 
-    _SCHEMA = layout(
+    _SENDS = layout(seq=LONG, email_key=TEXT, send_date=DATE)
+    _ORDERS = layout(order_id=LONG, email_key=TEXT, order_date=DATE, order_amount=MONEY)
+    _PAIRS = layout(
         seq=LONG,
         order_id=LONG,
         email_key=TEXT,
@@ -42,54 +43,63 @@ class EmailAttribution(StandingJob):
     )
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        test_accounts: DataFrame,
-        rules: Rules = DEFAULT_RULES,
-        lateness: str | None = None,
+        self, spark: SparkSession, folder: str, test_accounts: DataFrame, rules: Rules = DEFAULT_RULES
     ) -> None:
         super().__init__(spark, folder, rules)
         self._test_accounts = test_accounts
-        self._lateness = lateness
-        self._conversions = f"{folder}/conversions"
-
-    def _by_email_and_day(self, rows: DataFrame, day: str) -> DataFrame:
-        timed = rows.withColumn("day", F.expr(f"timestamp_seconds(86400L * unix_date({day}))"))
-        timed = timed.where("email_key IS NOT NULL AND day IS NOT NULL")
-        return timed.withWatermark("day", self._lateness) if self._lateness else timed
+        self._sends = DatedTable(spark, f"{folder}/sends", self._SENDS, "send_date")
+        self._orders = DatedTable(spark, f"{folder}/orders", self._ORDERS, "order_date")
+        self._conversions = DatedTable(spark, f"{folder}/conversions", self._PAIRS, "order_date")
 
     def _writer(self, entries: DataFrame, raw_orders: DataFrame) -> DataStreamWriter:
-        sends = type_ledger(entries).select("seq", "send_date", match_key("email").alias("email_key"))
-        waiting = for_each(sends, days_to_convert=range(self.rules.attribution_days + 1))
+        sends = type_ledger(entries).select("seq", match_key("email").alias("email_key"), "send_date")
         orders = eligible_orders(type_orders(raw_orders), self._test_accounts, self.rules).selectExpr(
-            "order_id", "order_date", "email_key", "amount AS order_amount"
+            "order_id", "email_key", "order_date", "amount AS order_amount"
         )
-        pairs = self._by_email_and_day(waiting, "date_add(send_date, days_to_convert)").join(
-            self._by_email_and_day(orders, "order_date"), ["email_key", "day"]
-        )
-        return pairs.select(*self._SCHEMA.names).writeStream.format("parquet").option("path", self._conversions)
+        arrivals = sends.unionByName(orders, allowMissingColumns=True).where("email_key IS NOT NULL")
+        return arrivals.writeStream.foreachBatch(self.attribute)
+
+    def new_pairs(self, sends: DataFrame, orders: DataFrame) -> DataFrame:
+        """The pairs of which the send, the order or both are among these newly arrived ones."""
+        lags = range(self.rules.attribution_days + 1)
+        earlier_orders = self._orders.read({day + lag for day in day_numbers(sends, "send_date") for lag in lags})
+        earlier_sends = self._sends.read({day - lag for day in day_numbers(orders, "order_date") for lag in lags})
+
+        # A new send meets new and earlier orders; an earlier send has already met the earlier ones.
+        seeking = for_each(sends, order_is_new=[True, False]).union(for_each(earlier_sends, order_is_new=[True]))
+        waiting = for_each(seeking, days_to_convert=lags).selectExpr("*", "send_date + days_to_convert AS order_date")
+        offered = for_each(orders, order_is_new=[True]).union(for_each(earlier_orders, order_is_new=[False]))
+        key = ["email_key", "order_date", "order_is_new"]
+        send_side = JoinSide(waiting, "seq", waiting.groupBy(*key).count())
+        order_side = JoinSide(offered, "order_id", offered.groupBy(*key).count())
+        return join_in_tiles(send_side, order_side, key).select(*self._PAIRS.names)
+
+    def attribute(self, arrivals: DataFrame, batch_id: int) -> None:
+        """Store one micro-batch's pairs, and only then its rows, so that a replay never pairs them with themselves."""
+        with temporary_tables(self.spark) as keep:
+            arrivals = keep(arrivals)
+            sends = arrivals.where("send_date IS NOT NULL").select(*self._SENDS.names)
+            orders = arrivals.where("order_date IS NOT NULL").select(*self._ORDERS.names)
+            self._conversions.append(self.new_pairs(sends, orders), batch_id)
+            concurrently(
+                self.spark, lambda: self._sends.append(sends, batch_id), lambda: self._orders.append(orders, batch_id)
+            )
 
     def result(self) -> DataFrame:
         """One row per ledger entry and eligible order under its email within its window."""
-        if not exists(self.spark, self._conversions):
-            return empty_table(self.spark, self._SCHEMA)
-        return self.spark.read.schema(self._SCHEMA).parquet(self._conversions)
-
-
-def _on_days(column: str, days: set[int]) -> str:
-    """SQL for a date being among days counted from the epoch, which unlike Python's dates survive a mistyped year."""
-    return f"unix_date({column}) IN ({', '.join(map(str, sorted(days)))})"
+        return self._conversions.read()
 
 
 class BatchScoreboard(StandingJob):
     """Keeps each batch's conversions and revenue current while a stream of updates pays, corrects and cancels orders.
 
-    The sends are those given when the job first starts. A delivery scores again only the batches whose window holds
-    the old or new date of an order that it changes.
+    A delivery scores again only the batches whose window holds the old or new date of an order that it changes. Sends
+    and orders are stored in date order, so only those days are read. If the job is started with other sends, orders or
+    test accounts than last time, it takes them in and scores every batch again.
     """
 
-    _SCHEMA = layout(batch=TEXT, sent=LONG, converted=LONG, cvr=DOUBLE, revenue=MONEY_TOTAL)
+    _SENDS = layout(seq=LONG, batch=TEXT, batch_date=DATE, full_name=TEXT, email=TEXT)
+    _SCORES = layout(batch=TEXT, sent=LONG, converted=LONG, cvr=DOUBLE, revenue=MONEY_TOTAL)
 
     def __init__(
         self,
@@ -101,20 +111,31 @@ class BatchScoreboard(StandingJob):
         rules: Rules = DEFAULT_RULES,
     ) -> None:
         super().__init__(spark, folder, rules)
-        sends = sends.where("batch IS NOT NULL").select("seq", "batch", "batch_date", "full_name", "email")
-        kept = PartedTable(spark, f"{folder}/sends", sends.schema)
-        self._sends = kept.read([kept.put_once("at-start", sends)])
         self._test_accounts = test_accounts
-        self._board = KeyedTable(spark, f"{folder}/scoreboard", self._SCHEMA, ["batch"])
+        self._sends = KeyedTable(spark, f"{folder}/sends", self._SENDS, ["seq"], sorted_by=["batch_date", "seq"])
+        self._board = KeyedTable(spark, f"{folder}/scoreboard", self._SCORES, ["batch"])
         self.orders = StoredOrders(spark, f"{folder}/orders")
-        self.orders.create(shop_orders)
-        if not self._board.exists():
-            self._board.replace(self._score(self._sends, type_orders(self.orders.read())))
 
-    def _score(self, sends: DataFrame, orders: DataFrame) -> DataFrame:
-        eligible = eligible_orders(orders, self._test_accounts, self.rules)
+        sends = sends.where("batch IS NOT NULL").select(*self._SENDS.names)
+        given = [*map(fingerprint, (sends, shop_orders, test_accounts)), rules.attribution_days, *rules.paid_statuses]
+        scored = StoredNote(spark, f"{folder}/scored_inputs")
+        if scored.get() != given:
+            concurrently(spark, lambda: self._sends.replace(sends), lambda: self.orders.take_list(shop_orders))
+            self._board.replace(self._score(self._sends.read(), self.orders.read()))
+            scored.put(given)
+
+    def _score(self, sends: DataFrame, images: DataFrame) -> DataFrame:
+        eligible = eligible_orders(type_orders(images), self._test_accounts, self.rules)
         return outcomes_by(credit_sends(sends, eligible, self.rules), ["batch"])
 
+    def scores_after(self, changed: DataFrame, touched_days: set[int]) -> DataFrame:
+        """The scores of the batches whose window holds a touched day, once the changed images are applied."""
+        lags = range(self.rules.attribution_days + 1)
+        batch_days = {day - lag for day in touched_days for lag in lags}
+        order_days = {day + lag for day in batch_days for lag in lags}
+        images = apply_images(self.orders.read(), changed).where(on_days("order_day", order_days))
+        return self._score(self._sends.read().where(on_days("batch_date", batch_days)), images)
+
     def _writer(self, updates: DataFrame) -> DataStreamWriter:
         return updates.writeStream.foreachBatch(self.apply_updates)
 
@@ -124,16 +145,12 @@ class BatchScoreboard(StandingJob):
         The orders are stored last. After a failure in between, the replay finds the same changes and scores them
         again; after both writes, it finds none.
         """
-        stored = self.orders.read()
-        changed = pin_as_table(newer_images(stored, updates))
-        touched = type_orders(old_and_new_images(stored, changed)).select(F.unix_date("order_date")).distinct()
-        lags = range(self.rules.attribution_days + 1)
-        batch_days = {day - lag for (day,) in touched.collect() for lag in lags}
-        if batch_days:
-            order_days = {day + lag for day in batch_days for lag in lags}
-            orders = type_orders(apply_images(stored, changed)).where(_on_days("order_date", order_days))
-            self._board.upsert(self._score(self._sends.where(_on_days("batch_date", batch_days)), orders))
-        self.orders.upsert(changed)
+        with temporary_tables(self.spark) as keep:
+            known = keep(self.orders.images_of(updates))
+            changed = keep(newer_images(known, updates))
+            if touched_days := day_numbers(old_and_new_images(known, changed), "order_day"):
+                self._board.upsert(self.scores_after(changed, touched_days))
+            self.orders.upsert(changed)
 
     def result(self) -> DataFrame:
         """One row per batch: sends, conversions, conversion rate and revenue."""

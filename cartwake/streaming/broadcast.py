@@ -13,10 +13,11 @@ from cartwake.functions import non_blank
 from cartwake.operators import backfill, ledger
 from cartwake.operators.activity import classify_intent, clean_activity
 from cartwake.operators.audience import with_person_keys
+from cartwake.operators.joins import lookup
 from cartwake.operators.orders import daily_buyers, type_orders
 from cartwake.operators.tabulate import with_blank_rows
 from cartwake.operators.versions import date_in_force, distinct_dates
-from cartwake.runtime import concurrently, pin
+from cartwake.runtime import concurrently, temporary_tables
 from cartwake.schemas import DATE, LONG, TEXT, layout, text_columns
 from cartwake.sources.stored import KeyedTable, PartedTable
 from cartwake.streaming.job import StandingJob, part_name
@@ -101,8 +102,10 @@ class DailyBroadcast(StandingJob):
         candidates = backfill.backfill_candidates(tiered, snapshots, self.rules)
         timelines = backfill.phone_timelines(candidates, self._opt_out_lists, self.rules)
         running = ledger.active_cooldowns(self.ledger.read_before(part), days[0])
-        decisions = pin(backfill.apply_cooldown(timelines, [self.rules.cooldown_days], running))
+        with temporary_tables(self.spark) as keep:
+            self._store(keep(backfill.apply_cooldown(timelines, [self.rules.cooldown_days], running)), days, part)
 
+    def _store(self, decisions: DataFrame, days: list[date], part: str) -> None:
         counts = (
             with_blank_rows(decisions, export_date=days)
             .groupBy("export_date")
@@ -122,16 +125,21 @@ class DailyBroadcast(StandingJob):
 
 
 class SameDaySuppression(StandingJob):
-    """Withdraws people from a prepared list as their orders of the day come in. The state is that day's buyers."""
+    """Withdraws people from a prepared list as their orders of the day come in. The state is that day's buyers.
 
-    _SCHEMA = layout(phone=TEXT, priority=LONG, name_key=TEXT, email_key=TEXT, withdrawn_by=LONG)
+    The buyers are also kept in a table, so the job can be restarted with a list that was prepared anew.
+    """
+
+    _BUYERS = layout(name_key=TEXT, email_key=TEXT, withdrawn_by=LONG)
+    _LIST = layout(phone=TEXT, priority=LONG, name_key=TEXT, email_key=TEXT, withdrawn_by=LONG)
+    _PERSON = ("name_key", "email_key")
 
     def __init__(self, spark: SparkSession, folder: str, recipients: DataFrame, run_date: date) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, f"{folder}/{run_date}")
         self._run_date = run_date
-        self._list = KeyedTable(spark, f"{folder}/list", self._SCHEMA, ["phone"])
-        if not self._list.exists():
-            self._list.replace(with_person_keys(recipients).withColumn("withdrawn_by", F.expr("bigint(NULL)")))
+        self._buyers = KeyedTable(spark, f"{self.folder}/buyers", self._BUYERS, self._PERSON)
+        self._list = KeyedTable(spark, f"{self.folder}/list", self._LIST, ["phone"])
+        self._list.sync(lookup(with_person_keys(recipients), self._buyers.read(), self._PERSON))
         self._people = self._list.read().drop("withdrawn_by")
 
     def _writer(self, raw_orders: DataFrame) -> DataStreamWriter:
@@ -140,9 +148,10 @@ class SameDaySuppression(StandingJob):
 
     def withdraw(self, buyers: DataFrame, _batch_id: int) -> None:
         """Mark the list rows of these buyers with the lowest order id seen so far."""
-        # Pinning reads the whole micro-batch, which commits its state. A join may skip a side that it does not need.
-        withdrawn = self._people.join(pin(buyers), ["name_key", "email_key"])
-        self._list.upsert(withdrawn.withColumnRenamed("first_order_id", "withdrawn_by"))
+        with temporary_tables(self.spark) as keep:
+            buyers = keep(buyers.withColumnRenamed("first_order_id", "withdrawn_by"))
+            self._buyers.upsert(buyers)
+            self._list.upsert(lookup(self._people, buyers, self._PERSON, "inner"))
 
     def result(self) -> DataFrame:
         """Every row of the list, as 'send' or as 'withdrawn' by an order."""

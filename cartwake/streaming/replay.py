@@ -2,27 +2,35 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
+from itertools import zip_longest
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartwake.operators.fingerprints import fingerprint, fingerprints_by_date
 from cartwake.operators.versions import distinct_dates
 from cartwake.runtime import concurrently
 from cartwake.sources import filesystem
-from cartwake.sources.stored import PartedTable
+from cartwake.sources.stored import PartedTable, StoredNote
+from cartwake.sources.tables import InputError
 from cartwake.streaming.job import StandingJob, watch
 
 DELIVERIES = 3
 
 
 class Feed(NamedTuple):
-    """All rows of the input `name`, and the number of the delivery in which each is to arrive."""
+    """All rows of the input `name`, and the number of the delivery in which each is to arrive.
+
+    Rows that agree in the column `whole`, such as the lines of one file, only make sense if they arrive together.
+    """
 
     name: str
     rows: DataFrame
     delivery: Column
+    whole: str | None = None
 
 
 def scattered_by(*columns: str, deliveries: int = DELIVERIES) -> Column:
@@ -42,28 +50,79 @@ def inbox(job: StandingJob, name: str) -> str:
     return f"{job.folder}/inbox/{name}"
 
 
+def _cannot_undo(job: StandingJob, change: str) -> InputError:
+    return InputError(f"{change} since the replay into {job.folder}; replay into a new folder")
+
+
+def require_unchanged(job: StandingJob, name: str, rows: DataFrame) -> None:
+    """Raise if an input that stands still beside the stream is not what an earlier replay was given."""
+    note, given = StoredNote(job.spark, f"{job.folder}/given/{name}"), fingerprint(rows)
+    if note.get(given) != given:
+        raise _cannot_undo(job, f"{name} has changed")
+    note.put(given)
+
+
+def require_past_unchanged(job: StandingJob, name: str, rows: DataFrame, dated_by: str, through: date | None) -> None:
+    """`require_unchanged` for dated versions, of which only those `through` the stream's last date have had a say."""
+    note, given = StoredNote(job.spark, f"{job.folder}/given/{name}"), fingerprints_by_date(rows, dated_by)
+
+    def up_to(last_day: str) -> dict:
+        return {"through": last_day, "versions": {day: summary for day, summary in given.items() if day <= last_day}}
+
+    before = note.get(up_to(""))
+    if up_to(before["through"]) != before:
+        raise _cannot_undo(job, f"{name} has changed for days up to {before['through']}")
+    note.put(up_to(str(through or "")))
+
+
+def _new_rows(job: StandingJob, feed: Feed, known: DataFrame) -> DataFrame | None:
+    """The rows that the feed has gained, or None. A stream cannot take rows back, so any other change raises."""
+    if fingerprint(known) == fingerprint(feed.rows):
+        return None
+    if not known.exceptAll(feed.rows).isEmpty():
+        raise _cannot_undo(job, f"rows of {feed.name} were changed or removed")
+    gained = feed.rows.exceptAll(known)
+    if feed.whole and not gained.join(known.select(feed.whole).distinct(), feed.whole, "left_semi").isEmpty():
+        raise _cannot_undo(job, f"{feed.name} has gained rows for a {feed.whole} that was complete")
+    return gained
+
+
+def _stage(job: StandingJob, feed: Feed) -> list[tuple[str, str]]:
+    """Set aside the rows that no replay has yet, and return the moves that land all waiting deliveries, in order."""
+    spark, target = job.spark, inbox(job, feed.name)
+    filesystem.make_folder(spark, target)
+    waiting = PartedTable(spark, f"{job.folder}/waiting/{feed.name}", feed.rows.schema)
+
+    def moves() -> list[tuple[str, str]]:
+        deliveries = (
+            (part, int(name.removeprefix("delivery=")), f"{folder}/{name}")
+            for part, folder in waiting.parts().items()
+            for name in filesystem.find(spark, folder, "delivery=*")
+        )
+        return [(source, f"{target}/history-{part}-{turn}") for part, turn, source in sorted(deliveries)]
+
+    rows, replays = feed.rows, len(waiting.parts())
+    if replays:
+        landed = [f"{target}/{name}" for name in filesystem.find(spark, target, "history-*")]
+        rows = _new_rows(job, feed, waiting.read([*landed, *(source for source, _ in moves())]))
+    if rows is not None:
+        waiting.put(f"{replays:06d}", rows.withColumn("delivery", feed.delivery), "delivery")
+    return moves()
+
+
 def replay(job: StandingJob, *feeds: Feed) -> DataFrame:
     """Land every row, unchanged, in the job's inboxes, one delivery at a time, and return the job's result.
 
     The job is stopped after each delivery and restarted from its saved state for the next, so a long history is
-    worked off in steps. A replay that was interrupted goes on where it was, and one that is complete adds nothing.
+    worked off in steps. A replay that was interrupted goes on where it was, and a later one lands only the rows that
+    the feeds have gained since.
     """
     spark = job.spark
-
-    def stage(feed: Feed) -> dict[int, str]:
-        """The folders of the feed's deliveries that have yet to land, by number."""
-        filesystem.make_folder(spark, inbox(job, feed.name))
-        waiting = PartedTable(spark, f"{job.folder}/waiting", feed.rows.schema)
-        folder = waiting.put_once(feed.name, feed.rows.withColumn("delivery", feed.delivery), "delivery")
-        names = filesystem.find(spark, folder, "delivery=*")
-        return {int(name.removeprefix("delivery=")): f"{folder}/{name}" for name in names}
-
-    staged = concurrently(spark, *(partial(stage, feed) for feed in feeds))
+    staged = concurrently(spark, *(partial(_stage, job, feed) for feed in feeds))
     streams = [watch(spark, inbox(job, feed.name), feed.name) for feed in feeds]
     # With nothing left to land, the last delivery may still be waiting in the inbox.
-    for turn in sorted(set().union(*staged)) or [None]:
-        for feed, deliveries in zip(feeds, staged):
-            if turn in deliveries:
-                filesystem.rename(spark, deliveries[turn], f"{inbox(job, feed.name)}/history-{turn}")
+    for turn in list(zip_longest(*staged)) or [()]:
+        for source, target in filter(None, turn):
+            filesystem.rename(spark, source, target)
         job.start(*streams).awaitTermination()
     return job.result()

@@ -196,6 +196,14 @@ class _Mess(random.Random):
                     "value": self.mostly(12.5, [None, float("nan"), float("inf"), float("-inf"), -3.0], 0.5),
                 }
 
+    def trial_row(self):
+        listed = self.entry()
+        return {name: listed[name] for name in ("customer_id", "email", "tier", "customer_value")} | {
+            "trial_date": self.day(-45, 0),
+            "event_count": self.mostly(self.randrange(60), [None, 10**15]),
+            "held_out": self.mostly(self.random() < 0.4, [None]),
+        }
+
     def numbered(self, column, rows):
         rows = list(rows)
         return [row | {column: number} for row, number in zip(rows, self.sample(range(3 * len(rows)), len(rows)))]
@@ -227,4 +235,6 @@ def messy_shop(seed):
         "order_updates": list(mess.updates(orders)),
         "test_accounts": [{"account_name": name} for name in (" TEST account", "test account", "", None)],
         "events": list(mess.events()),
+        "trial_candidates": mess.numbered("trial_id", (mess.trial_row() for _ in range(300))),
+        "trial_orders": mess.numbered("order_id", (mess.order() for _ in range(400))),
     }

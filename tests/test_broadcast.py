@@ -7,9 +7,9 @@ from pathlib import Path
 
 import pytest
 
-from cartwake import Rules
+from cartwake import Rules, Wording
 from cartwake.plans import daily, reports
-from cartwake.queries import audience
+from cartwake.queries import audience, audits
 from cartwake.queries.shop import Shop
 from cartwake.schemas import REVIEW_COLUMNS
 from cartwake.sources.ledger_store import StoredLedger
@@ -102,6 +102,11 @@ def test_the_final_list_its_files_and_its_summary(spark, shop_dir, out):
     assert tuple(csv_records(f"{out}/review_list")[0]) == REVIEW_COLUMNS
     assert rows_of(spark.read.parquet(f"{out}/same_day_buyers"), "full_name", "first_order_id") == [("Person 7", 1)]
     assert spark.read.parquet(f"{out}/run_summary").first().asDict() == {
+        "run_date": RUN_DATE,
+        "activity_from": date(2024, 1, 13),
+        "activity_to": date(2024, 1, 15),
+        "snapshot_date": RUN_DATE,
+        "is_stale": False,
         "activity_rows": 11,
         "tier_a": 4,
         "tier_b": 3,
@@ -109,6 +114,7 @@ def test_the_final_list_its_files_and_its_summary(spark, shop_dir, out):
         "unmatched_ids": 2,
         "matched_with_phone": 7,
         "new_members": 1,
+        "candidates": 8,
         "excluded_cooldown": 1,
         "excluded_opt_out": 1,
         "excluded_duplicate": 1,
@@ -118,6 +124,27 @@ def test_the_final_list_its_files_and_its_summary(spark, shop_dir, out):
     }
 
 
+def test_the_review_list_takes_the_shops_wording(spark, shop_dir, out):
+    listed = audience.export_review_list(spark, shop_dir, output_dir=out).where("list_order = 3")
+    assert rows_of(listed, "phone", "customer_value", "sessions", "order_count", "message_type") == [
+        ("50000010", "潛在新客", None, "0", "品牌介紹 + 首購優惠碼")
+    ]
+    assert ",".join(csv_records(f"{out}/review_list")[0]) == (
+        "全名,WhatsApp電話,電郵,意向程度,客戶價值,GA4_事件數,GA4_關鍵事件數,GA4_工作階段,累積消費金額,總訂單數,建議訊息類型,顧客ID"
+    )
+    own = Rules(wording=Wording({"phone": "Tel."}, {"prospect": "New"}, {"vip": "Call them"}))
+    assert audience.export_review_list(spark, shop_dir, output_dir=out, rules=own).count() == 4
+    first = csv_records(f"{out}/review_list")[0]
+    assert (first["Tel."], first["customer_value"], first["message_type"]) == ("05000001", "New", "first_order")
+
+
+def test_an_ignored_opt_out_is_checked_against_the_list_that_is_really_sent(spark, tmp_path):
+    cells = [{"list_date": RUN_DATE, "cell_a": cell} for cell in ("5000 0004", "5000 0006", "5000 0007", "5000 0010")]
+    ignored = audits.ignored_opt_outs(spark, small_shop(tmp_path, opt_out_lists=cells))
+    on_list = dict(rows_of(ignored, "phone", "on_list"))
+    assert on_list == {"50000004": False, "50000006": True, "50000007": False, "50000010": True}
+
+
 def test_rules_change_thresholds_and_repair_opt_outs(spark, shop_dir):
     rules = replace(Rules(), tier_a_events=39, tier_c_events=4, repair_opt_outs=True)
     listed = dict(rows_of(Shop(spark, shop_dir, rules=rules).screening().recipients, "phone", "tier"))
@@ -157,7 +184,17 @@ def test_a_shop_without_a_ledger_has_no_cooldowns(spark, tmp_path, out):
     assert rows_of(StoredLedger(spark, f"{out}/ledger").read(), "seq") == [(seq,) for seq in range(1, 7)]
 
 
-@pytest.mark.parametrize("job", [audience.finalize_broadcast, audience.same_day_buyer_removals, audience.daily_cycle])
+@pytest.mark.parametrize(
+    "job",
+    [
+        audience.finalize_broadcast,
+        audience.same_day_buyer_removals,
+        audience.export_review_list,
+        audience.daily_cycle,
+        audience.daily_run_summary,
+        audience.export_staff_ledger,
+    ],
+)
 def test_nothing_is_written_without_the_orders(spark, shop_dir, out, job):
     Path(shop_dir, "shop_orders.parquet").unlink()
     with pytest.raises(InputError, match="shop_orders is missing"):
@@ -191,6 +228,11 @@ def test_a_whole_day_records_only_the_final_list_and_can_be_rerun(spark, shop_di
     day_dir = f"{out}/{RUN_DATE}"
     assert spark.read.parquet(f"{day_dir}/effectiveness_{RUN_DATE}/key_figures").first().sent == 2
     assert spark.read.parquet(f"{day_dir}/send_log").count() == 6
+    assert [record["phone"] for record in csv_records(f"{out}/ledger_csv")[2:]] == [phone for _, phone in first]
+    review = spark.read.parquet(f"{day_dir}/insights_{RUN_DATE}/review")
+    assert rows_of(review.where("topic = 'batch'"), "segment", "advice") == [("b", "review")]
+    summary = spark.read.parquet(f"{day_dir}/run_summary")
+    assert rows_of(summary, "activity_from", "is_stale") == [(date(2024, 1, 13), False)]
 
 
 def test_catching_up_skips_complete_days_redoes_a_broken_one_and_frees_phones_on_day_eleven(spark, tmp_path, out):

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cartwake import schemas
+from cartwake import Wording, schemas
 from cartwake.operators.exports import split_export_rows
 from cartwake.operators.opt_outs import opt_outs_in_force
 from cartwake.plans import ingest
@@ -158,15 +158,16 @@ def test_orders_from_csv_are_numbered_typed_and_quarantined(spark, tmp_path, out
     assert rows_of(spark.read.parquet(f"{out}/quarantined_orders"), "order_id", "order_date") == [(2, "soon")]
 
 
-@pytest.mark.parametrize("chinese_headers", [False, True])
-def test_the_ledger_survives_csv_with_its_order_and_every_character(spark, out, chinese_headers):
+@pytest.mark.parametrize(
+    "wording, headers", [(Wording(), schemas.LEDGER_COLUMNS), (schemas.CHINESE_WORDING, schemas.LEDGER_HEADERS)]
+)
+def test_the_ledger_survives_csv_with_its_order_and_every_character(spark, out, wording, headers):
     awkward = [*NOTES, "\r", "\n\n", '"', '""', ",", "\t", "\x00x\x00", "\\N", "null", "send_date", "😀", " ", None]
     rows = [(-seq, *[awkward[seq % len(awkward)]] * 12) for seq in range(300)]
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        path = ingest.export_ledger_csv(frame(spark, "send_ledger", rows), out, chinese_headers)
+        path = ingest.export_ledger_csv(frame(spark, "send_ledger", rows), out, wording)
     written = sorted(Path(path).glob("*.csv"))
     with written[0].open(newline="", encoding="utf-8") as first_file:
-        headers = schemas.LEDGER_HEADERS if chinese_headers else schemas.LEDGER_COLUMNS
         assert next(csv.reader(first_file)) == list(headers)
     assert len(written) > 1
     imported = ingest.import_ledger_csv(spark, path, out).orderBy("seq").collect()

@@ -23,6 +23,7 @@ NAMED_FOR_THEIR_RESULT = {
 }
 TESTED_OTHERWISE = {
     "daily_cycle_catch_up",
+    "daily_run_summary",
     "approx_suppression_filter",
     "approx_member_reach",
     "approx_engagement_quantiles",
@@ -49,10 +50,14 @@ def test_query_returns_what_its_sql_states(spark, data_dir, name):
     assert_matches_sql(QUERIES[name](spark, data_dir), duck(data_dir), statement_of(name))
 
 
-def test_catching_up_equals_running_each_day_in_turn(spark, data_dir):
+def test_catching_up_and_its_preview_equal_running_each_day_in_turn(spark, data_dir):
     connection = duck(data_dir)
     connection.sql(f"CREATE TABLE added AS FROM ({inputs_sql.LOAD_SEND_LEDGER}) WHERE false")
     ledger = f"{inputs_sql.LOAD_SEND_LEDGER} UNION ALL FROM added"
+    no_summary = audience_sql.summary_of_day(ledger, "NULL::DATE")
+    connection.sql(f"CREATE TABLE summaries AS FROM ({no_summary}) WHERE false")
     for (day,) in connection.sql("SELECT DISTINCT export_date FROM export_lines ORDER BY 1").fetchall():
+        connection.sql("INSERT INTO summaries " + audience_sql.summary_of_day(ledger, f"DATE '{day}'"))
         connection.sql("INSERT INTO added " + audience_sql.entries_of_day(ledger, f"DATE '{day}'"))
     assert_matches_sql(audience.daily_cycle_catch_up(spark, data_dir), connection, "FROM added")
+    assert_matches_sql(audience.daily_run_summary(spark, data_dir), connection, "FROM summaries")

@@ -2,6 +2,7 @@
 
 import re
 import threading
+from datetime import timedelta
 from types import SimpleNamespace
 
 import pytest
@@ -12,6 +13,8 @@ from cartwake.operators.identity import connected_components
 from cartwake.operators.joins import JoinSide, broadcast_if_small, join_in_tiles, lookup
 from cartwake.operators.metrics import campaign_kpis, top_recovered_customers
 from cartwake.operators.ranking import first_per_key, number_rows
+from cartwake.operators.versions import date_in_force, next_version, version_in_force
+from cartwake.plans.ingest import stage_activity
 from cartwake.plans.screening import Screening
 from cartwake.queries import audience, effectiveness
 from cartwake.queries.catalog import all_queries
@@ -44,6 +47,41 @@ def test_both_match_methods_share_one_pass_over_the_orders(spark, sample_dir):
     assert len(re.findall(r"FileScan parquet \[order_date", plan)) == 1
 
 
+@pytest.mark.parametrize(
+    "name, table, scans",
+    [
+        ("non_converters", "send_ledger", 0),
+        ("name_match_audit", "send_ledger", 0),
+        ("audience_funnel", "visitor_activity", 1),
+        ("audience_funnel", "customer_snapshots", 1),
+    ],
+)
+def test_a_result_that_is_used_twice_is_not_computed_from_the_inputs_again(spark, sample_dir, name, table, scans):
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert executed_plan(all_queries()[name](spark, sample_dir)).count(f"{table}.parquet") == scans
+
+
+def test_one_days_orders_and_one_opt_out_list_are_picked_at_the_scan(spark, sample_dir):
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = executed_plan(audience.message_plan(spark, sample_dir))
+    assert "StringContains(order_date,2024/01/16)" in plan and "EqualTo(list_date,2024-01-11)" in plan
+
+
+def test_rows_in_no_order_are_stored_as_one_file_per_date(spark, sample_dir, out):
+    staged = stage_activity(spark.read.parquet(f"{sample_dir}/visitor_activity.parquet").repartition(16), out)
+    assert len(staged.inputFiles()) == staged.select("export_date").distinct().count()
+
+
+def test_the_version_in_force_is_found_among_years_of_versions(spark):
+    versions = [RUN_DATE + timedelta(days=2 * number) for number in range(500)]
+    days = [None, *(RUN_DATE + timedelta(days=number) for number in range(-1, 1001))]
+    found = frame(spark, "day date", zip(days)).select(version_in_force("day", versions), next_version("day", versions))
+    assert found.collect() == [
+        (day and date_in_force(versions, day), day and min((v for v in versions if v > day), default=None))
+        for day in days
+    ]
+
+
 def test_a_lookup_splits_a_hot_key_even_between_two_groupings_on_that_key(spark):
     rows = spark.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS payload")
     with configured(spark, AS_IF_HUGE):

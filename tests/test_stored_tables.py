@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql.types import StructType
 
+from cartwake import Rules
 from cartwake.operators import attribution, orders
 from cartwake.operators.customers import customer_versions
 from cartwake.operators.versions import distinct_dates
@@ -14,7 +15,7 @@ from cartwake.plans.merges import CustomerHistory, StoredMatches, StoredOrders
 from cartwake.queries.shop import Shop
 from cartwake.schemas import LEDGER
 from cartwake.sources.ledger_store import StoredLedger
-from cartwake.sources.stored import KeyedTable, PartedTable
+from cartwake.sources.stored import DatedTable, KeyedTable, PartedTable, StoredNote
 from tests.helpers import frame, rows_of
 from tests.shops import RUN_DATE
 
@@ -51,9 +52,37 @@ def test_upserts_and_removals_apply_in_order(spark, out, max_changes):
     assert rows_of(at_first) == [(1, "a"), (2, "b"), (3, "c")]
 
 
+def test_a_note_gives_its_latest_version(spark, out):
+    note = StoredNote(spark, out)
+    for version in range(10):
+        assert note.get({"version": -1}) == {"version": version - 1}
+        note.put({"version": version})
+
+
+def test_a_dated_table_stores_a_batch_once_folds_crowded_days_and_reads_only_the_days_asked_for(spark, out):
+    schema = StructType.fromDDL("day_of date, number int")
+    table = DatedTable(spark, out, schema, "day_of", max_parts=2)
+    epoch = date(1970, 1, 1)
+    table.append(frame(spark, schema, [(epoch, 0), (RUN_DATE, 0), (None, 0)]), 0)
+    for batch_id in (1, 1, 2, 3, 3, 4):
+        table.append(frame(spark, schema, [(epoch, batch_id)]), batch_id)
+    assert rows_of(table.read([0, 1]), "number") == list(zip(range(5))) and len(table.read([0]).inputFiles()) == 1
+    table.replace_days(frame(spark, schema, [(epoch, 9)]), 5)
+    assert rows_of(table.read()) == [(None, 0), (epoch, 9), (RUN_DATE, 0)]
+
+
+def test_a_label_that_last_year_used_is_refused_until_labels_have_a_year(spark, out):
+    ledger = StoredLedger(spark, out)
+    ledger.record(audience_of(spark, "a"), RUN_DATE.replace(year=2023))
+    with pytest.raises(ValueError, match="was used on 2023-01-16"):
+        ledger.record(audience_of(spark, "b"), RUN_DATE)
+    ledger.record(audience_of(spark, "b"), RUN_DATE, Rules(batch_date_format="ddMMMyyyy"))
+    assert rows_of(ledger.read(), "seq", "batch") == [(1, "16Jan_Batch1"), (2, "16Jan2024_Batch1")]
+
+
 def test_a_missing_ledger_is_empty_and_numbers_from_one(spark, out):
     ledger = StoredLedger(spark, out)
-    ledger.create(None)
+    ledger.import_log(None)
     assert ledger.read().schema == LEDGER and ledger.read().count() == 0
     ledger.record(audience_of(spark, "50000001"), RUN_DATE)
     assert rows_of(ledger.read(), "seq", "cooldown_until", "batch") == [(1, date(2024, 1, 26), "16Jan_Batch1")]
@@ -63,7 +92,7 @@ def test_a_rerun_replaces_only_its_own_batch_and_rewrites_no_file(spark, out):
     ledger = StoredLedger(spark, out)
     in_another_order = "batch string, phone string, send_date string, seq bigint"
     by_hand = frame(spark, in_another_order, [("16Jan_Batch1", "h", "2024-01-16", 9)])
-    ledger.create(by_hand)
+    ledger.import_log(by_hand)
     ledger.record(audience_of(spark, "a", "b"), RUN_DATE)
     files = {path: path.stat().st_mtime_ns for path in Path(out).rglob("*.parquet")}
     ledger.record(audience_of(spark, "c"), RUN_DATE)
@@ -108,7 +137,7 @@ def test_order_updates_win_by_time_then_id_in_any_order_of_arrival(spark, out, a
 
     deliveries = [update(9, 1, "outdated"), update(1, 2, "tied"), update(2, 2, None)]
     stored = StoredOrders(spark, out)
-    stored.create(frame(spark, "shop_orders", [{"order_id": order_id, "status": "paid"} for order_id in (1, 2)]))
+    stored.take_list(frame(spark, "shop_orders", [{"order_id": order_id, "status": "paid"} for order_id in (1, 2)]))
     for number in (*arrival, arrival[0]):
         stored.merge(deliveries[number])
     assert rows_of(stored.read(), "order_id", "status", "last_update_id", "change_type") == [
@@ -137,7 +166,7 @@ def test_refreshed_matches_equal_a_full_attribution_and_a_second_refresh_finds_n
     touched = orders.type_orders(orders.old_and_new_images(before, changed))
 
     matches = StoredMatches(spark, out)
-    matches.create(shop.sends, shop.eligible_orders)
+    matches.recompute(shop.sends, shop.eligible_orders)
     changes = matches.refresh(shop.sends, now, touched).collect()
     assert {row.change_type for row in changes} == {"added", "removed", "changed"}
     assert matches.refresh(shop.sends, now, touched).count() == 0

@@ -5,12 +5,13 @@ from itertools import count
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartwake.operators.backfill import apply_cooldown, phone_timelines, sends_of
 from cartwake.queries import inputs_sql, streams, streams_sql
 from cartwake.queries.shop import Shop
-from cartwake.streaming.activity import ExportIngest, RollingIntent, watch_export_files
-from cartwake.streaming.attribution import EmailAttribution
+from cartwake.streaming.activity import ExportIngest, NewMemberAlerts, RollingIntent, watch_export_files
+from cartwake.streaming.attribution import BatchScoreboard, EmailAttribution
 from cartwake.streaming.broadcast import DailyBroadcast
 from cartwake.streaming.job import StandingJob, watch
 from tests.helpers import assert_matches_sql, configured, duck, frame, rows_of
@@ -124,33 +125,61 @@ def test_a_late_purchase_takes_the_tier_away(spark, tmp_path, out):
     assert rows_of(job.result().where("tier IS NOT NULL"), "export_date", "tier") == [(date(2024, 1, 5), "Tier C")]
 
 
-def test_an_untuned_machine_keeps_one_state_partition_per_core(spark, tmp_path, out):
-    setting = "spark.sql.shuffle.partitions"
-    with configured(spark, {setting: "200"}):
-        spark.conf.unset(setting)
-        query = deliver(RollingIntent(spark, out), tmp_path, events=events_on(1, "view"))
-        assert spark.conf.get(setting, None) is None
-    assert query.lastProgress.stateOperators[0].numShufflePartitions == spark.sparkContext.defaultParallelism
+def test_a_delivery_of_events_reads_only_the_windows_it_touches_and_leaves_nothing_behind(spark, tmp_path, out):
+    job, shared = RollingIntent(spark, out), Path(spark.conf.get("spark.checkpoint.dir"))
+    scratch_before = set(shared.iterdir())
+    query = deliver(job, tmp_path, events=events_on(1, "view") + events_on(30, "view"))
+    assert not query.lastProgress.stateOperators and set(shared.iterdir()) == scratch_before
 
+    late = frame(spark, "user_id long, day date, event_count long", [(1, date(2024, 1, 2), 4)])
+    windows = job.windows_after(late)
+    assert len(windows.inputFiles()) == 2 and len(job.result().inputFiles()) == 6
+    assert rows_of(windows, "event_count") == [(4,), (5,), (5,)]
 
-def test_a_lateness_frees_old_windows_but_keeps_their_results(spark, tmp_path, out):
-    job = RollingIntent(spark, out, lateness="2 days")
-    query = deliver(job, tmp_path, events=events_on(1, "view") + events_on(30, "view"))
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 3
-    assert job.result().count() == 6
-
-
-def test_a_lateness_frees_old_sends_and_orders(spark, tmp_path, out):
-    job = EmailAttribution(spark, out, frame(spark, "test_accounts", []), lateness="5 days")
-    days = ("2024-01-01", "2024-03-01")
-    query = deliver(
-        job,
-        tmp_path,
-        send_ledger=[{"seq": seq, "send_date": day, "email": "a@example.test"} for seq, day in enumerate(days)],
-        shop_orders=[
-            {"order_id": order_id, "order_date": day, "email": "A@example.test", "status": "paid"}
-            for order_id, day in enumerate(days)
-        ],
+
+def entries(days, first_seq=0):
+    return [{"seq": seq, "send_date": day, "email": "a@example.test"} for seq, day in enumerate(days, first_seq)]
+
+
+def paid_orders(days, first_id=0):
+    paid = {"email": "A@example.test", "status": "paid", "amount": "5"}
+    return [paid | {"order_id": order_id, "order_date": day} for order_id, day in enumerate(days, first_id)]
+
+
+def test_sends_and_orders_meet_however_late_without_a_state_store(spark, tmp_path, out):
+    job = EmailAttribution(spark, out, frame(spark, "test_accounts", []))
+    deliver(job, tmp_path, send_ledger=entries(["2020-01-01", "2024-03-01"]), shop_orders=paid_orders(["2021-01-04"]))
+    query = deliver(job, tmp_path, send_ledger=entries(["2021-01-01"], 7), shop_orders=paid_orders(["2020-01-04"], 7))
+    assert rows_of(job.result(), "seq", "order_id") == [(0, 7), (7, 0)]
+    assert not query.lastProgress.stateOperators
+
+
+def test_a_hot_email_is_paired_in_many_tasks_and_with_only_the_days_it_reaches(spark, tmp_path, out):
+    job = EmailAttribution(spark, out, frame(spark, "test_accounts", []))
+    deliver(job, tmp_path, send_ledger=entries(["2024-01-01"] * 600 + ["2023-01-01", "2025-01-01"]), shop_orders=[])
+    no_sends = frame(spark, "seq long, email_key string, send_date date", [])
+    orders = spark.range(600).selectExpr(
+        "id order_id", "'a@example.test' email_key", "DATE '2024-01-02' order_date", "1.00 order_amount"
     )
-    assert rows_of(job.result(), "seq", "order_id") == [(0, 0), (1, 1)]
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 5
+    pairs = job.new_pairs(no_sends, orders)
+    per_task = [size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 360_000 and max(per_task) < 360_000 / 3
+    assert len(pairs.inputFiles()) == 1
+
+
+def test_the_scoreboard_reads_only_the_touched_days_and_leaves_no_scratch_table(spark, sample_dir, out):
+    shop, shared = Shop(spark, sample_dir), Path(spark.conf.get("spark.checkpoint.dir"))
+    job = BatchScoreboard(spark, out, shop.sends, shop.table("shop_orders"), shop.table("test_accounts"))
+    scratch_before = set(shared.iterdir())
+    job.apply_updates(shop.table("order_updates"), 0)
+    assert set(shared.iterdir()) == scratch_before
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = executed_plan(job.scores_after(job.orders.read().where("false"), {(RUN_DATE - date(1970, 1, 6)).days}))
+    assert "In(order_day, [2024-01-08," in plan and "In(batch_date, [2024-01-08," in plan
+
+
+def test_alerts_read_only_the_snapshot_in_force(spark, sample_dir, out):
+    shop = Shop(spark, sample_dir)
+    unknown = NewMemberAlerts(spark, out, shop.table("customer_snapshots")).unknown_members(shop.tiered_today)
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert "EqualTo(snapshot_date,2024-01-08)" in executed_plan(unknown)
