@@ -1,7 +1,7 @@
 """Estimating how much a message raises the chance of an order, so that sure buyers can be left alone.
 
-Nobody was held back at random. The estimates are causal only as far as messaged and unmessaged candidates with the
-same features are alike.
+In the daily runs nobody is held back at random, so estimates from them are causal only as far as messaged and
+unmessaged candidates with the same features are alike. Those from the holdout trial are causal by design.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from cartwake.operators.tabulate import for_each
 from cartwake.runtime import pin_as_table
 from cartwake.sources.sinks import OutputFolder
 
+_DESCRIBED = ("tier", "customer_value", "messaged", "ordered")
+_ENGAGEMENT = ("event_count", "key_events", "sessions")
 _BASE_FEATURES = (*PROFILE_FEATURES, log_scale("key_events", 100), log_scale("sessions", 100))
 # Scaling the interactions down makes the ridge penalty pull them harder towards one effect common to everybody.
 _INTERACTION_SCALE = 0.3
@@ -42,6 +44,25 @@ def with_exposure(candidates: DataFrame, ledger: DataFrame, rules: Rules = DEFAU
     )
 
 
+def _learn_and_score(
+    rows: DataFrame, day: str, first_day: date, model_path: str, rules: Rules, min_uplift: float
+) -> DataFrame:
+    """Learn from the `comparable` rows whose window ended before `first_day`, and score all rows."""
+    rows = pin_as_table(rows)
+    past = rows.where(F.col("comparable") & (F.col(day) <= F.lit(regression.last_learnable_day(first_day, rules))))
+    model = regression.fit_chance(past, _features("messaged"), "ordered", model_path)
+
+    scored = regression.predict(model, rows, _features("true"), "chance_if_messaged")
+    return regression.predict(model, scored, _features("false"), "chance_if_left_alone").selectExpr(
+        *(name for name in rows.columns if name not in _ENGAGEMENT),
+        f"{day} >= DATE '{first_day}' AS held_out",
+        "chance_if_messaged",
+        "chance_if_left_alone",
+        "chance_if_messaged - chance_if_left_alone AS uplift",
+        f"chance_if_messaged - chance_if_left_alone >= {min_uplift} AS worth_messaging",
+    )
+
+
 def message_uplift(
     exposed: DataFrame, first_day: date, output_dir: str, rules: Rules = DEFAULT_RULES, min_uplift: float = 0.005
 ) -> DataFrame:
@@ -52,26 +73,28 @@ def message_uplift(
     days are `held_out`; for them the predicted and the observed uplift are written to `uplift_quality`.
     """
     output = OutputFolder(exposed.sparkSession, output_dir)
-    described = ["export_date", "phone", "tier", "customer_value", "messaged", "ordered"]
-    rows = pin_as_table(exposed.select(*described, "event_count", "key_events", "sessions", "comparable"))
-    day = F.col("export_date")
-    past = rows.where(F.col("comparable") & (day <= F.lit(regression.last_learnable_day(first_day, rules))))
-    model = regression.fit_chance(past, _features("messaged"), "ordered", output.claim("uplift_model"))
-
-    rows = regression.predict(model, rows, _features("true"), "chance_if_messaged")
-    scored = regression.predict(model, rows, _features("false"), "chance_if_left_alone").selectExpr(
-        *described,
-        f"export_date >= DATE '{first_day}' AS held_out",
-        "comparable",
-        "chance_if_messaged",
-        "chance_if_left_alone",
-        "chance_if_messaged - chance_if_left_alone AS uplift",
-        f"chance_if_messaged - chance_if_left_alone >= {min_uplift} AS worth_messaging",
-    )
+    rows = exposed.select("export_date", "phone", *_DESCRIBED, *_ENGAGEMENT, "comparable")
+    scored = _learn_and_score(rows, "export_date", first_day, output.claim("uplift_model"), rules, min_uplift)
     output.write("uplift_quality", _quality(scored.where("held_out AND comparable")))
     return scored.drop("comparable")
 
 
+def trial_uplift(
+    outcomes: DataFrame, output_dir: str, rules: Rules = DEFAULT_RULES, test_days: int = 28, min_uplift: float = 0.005
+) -> DataFrame:
+    """The same model and scores for the rows of `trial.trial_outcomes`, where a lot decided who was messaged.
+
+    The trial's last `test_days` are `unseen` by the model, and `trial_uplift_quality` says how it does on them.
+    """
+    output = OutputFolder(outcomes.sparkSession, output_dir)
+    first_day = outcomes.selectExpr(f"nvl(max(trial_date), DATE 'epoch') - {test_days - 1}").first()[0]
+    drawn = outcomes.withColumns({"messaged": ~F.col("held_out"), "comparable": F.lit(True)})
+    rows = drawn.select("trial_id", "trial_date", "customer_id", *_DESCRIBED, *_ENGAGEMENT, "comparable")
+    scored = _learn_and_score(rows, "trial_date", first_day, output.claim("trial_uplift_model"), rules, min_uplift)
+    output.write("trial_uplift_quality", _quality(scored.where("held_out")))
+    return scored.drop("comparable").withColumnRenamed("held_out", "unseen")
+
+
 def _quality(held_out: DataFrame) -> DataFrame:
     """Predicted beside observed uplift. Tiers are kept apart, because they are not messaged equally often."""
     order_rate = "avg(int(ordered)) FILTER (WHERE {})".format

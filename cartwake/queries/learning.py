@@ -48,3 +48,9 @@ def message_uplift(spark: SparkSession, data_dir: str, first_day: date = FIRST_S
     shop = Shop(spark, data_dir, **options)
     exposed = uplift.with_exposure(shop.candidate_orders, shop.ledger, shop.rules)
     return uplift.message_uplift(exposed, first_day, shop.output.root, shop.rules)
+
+
+def trial_uplift(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """For every row of the holdout trial, how much a message raises the chance to order, learnt without bias."""
+    shop = Shop(spark, data_dir, **options)
+    return uplift.trial_uplift(shop.trial_outcomes, shop.output.root, shop.rules)

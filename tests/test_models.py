@@ -197,3 +197,16 @@ def test_every_candidate_gets_an_uplift(spark, odd_dir):
     statement = f"SELECT export_date, phone, messaged, ordered FROM ({targeting_sql.CANDIDATE_OUTCOMES})"
     assert_matches_sql(scored.select("export_date", "phone", "messaged", "ordered"), duck(odd_dir), statement)
     assert all(-1 <= row.uplift <= 1 for row in scored.collect())
+
+
+def test_the_trials_uplift_model_predicts_the_lift_of_the_weeks_it_has_not_seen(spark, large_dir):
+    unseen = learning.trial_uplift(spark, large_dir).where("unseen").select("messaged", "ordered", "uplift").toPandas()
+    sides = unseen.groupby("messaged").ordered
+    lift, error = sides.mean().diff().iloc[-1], (sides.var() / sides.size()).sum() ** 0.5
+    assert unseen.uplift.mean() > 0 and unseen.uplift.mean() == pytest.approx(lift, abs=2 * error)
+
+
+def test_every_drawn_trial_row_gets_an_uplift(spark, odd_dir):
+    scored = learning.trial_uplift(spark, odd_dir).where("uplift BETWEEN -1 AND 1").select("trial_id", "messaged")
+    statement = "SELECT trial_id, NOT held_out AS messaged FROM trial_candidates WHERE held_out IS NOT NULL"
+    assert_matches_sql(scored, duck(odd_dir), statement)

@@ -32,6 +32,7 @@ TESTED_OTHERWISE = {
     "learned_tier_thresholds",
     "non_converter_segments",
     "message_uplift",
+    "trial_uplift",
 }
 
 
