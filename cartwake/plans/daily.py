@@ -38,8 +38,9 @@ def _in_file_order(activity: DataFrame) -> DataFrame:
 
 
 def _ingest(export_lines: DataFrame, days: list[date], output_dir: str, rules: Rules) -> DataFrame:
-    stored = ingest_export(export_lines.sparkSession, export_lines, output_dir, rules, only_dates=days).activity
-    return _in_file_order(stored)
+    spark = export_lines.sparkSession
+    stored = ingest_export(spark, export_lines, output_dir, rules, only_dates=days, in_date_order=len(days) == 1)
+    return _in_file_order(stored.activity)
 
 
 def _send(

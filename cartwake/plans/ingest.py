@@ -47,7 +47,8 @@ def ingest_export(
     lines = files.read_export_files(spark, export) if isinstance(export, str) else require_input(export, "export_lines")
     marked = exports.mark_records(lines) if only_dates is None else exports.mark_records_of_dates(lines, only_dates)
 
-    # The counts ride along with the write, so the export is parsed only once.
+    # The counts ride along with the write, so the export is parsed only once. An empty shuffle would swallow them.
+    in_date_order = in_date_order or activity.clean_activity(exports.records_of(marked), rules).isEmpty()
     seen, kept = Observation(), Observation()
     days = F.expr("collect_set(export_date) AS days")
     records = exports.records_of(marked.observe(seen, F.expr("count_if(is_record) AS records"), days))

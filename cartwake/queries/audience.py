@@ -91,7 +91,8 @@ def cooldown_release_calendar(spark: SparkSession, data_dir: str, **options) ->
 def send_history_report(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Publish the send log and the cooldown status, and return the log with its running cooldowns marked."""
     shop = Shop(spark, data_dir, **options)
-    return reports.send_history_report(shop.table("send_ledger"), shop.run_date, shop.output.root)["send_log"]
+    whole_ledger = shop.ledger_store.as_send_log(shop.as_stored("send_ledger"))
+    return reports.send_history_report(whole_ledger, shop.run_date, shop.output.root)["send_log"]
 
 
 def suppression_decisions(spark: SparkSession, data_dir: str, **options) -> DataFrame:

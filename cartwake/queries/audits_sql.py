@@ -110,7 +110,7 @@ RECONCILE_TRACKED_PURCHASES = f"""
 WITH members AS (
     SELECT export_date, {filled("customer_id")} AS member_id, arg_min_null({key("email")}, customer_row) AS member_email
     FROM (SELECT DISTINCT export_date, {snapshot_on("export_date")} AS snapshot_date FROM visitor_activity)
-    JOIN customer_snapshots USING (snapshot_date) GROUP BY ALL HAVING member_id IS NOT NULL),
+    JOIN customer_snapshots USING (snapshot_date) WHERE member_id IS NOT NULL GROUP BY export_date, member_id),
 tracked AS (
     SELECT members.*, coalesce(sum(transactions), 0)::BIGINT AS tracked_orders,
            {total("purchase_revenue")} AS tracked_revenue, min(tier) AS tier

@@ -113,8 +113,7 @@ class Shop:
         """The typed send log, followed by the batches that were recorded before the run date."""
         if not self.output_dir:
             return ledger.type_ledger(self.table("send_ledger"))
-        has_log = exists(self.spark, table_path(self.data_dir, "send_ledger"))
-        return self.ledger_store.read(self.run_date, self.table("send_ledger") if has_log else None)
+        return self.ledger_store.read(self.run_date, self.as_stored("send_ledger"))
 
     @cached_property
     def opt_outs(self) -> DataFrame:

@@ -43,14 +43,15 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create a small file at a path that is still free."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
+    """Create a small file at a path that is still free, and return that path with the name of its file system."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, False)
     try:
         stream.write(content)
     finally:
         stream.close()
+    return file_system.makeQualified(location).toString()
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:

@@ -101,9 +101,9 @@ class StoredLedger:
         """The typed ledger, without the batches from a date on. A given raw log stands in for the imported one."""
         return self._entries(before, send_log).select(*LEDGER.names)
 
-    def as_send_log(self) -> DataFrame:
-        """The whole ledger as a raw log, in which imported entries read exactly as they were written."""
-        return _as_text(self._entries())
+    def as_send_log(self, send_log: DataFrame | None = None) -> DataFrame:
+        """The whole ledger as a raw log, in which the given or imported log reads exactly as it was written."""
+        return _as_text(self._entries(send_log=send_log))
 
     def batches(self, run_dates: Iterable[date]) -> DataFrame:
         """The entries that the runs of these dates added."""
