@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.llm.frames import digest, whole_text
@@ -130,19 +130,14 @@ def find_secrets(
     return reported.drop("repository", "owner", "looks_live").distinct()
 
 
-def _masked(text: Column, spans: Column, placeholder: str) -> Column:
+def _masked(text: str, spans: list[dict], placeholder: str) -> str:
     """The text with each stretch that the sorted spans cover replaced by one placeholder."""
-
-    def mask(done: Column, span: Column) -> Column:
-        resume = F.greatest(done["end"], F.lit(0))
-        before = F.concat(F.substring(text, resume + 1, span["start"] - resume), F.lit(placeholder))
-        grown = F.when(span["start"] > done["end"], F.concat(done["text"], before)).otherwise(done["text"])
-        return F.struct(grown.alias("text"), F.greatest(done["end"], span["end"]).alias("end"))
-
-    def finish(done: Column) -> Column:
-        return F.concat(done["text"], F.substr(text, done["end"] + 1))
-
-    return F.aggregate(spans, F.struct(F.lit("").alias("text"), F.lit(-1).cast("long").alias("end")), mask, finish)
+    kept, resume = [], 0
+    for span in spans:
+        if span["start"] > resume or not kept:
+            kept.append(text[resume : span["start"]])
+        resume = max(resume, span["end"])
+    return placeholder.join([*kept, text[resume:]])
 
 
 def redact_secrets(docs: DataFrame, repository: str, owner: str, placeholder: str = "[SECRET]", **options) -> DataFrame:
@@ -151,6 +146,11 @@ def redact_secrets(docs: DataFrame, repository: str, owner: str, placeholder: st
     Texts without such a finding, null ones included, and all other columns stay as they are. Only the documents that
     match a pattern are shuffled.
     """
+
+    def mask(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        masked = (_masked(text.as_py(), own.as_py() or [], placeholder) for text, own in zip(texts, spans))
+        return pa.array(masked, pa.string())
+
     flagged = column_function(docs.sparkSession, _may_hold_secret, "boolean")(whole_text())
     # Spans belong to a text, so they are keyed by its digest: ids may be null or repeated.
     keyed = docs.where(flagged).select(digest(whole_text()).alias("doc_id"), F.struct("*").alias("row"))
@@ -159,6 +159,6 @@ def redact_secrets(docs: DataFrame, repository: str, owner: str, placeholder: st
     origins = suspects.select("doc_id", "row.text", row[repository].alias("repository"), row[owner].alias("owner"))
     secrets = find_secrets(origins, "repository", "owner", **options).where("verdict != 'example'")
     spans = secrets.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
-    text = F.coalesce(_masked(whole_text(row["text"]), F.col("spans"), placeholder), row["text"])
+    text = F.arrow_udf(mask, "string")(whole_text(row["text"]), F.col("spans"))
     redacted = lookup(suspects, spans, ["doc_id"]).select(row.withField("text", text).alias("row"))
     return docs.where(~flagged).union(redacted.select("row.*"))

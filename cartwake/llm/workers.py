@@ -37,8 +37,7 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for source in sorted(_PACKAGE.rglob("*.py")):
             archive.write(source, source.relative_to(_PACKAGE.parent))
-    path = f"{scratch_folder(spark, 'code')}/{_PACKAGE.name}.zip"
-    write_bytes(spark, path, content.getvalue())
+    path = write_bytes(spark, f"{scratch_folder(spark, 'code')}/{_PACKAGE.name}.zip", content.getvalue())
     spark.sparkContext.addPyFile(path)
     _supplied_contexts.add(spark.sparkContext)
 

@@ -2,11 +2,12 @@
 
 import re
 
+import duckdb
 import pytest
 
-from cartwake.llm import queries
+from cartwake.llm import queries, queries_sql
 from cartwake.llm.decontamination import document_signatures, drop_contaminated, find_benchmark_items
-from tests.helpers import executed_plan, frame, in_order, rows_of
+from tests.helpers import assert_matches_sql, executed_plan, frame, in_order, rows_of
 from tests.llm.corpora import DOCUMENTS, documents, edited, prose, shingle_counts, table, with_clashing_columns
 
 ITEMS = "item_id bigint, text string"
@@ -68,7 +69,11 @@ def test_a_signature_follows_its_partition_and_is_made_in_one_pass_without_pytho
     assert plan.count("split(") == 1 and not re.search("Python|Arrow|Pandas|Exchange", plan)
 
 
-def test_the_query_agrees_with_brute_force_on_the_samples(spark, sample_dir):
+def test_the_query_agrees_with_brute_force_and_its_sql_on_the_samples(spark, sample_dir):
     docs = [(row["doc_id"], row["text"]) for row in table(sample_dir, "documents")]
     expected = brute_force(docs, [(row["item_id"], row["text"]) for row in table(sample_dir, "benchmark")])
-    assert expected and rows_of(queries.benchmark_overlaps(spark, sample_dir)) == expected
+    found, connection = queries.benchmark_overlaps(spark, sample_dir), duckdb.connect()
+    assert expected and rows_of(found) == expected
+    for name in ("documents", "benchmark"):
+        connection.sql(f"CREATE VIEW {name} AS FROM '{sample_dir}/{name}.parquet'")
+    assert_matches_sql(found, connection, queries_sql.BENCHMARK_OVERLAPS)
