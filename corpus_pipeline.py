@@ -3,10 +3,15 @@
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of input tables, and works on all that the stage
 before it kept. All but the last return the columns that they were given. Cheap filters come first; secrets are masked
 after the comparisons, so that no placeholder makes two texts look alike.
+
+In every stage a null text counts as an empty one, other columns may be null and are passed on, and an empty table gives
+an empty table. A repeated row is a copy, so one of them stays.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +22,7 @@ from cartwake.llm.quality import describe_documents
 from cartwake.llm.queries import OWNERSHIP, PIECE_MODEL, quality_model, read_input, tokenizer_file
 from cartwake.llm.secret_scan import redact_secrets
 from cartwake.runtime import pin_as_table
+from cartwake.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +42,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret that is not a widely copied example. No document is dropped; `n_chars` is counted anew."""
-    return redact_secrets(docs, **OWNERSHIP).withColumn("n_chars", F.length("text").cast("long"))
+    masked = redact_secrets(docs, **OWNERSHIP)
+    return masked.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else masked
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +69,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = pin_as_table(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the token ids")
+    parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    args = parser.parse_args()
+    run(build_session(args.master), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
