@@ -20,7 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwake.llm.frames import whole_text
+from cartwake.llm.frames import digest, whole_text
 from cartwake.operators.joins import broadcast_if_small, lookup
 from cartwake.runtime import pin_as_table
 
@@ -46,16 +46,16 @@ def _spelled_out(words: Column) -> Column:
 
 
 def _profile_items(benchmark: DataFrame, width: int, threshold: float) -> DataFrame:
-    """Each item's shingles, the number `needed` in a document, and its signature."""
+    """Each `item`, named by its id and text, with its shingles, the number `needed`, and its signature."""
     items = benchmark.select("item_id", whole_text().alias("text")).distinct()
     shingled = items.select(
-        "item_id",
+        F.struct("item_id", digest(F.col("text")).alias("digest")).alias("item"),
         _shingles(F.col("text"), width, _spelled_out).alias("shingles"),
         F.sort_array(_shingles(F.col("text"), width, F.xxhash64)).alias("hashes"),
     )
     needed = F.ceil(F.size("shingles") * F.lit(threshold).cast("decimal(10, 9)")).cast("int")
     signature = F.slice("hashes", 1, F.size("shingles") - needed + 1)
-    return shingled.select("item_id", "shingles", needed.alias("needed"), signature.alias("signature"))
+    return shingled.select("item", "shingles", needed.alias("needed"), signature.alias("signature"))
 
 
 def document_signatures(docs: DataFrame, width: int, fewest_shared: int, miss_rate: float) -> DataFrame:
@@ -69,6 +69,24 @@ def document_signatures(docs: DataFrame, width: int, fewest_shared: int, miss_ra
     return sized.select("doc_id", "size_bound", F.explode(F.slice("hashes", 1, F.col("k"))).alias("minhash"))
 
 
+def _verify(docs: DataFrame, items: DataFrame, candidates: DataFrame, width: int) -> DataFrame:
+    """The candidate pairs that share enough shingles. A document is shingled once, however many items it holds."""
+    suspected = broadcast_if_small(candidates.select("doc_id").distinct())
+    suspects = lookup(docs.select("doc_id", "text"), suspected, ["doc_id"], "inner")
+    held = suspects.select("doc_id", F.explode(_shingles(whole_text(), width, _spelled_out)).alias("shingle"))
+    sized = items.withColumn("item_shingles", F.size("shingles"))
+    wanted = sized.select("item", "item_shingles", "needed", F.posexplode("shingles").alias("place", "shingle"))
+    counted = (
+        held.join(broadcast_if_small(wanted), "shingle")
+        .groupBy("doc_id", "item", "item_shingles", "needed")
+        .agg(F.count_distinct("place").cast("int").alias("shared_shingles"))
+    )
+    verified = lookup(counted.where("shared_shingles >= needed"), candidates, ["doc_id", "item"], "inner")
+    return verified.selectExpr(
+        "doc_id", "item.item_id", "shared_shingles", "item_shingles", "shared_shingles / item_shingles AS containment"
+    )
+
+
 def find_benchmark_items(
     docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, width: int = 5, miss_rate: float = 1e-6
 ) -> DataFrame:
@@ -86,23 +104,10 @@ def find_benchmark_items(
     items = pin_as_table(_profile_items(benchmark, width, threshold)).where("needed > 0")
     fewest_shared = items.agg(F.min("needed")).first()[0] or 1
 
-    index = broadcast_if_small(items.select("item_id", "needed", F.explode("signature").alias("minhash")))
+    index = broadcast_if_small(items.select("item", "needed", F.explode("signature").alias("minhash")))
     met = document_signatures(docs, width, fewest_shared, miss_rate).join(index, "minhash")
-    candidates = pin_as_table(met.where("size_bound >= needed").select("doc_id", "item_id").distinct())
-
-    suspected = broadcast_if_small(candidates.select("doc_id").distinct())
-    suspects = lookup(docs.select("doc_id", "text"), suspected, ["doc_id"], "inner")
-    shingled = suspects.select("doc_id", _shingles(whole_text(), width, _spelled_out).alias("held"))
-    wanted = lookup(candidates, items.select("item_id", "shingles"), ["item_id"], "inner")
-    verified = lookup(shingled, wanted, ["doc_id"], "inner").select(
-        "doc_id",
-        "item_id",
-        F.size(F.array_intersect("held", "shingles")).alias("shared_shingles"),
-        F.size("shingles").alias("item_shingles"),
-    )
-    # Stored first, so that the filter does not become a join condition and intersect every pair a second time.
-    rated = pin_as_table(verified).withColumn("containment", F.col("shared_shingles") / F.col("item_shingles"))
-    return rated.where(F.col("containment") >= threshold).distinct()
+    candidates = pin_as_table(met.where("size_bound >= needed").select("doc_id", "item").distinct())
+    return _verify(docs, items, candidates, width)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
