@@ -48,7 +48,10 @@ def text_features(texts: pa.Array) -> np.ndarray:
     characters = characters_of(texts)
     sizes, kinds = np.diff(characters.bounds), len(_CHARACTER_CLASSES)
     cells = np.repeat(np.arange(len(sizes)) * kinds, sizes) + _character_classes().take(characters.points)
-    shares = np.bincount(cells, minlength=len(sizes) * kinds).reshape(-1, kinds) / sizes[:, None]
+    counts = np.bincount(cells, minlength=len(sizes) * kinds).reshape(-1, kinds)
+    # The line break that follows each text is not part of it.
+    counts[:, _CHARACTER_CLASSES.index("line_break")] -= 1
+    shares = counts / np.maximum(sizes - 1, 1)[:, None]
 
     words = words_of(characters)
     vocabulary, trigrams = bags_of(words.hashes, words.bounds), shingles_of(words, 3)
