@@ -10,6 +10,7 @@ import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Collection, Iterable, Sequence
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,8 @@ from cartwake.sources.filesystem import exists, find, read_bytes, rename, write_
 from cartwake.sources.tables import empty_table
 
 _FULL_COPY = "full"
+# What Spark calls the folder of a null partition value.
+_NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 
 class StoredNote:
@@ -86,10 +89,6 @@ class PartedTable:
             return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths).selectExpr(*self.schema.names)
 
-    def read_before(self, name: str) -> DataFrame:
-        """The rows of the parts whose names sort before the given one."""
-        return self.read(path for part, path in self.parts().items() if part < name)
-
 
 class DatedTable:
     """A table laid out by a date column, which a standing job changes once per micro-batch.
@@ -112,6 +111,10 @@ class DatedTable:
     def _read(self, folders: Iterable[list[str]]) -> DataFrame:
         return self._files.read(f"{self._files.folder}/{folder}" for of_day in folders for folder in of_day)
 
+    def holds(self, batch_id: int) -> bool:
+        """Whether the micro-batch is stored already."""
+        return batch_id <= self._contents()["batch_id"]
+
     def read(self, days: Collection[int] | None = None) -> DataFrame:
         """The rows of some days, by default of all."""
         folders = self._contents()["days"]
@@ -119,6 +122,12 @@ class DatedTable:
             return self._read(folders.values())
         return self._read(folders.get(f"day={day}", []) for day in days).where(on_days(self._date_column, days))
 
+    def read_from(self, first: date) -> DataFrame:
+        """The rows of a date and of all later ones."""
+        stored = (day.removeprefix("day=") for day in self._contents()["days"])
+        first_day = (first - date(1970, 1, 1)).days
+        return self.read([int(day) for day in stored if day != _NO_DATE and int(day) >= first_day])
+
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add rows. A day that has reached `max_parts` folders is rewritten as one along with them."""
         folders = self._contents()["days"]
@@ -131,11 +140,10 @@ class DatedTable:
         self._store(rows.select(*self._files.schema.names), batch_id, self._contents()["days"])
 
     def _store(self, rows: DataFrame, batch_id: int, superseding: Collection[str]) -> None:
-        contents = self._contents()
-        if batch_id <= contents["batch_id"]:
+        if self.holds(batch_id):
             return
         dated = rows.withColumn("day", F.unix_date(self._date_column)).hint("rebalance", "day")
-        path, folders = self._files.put(f"{batch_id:09d}", dated, "day"), contents["days"]
+        path, folders = self._files.put(f"{batch_id:09d}", dated, "day"), self._contents()["days"]
         for day in find(self._files.spark, path, "day=*"):
             kept = [] if day in superseding else folders.get(day, [])
             folders[day] = [*kept, f"{path}/{day}".removeprefix(f"{self._files.folder}/")]

@@ -17,10 +17,10 @@ from cartwake.operators.joins import lookup
 from cartwake.operators.orders import daily_buyers, type_orders
 from cartwake.operators.tabulate import with_blank_rows
 from cartwake.operators.versions import date_in_force, distinct_dates
-from cartwake.runtime import concurrently, temporary_tables
+from cartwake.runtime import temporary_tables
 from cartwake.schemas import DATE, LONG, TEXT, layout, text_columns
-from cartwake.sources.stored import KeyedTable, PartedTable
-from cartwake.streaming.job import StandingJob, part_name
+from cartwake.sources.stored import DatedTable, KeyedTable
+from cartwake.streaming.job import StandingJob
 
 
 class CooldownState(StandingJob):
@@ -54,7 +54,8 @@ class CooldownState(StandingJob):
 class DailyBroadcast(StandingJob):
     """Turns each arriving export date into a batch of sends, and remembers their cooldowns in a ledger of its own.
 
-    Export dates must arrive whole and earliest first; a micro-batch may hold several.
+    Export dates must arrive whole and earliest first; a micro-batch may hold several. The ledger is laid out by expiry,
+    so only the cooldowns that still run are read.
     """
 
     _LEDGER = layout(
@@ -78,8 +79,8 @@ class DailyBroadcast(StandingJob):
         self._snapshots = snapshots
         self._snapshot_dates = distinct_dates(snapshots, "snapshot_date")
         self._opt_out_lists = opt_out_lists
-        self._days = PartedTable(spark, f"{folder}/days", self._DAYS)
-        self.ledger = PartedTable(spark, f"{folder}/ledger", self._LEDGER)
+        self._days = DatedTable(spark, f"{folder}/days", self._DAYS, "export_date")
+        self.ledger = DatedTable(spark, f"{folder}/ledger", self._LEDGER, "cooldown_until")
 
     def _writer(self, raw: DataFrame) -> DataStreamWriter:
         # Spark cannot prune columns through `foreachBatch`.
@@ -87,13 +88,11 @@ class DailyBroadcast(StandingJob):
         return needed.writeStream.foreachBatch(self.broadcast)
 
     def broadcast(self, raw: DataFrame, batch_id: int) -> None:
-        """Decide and store one micro-batch. It sees only earlier batches, so a replay is not blocked by itself."""
-        part = part_name(batch_id)
+        """Decide and store one micro-batch. It sees only earlier days' sends, so a replay is not blocked by itself."""
         days = distinct_dates(raw, "export_date")
-        if not days:
+        if not days or self._days.holds(batch_id):
             return
-        first_day = F.lit(days[0])
-        if not self._days.read_before(part).where(F.col("export_date") >= first_day).isEmpty():
+        if not self._days.read_from(days[0]).isEmpty():
             raise ValueError(f"rows of {days[0]} arrived after that day, or a later one, had been sent")
 
         in_force = {date_in_force(self._snapshot_dates, day) for day in days} - {None}
@@ -101,11 +100,13 @@ class DailyBroadcast(StandingJob):
         tiered = classify_intent(clean_activity(raw, self.rules), self.rules)
         candidates = backfill.backfill_candidates(tiered, snapshots, self.rules)
         timelines = backfill.phone_timelines(candidates, self._opt_out_lists, self.rules)
-        running = ledger.active_cooldowns(self.ledger.read_before(part), days[0])
+        earlier_sends = self.ledger.read_from(days[0]).where(F.col("send_date") < F.lit(days[0]))
+        running = ledger.active_cooldowns(earlier_sends, days[0])
         with temporary_tables(self.spark) as keep:
-            self._store(keep(backfill.apply_cooldown(timelines, [self.rules.cooldown_days], running)), days, part)
+            self._store(keep(backfill.apply_cooldown(timelines, [self.rules.cooldown_days], running)), days, batch_id)
 
-    def _store(self, decisions: DataFrame, days: list[date], part: str) -> None:
+    def _store(self, decisions: DataFrame, days: list[date], batch_id: int) -> None:
+        """Store the sends and then the counts, which mark the days as done."""
         counts = (
             with_blank_rows(decisions, export_date=days)
             .groupBy("export_date")
@@ -116,8 +117,8 @@ class DailyBroadcast(StandingJob):
                 F.expr("count_if(decision = 'send') AS sent"),
             )
         )
-        sends = backfill.sends_of(decisions).drop("message_no")
-        concurrently(self.spark, lambda: self.ledger.put(part, sends), lambda: self._days.put(part, counts))
+        self.ledger.append(backfill.sends_of(decisions), batch_id)
+        self._days.append(counts, batch_id)
 
     def result(self) -> DataFrame:
         """Per export date: its candidates, and how many were cooling down, had opted out, or were sent."""

@@ -16,11 +16,6 @@ def watch(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.readStream.schema(INPUTS[name]).option("recursiveFileLookup", True).parquet(folder)
 
 
-def part_name(batch_id: int) -> str:
-    """The name under which a micro-batch stores its rows. If Spark replays the batch, the part is superseded."""
-    return f"batch-{batch_id:09d}"
-
-
 class StandingJob(ABC):
     """A streaming job whose progress, state and tables all lie in one folder that every executor can reach."""
 
