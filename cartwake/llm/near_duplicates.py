@@ -34,25 +34,24 @@ from cartwake.runtime import pin_as_table
 CHUNK_BYTES = 8 * 1024 * 1024
 BLOCK_SHINGLES = 250_000
 
-# What a sketch takes besides its shingles, counted in shingles.
-_SKETCH_OVERHEAD = 64
+# What a row takes besides its text, in bytes, and a sketch besides its shingles, counted in shingles.
+_ROW_OVERHEAD, _SKETCH_OVERHEAD = 32, 64
 _ROWS_AT_ONCE = 1024
 _TILE = ["pivot", "left", "right"]
 
 
-def _sketches(
-    docs: DataFrame, rows: DataFrame, texts: DataFrame, similarity: Similarity, chunk_bytes: int
-) -> DataFrame:
-    """The sketches of the distinct texts. Later copies are left out before any text is shuffled."""
-    distinct, size = texts.agg(F.count("*"), F.sum("bytes")).first()
-    repeated = texts.where("copies > 1").select("digest", "first_id")
-    later = lookup(rows, repeated, ["digest"], "inner").where("NOT doc_id <=> first_id").select("doc_id", "digest")
+def _sketches(docs: DataFrame, texts: DataFrame, similarity: Similarity, chunk_bytes: int) -> DataFrame:
+    """The sketches of the distinct texts. Copies meet in a chunk, except where they are enough to crowd it."""
+    row_bytes = F.col("bytes") + _ROW_OVERHEAD
+    crowds = (F.col("copies") - 1) * row_bytes > chunk_bytes // 32
+    distinct, size = texts.agg(F.count("*"), F.sum(row_bytes * F.when(crowds, 1).otherwise(F.col("copies")))).first()
+    crowding = broadcast_if_small(texts.where(crowds).select("digest", "first_id", "copies"))
     named = docs.select("doc_id", whole_text().alias("text")).withColumn("digest", digest(F.col("text")))
-    originals = lookup(named, broadcast_if_small(later), ["doc_id", "digest"], "left_anti")
+    thinned = lookup(named, crowding, ["digest"]).where("copies IS NULL OR doc_id <=> first_id")
 
     chunks = max(math.ceil((size or 0) / chunk_bytes), docs.sparkSession.sparkContext.defaultParallelism)
     sketch = partial(sketch_texts, texts=distinct, similarity=similarity)
-    return map_with_frequencies(originals, sketch, SKETCH, similarity.width, chunks)
+    return map_with_frequencies(thinned, sketch, SKETCH, similarity.width, chunks)
 
 
 def _neighbourhoods(sketches: DataFrame) -> DataFrame:
@@ -143,7 +142,7 @@ def _classes(
     rows = pin_as_table(docs.select("doc_id", digest(text).alias("digest"), F.octet_length(text).alias("bytes")))
     by_text = rows.groupBy("digest", "bytes")
     texts = pin_as_table(by_text.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")))
-    sketches = pin_as_table(_sketches(docs, rows, texts, similarity, chunk_bytes))
+    sketches = pin_as_table(_sketches(docs, texts, similarity, chunk_bytes))
     components = connected_components(_links(sketches, similarity, block_shingles)).toDF("digest", "component")
 
     grouped = texts.join(components, "digest", "left").where("copies > 1 OR component IS NOT NULL")

@@ -2,14 +2,14 @@
 
 There are about as many distinct shingles as words, so their counts can be neither broadcast nor joined row by row at a
 bearable cost. Texts are dealt into chunks that fit a task, and the range of hashes is cut into as many buckets. Each
-chunk sends each bucket one packed block of its distinct hashes with their local counts. The bucket adds them up and
-answers only for the shingles that occur more than once. However frequent a shingle is, it is sent once per chunk.
+chunk sends its distinct hashes, with their local counts, to their buckets. A bucket adds them up and answers only for
+the shingles that occur more than once. However frequent a shingle is, it is sent once per chunk.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -17,26 +17,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.llm.arrays import bounds_of
-from cartwake.llm.frames import deal
+from cartwake.llm.exchange import BLOCKS, Exchange, unpack
 from cartwake.llm.words import SLICE_BYTES, Bags, characters_of, shingles_of, words_of
 from cartwake.llm.workers import arrow_schema, ship_package, slices
 
-_QUESTION = "bucket int, chunk int, first long, hashes binary, counts binary"
-_ANSWER = "chunk int, places binary, frequencies binary"
+# With chunks of 8 MB, one hop serves 32 GB of text and two hops 128 TB, in blocks of 300 shingles or more.
+MAX_FAN_OUT = 4096
 
+# `place` is the hash's position among its chunk's sorted distinct hashes.
+_QUESTION = np.dtype([("hash", "<u8"), ("count", "<u4"), ("chunk", "<u4"), ("place", "<u4")])
+_ANSWER = np.dtype([("frequency", "<i8"), ("chunk", "<u4"), ("place", "<u4")])
 
-def _pack(numbers: np.ndarray) -> bytes:
-    """All first bytes of the numbers, then all second bytes and so on, which the shuffle's compression shrinks well."""
-    return np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
 
-
-def _unpack(packed: pa.Scalar, dtype) -> np.ndarray:
-    planes = np.frombuffer(packed.as_buffer(), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
-    return np.stack(planes, axis=1).view(dtype).ravel()
-
-
-def _table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
-    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+def _records(layout: np.dtype, *fields: np.ndarray | int) -> np.ndarray:
+    records = np.empty(len(fields[0]), layout)
+    for name, values in zip(layout.names, fields):
+        records[name] = values
+    return records
 
 
 def _shingle_chunk(chunk: pa.Table, width: int) -> tuple[list[bytes], Bags]:
@@ -49,62 +46,50 @@ def _shingle_chunk(chunk: pa.Table, width: int) -> tuple[list[bytes], Bags]:
     return list(rows), Bags(np.concatenate(hashes), np.concatenate(counts), bounds_of(sizes))
 
 
-def _ask(chunk: pa.Table, width: int, buckets: int) -> list[tuple]:
-    hashes, counts = np.unique(_shingle_chunk(chunk, width)[1].hashes, return_counts=True)
-    lowest = np.arange(buckets, dtype=np.uint64) * np.uint64((2**64 - 1) // buckets)
-    edges, number = [*np.searchsorted(hashes, lowest).tolist(), len(hashes)], chunk["chunk"][0].as_py()
-    return [
-        (bucket, number, start, _pack(hashes[start:end]), _pack(counts[start:end].astype(np.uint32)))
-        for bucket, (start, end) in enumerate(pairwise(edges))
-        if start < end
-    ]
-
-
-def _answer(questions: pa.Table) -> list[tuple]:
-    blocks = [_unpack(block, np.uint64) for block in questions["hashes"]]
-    edges, hashes = bounds_of(list(map(len, blocks))), np.concatenate(blocks)
-    counts = np.concatenate([_unpack(block, np.uint32) for block in questions["counts"]])
-    shingle = np.unique(hashes, return_inverse=True)[1]
-    frequencies = np.bincount(shingle, counts).astype(np.int64)[shingle]
-    answers, senders = [], zip(questions["chunk"].to_pylist(), questions["first"].to_pylist())
-    for (chunk, first), (start, end) in zip(senders, pairwise(edges)):
-        repeated = np.flatnonzero(frequencies[start:end] > 1)
-        if len(repeated):
-            answers.append((chunk, _pack(first + repeated), _pack(frequencies[start + repeated])))
-    return answers
-
-
-def _frequencies(shingles: Bags, answers: pa.Table) -> np.ndarray:
-    """Spread the answers, which name places among the chunk's sorted distinct hashes, over all its shingles."""
-    distinct, place = np.unique(shingles.hashes, return_inverse=True)
-    frequencies = np.ones(len(distinct), np.int64)
-    for places, found in zip(answers["places"], answers["frequencies"]):
-        frequencies[_unpack(places, np.int64)] = _unpack(found, np.int64)
-    return frequencies[place]
-
-
 def map_with_frequencies(
     texts: DataFrame,
     function: Callable[[list[bytes], Bags, np.ndarray], list[tuple]],
     columns: str,
     width: int,
     chunks: int,
+    max_fan_out: int = MAX_FAN_OUT,
 ) -> DataFrame:
     """Call `function` once per chunk of `texts` (`digest`, `text`), and gather the rows that it returns.
 
     It gets the chunk's digests, their texts' shingles of `width` words, and for each of those the number of distinct
-    texts that hold it. A text's chunk follows from its digest, so a task that is run again sees the same texts.
+    texts that hold it. A text's chunk follows from its digest, so its copies meet and count once, and a task that is
+    run again sees the same texts.
     """
     ship_package(texts.sparkSession)
-    question, answer, result = map(arrow_schema, (_QUESTION, _ANSWER, columns))
-
-    def apply(chunk: pa.Table, answers: pa.Table) -> pa.Table:
-        digests, shingles = _shingle_chunk(chunk, width)
-        return _table(function(digests, shingles, _frequencies(shingles, answers)), result)
-
-    numbered = texts.select(F.pmod(F.xxhash64("digest"), F.lit(chunks)).cast("int").alias("chunk"), "digest", "text")
-    by_chunk = deal(numbered, "chunk", chunks).groupBy("chunk")
-    questions = by_chunk.applyInArrow(lambda chunk: _table(_ask(chunk, width, chunks), question), _QUESTION)
-    by_bucket = deal(questions, "bucket", chunks).groupBy("bucket")
-    answers = by_bucket.applyInArrow(lambda asked: _table(_answer(asked), answer), _ANSWER)
-    return by_chunk.cogroup(deal(answers, "chunk", chunks).groupBy("chunk")).applyInArrow(apply, columns)
+    exchange, result = Exchange.of(chunks, max_fan_out), arrow_schema(columns)
+
+    def bucket_of(questions: np.ndarray) -> np.ndarray:
+        return (questions["hash"] >> 32) * exchange.nodes >> 32
+
+    def ask(chunk: pa.Table) -> pa.Table:
+        node = chunk["node"][0].as_py()
+        hashes, counts = np.unique(_shingle_chunk(chunk, width)[1].hashes, return_counts=True)
+        questions = _records(_QUESTION, hashes, counts, node, np.arange(len(hashes)))
+        return exchange.send(questions, bucket_of(questions), node)
+
+    def answer(blocks: pa.Table) -> pa.Table:
+        questions = unpack(blocks, _QUESTION)
+        shingle = np.unique(questions["hash"], return_inverse=True)[1]
+        frequencies = np.bincount(shingle, questions["count"])[shingle]
+        repeated = questions[frequencies > 1]
+        answers = _records(_ANSWER, frequencies[frequencies > 1], repeated["chunk"], repeated["place"])
+        return exchange.send(answers, answers["chunk"], blocks["node"][0].as_py())
+
+    def apply(chunk: pa.Table, blocks: pa.Table) -> pa.Table:
+        (digests, shingles), answers = _shingle_chunk(chunk, width), unpack(blocks, _ANSWER)
+        distinct, place = np.unique(shingles.hashes, return_inverse=True)
+        frequencies = np.ones(len(distinct), np.int64)
+        frequencies[answers["place"]] = answers["frequency"]
+        rows = function(digests, shingles, frequencies[place])
+        return pa.Table.from_pylist([dict(zip(result.names, row)) for row in rows], result)
+
+    chunk_of_text = F.pmod(F.xxhash64("digest"), F.lit(exchange.nodes)).cast("int")
+    by_chunk = exchange.by_node(texts.select(chunk_of_text.alias("node"), "digest", "text"))
+    by_bucket = exchange.deliver(by_chunk.applyInArrow(ask, BLOCKS), _QUESTION, bucket_of)
+    answered = exchange.deliver(by_bucket.applyInArrow(answer, BLOCKS), _ANSWER, itemgetter("chunk"))
+    return by_chunk.cogroup(answered).applyInArrow(apply, columns)

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwake.llm import near_duplicates, queries
+from cartwake.llm.exchange import Exchange
 from cartwake.llm.frames import digest
 from cartwake.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from cartwake.llm.shingle_frequencies import map_with_frequencies
@@ -75,11 +76,19 @@ def test_hashed_shingles_repeat_as_the_plain_ones_do():
     assert len(set(bags.hashes)) == len(set().union(*map(shingle_counts, texts)))
 
 
-def test_every_shingle_is_counted_over_all_chunks(spark):
+@pytest.mark.parametrize("nodes, expected", [(1, (1, 1)), (4096, (4096, 1)), (4097, (65, 2)), (13_000_000, (3606, 2))])
+def test_an_exchange_takes_the_fewest_hops_that_keep_its_blocks_large(nodes, expected):
+    assert Exchange.of(nodes, 4096) == Exchange(*expected)
+
+
+@pytest.mark.parametrize("max_fan_out", [100, 3])
+def test_every_shingle_is_counted_over_all_chunks_in_one_hop_or_several(spark, max_fan_out):
     texts = [f"{prose(0, 20)} {prose(number % 7, 30)} {prose(100 + number, 40)}" for number in range(60)]
     frequencies = Counter(shingle for text in texts for shingle in shingle_counts(text))
     keyed = documents(spark, texts + texts[:5]).withColumn("digest", digest(F.col("text")))
-    found = map_with_frequencies(keyed, lambda _, __, counts: list(zip(counts.tolist())), "held_by long", 5, chunks=11)
+    found = map_with_frequencies(
+        keyed, lambda _, __, counts: list(zip(counts.tolist())), "held_by long", 5, chunks=11, max_fan_out=max_fan_out
+    )
     assert dict(found.groupBy("held_by").count().collect()) == {
         held_by: held_by * shingles for held_by, shingles in Counter(frequencies.values()).items()
     }
