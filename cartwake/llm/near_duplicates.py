@@ -5,7 +5,8 @@
 3. Each band's bucket picks its most typical text as pivot. All buckets of one pivot form a neighbourhood, so any two
    texts that share a band meet in one, and a sketch travels once per neighbourhood instead of once per band.
 4. A neighbourhood is verified in blocks of bounded size, each with the pivot. What does not link to the pivot there is
-   then compared with the other blocks, tile by tile. Tasks return a spanning forest, never the pairs.
+   then compared with the other blocks, tile by tile, unless its weights rule out any match. Tasks return a spanning
+   forest, never the pairs.
 5. The classes are the connected components of those links.
 """
 
@@ -38,6 +39,7 @@ BLOCK_SHINGLES = 250_000
 _ROW_OVERHEAD, _SKETCH_OVERHEAD = 32, 64
 _ROWS_AT_ONCE = 1024
 _TILE = ["pivot", "left", "right"]
+_LINKED = "pivot binary, digest binary, root binary, size int, weight double, shared_weight double"
 
 
 def _sketches(docs: DataFrame, texts: DataFrame, similarity: Similarity, chunk_bytes: int) -> DataFrame:
@@ -83,7 +85,8 @@ def _link_in_tiles(tiles: DataFrame, sketches: DataFrame, similarity: Similarity
             for member, label in zip(members, labels.tolist()):
                 root = roots.setdefault(label, member["digest"])
                 if not member["settled"]:
-                    found.append((pivot, member["digest"], member["size"] + _SKETCH_OVERHEAD, root))
+                    size = member["size"] + _SKETCH_OVERHEAD
+                    found.append((pivot, member["digest"], root, size, member["weight"], member["shared_weight"]))
             if len(found) >= _ROWS_AT_ONCE:
                 yield found
                 found = []
@@ -93,7 +96,7 @@ def _link_in_tiles(tiles: DataFrame, sketches: DataFrame, similarity: Similarity
     # With a fixed number of partitions, tiles that are small but hard are not merged into one task.
     partitions = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = filled.repartition(partitions, *_TILE).sortWithinPartitions(*_TILE, "digest")
-    return map_partitions(ordered, link, "pivot binary, digest binary, size int, root binary")
+    return map_partitions(ordered, link, _LINKED)
 
 
 def _blocks(members: DataFrame, split: DataFrame) -> DataFrame:
@@ -104,6 +107,20 @@ def _blocks(members: DataFrame, split: DataFrame) -> DataFrame:
     return placed.distinct().withColumns({"right": F.col("left"), "settled": F.expr("digest = pivot")})
 
 
+def _still_linkable(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members whose weights allow a match with anyone in their neighbourhood.
+
+    A text shares at most its `shared_weight`, and a partner adds its own shingles and all else that it has beyond that.
+    Pages of one template, each with too much text of its own, are thus cleared without being compared.
+    """
+    extremes = members.groupBy("pivot").agg(
+        F.expr("min(weight) AS lightest"), F.expr("min(weight - shared_weight) AS least_own")
+    )
+    best_partner = F.greatest("lightest", F.col("shared_weight") + F.col("least_own"))
+    linkable = similarity.reached(F.col("shared_weight"), F.col("weight") + best_partner)
+    return lookup(members, extremes, ["pivot"], "inner").where(linkable)
+
+
 def _remaining_tiles(members: DataFrame, block_shingles: int) -> DataFrame:
     """Tiles in which every member that is still apart from its pivot meets all others of its neighbourhood.
 
@@ -129,8 +146,8 @@ def _links(sketches: DataFrame, similarity: Similarity, block_shingles: int) ->
     split = broadcast_if_small(sizes.where("blocks > 1"))
     linked = pin_as_table(_link_in_tiles(_blocks(members, split), sketches, similarity))
     if not split.isEmpty():
-        tiles = _remaining_tiles(lookup(linked, split, ["pivot"], "left_semi"), block_shingles)
-        linked = linked.union(_link_in_tiles(tiles, sketches, similarity))
+        remaining = _still_linkable(lookup(linked, split, ["pivot"], "left_semi"), similarity)
+        linked = linked.union(_link_in_tiles(_remaining_tiles(remaining, block_shingles), sketches, similarity))
     return linked.selectExpr("digest AS a", "root AS b")
 
 

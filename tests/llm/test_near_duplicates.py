@@ -116,8 +116,9 @@ def test_classes_equal_brute_force(spark):
     assert rows_of(near_duplicate_classes(documents(spark, texts))) == expected
 
 
-@pytest.mark.usefixtures("as_if_huge")
-def test_small_chunks_and_blocks_bound_every_tile_and_lose_no_link(spark, monkeypatch):
+@pytest.fixture
+def largest_tiles(monkeypatch):
+    """Gathers the number of texts in the largest tile of each pass; None for a pass without tiles."""
     link, largest = near_duplicates._link_in_tiles, []
 
     def watched(tiles, *others):
@@ -125,10 +126,24 @@ def test_small_chunks_and_blocks_bound_every_tile_and_lose_no_link(spark, monkey
         return link(tiles, *others)
 
     monkeypatch.setattr(near_duplicates, "_link_in_tiles", watched)
+    return largest
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_small_chunks_and_blocks_bound_every_tile_and_lose_no_link(spark, largest_tiles):
     texts = families()
     classes = near_duplicate_classes(documents(spark, texts), Similarity(idf_floor=0), 20_000, block_shingles=1500)
     assert rows_of(classes) == brute_force(list(enumerate(texts)), idf_floor=0)
-    assert len(largest) == 2 and max(largest) < 35
+    assert len(largest_tiles) == 2 and max(largest_tiles) < 35
+
+
+def test_many_pages_of_one_template_are_settled_in_the_first_pass(spark, largest_tiles):
+    # Pages with one word of their own are near copies of each other; those with 15 are of nothing.
+    template = prose(1, 140)
+    texts = [template + "".join(f" own{page}x{n}" for n in range(1 + page % 2 * 14)) for page in range(6000)]
+    classes = near_duplicate_classes(documents(spark, texts), Similarity(threshold=0.815), block_shingles=20_000)
+    assert rows_of(classes.groupBy("class_size").count()) == [(1, 3000), (3000, 3000)]
+    assert largest_tiles[0] < 150 and largest_tiles[1] is None
 
 
 def test_odd_rows_are_classed_and_one_of_each_class_stays(spark):
