@@ -102,16 +102,16 @@ class PieceModel:
     def split(self, text: str) -> list[str]:
         """The same pieces as `merge`, in linear time. A character that is not in the vocabulary stands alone."""
         # Matches come in the order of their ends, so the last one from each start is the longest.
-        longest = {last - reach: piece for last, (reach, piece) in self._automaton.iter(text)}
+        longest = [*text, ""]
+        for last, (reach, piece) in self._automaton.iter(text):
+            longest[last - reach] = piece
         compatible, failed = self._compatible, bytearray(len(text) // 8 + 1)
-        pieces, at = [], 0
-        piece = longest.get(0) or text[:1]
+        pieces, at, piece = [], 0, longest[0]
         while piece:
             end = at + len(piece)
             if not failed[end >> 3] >> (end & 7) & 1 and (not pieces or compatible(pieces[-1], piece)):
                 pieces.append(piece)
-                at = end
-                piece = longest.get(at) or text[at : at + 1]
+                at, piece = end, longest[end]
             elif len(piece) > 1:
                 piece = self.shorter[piece]
             else:
