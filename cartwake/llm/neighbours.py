@@ -23,6 +23,9 @@ from cartwake.llm.router import Router
 from cartwake.llm.workers import column_function, ship_package
 from cartwake.operators.ranking import top_per_key
 from cartwake.runtime import pin_as_table
+from cartwake.sources.stored import StoredNote
+
+TILE_SIDE = 8192
 
 _GRAPH_DEGREE = 15
 _LEAST_SAMPLE_PER_CELL = 32
@@ -84,7 +87,7 @@ class VectorIndex:
 
     @classmethod
     def build(
-        cls, vectors: DataFrame, cells: int | None = None, sample_size: int = 16_384, tile_side: int = 8192
+        cls, vectors: DataFrame, cells: int | None = None, sample_size: int = 16_384, tile_side: int = TILE_SIDE
     ) -> VectorIndex:
         """Fit a router to at most `sample_size` rows, and index all rows with it.
 
@@ -98,6 +101,20 @@ class VectorIndex:
         indexed = pin_as_table(rows.withColumn("cell", _routes(spark, router, 1)[0]))
         return cls(indexed, router, dict(indexed.groupBy("cell").count().collect()), tile_side)
 
+    def save(self, folder: str) -> None:
+        """Copy the index from scratch space to a new folder."""
+        self.rows.write.parquet(f"{folder}/rows")
+        router, sizes = [part.tolist() for part in self.router.value], list(self.cell_sizes.items())
+        StoredNote(self.rows.sparkSession, f"{folder}/router").put({"router": router, "cell_sizes": sizes})
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, tile_side: int = TILE_SIDE) -> VectorIndex:
+        """The index that was saved in the folder."""
+        if not (saved := StoredNote(spark, f"{folder}/router").get()):
+            raise FileNotFoundError(f"{folder} holds no complete index")
+        router = spark.sparkContext.broadcast(Router(*(np.array(part, np.float32) for part in saved["router"])))
+        return cls(spark.read.parquet(f"{folder}/rows"), router, dict(saved["cell_sizes"]), tile_side)
+
     def _bands(self, sizes: dict[int, int]) -> Column:
         """Into how many bands of a tile's side the row's `cell` is cut, given each cell's size."""
         bands = (max(1, math.ceil(sizes.get(cell, 0) / self.tile_side)) for cell in range(self.router.value.cells))

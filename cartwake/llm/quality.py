@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwake.llm.frames import bounded_sample, whole_text
@@ -20,6 +20,7 @@ from cartwake.llm.text_features import FEATURES, text_features
 from cartwake.llm.words import SLICE_BYTES
 from cartwake.llm.workers import column_function
 from cartwake.runtime import pin_as_table
+from cartwake.sources.stored import StoredNote
 
 # Strengths are counted in bins of this width, and those beyond the limit in the outermost bins.
 _BIN_WIDTH, _STRENGTH_LIMIT = 0.001, 50.0
@@ -186,6 +187,17 @@ class QualityModel(NamedTuple):
         ranker = rank_by_preferences(described, preferences, max_pairs)
         return cls(ranker, Spread.of(described, ranker).quantile(reject_share))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model, to judge later documents by the same standard."""
+        StoredNote(spark, folder).put({"ranker": [part.tolist() for part in self.ranker], "cut": self.cut})
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> QualityModel:
+        """The model that was last saved in the folder."""
+        if not (saved := StoredNote(spark, folder).get()):
+            raise FileNotFoundError(f"{folder} holds no model")
+        return cls(Ranker(*map(np.array, saved["ranker"])), saved["cut"])
+
     def score(self, described: DataFrame, pass_mark: float = 0.5) -> DataFrame:
         """One row per described row: `doc_id`, a `score` from 0 to 1, and whether it is `accepted`.
 

@@ -46,10 +46,11 @@ def test_the_partition_is_balanced_keeps_neighbours_together_and_is_learned():
     assert np.bincount(cells).max() < 300 and (cells[edges[:, 0]] == cells[edges[:, 1]]).mean() > 0.8
 
 
-def test_a_small_share_of_the_cells_reaches_the_recall_on_clustered_rows_outside_the_sample(spark):
+def test_a_small_share_of_the_cells_reaches_the_recall_on_clustered_rows_outside_the_sample(spark, out):
     rows = dict(enumerate(clustered(12_000).tolist()))
     vectors = frame(spark, VECTORS, rows.items())
-    index, asked = VectorIndex.build(vectors, cells=60, sample_size=3000), vectors.where("vec_id % 20 = 0")
+    VectorIndex.build(vectors, cells=60, sample_size=3000).save(out)
+    index, asked = VectorIndex.load(spark, out), vectors.where("vec_id % 20 = 0")
     assert sum(index.cell_sizes.values()) == 12_000
     probes = int(np.argmax(index.recall_by_probes(asked, 10) >= 0.95)) + 1
     assert probes <= 12

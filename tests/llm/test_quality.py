@@ -37,12 +37,14 @@ def test_a_quantile_never_parts_ties(share, below):
     assert spread.below(spread.quantile(share)) == below
 
 
-def test_preferences_alone_give_an_order_that_is_cut_at_the_chosen_quantile(spark):
+def test_preferences_alone_give_an_order_that_is_cut_at_the_chosen_quantile(spark, out):
     ever_worse = [spoilt(prose(number, 200), number / 200) for number in range(200)]
     described = describe_documents(documents(spark, ever_worse))
     judged = [(number, number + gap) for number in range(0, 200, 2) for gap in (10, 50)] + [(None, 3)]
     model = QualityModel.from_preferences(described, frame(spark, "winner bigint, loser bigint", judged), 0.25)
-    rejected = [key for (key,) in rows_of(model.score(described).where("NOT accepted"), "doc_id")]
+    model.save(spark, out)
+    scored = QualityModel.load(spark, out).score(described)
+    rejected = [key for (key,) in rows_of(scored.where("NOT accepted"), "doc_id")]
     assert len(rejected) == 50 and min(rejected) > 135
 
 
