@@ -46,14 +46,17 @@ def ingest_export(
     output = OutputFolder(spark, output_dir)
     lines = files.read_export_files(spark, export) if isinstance(export, str) else require_input(export, "export_lines")
     marked = exports.mark_records(lines) if only_dates is None else exports.mark_records_of_dates(lines, only_dates)
+    wanted = lines if only_dates is None else lines.where(F.col("export_date").isin(list(only_dates)))
+    # Spark drops all steps after a shuffle of no rows, and with them the counts.
+    if not in_date_order and not wanted.isEmpty():
+        marked = marked.hint("rebalance", "export_date")
 
-    # The counts ride along with the write, so the export is parsed only once. An empty shuffle would swallow them.
-    in_date_order = in_date_order or activity.clean_activity(exports.records_of(marked), rules).isEmpty()
+    # The counts ride along with the write, so the export is parsed only once.
     seen, kept = Observation(), Observation()
     days = F.expr("collect_set(export_date) AS days")
     records = exports.records_of(marked.observe(seen, F.expr("count_if(is_record) AS records"), days))
     clean = activity.clean_activity(records, rules).observe(kept, F.expr("count(*) AS records"), days)
-    output.replace_dates("activity", clean, "export_date", in_date_order)
+    output.replace_dates("activity", clean, "export_date", in_date_order=True)
     raw, valid = seen.get, kept.get
     output.empty_dates("activity", clean.schema, "export_date", set(raw["days"]) - set(valid["days"]))
 
