@@ -88,7 +88,8 @@ def format_chats(turns: DataFrame, trained_role: str = "assistant", turns_per_pa
     `turns_per_part` turn numbers and is well formed by itself, so an endless conversation is spread over many tasks.
 
     A null role or text is empty. Turns with the same number are ordered by role and text, and repeated rows are all
-    kept. Turns without a number come last in part 0. Rows without a `conv_id` form one conversation.
+    kept. Turns without a number come last in part 0. Rows without a `conv_id` form one conversation. No text is
+    shortened, other columns are ignored, and an empty table gives no rows.
     """
     turn = F.struct(
         F.col("turn").isNull().alias("unnumbered"),

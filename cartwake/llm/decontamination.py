@@ -97,7 +97,8 @@ def find_benchmark_items(
     it is just at the threshold; for longer items and closer matches it is far smaller, and 0 overlooks nothing.
 
     A text without words, null included, matches nothing. An item of fewer than `width` words only matches a document of
-    just those words. Repeated rows on either side give one result row, and a null id is an id like any other.
+    just those words. Repeated rows on either side give one result row, and a null id is an id like any other. Texts of
+    any length are searched in full, other columns are ignored, and an empty side gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")

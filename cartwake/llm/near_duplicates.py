@@ -178,7 +178,8 @@ def near_duplicate_classes(
 
     A class holds all documents that a chain of equal texts and near copies connects, and is named by its smallest
     `doc_id`. Texts without words are only grouped with equal texts; null and empty ones are equal. Classes follow from
-    the texts alone: a repeated row is a copy, and a null id joins its text's class without naming it.
+    the texts alone: a repeated row is a copy, and a null id joins its text's class without naming it. Texts of any
+    length are compared in full, other columns are ignored, and an empty table gives no rows.
 
     `chunk_bytes` of text are shingled at a time, with about twenty times that in memory, and a task compares two blocks
     of `block_shingles`. Neither changes the result; raise both on large executors.

@@ -77,7 +77,8 @@ class VectorIndex:
     """Every usable row with its `cell`, stored in the shared folder, and the router that leads to the cells.
 
     Tables of rows and of queries both have the columns `vec_id` and `embedding`. What `usable_vectors` leaves out takes
-    no part, a repeated row counts once, and a shorter vector counts as if filled with zeros.
+    no part, a repeated row counts once, and a shorter vector counts as if filled with zeros. Other columns are ignored,
+    and an empty table gives an index that finds nothing.
     """
 
     rows: DataFrame

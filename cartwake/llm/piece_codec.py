@@ -14,7 +14,8 @@ class PieceCodec:
     """Gives the ids and texts that the `sentencepiece` library gives, without begin or end ids and without sampling.
 
     The model is read once and broadcast, so executors need no access to its file. `cache_size` bounds the number of
-    encoded segments that each Python worker remembers. Every row is treated on its own, whatever else the table holds.
+    encoded segments that each Python worker remembers. Every row is treated on its own and in full, so repeated rows
+    get equal results, an empty table none, and other columns play no part.
     """
 
     def __init__(self, spark: SparkSession, model_file: str, cache_size: int = 400_000):

@@ -39,7 +39,10 @@ def _features(docs: DataFrame) -> Column:
 
 
 def describe_documents(docs: DataFrame) -> DataFrame:
-    """`doc_id` and the `features` of its text, stored so that fitting, cutting and scoring read the texts only once."""
+    """`doc_id` and the `features` of its text, stored so that fitting, cutting and scoring read the texts only once.
+
+    No other column is read, whatever its name, so nothing but the text can bear on a score.
+    """
     return pin_as_table(docs.select("doc_id", _features(docs).alias("features")))
 
 
@@ -202,7 +205,8 @@ class QualityModel(NamedTuple):
         """One row per described row: `doc_id`, a `score` from 0 to 1, and whether it is `accepted`.
 
         The score rises with the strength and is `pass_mark` at the cut. Equal texts score alike, and a null text as an
-        empty one.
+        empty one. Texts of any length are judged in full. Repeated rows and null ids each get their row, and an empty
+        table gives none.
         """
         odds = self.ranker.strength(F.col("features")) - self.cut + math.log(pass_mark / (1 - pass_mark))
         scored = described.select("doc_id", (1 / (1 + F.exp(-odds))).alias("score"))

@@ -113,7 +113,8 @@ def find_secrets(
     * `live`: it belongs to one owner, in however many repositories.
 
     Null and empty texts hold nothing. A null owner or repository is not counted, so it never turns a key into an
-    example. Repeated rows are reported and counted once.
+    example. Repeated rows are reported and counted once. Texts of any length are scanned in full, other columns are
+    ignored, and an empty table gives no rows.
     """
     candidates = pin_as_table(_scan(docs, repository, owner))
     holders = candidates.groupBy("fingerprint").agg(

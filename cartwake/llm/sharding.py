@@ -69,9 +69,7 @@ def place_arcs(ring: Sequence[Node], last_rank: int, capacity: Sequence[int]) ->
     return placements
 
 
-def assign_shards(
-    rows: DataFrame, key: str, shards: int, virtual_nodes: int = 256, slack: float = 0.0
-) -> DataFrame:
+def assign_shards(rows: DataFrame, key: str, shards: int, virtual_nodes: int = 256, slack: float = 0.0) -> DataFrame:
     """`rows` with their `shard`, from 0, and their `slot` in it, gapless from 0. Columns of those names are replaced.
 
     No shard takes more than `1 + slack` times its even share, rounded up; with no slack the counts are at most one
@@ -79,7 +77,8 @@ def assign_shards(
 
     A null key is a key like any other. Rows with equal keys lie together on the ring, in the order of a hash of their
     content, and overflow like all others, so even a key with most of the rows leaves the shards balanced. Fully
-    repeated rows each get a slot. The whole rows are sorted: for wide tables, shard the ids and join.
+    repeated rows each get a slot, other columns are passed on, and an empty table stays empty. The whole rows are
+    sorted: for wide tables, shard the ids and join.
     """
     if shards < 1 or virtual_nodes < 1 or slack < 0:
         raise ValueError("shards and virtual_nodes must be positive, and slack must not be negative")

@@ -183,7 +183,8 @@ def count_tokens(
     """`docs` with the column `output`: the number of tokens that the `tokenizers` library gives each whole `text`.
 
     No special tokens are added; their strings inside a text count as the library's default has it. A null or empty text
-    has 0 tokens. Rows are never merged or dropped, and a column already called `output` is replaced.
+    has 0 tokens. Rows are never merged or dropped, so repeated rows stay and an empty table stays empty. Other columns
+    are passed on, nulls and all; one already called `output` is replaced.
 
     `table_size` bounds the broadcast table, `cache_size` each worker's cache, and `sample_size` the number of documents
     from which the table is chosen. None of them changes a count.

@@ -74,7 +74,8 @@ def write_warc(
     Among pages with equal payloads of at least `min_revisit_bytes`, the smallest `page_id` is the response and the
     others revisit it. Rows that repeat that id are responses too, and a null id is never revisited. A null `html` is an
     empty payload, and a null or empty `url` is `about:blank`. `captured_at` is a timestamp expression over `pages`;
-    where it is missing or null, a record is dated 1970-01-01. An archive is closed once it holds `archive_bytes`.
+    where it is missing or null, a record is dated 1970-01-01. An archive is closed once it holds `archive_bytes`, but
+    no page is cut, however long. Other columns are ignored, and an empty table gives a folder without archives.
     """
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
