@@ -19,11 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cartwake.llm.frames import bounded_sample, deal, literal_table
+from cartwake.llm.frames import deal, literal_table
 from cartwake.llm.workers import column_function
+from cartwake.operators.ranking import number_rows
 from cartwake.runtime import pin_as_table
 
-_SAMPLES_PER_RANGE = 20
+_SAMPLES_PER_RANGE = 50
+# Bounds the splitters and stitches that are collected and broadcast. Beyond it, the ranges grow instead.
+_MAX_RANGES = 200_000
 # `monotonically_increasing_id` keeps the number of the partition, which is the run, above this many bits.
 _PLACE_BITS = 33
 
@@ -73,6 +76,16 @@ def sorted_runs(captures: DataFrame) -> DataFrame:
     return pin_as_table(placed.withColumn("key", F.concat("key", _sortable(F.col("place")))))
 
 
+def _splitters(runs: DataFrame, range_size: int) -> list[str]:
+    """Keys that cut the order into ranges of about equal size: evenly spaced ones from a sorted sample."""
+    captures = runs.count()
+    wanted = max(math.ceil(captures / range_size), runs.sparkSession.sparkContext.defaultParallelism)
+    per_range = max(math.ceil(captures / min(wanted, _MAX_RANGES)), 1)
+    per_sample = math.ceil(per_range / _SAMPLES_PER_RANGE)
+    sample = number_rows(runs.select("key").where(F.xxhash64("key") % per_sample == 0), ["key"], "rank")
+    return sorted(row.key for row in sample.where(F.col("rank") % math.ceil(per_range / per_sample) == 0).collect())
+
+
 def _merge_range(entries: pa.Table) -> pa.Table:
     """A range's entries in order, with their `position` in it and their `capture_no` among its entries of that URL."""
     # The shuffle does not promise to keep a run's entries together, so they are put back in their places.
@@ -104,13 +117,10 @@ def merge_capture_index(captures: DataFrame, range_size: int = 200_000) -> DataF
 
     The order is by `url_key`, `captured_at` and `page_id`, with nulls first; a null key counts as empty. Repeated rows
     follow one another. Other columns are carried along, except for two of the names that are added. A task merges about
-    `range_size` captures, and twenty keys per task are collected to choose the splitters.
+    `range_size` captures at a time. No captures give an empty index.
     """
     spark, runs = captures.sparkSession, sorted_runs(captures)
-    ranges = max(math.ceil(runs.count() / range_size), spark.sparkContext.defaultParallelism)
-    sample = sorted(key for (key,) in bounded_sample(runs.select("key"), "key", _SAMPLES_PER_RANGE * ranges).collect())
-    quantiles = [sample[len(sample) * cut // ranges] for cut in range(1, ranges)] if sample else []
-    splitters = spark.sparkContext.broadcast(quantiles)
+    splitters = spark.sparkContext.broadcast(_splitters(runs, range_size))
 
     def range_of(keys: pa.Array) -> pa.Array:
         return pa.array([bisect_right(splitters.value, key) for key in keys.to_pylist()], pa.int32())
@@ -118,7 +128,7 @@ def merge_capture_index(captures: DataFrame, range_size: int = 200_000) -> DataF
     ranged = runs.withColumn("range", column_function(spark, range_of, "int")(F.col("key")))
     schema = StructType(list(ranged.schema)).add("position", "long").add("capture_no", "long")
     # Timestamps reach a task in the session's time zone, but must be handed back in UTC.
-    in_utc, by_range = to_arrow_schema(schema), deal(ranged, "range", ranges).groupBy("range")
+    in_utc, by_range = to_arrow_schema(schema), deal(ranged, "range", len(splitters.value) + 1).groupBy("range")
     merged = pin_as_table(by_range.applyInArrow(lambda entries: _merge_range(entries).cast(in_utc), schema))
 
     stitches = literal_table(spark, _stitches(merged), "range int, before long, open_key string, open_count long")
