@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from cartwake.session import build_session
+from tests.helpers import SideBySide
 from tests.shops import messy_shop, write_shop
 
 
@@ -50,6 +51,12 @@ def empty_dir(tmp_path_factory):
     return write_shop(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="module")
+def side_by_side():
+    with SideBySide() as pool:
+        yield pool
+
+
 @pytest.fixture
 def out(tmp_path):
     return str(tmp_path / "out")

@@ -1,5 +1,6 @@
 """Building small DataFrames and comparing results."""
 
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import duckdb
@@ -70,3 +71,24 @@ def executed_plan(result):
     """The physical plan as text, after running it."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+class SideBySide(ThreadPoolExecutor):
+    """Runs the cases of a parametrised test in a few threads, since a query on small tables mostly waits for its plan.
+
+    The cases must not change the session's settings.
+    """
+
+    def __init__(self):
+        super().__init__(max_workers=4)
+        self._cases = {}
+
+    def run(self, request, check):
+        """Start `check` with the parameters of every selected case, and pass or fail as the request's own case does."""
+        for case in request.session.items:
+            if case.function is request.function and case not in self._cases:
+                self._cases[case] = self.submit(check, **case.callspec.params)
+        self._cases[request.node].result()
+
+    def __exit__(self, *failure):
+        self.shutdown(cancel_futures=True)

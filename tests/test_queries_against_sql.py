@@ -9,6 +9,7 @@ from cartwake.queries.catalog import all_queries
 from tests.helpers import assert_matches_sql, duck
 
 QUERIES = all_queries()
+SHOPS = ["sample_dir", "messy_dir", "empty_dir"]
 
 NAMED_FOR_THEIR_RESULT = {
     "approx_heavy_accounts": targeting_sql.HEAVY_ACCOUNTS,
@@ -41,14 +42,20 @@ def statement_of(name):
     return NAMED_FOR_THEIR_RESULT.get(name) or getattr(beside_the_query, name.upper())
 
 
-@pytest.fixture(params=["sample_dir", "messy_dir", "empty_dir"])
+@pytest.fixture(params=SHOPS)
 def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in TESTED_OTHERWISE])
-def test_query_returns_what_its_sql_states(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), duck(data_dir), statement_of(name))
+@pytest.mark.parametrize("shop", SHOPS)
+def test_query_returns_what_its_sql_states(spark, request, side_by_side, shop, name):
+    folders = {fixture: request.getfixturevalue(fixture) for fixture in SHOPS}
+
+    def check(shop, name):
+        assert_matches_sql(QUERIES[name](spark, folders[shop]), duck(folders[shop]), statement_of(name))
+
+    side_by_side.run(request, check)
 
 
 def test_catching_up_and_its_preview_equal_running_each_day_in_turn(spark, data_dir):

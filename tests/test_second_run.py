@@ -2,6 +2,7 @@
 
 import csv
 from datetime import date, timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -39,12 +40,18 @@ def earlier_dir(tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", [name for name in all_queries() if name.startswith(("merge_", "refresh_", "stream_"))])
-def test_a_second_run_on_grown_inputs_equals_a_fresh_run(spark, earlier_dir, messy_dir, out, name):
-    all_queries()[name](spark, earlier_dir, output_dir=out)
-    assert_matches_sql(all_queries()[name](spark, messy_dir, output_dir=out), duck(messy_dir), statement_of(name))
-    if name == "refresh_attribution":
-        stored = StoredMatches(spark, f"{out}/matches").read()
-        assert_matches_sql(stored, duck(messy_dir), effectiveness_sql.MATCHES_AFTER_UPDATES)
+def test_a_second_run_on_grown_inputs_equals_a_fresh_run(
+    spark, request, side_by_side, earlier_dir, messy_dir, out, name
+):
+    def check(name):
+        run = partial(all_queries()[name], spark, output_dir=f"{out}/{name}")
+        run(earlier_dir)
+        assert_matches_sql(run(messy_dir), duck(messy_dir), statement_of(name))
+        if name == "refresh_attribution":
+            stored = StoredMatches(spark, f"{out}/{name}/matches").read()
+            assert_matches_sql(stored, duck(messy_dir), effectiveness_sql.MATCHES_AFTER_UPDATES)
+
+    side_by_side.run(request, check)
 
 
 @pytest.mark.parametrize(
