@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,4 +41,5 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -
 def deal(rows: DataFrame, group: str, groups: int) -> DataFrame:
     """Deal groups that are numbered from 0 to the partitions in turn. Hashing so few keys would be very uneven."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartitionById(min(groups, partitions), F.col(group))
+    per_task = max(groups // partitions, 1)
+    return rows.repartitionById(math.ceil(groups / per_task), F.col(group))
