@@ -23,6 +23,15 @@ def digest(text: Column) -> Column:
     return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
 
 
+def document_key(docs: DataFrame) -> Column:
+    """A struct with the field `doc_id` that differs between any two rows of different id or text.
+
+    Hashing the texts would add a pass over them, so their digest is only part of the key if some id repeats.
+    """
+    ids_repeat = not docs.groupBy("doc_id").count().where("count > 1").isEmpty()
+    return F.struct("doc_id", digest(whole_text()).alias("digest")) if ids_repeat else F.struct("doc_id")
+
+
 def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
     """At most `limit` rows, drawn by a hash of `key`, so that the draw does not depend on the partitioning."""
     draw = F.xxhash64(F.lit(_SAMPLE_SEED), key)

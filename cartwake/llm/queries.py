@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cartwake.llm.capture_index import merge_capture_index
 from cartwake.llm.decontamination import find_benchmark_items
+from cartwake.llm.frames import document_key
 from cartwake.llm.near_duplicates import near_duplicate_classes
 from cartwake.llm.neighbours import nearest_neighbours
 from cartwake.llm.piece_codec import PieceCodec
@@ -66,9 +67,12 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets: the counts and a digest of the base kinds, all spans, and how many are live or examples.
 
-    A span reads `kind:start:end` and covers the secret itself, without the name that it is assigned to.
+    A span reads `kind:start:end` and covers the secret itself, without the name that it is assigned to. Rows that
+    share an id, null included, each report their own text.
     """
     docs = read_input(spark, data_dir, "documents")
+    origin = (F.col(column).alias(role) for role, column in OWNERSHIP.items())
+    keyed = docs.select(document_key(docs).alias("doc_id"), "text", *origin)
     kind_order = F.array_position(F.lit(list(KINDS)), F.col("kind"))
     span = F.struct("start", kind_order, F.concat_ws(":", "kind", "start", "end").alias("label"))
 
@@ -77,13 +81,13 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     counts = {f"n_{kind}": F.col("kind") == kind for kind in BASE_KINDS}
     verdicts = {f"n_{verdict}": F.col("verdict") == verdict for verdict in ("live", "example")}
-    found = find_secrets(docs, **OWNERSHIP).groupBy("doc_id").agg(
+    found = find_secrets(keyed, "repository", "owner").groupBy("doc_id").agg(
         *(F.count_if(condition).alias(name) for name, condition in (counts | verdicts).items()),
         listed(F.when(F.col("kind").isin(*BASE_KINDS), span)).alias("base"),
         listed(span).alias("spans"),
     )
-    return lookup(docs.select("doc_id"), found, ["doc_id"]).selectExpr(
-        "doc_id",
+    return lookup(keyed.select("doc_id"), found, ["doc_id"]).selectExpr(
+        "doc_id.doc_id",
         *(f"nvl({name}, 0) AS {name}" for name in counts),
         "sha2(nvl(base, ''), 256) AS base_sha256",
         "nvl(spans, '') AS spans",

@@ -120,6 +120,14 @@ def test_the_report_lists_base_spans_in_order_and_adds_the_others(spark, tmp_pat
     assert [row[:6] for row in rows_of(queries.secret_report(spark, str(tmp_path)))] == expected
 
 
+def test_the_report_keeps_texts_apart_that_share_an_id(spark, tmp_path):
+    texts = ["clean", made_up_key("one"), made_up_key("one"), f"token={made_up_key('other')}"]
+    rows = [(doc_id, text, "s") for doc_id in (1, None) for text in texts]
+    frame(spark, "doc_id bigint, text string, source string", rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = in_order(row[:6] for row in queries.secret_report(spark, str(tmp_path)).collect())
+    assert found == in_order(expected_report(doc_id, text) for doc_id, text, _ in rows)
+
+
 def test_the_query_agrees_with_the_plain_rules_on_the_samples(spark, sample_dir):
     expected = [expected_report(doc["doc_id"], doc["text"]) for doc in table(sample_dir, "documents")]
     assert sorted(row[:6] for row in queries.secret_report(spark, sample_dir).collect()) == expected
