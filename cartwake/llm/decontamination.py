@@ -11,22 +11,29 @@ Only the smallest hash that an item and a document share has to be in both signa
 * A document with at most u shingles lacks it among its k smallest with a chance of at most (1 - k / u) ^ m.
 
 Pairs whose signatures meet are then verified on the shingles themselves.
+
+Items often repeat an instruction, and one such stock shingle would pair all of them with every document that quotes it.
+An item therefore signs its stock shingles last. With s of them, both bounds hold for the others, of which m - s must be
+shared. Stock shingles are only looked up for the pairs that they can still bring to the threshold.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwake.llm.frames import digest, whole_text
+from cartwake.llm.frames import digest, document_key, whole_text
 from cartwake.operators.joins import broadcast_if_small, lookup
 from cartwake.runtime import pin_as_table
 
 _BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}]+"
 # Each size partition reaches this many times as far as the one before.
 _PARTITION_RATIO = 1.25
+# A shingle that more items than this hold is stock.
+_MOST_HOLDERS = 8
+_PAIR = ["doc_id", "item"]
 
 
 def _shingles(text: Column, width: int, form: Callable[[Column], Column]) -> Column:
@@ -45,17 +52,31 @@ def _spelled_out(words: Column) -> Column:
     return F.array_join(words, " ")
 
 
-def _profile_items(benchmark: DataFrame, width: int, threshold: float) -> DataFrame:
-    """Each `item`, named by its id and text, with its shingles, the number `needed`, and its signature."""
+def item_shingles(benchmark: DataFrame, width: int, threshold: float) -> DataFrame:
+    """One row per `item`, named by its id and text, and `shingle`: `minhash`, `stock` and `signed`.
+
+    Each row repeats the item's numbers of `item_shingles`, of `stock_shingles` and of shingles `needed` for a match.
+    """
     items = benchmark.select("item_id", whole_text().alias("text")).distinct()
     shingled = items.select(
         F.struct("item_id", digest(F.col("text")).alias("digest")).alias("item"),
-        _shingles(F.col("text"), width, _spelled_out).alias("shingles"),
-        F.sort_array(_shingles(F.col("text"), width, F.xxhash64)).alias("hashes"),
+        F.explode(_shingles(F.col("text"), width, _spelled_out)).alias("shingle"),
+    )
+    stock = shingled.groupBy("shingle").agg(F.count("*").alias("holders")).where(F.col("holders") > _MOST_HOLDERS)
+    by_item, minhash = Window.partitionBy("item"), F.xxhash64(F.split("shingle", " "))
+    size = F.count("*").over(by_item).cast("int")
+    needed = F.ceil(size * F.lit(threshold).cast("decimal(10, 9)")).cast("int")
+    place = F.row_number().over(by_item.orderBy(F.asc_nulls_first("holders"), minhash))
+    return lookup(shingled, stock, ["shingle"]).select(
+        "item",
+        "shingle",
+        minhash.alias("minhash"),
+        F.col("holders").isNotNull().alias("stock"),
+        (place <= size - needed + 1).alias("signed"),
+        size.alias("item_shingles"),
+        F.count("holders").over(by_item).alias("stock_shingles"),
+        needed.alias("needed"),
     )
-    needed = F.ceil(F.size("shingles") * F.lit(threshold).cast("decimal(10, 9)")).cast("int")
-    signature = F.slice("hashes", 1, F.size("shingles") - needed + 1)
-    return shingled.select("item", "shingles", needed.alias("needed"), signature.alias("signature"))
 
 
 def document_signatures(docs: DataFrame, width: int, fewest_shared: int, miss_rate: float) -> DataFrame:
@@ -69,22 +90,41 @@ def document_signatures(docs: DataFrame, width: int, fewest_shared: int, miss_ra
     return sized.select("doc_id", "size_bound", F.explode(F.slice("hashes", 1, F.col("k"))).alias("minhash"))
 
 
+def candidate_pairs(docs: DataFrame, items: DataFrame, width: int, miss_rate: float) -> DataFrame:
+    """Each `doc_id` and `item` whose signatures meet, with the item's counts. `items` comes from `item_shingles`."""
+    fewest_shared = max(items.selectExpr("min(needed - stock_shingles)").first()[0] or 0, 1)
+    index = items.where("signed").select("minhash", "item", "item_shingles", "stock_shingles", "needed")
+    met = document_signatures(docs, width, fewest_shared, miss_rate).join(broadcast_if_small(index), "minhash")
+    return met.where("size_bound >= needed").drop("minhash", "size_bound").distinct()
+
+
 def _verify(docs: DataFrame, items: DataFrame, candidates: DataFrame, width: int) -> DataFrame:
-    """The candidate pairs that share enough shingles. A document is shingled once, however many items it holds."""
-    suspected = broadcast_if_small(candidates.select("doc_id").distinct())
-    suspects = lookup(docs.select("doc_id", "text"), suspected, ["doc_id"], "inner")
-    held = suspects.select("doc_id", F.explode(_shingles(whole_text(), width, _spelled_out)).alias("shingle"))
-    sized = items.withColumn("item_shingles", F.size("shingles"))
-    wanted = sized.select("item", "item_shingles", "needed", F.posexplode("shingles").alias("place", "shingle"))
-    counted = (
-        held.join(broadcast_if_small(wanted), "shingle")
-        .groupBy("doc_id", "item", "item_shingles", "needed")
-        .agg(F.count_distinct("place").cast("int").alias("shared_shingles"))
-    )
-    verified = lookup(counted.where("shared_shingles >= needed"), candidates, ["doc_id", "item"], "inner")
-    return verified.selectExpr(
-        "doc_id", "item.item_id", "shared_shingles", "item_shingles", "shared_shingles / item_shingles AS containment"
-    )
+    """The candidates with enough `shared_shingles`. A document is shingled once, however many items it holds."""
+    suspects = lookup(docs, broadcast_if_small(candidates.select("doc_id").distinct()), ["doc_id"], "inner")
+    shingled = suspects.select("doc_id", F.explode(_shingles(whole_text(), width, _spelled_out)).alias("shingle"))
+    # A stock shingle is listed once, under no item, so that no shingle has many partners.
+    listed = broadcast_if_small(items.selectExpr("shingle", "if(stock, NULL, item) AS item").distinct())
+    held = pin_as_table(shingled.join(listed, "shingle").distinct())
+
+    def with_count(pairs: DataFrame, hits: DataFrame, name: str) -> DataFrame:
+        counted = lookup(pairs, hits.groupBy(*_PAIR).agg(F.count("*").alias(name)), _PAIR)
+        return counted.fillna(0, [name])
+
+    hopeful = with_count(candidates, held, "own").where("own + stock_shingles >= needed")
+    asked = hopeful.select(*_PAIR).join(items.where("stock").select("item", "shingle"), "item")
+    answered = lookup(asked, held.where("item IS NULL").drop("item"), ["doc_id", "shingle"], "left_semi")
+    counted = with_count(hopeful, answered, "stock").withColumn("shared_shingles", F.expr("int(own + stock)"))
+    return counted.where("shared_shingles >= needed")
+
+
+def _search(
+    docs: DataFrame, key: Column, benchmark: DataFrame, threshold: float, width: int, miss_rate: float
+) -> DataFrame:
+    """The verified pairs, with each document's `key` as its `doc_id`."""
+    if not 0 < threshold <= 1:
+        raise ValueError("threshold must be above 0 and at most 1")
+    texts, items = docs.select(key.alias("doc_id"), "text"), pin_as_table(item_shingles(benchmark, width, threshold))
+    return _verify(texts, items, pin_as_table(candidate_pairs(texts, items, width, miss_rate)), width)
 
 
 def find_benchmark_items(
@@ -97,22 +137,20 @@ def find_benchmark_items(
     it is just at the threshold; for longer items and closer matches it is far smaller, and 0 overlooks nothing.
 
     A text without words, null included, matches nothing. An item of fewer than `width` words only matches a document of
-    just those words. Repeated rows on either side give one result row, and a null id is an id like any other. Texts of
-    any length are searched in full, other columns are ignored, and an empty side gives no rows.
+    just those words. Repeated rows on either side give one result row, and texts that share an id, null included, are
+    judged one by one. Texts of any length are searched in full, other columns are ignored, and an empty side gives no
+    rows.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("threshold must be above 0 and at most 1")
-    items = pin_as_table(_profile_items(benchmark, width, threshold)).where("needed > 0")
-    fewest_shared = items.agg(F.min("needed")).first()[0] or 1
-
-    index = broadcast_if_small(items.select("item", "needed", F.explode("signature").alias("minhash")))
-    met = document_signatures(docs, width, fewest_shared, miss_rate).join(index, "minhash")
-    candidates = pin_as_table(met.where("size_bound >= needed").select("doc_id", "item").distinct())
-    return _verify(docs, items, candidates, width)
+    found = _search(docs, document_key(docs), benchmark, threshold, width, miss_rate)
+    counts = "shared_shingles", "item_shingles"
+    return found.selectExpr("doc_id.doc_id", "item.item_id", *counts, "shared_shingles / item_shingles AS containment")
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The rows of `docs`, unchanged, whose `doc_id` is not reported by `find_benchmark_items`."""
-    found = find_benchmark_items(docs, benchmark, **options)
-    contaminated = broadcast_if_small(found.select("doc_id").distinct())
-    return docs.join(contaminated, docs["doc_id"].eqNullSafe(contaminated["doc_id"]), "left_anti")
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, width: int = 5, miss_rate: float = 1e-6
+) -> DataFrame:
+    """The rows of `docs`, unchanged, in whose text `find_benchmark_items` finds nothing."""
+    key = document_key(docs)
+    found = _search(docs, key, benchmark, threshold, width, miss_rate)
+    contaminated = broadcast_if_small(found.selectExpr("doc_id AS document").distinct())
+    return docs.join(contaminated, key == contaminated["document"], "left_anti")

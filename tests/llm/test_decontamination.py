@@ -6,7 +6,14 @@ import duckdb
 import pytest
 
 from cartwake.llm import queries, queries_sql
-from cartwake.llm.decontamination import document_signatures, drop_contaminated, find_benchmark_items
+from cartwake.llm.decontamination import (
+    candidate_pairs,
+    document_signatures,
+    drop_contaminated,
+    find_benchmark_items,
+    item_shingles,
+)
+from cartwake.runtime import pin_as_table
 from tests.helpers import assert_matches_sql, executed_plan, frame, in_order, rows_of
 from tests.llm.corpora import DOCUMENTS, documents, edited, prose, shingle_counts, table, with_clashing_columns
 
@@ -32,6 +39,20 @@ def test_whole_and_edited_items_are_found_in_documents_of_every_size(spark, thre
     assert rows_of(found) == expected
 
 
+def test_an_instruction_that_all_items_repeat_pairs_no_document_with_all_of_them(spark):
+    instruction = prose(999, 25)
+    questions = [prose(number, 12 + 4 * number) for number in range(30)]
+    items = [*((number, f"{instruction} {question}") for number, question in enumerate(questions)), (30, instruction)]
+    quoting = [f"{prose(100 + number, 50)} {instruction}" for number in range(40)]
+    leaks = [edited(text, number % 4 / 100, number) for number, text in items]
+    texts = [*quoting, *leaks, *questions]
+    docs, benchmark = documents(spark, texts), frame(spark, ITEMS, items)
+    assert rows_of(find_benchmark_items(docs, benchmark)) == brute_force(enumerate(texts), items)
+
+    candidates = candidate_pairs(documents(spark, quoting), pin_as_table(item_shingles(benchmark, 5, 0.8)), 5, 1e-6)
+    assert rows_of(candidates, "item.item_id") == [(30,)] * len(quoting)
+
+
 def test_odd_rows_on_both_sides(spark):
     words = [f"w{number}" for number in range(14)]
     item = " ".join(words)
@@ -48,13 +69,22 @@ def test_odd_rows_on_both_sides(spark):
         (7, ""),
         (8, "?!"),
     ]
-    corpus = with_clashing_columns(frame(spark, DOCUMENTS, docs), "item_id", "minhash", "_doc_id_in_table")
+    corpus = with_clashing_columns(frame(spark, DOCUMENTS, docs), "item_id", "minhash", "_doc_id_in_table", "document")
     benchmark = with_clashing_columns(frame(spark, ITEMS, items), "doc_id", "needed")
     assert rows_of(find_benchmark_items(corpus, benchmark)) == brute_force(docs, items)
     kept = drop_contaminated(corpus, benchmark)
     assert kept.columns == corpus.columns and rows_of(kept, "doc_id") == [(3,), (5,), (6,), (7,), (8,)]
 
 
+def test_texts_that_share_an_id_are_judged_one_by_one(spark):
+    words = [f"w{number}" for number in range(24)]
+    item, halves = " ".join(words), [" ".join(words[:14]), " ".join(words[10:])]
+    clean = [(None, "nothing to see"), (1, "nor here"), *((2, half) for half in halves)]
+    corpus, benchmark = frame(spark, DOCUMENTS, [*clean, (None, item), (1, item)]), frame(spark, ITEMS, [(7, item)])
+    assert rows_of(find_benchmark_items(corpus, benchmark), "doc_id", "item_id") == [(1, 7), (None, 7)]
+    assert rows_of(drop_contaminated(corpus, benchmark)) == in_order(clean)
+
+
 @pytest.mark.parametrize("texts, items", [([], [(1, "a b c d e f")]), (["a b c d e f"], [])])
 def test_an_empty_side_finds_nothing(spark, texts, items):
     assert drop_contaminated(documents(spark, texts), frame(spark, ITEMS, items)).count() == len(texts)
