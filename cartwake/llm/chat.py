@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.operators.joins import broadcast_if_small, lookup
+from cartwake.operators.ranking import running_total
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 # Stands for a line break inside a role, which would otherwise end the header.
@@ -80,12 +81,41 @@ def _loss_spans(messages: Column, trained_role: Column) -> Column:
     return F.aggregate(messages, state(F.lit(0), F.array().cast(_SPANS)), pass_message)["spans"]
 
 
+def _cut_by_count(placed: DataFrame, size: int) -> DataFrame:
+    """The same turns in new parts of `size` turns each, counted from the start of their conversation.
+
+    Equal turns are counted before the sort, which could not spread them, and repeated again within their parts.
+    """
+    order = ["conv_id", "part", "turn"]
+    counted = running_total(placed.groupBy(*order).agg(F.count("*").alias("copies")), order, "copies", "so_far")
+    starts = counted.groupBy("conv_id").agg(F.expr("min(so_far - copies) AS start"))
+    return (
+        lookup(counted, starts, ["conv_id"], "inner")
+        .selectExpr("conv_id", "turn", "so_far - copies - start AS first", "so_far - start AS stop")
+        .withColumn("part", F.expr(f"explode(sequence(first div {size:d}, (stop - 1) div {size:d}))"))
+        .repartition("conv_id", "part")
+        .withColumn("copies", F.expr(f"int(least(stop, (part + 1) * {size:d}) - greatest(first, part * {size:d}))"))
+        .selectExpr("conv_id", "part", "explode(array_repeat(turn, copies)) AS turn")
+    )
+
+
+def _in_bounded_parts(placed: DataFrame, size: int) -> DataFrame:
+    """The same turns, with every conversation that has more than `size` of them in one `part` cut anew."""
+    sizes = placed.groupBy("conv_id", "part").count()
+    crowded = broadcast_if_small(sizes.where(F.col("count") > size).select("conv_id").distinct())
+    if crowded.isEmpty():
+        return placed
+    recut = _cut_by_count(lookup(placed, crowded, ["conv_id"], "left_semi"), size)
+    return lookup(placed, crowded, ["conv_id"], "left_anti").unionByName(recut)
+
+
 def format_chats(turns: DataFrame, trained_role: str = "assistant", turns_per_part: int = 256) -> DataFrame:
     """One training text per conversation and `part`, from rows of `conv_id`, `turn`, `role` and `text`.
 
     The columns are `conv_id`, `part`, `text`, `n_messages` and `loss_spans`. The spans hold the `start` and exclusive
     `end`, in code points, of each text of `trained_role`; headers and markers are outside them. A part covers
     `turns_per_part` turn numbers and is well formed by itself, so an endless conversation is spread over many tasks.
+    If missing, negative or repeated numbers would put more turns than that in a part, the conversation is cut by count.
 
     A null role or text is empty. Turns with the same number are ordered by role and text, and repeated rows are all
     kept. Turns without a number come last in part 0. Rows without a `conv_id` form one conversation. No text is
@@ -98,11 +128,9 @@ def format_chats(turns: DataFrame, trained_role: str = "assistant", turns_per_pa
         escape(F.coalesce("text", F.lit(""))).alias("text"),
     )
     part = F.coalesce(F.expr(f"greatest(turn, 0) div {turns_per_part:d}"), F.lit(0))
-    gathered = (
-        turns.select("conv_id", part.alias("part"), turn.alias("turn"))
-        .groupBy("conv_id", "part")
-        .agg(_merge_turns(F.sort_array(F.collect_list("turn"))).alias("messages"))
-    )
+    placed = _in_bounded_parts(turns.select("conv_id", part.alias("part"), turn.alias("turn")), turns_per_part)
+    merged = _merge_turns(F.sort_array(F.collect_list("turn")))
+    gathered = placed.groupBy("conv_id", "part").agg(merged.alias("messages"))
     messages = F.col("messages")
     return gathered.select(
         "conv_id",

@@ -78,6 +78,20 @@ def test_an_endless_conversation_is_formatted_in_bounded_parts(spark):
     assert rows_of(chat_digests(chats), *DIGEST_COLUMNS) == expected_digests(rows)
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_parts_stay_bounded_where_turn_numbers_do_not_spread_the_turns(spark):
+    rows = [(None, turn, "user", f"lost {number:03}") for turn in (0, 1) for number in range(300)]
+    rows += [(1, 0, "system", "first"), *[(1, 1, "assistant", "again")] * 1000, (1, 900, "user", "last")]
+    rows += [(2, None, "assistant", f"unnumbered {number:03}") for number in range(257)]
+    rows += [(3, 0, "user", "few"), (3, 600, "assistant", "and far apart")]
+    chats = format_chats(frame(spark, TURNS, rows[::-1]))
+    sizes = {None: [256, 256, 88], 1: [256, 256, 256, 234], 2: [256, 1]}
+    expected = [(conv_id, *part) for conv_id, parts in sizes.items() for part in enumerate(parts)]
+    found = rows_of(chats, "conv_id", "part", F.size(parse_turns(F.col("text"))))
+    assert found == in_order([*expected, (3, 0, 1), (3, 2, 1)])
+    assert rows_of(chat_digests(chats), *DIGEST_COLUMNS) == expected_digests(rows)
+
+
 def test_the_sample_conversations_come_back_whole_without_python(spark, sample_dir):
     digests = chat_digests(format_chats(read_input(spark, sample_dir, "conversations")))
     rows = sorted(tuple(row.values()) for row in table(sample_dir, "conversations"))
