@@ -53,9 +53,10 @@ def _spelled_out(words: Column) -> Column:
 
 
 def item_shingles(benchmark: DataFrame, width: int, threshold: float) -> DataFrame:
-    """One row per `item`, named by its id and text, and `shingle`: `minhash`, `stock` and `signed`.
+    """One row per `item`, named by its id and text, and `shingle`, with the shingle's `minhash`.
 
-    Each row repeats the item's numbers of `item_shingles`, of `stock_shingles` and of shingles `needed` for a match.
+    `stock` marks the shingles that many items hold, and `signed` those of the item's signature. Each row repeats the
+    item's numbers of `item_shingles`, of `stock_shingles` and of shingles `needed` for a match.
     """
     items = benchmark.select("item_id", whole_text().alias("text")).distinct()
     shingled = items.select(
