@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import gzip
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +30,9 @@ from cartwake.operators.joins import broadcast_if_small, lookup
 from cartwake.sources.filesystem import find, rename
 
 _SUFFIX = ".warc.gz"
+# What Spark's writer calls an archive, which is complete by then and only waits for its suffix.
+_AS_WRITTEN = "part-*.txt"
+_RENAMES_AT_ONCE = 32
 _EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 _RECORD = (
     "page_id long, url string, url_key string, captured_at string, record_type string, refers_to long,"
@@ -62,6 +66,16 @@ def _with_originals(pages: DataFrame, captured_at: Column, min_revisit_bytes: in
     return lookup(captures, repeated, ["digest"]).select("capture", "payload", original.alias("original"))
 
 
+def _name_archives(spark: SparkSession, path: str) -> None:
+    """Give the written files their suffix, many at a time, since an object store renames by copying."""
+
+    def name_one(name: str) -> None:
+        rename(spark, f"{path}/{name}", f"{path}/{name.removesuffix('.txt')}{_SUFFIX}")
+
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(name_one, find(spark, path, f"volume=*/{_AS_WRITTEN}")))
+
+
 def write_warc(
     pages: DataFrame,
     path: str,
@@ -97,8 +111,7 @@ def write_warc(
     lines = map_partitions(captures, records, "volume int, place long, line binary")
     ordered = lines.sortWithinPartitions("volume", "place").select("volume", F.col("line").cast("string"))
     ordered.write.partitionBy("volume").text(path, compression="none", lineSep="\0")
-    for name in find(spark, path, "volume=*/part-*.txt"):
-        rename(spark, f"{path}/{name}", f"{path}/{name.removesuffix('.txt')}{_SUFFIX}")
+    _name_archives(spark, path)
 
 
 def _page_row(record: Record, archive: str, keep_payload: bool) -> tuple:
@@ -129,7 +142,7 @@ def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFram
     `payload_bytes` and `payload_digest` describe the full payload, also for a revisit, whose own `payload` is null and
     whose `refers_to` is the `page_id` of its response. `archive`, `offset` and `length` locate the record's gzip
     member. Without `payloads` that column is left out. A damaged record or a wrong digest fails the job and names the
-    file.
+    file. Archives that an interrupted `write_warc` left without their suffix are read too.
     """
 
     def pages(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
@@ -148,7 +161,9 @@ def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFram
                 raise ValueError(f"{archive}: {error}") from error
             yield rows
 
-    reader = spark.read.format("binaryFile").options(pathGlobFilter=f"*{_SUFFIX}", recursiveFileLookup=True)
-    records = map_partitions(reader.load(path).select("path", "content"), pages, _RECORD)
+    names = f"{{*{_SUFFIX},{_AS_WRITTEN}}}"
+    files = spark.read.format("binaryFile").options(pathGlobFilter=names, recursiveFileLookup=True).load(path)
+    archives = files.where(F.col("path").endswith(_SUFFIX) | F.col("path").rlike(r"/volume=\d+/[^/]+$"))
+    records = map_partitions(archives.select("path", "content"), pages, _RECORD)
     records = records.withColumn("captured_at", F.col("captured_at").try_cast("timestamp"))
     return records if payloads else records.drop("payload")

@@ -14,10 +14,11 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cartwake.llm import queries
+from cartwake.llm import queries, warc
 from cartwake.llm.capture_index import merge_capture_index, merge_runs
 from cartwake.llm.warc import read_warc, write_warc
 from cartwake.llm.warc_records import Capture, page_record, read_records, url_key
+from cartwake.sources.filesystem import rename
 from tests.helpers import frame, in_order, rows_of
 from tests.llm.corpora import ODD_TEXTS, prose, table, with_clashing_columns
 
@@ -108,6 +109,20 @@ def test_a_damaged_archive_fails_the_job_and_is_named(spark, tmp_path, damage, c
         read_warc(spark, str(tmp_path)).collect()
 
 
+def test_a_write_that_stops_while_naming_its_archives_loses_no_page(spark, out, monkeypatch):
+    def rename_only_the_first(session, source, target):
+        if "/volume=0/" not in source:
+            raise OSError("the store is out of reach")
+        rename(session, source, target)
+
+    monkeypatch.setattr(warc, "rename", rename_only_the_first)
+    rows = [(number, f"http://example.test/{number}", prose(number % 25, 300)) for number in range(30)]
+    with pytest.raises(OSError, match="out of reach"):
+        write_warc(frame(spark, PAGES, rows).coalesce(1), out, archive_bytes=8000)
+    Path(out, "part-notes.txt").write_text("no archive")
+    assert rows_of(read_warc(spark, out), *CONTENT) == expected_records(rows)
+
+
 def test_no_pages_give_an_empty_index(spark, out):
     write_warc(frame(spark, PAGES, []), out)
     assert merge_capture_index(read_warc(spark, out)).collect() == []
