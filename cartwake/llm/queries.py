@@ -67,14 +67,16 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets: the counts and a digest of the base kinds, all spans, and how many are live or examples.
 
-    A span reads `kind:start:end` and covers the secret itself, without the name that it is assigned to. Rows that
-    share an id, null included, each report their own text.
+    A span reads `kind:start:end`. For a base kind it covers the whole match, so an assignment starts at its name; for
+    the others it covers the secret itself. Rows that share an id, null included, each report their own text.
     """
     docs = read_input(spark, data_dir, "documents")
     origin = (F.col(column).alias(role) for role, column in OWNERSHIP.items())
     keyed = docs.select(document_key(docs).alias("doc_id"), "text", *origin)
     kind_order = F.array_position(F.lit(list(KINDS)), F.col("kind"))
-    span = F.struct("start", kind_order, F.concat_ws(":", "kind", "start", "end").alias("label"))
+    is_base = F.col("kind").isin(*BASE_KINDS)
+    start = F.when(is_base, F.col("match_start")).otherwise(F.col("start"))
+    span = F.struct(start, kind_order, F.concat_ws(":", "kind", start, "end").alias("label"))
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.sort_array(F.collect_list(spans))["label"], ",")
@@ -83,7 +85,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     verdicts = {f"n_{verdict}": F.col("verdict") == verdict for verdict in ("live", "example")}
     found = find_secrets(keyed, "repository", "owner").groupBy("doc_id").agg(
         *(F.count_if(condition).alias(name) for name, condition in (counts | verdicts).items()),
-        listed(F.when(F.col("kind").isin(*BASE_KINDS), span)).alias("base"),
+        listed(F.when(is_base, span)).alias("base"),
         listed(span).alias("spans"),
     )
     return lookup(keyed.select("doc_id"), found, ["doc_id"]).selectExpr(

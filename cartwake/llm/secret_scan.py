@@ -58,7 +58,7 @@ BASE_KINDS = tuple(detector.kind for detector in DETECTORS if detector.base)
 
 _COMPILED = [re.compile(detector.pattern, re.ASCII) for detector in DETECTORS]
 _ANY_PATTERN = "|".join(f"(?:{detector.pattern})" for detector in DETECTORS)
-_CANDIDATE = "kind string, start long, end long, fingerprint string, looks_live boolean"
+_CANDIDATE = "kind string, start long, end long, match_start long, fingerprint string, looks_live boolean"
 
 
 def _looks_live(secret: str, min_entropy: float) -> bool:
@@ -78,7 +78,8 @@ def candidates_in(text: str) -> list[tuple]:
             if len(secret) >= detector.min_length and (detector.base or covered.find(0, start, end) >= 0):
                 covered[start:end] = b"\1" * len(secret)
                 fingerprint = hashlib.sha256(secret.encode()).hexdigest()[:32]
-                found.append((detector.kind, start, end, fingerprint, _looks_live(secret, detector.min_entropy)))
+                looks_live = _looks_live(secret, detector.min_entropy)
+                found.append((detector.kind, start, end, match.start(), fingerprint, looks_live))
     return found
 
 
@@ -101,7 +102,10 @@ def _scan(docs: DataFrame, repository: str, owner: str) -> DataFrame:
 def find_secrets(
     docs: DataFrame, repository: str, owner: str, example_owners: int = 3, example_repositories: int = 5
 ) -> DataFrame:
-    """One row per secret found: `doc_id`, `kind`, `start`, `end`, `fingerprint`, `repositories`, `owners`, `verdict`.
+    """One row per secret found: `doc_id`, `kind`, its positions, `fingerprint`, `repositories`, `owners`, `verdict`.
+
+    `start` and `end` enclose the secret itself. `match_start` is where its pattern began to match, which for an
+    assignment is at the name, such as `token`.
 
     Positions count code points from 0, and `end` is exclusive. `repository` and `owner` name the columns that say where
     a document is from; the two counts are of the distinct ones that hold the same value anywhere in `docs`. The verdict

@@ -28,9 +28,9 @@ def made_up_key(name):
     return sha256(name.encode()).hexdigest()[:40]
 
 
-def base_spans(text):
+def base_spans(text, whole_match=False):
     found = [
-        (match.start(group), order, kind, match.end(group))
+        (match.start(0 if whole_match else group), order, kind, match.end(group))
         for order, (kind, pattern, group, least) in enumerate(PLAIN_RULES)
         for match in re.finditer(pattern, text or "")
         if len(match.group(group)) >= least
@@ -105,7 +105,7 @@ def test_an_empty_table_holds_no_secrets(spark):
 
 
 def expected_report(doc_id, text):
-    spans = base_spans(text)
+    spans = base_spans(text, whole_match=True)
     listed = ",".join(":".join(map(str, span)) for span in spans)
     counts = (sum(span[0] == kind for span in spans) for kind in BASE_KINDS)
     return doc_id, *counts, sha256(listed.encode()).hexdigest(), listed
@@ -120,6 +120,23 @@ def test_the_report_lists_base_spans_in_order_and_adds_the_others(spark, tmp_pat
     assert [row[:6] for row in rows_of(queries.secret_report(spark, str(tmp_path)))] == expected
 
 
+def test_the_report_spans_an_assignment_from_its_name(spark, tmp_path):
+    cases = [
+        ("token=madeUpValue1", (1, 0, 0), "assign:0:18", ""),
+        ("token=madeUpValue", (0, 0, 0), "", ""),
+        ('é🧬 {"Api_Key" : "madeUpValue1"}', (1, 0, 0), "assign:5:29", ""),
+        (f"{'0' * 15}apikey=madeUpValue1", (1, 0, 1), "hex:0:16,assign:15:34", ""),
+        (f"passwd=AKIA{'0' * 16}", (1, 1, 1), "assign:0:27,access:7:27,hex:11:27", ""),
+        (f"token=madeUpValue1 db://me:{RANDOM_LOOKING}@host", (1, 0, 0), "assign:0:18", ",url_password:27:63"),
+    ]
+    rows = [(number, text, "s") for number, (text, *_) in enumerate(cases)]
+    frame(spark, "doc_id bigint, text string, source string", rows).write.parquet(f"{tmp_path}/documents.parquet")
+    assert [row[:6] for row in rows_of(queries.secret_report(spark, str(tmp_path)))] == [
+        (number, *counts, sha256(base.encode()).hexdigest(), base + further)
+        for number, (_, counts, base, further) in enumerate(cases)
+    ]
+
+
 def test_the_report_keeps_texts_apart_that_share_an_id(spark, tmp_path):
     texts = ["clean", made_up_key("one"), made_up_key("one"), f"token={made_up_key('other')}"]
     rows = [(doc_id, text, "s") for doc_id in (1, None) for text in texts]
